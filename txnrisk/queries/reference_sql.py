@@ -1,0 +1,31 @@
+"""Independent statements of the queries' results in DuckDB SQL, which the tests compare the queries with.
+
+`sql/NAME.sql` states one result over the source tables. Its line `-- uses: ...` names the other files that it reads
+as tables.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent / "sql"
+
+
+def stated_in_sql(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained statement, with the files that it uses as common table expressions."""
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = (_FOLDER / f"{part}.sql").read_text()
+        for used in " ".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE)).split():
+            include(used)
+        parts.setdefault(part, text)
+
+    include(name)
+    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
