@@ -150,6 +150,10 @@ class BlockGraph:
         entities = dict(linked.groupBy("pos").agg(F.count_distinct("col")).collect())
         return {"transaction": self.nodes.count()} | {name: entities.get(no, 0) for no, name in enumerate(ENTITY_TYPES)}
 
+    def only(self, split: str) -> BlockGraph:
+        """One split's transactions. Once all exchanges are made, the others are not needed any more."""
+        return replace(self, nodes=self.nodes.where(F.col("split") == split))
+
     def exchange(self, program: Program, merges: Sequence[Merge]) -> BlockGraph:
         """Run `program` through its first exchanges, one per merge, skipping those that are already done."""
         graph = self

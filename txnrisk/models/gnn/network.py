@@ -52,6 +52,10 @@ class Architecture:
     def layer_type(self) -> type[Layer]:
         return LAYER_TYPES[self.conv_type]
 
+    @property
+    def share_width(self) -> int:
+        return self.layer_type.share_width(self.hidden_channels, self.gat_heads)
+
     def trained_shapes(self) -> Shapes:
         """The layer and output tensors. The encoders stay as they were seeded."""
         layer = self.layer_type.shapes(self.hidden_channels, self.gat_heads)

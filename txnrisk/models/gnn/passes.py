@@ -5,8 +5,9 @@ Each `yield` hands Spark this block's share of a per-entity total and resumes wi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator
+from collections.abc import Callable, Generator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 
@@ -20,9 +21,9 @@ from txnrisk.models.gnn.network import Architecture, Network
 Exchanges = Generator[Callable[[], np.ndarray], np.ndarray, None]
 
 
-def forward_merges(architecture: Architecture, last_entities: bool = False) -> list[Merge]:
+def forward_merges(architecture: Architecture, last_entities: bool = False, networks: int = 1) -> list[Merge]:
     """One merge per exchange of `Pass.forward`. Scores do not need the entities' vectors after the last layer."""
-    merge = partial(architecture.layer_type.merge, heads=architecture.gat_heads)
+    merge = partial(architecture.layer_type.merge, heads=architecture.gat_heads * networks)
     return [merge] * (architecture.num_layers if last_entities else architecture.num_layers - 1)
 
 
@@ -40,10 +41,14 @@ def fraud_probability(logits: np.ndarray) -> np.ndarray:
 
 
 class Pass:
-    """`transactions` and `entities` hold the block's vectors as far as `forward` has come."""
+    """`transactions` and `entities` hold the block's vectors as far as `forward` has come.
+
+    Only a training pass, which is one with a `dropout`, keeps what `backward` needs.
+    """
 
     def __init__(self, network: Network, block: Block, dropout: Dropout | None = None) -> None:
-        self.network, self.block, self.dropout = network, block, dropout or Dropout()
+        self.network, self.block = network, block
+        self.training, self.dropout = dropout is not None, dropout or Dropout()
         self.transactions = unpack(block.nodes["vector"])
         typed_links = zip(ENTITY_TYPES, block.links, strict=True)
         self.entities = np.concatenate([network.entity_vectors(t, block.checksums[link.rows]) for t, link in typed_links])
@@ -58,7 +63,8 @@ class Pass:
                 self._activate(self.dropout.at(no, 1))
             weights = self.network.layer_weights(no)
             layer = architecture.layer_type(weights, self.block, self.transactions, self.entities, self.dropout.at(no, 2))
-            self._layers.append(layer)
+            if self.training:
+                self._layers.append(layer)
             if last_entities or no < architecture.num_layers - 1:
                 self.entities = layer.new_entities((yield layer.share))
             self.transactions = layer.new_transactions()
@@ -83,6 +89,10 @@ class Pass:
         return found
 
     def _activate(self, dropout: Dropout) -> None:
+        if not self.training:
+            np.maximum(self.transactions, 0, out=self.transactions)
+            np.maximum(self.entities, 0, out=self.entities)
+            return
         width = self.transactions.shape[1]
         transaction_gate = (self.transactions > 0) * dropout.at(1).factors(self.block.ids, width)
         entity_gate = (self.entities > 0) * dropout.at(2).factors(self.block.checksums, width)
@@ -91,6 +101,34 @@ class Pass:
         self._gates.append((transaction_gate, entity_gate))
 
 
+def forward_together(passes: Sequence[Pass], common_exchanges: int) -> Exchanges:
+    """Run the passes of equally shaped networks in step, with their shares side by side in the same exchanges.
+
+    The first `common_exchanges` are the same for all networks and are made only once.
+    """
+    running = [state.forward() for state in passes]
+    shares = [next(steps, None) for steps in running]
+    for exchange in count():
+        if shares[0] is None:
+            return
+        if exchange < common_exchanges:
+            totals = [(yield shares[0])] * len(passes)
+        else:
+            totals = np.hsplit((yield partial(_side_by_side, shares)), len(passes))
+        shares = [_send(steps, total) for steps, total in zip(running, totals, strict=True)]
+
+
+def _side_by_side(shares: Sequence[Callable[[], np.ndarray]]) -> np.ndarray:
+    return np.hstack([share() for share in shares])
+
+
+def _send(steps: Exchanges, totals: np.ndarray) -> Callable[[], np.ndarray] | None:
+    try:
+        return steps.send(totals)
+    except StopIteration:
+        return None
+
+
 def _share_has_gradient(architecture: Architecture, layer_no: int) -> bool:
     """The first layer's inputs are frozen, so its share matters to the gradient only if it uses weights itself."""
     return layer_no > 0 or architecture.layer_type.share_uses_weights

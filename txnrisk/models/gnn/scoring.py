@@ -53,7 +53,7 @@ def score_blocks(graph: BlockGraph, network: Network, carried: Sequence[str] = (
 
     graph = graph.exchange(program, forward_merges(network.architecture))
     if split is not None:
-        graph = BlockGraph(graph.nodes.where(F.col("split") == split), graph.blocks, graph.totals)
+        graph = graph.only(split)
     kept = graph.nodes.select(ID, *carried).dtypes
     columns = ", ".join(f"{name} {data_type}" for name, data_type in kept)
     return graph.run(program, f"{columns}, logit_clear double, logit_fraud double, score double")
@@ -127,8 +127,7 @@ def score_listeners(graph: BlockGraph, network: Network, memory: DataFrame | Non
     """
     if memory is None:
         return score_blocks(graph, network)
-    architecture = network.architecture
-    silence = F.lit(bytes(8 * architecture.layer_type.share_width(architecture.hidden_channels, architecture.gat_heads)))
+    silence = F.lit(np.zeros(network.architecture.share_width).tobytes())
     wanted = graph.nodes.select("block", F.explode(F.array(*ENTITY_TYPES)).alias("entity")).distinct()
     totals = wanted.join(memory, "entity", "left").withColumns(
         {name: F.coalesce(name, silence) for name in memory.columns if name != "entity"}
