@@ -1,6 +1,6 @@
 """Message passing as Spark shuffles.
 
-Transactions are hashed into equally sized blocks that stay where they are. Every edge joins a transaction to an
+Transactions are hashed into blocks of bounded size that stay where they are. Every edge joins a transaction to an
 entity, so the only thing that blocks ever need from each other is a total per entity. Each block adds up its own
 share first; the shares are shuffled by entity, merged, and sent back to the blocks that know the entity. A hub with
 a third of all transactions thus costs one row per block, and transaction vectors never cross the network.
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import contiguous, pack, to_matrix, unpack
-from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.runtime import arrow_schema
+from txnrisk.functions.keys import CARD, ENTITY_TYPES
+from txnrisk.operators.joins import MAX_HOT_KEYS
+from txnrisk.runtime import arrow_schema, concurrently
 from txnrisk.schema import ID
 
 BLOCK_ROWS = 25_000
@@ -120,10 +121,27 @@ def block_count(spark: SparkSession, transactions: int) -> int:
     return cores * max(1, math.ceil(transactions / (cores * BLOCK_ROWS)))
 
 
-def block_of(blocks: int) -> Column:
+def random_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64(ID), F.lit(blocks)).cast("int")
 
 
+def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:
+    """An expression for each transaction's block, and the number of blocks.
+
+    A card's transactions share most of their entities, so keeping them together cuts the exchanges several times
+    over. The largest cards are dealt out over all blocks instead, and any others that are too large over a few.
+    """
+    card = F.xxhash64(CARD.name)
+    largest_cards = keyed.groupBy(card).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    transactions, largest = concurrently(keyed.sparkSession, keyed.count, largest_cards.collect)
+    blocks = block_count(keyed.sparkSession, transactions)
+    most_per_block = max(1, transactions // blocks // 16)
+    hot = [card_hash for card_hash, size in largest[:MAX_HOT_KEYS] if size > most_per_block]
+    parts = math.ceil(largest[len(hot)]["count"] / most_per_block) if len(hot) < len(largest) else 1
+    part = F.when(card.isin(hot), F.col(ID)).otherwise(F.pmod(F.xxhash64(ID), F.lit(parts)))
+    return F.pmod(F.xxhash64(card, part), F.lit(blocks)).cast("int"), blocks
+
+
 def by_block(rows: DataFrame, blocks: int) -> DataFrame:
     """Lay rows out by `block`. Tables laid out alike are cogrouped without a further shuffle."""
     return rows.repartitionById(min(blocks, MAX_PARTITIONS), "block").sortWithinPartitions("block")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import to_lists, unpack
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.models.gnn.blocks import Block, BlockGraph, Program, block_count, block_of, by_block, with_edges
+from txnrisk.models.gnn.blocks import Block, BlockGraph, Program, by_block, plan_blocks, with_edges
 from txnrisk.models.gnn.network import Network
 from txnrisk.models.gnn.passes import Pass, forward_merges, fraud_probability
 from txnrisk.operators.graph import NODE_TYPES
@@ -32,8 +32,8 @@ def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = (
 @contextmanager
 def block_graph(linked: DataFrame, network: Network, carried: Sequence[str] = ()) -> Iterator[BlockGraph]:
     """The encoded transactions, laid out by block and cached for as long as the context lasts."""
-    blocks = block_count(linked.sparkSession, linked.count())
-    with cached(by_block(encode_nodes(linked, network, carried).withColumn("block", block_of(blocks)), blocks)) as nodes:
+    block, blocks = plan_blocks(linked)
+    with cached(by_block(encode_nodes(linked.withColumn("block", block), network, ["block", *carried]), blocks)) as nodes:
         yield BlockGraph(nodes, blocks)
 
 

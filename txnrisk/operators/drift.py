@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import running_totals
 from txnrisk.operators.profiling import category_counts, leading_categories
-from txnrisk.operators.quantiles import medians
+from txnrisk.operators.quantiles import HALF, distributions, percentile_ranks
 from txnrisk.operators.reshape import column_name, stack_numbers, union_all
-from txnrisk.runtime import checkpoint, small_table
+from txnrisk.runtime import checkpoint, concurrently, small_table
 from txnrisk.schema import LABEL, TIME
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
@@ -36,22 +36,22 @@ def target_drift(rows: DataFrame) -> DataFrame:
 
 def numeric_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Values, gaps, mean and exact median per feature and bin."""
-    middles = small_table(
+    found, bin_sizes = concurrently(
         rows.sparkSession,
-        ((*group, median) for group, median in medians(rows, features, ["time_bin"]).items()),
-        "feature string, time_bin int, median_value double",
+        lambda: distributions(rows, features, percentile_ranks([HALF]), ["time_bin"]),
+        rows.groupBy("time_bin").count().collect,
     )
-    return (
-        stack_numbers(rows, features, ["time_bin"])
-        .groupBy("column_no", "time_bin")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.count_if(F.col("value").isNull()).alias("missing_count"),
-            F.avg("value").alias("mean_value"),
-        )
-        .withColumn("feature", column_name(features))
-        .join(F.broadcast(middles), ["feature", "time_bin"], "left")
-        .drop("column_no")
+
+    def summary(feature: str, time_bin: int, size: int) -> tuple:
+        values = found.get((feature, time_bin))
+        if values is None:
+            return feature, time_bin, 0, size, None, None
+        return feature, time_bin, values.size, size - values.size, values.mean, float(values.percentile(HALF))
+
+    return small_table(
+        rows.sparkSession,
+        (summary(feature, *time_bin) for feature in features for time_bin in bin_sizes),
+        "feature string, time_bin int, value_count bigint, missing_count bigint, mean_value double, median_value double",
     )
 
 

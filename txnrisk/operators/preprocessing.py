@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from txnrisk.functions.values import double_sql, quoted, text_array, text_sql
 from txnrisk.operators.joins import HotKeys
 from txnrisk.operators.ordering import number_rows
-from txnrisk.operators.quantiles import medians
+from txnrisk.operators.quantiles import HALF, Distribution, distributions, percentile_ranks
 from txnrisk.operators.reshape import column_name, stack_numbers, stack_texts
 from txnrisk.runtime import concurrently, small_table
 from txnrisk.schema import MODEL_FEATURES, TIME, Features, require_columns
@@ -199,39 +199,26 @@ class Preprocessor:
         return HotKeys.of(keyed, ["_category"]).join(keyed, lookup, "left").drop("_category")
 
 
-def numeric_moments(rows: DataFrame, features: Sequence[str]) -> dict[str, Row]:
-    """Each feature's `present` and `missing` cells, and the `mean`, `variance`, `low` and `high` of its values."""
-    summary = (
-        stack_numbers(rows, features)
-        .groupBy("column_no")
-        .agg(
-            F.expr("count(value) AS present"),
-            F.expr("count(*) - count(value) AS missing"),
-            F.expr("coalesce(avg(value), 0) AS mean"),
-            F.expr("coalesce(var_pop(value), 0) AS variance"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-        )
+def fill_values(
+    train: DataFrame, features: Sequence[str], strategies: Sequence[str]
+) -> tuple[dict[tuple[str, str], float], dict[str, Distribution]]:
+    """The fill value per (feature, strategy), 0 for a feature without values, and the distributions behind them."""
+    if not set(strategies) <= set(STRATEGIES):
+        raise ValueError(f"unknown strategy among {strategies}; choose from {STRATEGIES}")
+    found, modes = concurrently(
+        train.sparkSession,
+        lambda: distributions(train, features, percentile_ranks([HALF] if "median" in strategies else [])),
+        lambda: _most_frequent(train, features) if "most_frequent" in strategies else {},
     )
-    return {features[row.column_no]: row for row in summary.collect()}
-
-
-def fill_values(train: DataFrame, features: Sequence[str], strategy: str = "median") -> dict[str, float]:
-    """The value that fills each feature's gaps; 0 for a feature that has no values."""
-    if strategy == "median":
-        found = {name: median for (name,), median in medians(train, features).items()}
-    elif strategy == "mean":
-        moments = numeric_moments(train, features)
-        found = {name: row.low if row.present and row.low == row.high else row.mean for name, row in moments.items()}
-    elif strategy == "most_frequent":
-        counts = stack_numbers(train, features).where("value IS NOT NULL").groupBy("column_no", "value").count()
-        modes = counts.groupBy("column_no").agg(F.expr("min_by(value, struct(-count, value))"))
-        found = {features[no]: mode for no, mode in modes.collect()}
-    elif strategy == "constant":
-        found = {}
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
-    return {name: found.get(name, 0.0) for name in features}
+    observed = {feature: values for (feature,), values in found.items()}
+    rules = {
+        "median": lambda feature: float(observed[feature].percentile(HALF)),
+        "mean": lambda feature: observed[feature].mean,
+        "most_frequent": modes.get,
+        "constant": lambda feature: 0.0,
+    }
+    fills = {(name, rule): rules[rule](name) if name in observed else 0.0 for name in features for rule in strategies}
+    return fills, observed
 
 
 def fit_numeric(train: DataFrame, features: Sequence[str], strategy: str = "median") -> list[NumericState]:
@@ -239,32 +226,25 @@ def fit_numeric(train: DataFrame, features: Sequence[str], strategy: str = "medi
     if not features:
         return []
     _require_numbers(train, features)
-    fills, moments = concurrently(
-        train.sparkSession, lambda: fill_values(train, features, strategy), lambda: numeric_moments(train, features)
-    )
-    if not moments:
+    (fills, observed), size = concurrently(train.sparkSession, lambda: fill_values(train, features, [strategy]), train.count)
+    if not size:
         raise ValueError("cannot fit on an empty table")
-    return [_numeric_state(name, fills[name], moments[name]) for name in features]
+    return [_numeric_state(name, fills[name, strategy], observed.get(name), size) for name in features]
 
 
 def compare_fill_strategies(train: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """For each feature and strategy fitted on `train`: the fill value, and what filling does to the mean of `rows`."""
-    spark = rows.sparkSession
-    fitted = concurrently(spark, *(lambda name=name: fill_values(train, features, name) for name in STRATEGIES))
-    fills = small_table(
-        spark,
-        (
-            (no, feature, strategy, values[feature])
-            for strategy, values in zip(STRATEGIES, fitted, strict=True)
-            for no, feature in enumerate(features)
-        ),
+    fills, _ = fill_values(train, features, STRATEGIES)
+    fitted = small_table(
+        rows.sparkSession,
+        ((features.index(feature), feature, strategy, fill) for (feature, strategy), fill in fills.items()),
         "column_no int, feature string, strategy string, fill_value double",
     )
     return (
         stack_numbers(rows, features)
         .groupBy("column_no")
         .agg(F.expr("count(*) AS cells"), F.expr("count(*) - count(value) AS gaps"), F.expr("sum(value) AS total"))
-        .join(F.broadcast(fills), "column_no")
+        .join(F.broadcast(fitted), "column_no")
         .selectExpr(
             "feature",
             "strategy",
@@ -327,16 +307,20 @@ def _category_states(
     return [states[feature] for feature in features]
 
 
-def _numeric_state(feature: str, fill: float, moments: Row) -> NumericState:
-    """Pool the observed moments with those of the filled cells, which saves a second pass over the data."""
-    if not moments.present or moments.low == moments.high == fill:
-        return NumericState(feature, moments.missing, fill, fill, 1.0)
-    if not moments.missing and moments.low == moments.high:
-        return NumericState(feature, 0, fill, moments.low, 1.0)
-    filled_share = moments.missing / (moments.present + moments.missing)
-    offset = fill - moments.mean
-    variance = (1 - filled_share) * (moments.variance + filled_share * offset * offset)
-    return NumericState(feature, moments.missing, fill, moments.mean + filled_share * offset, math.sqrt(variance) or 1.0)
+def _most_frequent(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's most frequent value; the smallest on ties."""
+    counts = stack_numbers(train, features).where("value IS NOT NULL").groupBy("column_no", "value").count()
+    modes = counts.groupBy("column_no").agg(F.expr("min_by(value, struct(-count, value))"))
+    return {features[no]: mode for no, mode in modes.collect()}
+
+
+def _numeric_state(feature: str, fill: float, values: Distribution | None, size: int) -> NumericState:
+    """Pool the observed moments with those of the filled cells, which saves another pass over the data."""
+    if values is None:
+        return NumericState(feature, size, fill, fill, 1.0)
+    filled_share, offset = 1 - values.size / size, fill - values.mean
+    variance = values.size / size * (values.variance + filled_share * offset * offset)
+    return NumericState(feature, size - values.size, fill, values.mean + filled_share * offset, math.sqrt(variance) or 1.0)
 
 
 def _require_numbers(rows: DataFrame, features: Sequence[str]) -> None:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from txnrisk.functions.values import present_sql, quoted
-from txnrisk.operators.quantiles import percentiles
-from txnrisk.operators.reshape import column_name, stack_numbers, stack_texts
+from txnrisk.functions.values import FLOATING_TYPES, finite_sql, quoted
+from txnrisk.operators.quantiles import distributions, percentile_ranks
+from txnrisk.operators.reshape import COLUMNS_PER_SCAN, column_name, stack_texts, union_all
 from txnrisk.runtime import small_table
 from txnrisk.schema import LABEL, SECONDS_PER_DAY, TIME
 
@@ -19,25 +22,31 @@ DESCRIBED_PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
 def filled_columns(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """How many of a row's `columns` hold a value."""
-    types = dict(rows.dtypes)
-    flags = ", ".join(present_sql(quoted(name), types[name]) for name in columns)
-    return F.expr(f"size(array_remove(array({flags}), false))")
-
-
-def column_info(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Position, type and number of values of every column. NaN and infinities do not count as values."""
-    columns = [(name, data_type) for name, data_type in rows.dtypes if name not in by]
-    counts = ", ".join(f"count_if({present_sql(quoted(name), data_type)})" for name, data_type in columns)
-    layout = small_table(
-        rows.sparkSession,
-        ((position, *column) for position, column in enumerate(columns)),
-        "column_no int, column_name string, data_type string",
-    )
+    """How many of a row's `columns` are not null."""
+    by_type = defaultdict(list)
+    for name, data_type in rows.select(*columns).dtypes:
+        by_type[data_type].append(quoted(name))
+    return F.expr(" + ".join(f"size(array_compact(array({', '.join(names)})))" for names in by_type.values()))
+
+
+def column_info(rows: DataFrame, by: Sequence[str] = (), columnar: bool = True) -> DataFrame:
+    """Position, type and number of values of every column. NaN and infinities do not count as values.
+
+    `columnar` inputs are scanned in narrow groups of columns, as in `stack`; text files are parsed just once.
+    """
+    columns = [(no, *column) for no, column in enumerate(column for column in rows.dtypes if column[0] not in by)]
+
+    def count(group: Sequence[tuple[int, str, str]]) -> DataFrame:
+        values = (finite_sql(quoted(name)) if kind in FLOATING_TYPES else quoted(name) for _, name, kind in group)
+        counts = ", ".join(f"count({value})" for value in values)
+        totals = [F.expr(f"{group[0][0]} AS first_no"), F.expr("count(*) AS row_count"), F.expr(f"array({counts}) AS counts")]
+        return rows.groupBy(*by).agg(*totals)
+
+    layout = small_table(rows.sparkSession, columns, "column_no int, column_name string, data_type string")
     return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("row_count"), F.expr(f"array({counts})").alias("counts"))
-        .select(*by, "row_count", F.posexplode("counts").alias("column_no", "non_null_count"))
+        union_all(map(count, batched(columns, COLUMNS_PER_SCAN) if columnar else [columns]))
+        .selectExpr("*", "posexplode(counts) AS (position, non_null_count)")
+        .withColumn("column_no", F.expr("first_no + position"))
         .join(F.broadcast(layout), "column_no")
         .select(*by, "column_name", "column_no", "data_type", "row_count", "non_null_count")
     )
@@ -46,36 +55,20 @@ def column_info(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def describe_numeric(rows: DataFrame, percents: Sequence[int] = DESCRIBED_PERCENTILES) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles of every numeric column."""
     columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    found = percentiles(rows, columns, [Fraction(percent, 100) for percent in percents])
-    names = [f"p{percent:02d}" for percent in percents]
-    blank = [None] * len(percents)
-    spread = small_table(
-        rows.sparkSession,
-        ((no, name, *(map(float, found[name,]) if (name,) in found else blank)) for no, name in enumerate(columns)),
-        "column_no int, column_name string" + "".join(f", {name} double" for name in names),
-    )
-    moments = (
-        stack_numbers(rows, columns)
-        .where("value IS NOT NULL")
-        .groupBy("column_no")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    constant = (F.col("value_count") > 1) & (F.col("min_value") == F.col("max_value"))
-    return spread.join(moments, "column_no", "left").select(
-        "column_name",
-        F.coalesce("value_count", F.lit(0)).alias("value_count"),
-        "mean_value",
-        F.when(constant, 0.0).otherwise(F.col("std_value")).alias("std_value"),
-        "min_value",
-        *names,
-        "max_value",
-    )
+    fractions = [Fraction(percent, 100) for percent in percents]
+    found = distributions(rows, columns, percentile_ranks(fractions))
+    measures = ["mean_value", "std_value", "min_value", *(f"p{percent:02d}" for percent in percents), "max_value"]
+
+    def described(name: str) -> tuple:
+        values = found.get((name,))
+        if values is None:
+            return name, 0, *[None] * len(measures)
+        deviation = math.sqrt(values.variance * values.size / (values.size - 1)) if values.size > 1 else None
+        percentiles = (float(values.percentile(fraction)) for fraction in fractions)
+        return name, values.size, values.mean, deviation, values.low, *percentiles, values.high
+
+    schema = "column_name string, value_count bigint, " + ", ".join(f"{name} double" for name in measures)
+    return small_table(rows.sparkSession, map(described, columns), schema)
 
 
 def column_selectivity(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

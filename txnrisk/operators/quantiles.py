@@ -1,4 +1,4 @@
-"""Exact order statistics for many columns and groups at once, without sorting or shuffling the rows.
+"""Exact moments and order statistics for many columns and groups at once, without sorting or shuffling the rows.
 
 A first pass counts the values in logarithmic cells and finds the cell that holds each wanted rank. Every further
 pass cuts only those cells finer, until each holds a single value; two or three passes usually do. The size of the
@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from txnrisk.functions.values import present_sql, quoted
 from txnrisk.operators.reshape import stack
 from txnrisk.runtime import small_table
 
+HALF = Fraction(1, 2)
+
 FIRST_CELLS_PER_E_FOLD = 200
 # One refining pass shares this many cells among its searches, but gives each at least the minimum.
 REFINED_CELLS = 131_072
@@ -34,9 +37,13 @@ class Ranked(NamedTuple):
 
 
 class Distribution(NamedTuple):
-    """A group's number of values, and the values at the wanted zero-based ranks."""
+    """A group's number of values, their mean, population variance and extremes, and those at the wanted ranks."""
 
     size: int
+    mean: float
+    variance: float
+    low: float | int
+    high: float | int
     at_rank: dict[int, Ranked]
 
     def percentile(self, fraction: Fraction) -> Fraction:
@@ -56,14 +63,14 @@ class _Search(NamedTuple):
     smaller: int
 
 
-def order_statistics(
+def distributions(
     rows: DataFrame,
     columns: Sequence[str],
-    ranks: Callable[[int], Iterable[int]],
+    ranks: Callable[[int], Iterable[int]] = lambda size: (),
     by: Sequence[str] = (),
     value_type: str = "double",
 ) -> dict[tuple, Distribution]:
-    """Find the values at `ranks(n)` among the n finite values of each column within each group of `by`.
+    """Summarise the n finite values of each column and group of `by`, and find those at zero-based `ranks(n)`.
 
     The result is keyed by (column name, *group values), and leaves out groups without values and ranks beyond a
     group's size. `by` is meant for a bounded set of non-null groups, such as splits or time bins.
@@ -72,9 +79,11 @@ def order_statistics(
         return {}
     found, searches = {}, []
     log_cell = f"floor(signum(value) * log1p(abs(double(value))) * {FIRST_CELLS_PER_E_FOLD})"
-    for (column_no, *key), cells in _histograms(_values(rows, columns, by, value_type), ["column_no", *by], log_cell):
-        group, size = (columns[column_no], *key), int(cells["rows"].sum())
-        found[group] = Distribution(size, {})
+    values, moments = _values(rows, columns, by, value_type), ["avg(value) AS mean", "var_pop(value) AS variance"]
+    for (column_no, *key), cells in _histograms(values, ["column_no", *by], log_cell, moments):
+        group = (columns[column_no], *key)
+        found[group] = _pooled(cells)
+        size = found[group].size
         searches += _narrow(group, [rank for rank in set(ranks(size)) if 0 <= rank < size], cells, smaller=0)
 
     while True:
@@ -87,24 +96,9 @@ def order_statistics(
         searches = list(_refine(rows, by, value_type, searches))
 
 
-def percentiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    fractions: Sequence[Fraction],
-    by: Sequence[str] = (),
-    value_type: str = "double",
-) -> dict[tuple, list[Fraction]]:
-    """Exact interpolated percentiles, keyed like the result of `order_statistics`."""
-
-    def neighbouring_ranks(size: int) -> list[int]:
-        return [rounded(fraction * (size - 1)) for fraction in fractions for rounded in (math.floor, math.ceil)]
-
-    found = order_statistics(rows, columns, neighbouring_ranks, by, value_type)
-    return {group: [values.percentile(fraction) for fraction in fractions] for group, values in found.items()}
-
-
-def medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, float]:
-    return {group: float(middle) for group, (middle,) in percentiles(rows, columns, [Fraction(1, 2)], by).items()}
+def percentile_ranks(fractions: Sequence[Fraction]) -> Callable[[int], list[int]]:
+    """The ranks that `Distribution.percentile` needs for these fractions."""
+    return lambda size: [rounded(fraction * (size - 1)) for fraction in fractions for rounded in (math.floor, math.ceil)]
 
 
 def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str], value_type: str) -> DataFrame:
@@ -131,14 +125,22 @@ def _refine(rows: DataFrame, by: Sequence[str], value_type: str, searches: list[
         yield from _narrow(searches[no].group, searches[no].ranks, cells, searches[no].smaller)
 
 
-def _histograms(values: DataFrame, group: list[str], cell: str) -> Iterable[tuple[tuple, pd.DataFrame]]:
+def _histograms(values: DataFrame, group: list[str], cell: str, more: Sequence[str] = ()) -> Iterable[tuple[tuple, pd.DataFrame]]:
     """Each group's occupied cells in ascending order, with their row counts and extremes."""
-    counted = values.groupBy(*group, F.expr(f"{cell} AS cell")).agg(
-        F.expr("count(*) AS rows"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    )
+    measures = ["count(*) AS rows", "min(value) AS low", "max(value) AS high", *more]
+    counted = values.groupBy(*group, F.expr(f"{cell} AS cell")).agg(*map(F.expr, measures))
     return counted.toArrow().to_pandas().sort_values("cell").groupby(group)
 
 
+def _pooled(cells: pd.DataFrame) -> Distribution:
+    rows, means, variances = (cells[name].to_numpy() for name in ("rows", "mean", "variance"))
+    low, high = cells["low"].iloc[0].item(), cells["high"].iloc[-1].item()
+    if low == high:
+        return Distribution(int(rows.sum()), float(low), 0.0, low, high, {})
+    mean = float(np.average(means, weights=rows))
+    return Distribution(int(rows.sum()), mean, float(np.average(variances + (means - mean) ** 2, weights=rows)), low, high, {})
+
+
 def _narrow(group: tuple, ranks: list[int], cells: pd.DataFrame, smaller: int) -> Iterator[_Search]:
     """Hand each rank to the cell that holds it."""
     counts, lows, highs = (cells[name].to_numpy() for name in ("rows", "low", "high"))

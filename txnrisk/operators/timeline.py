@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import number_rows
-from txnrisk.operators.quantiles import Distribution, Ranked, order_statistics, percentiles
+from txnrisk.operators.quantiles import Distribution, Ranked, distributions, percentile_ranks
 from txnrisk.schema import ID, LABEL, SECONDS_PER_DAY, TIME, require_columns
 
 SPLITS = ("train", "val", "test")
@@ -80,11 +80,11 @@ def time_bin_columns(transactions: DataFrame, bins: int = 10) -> dict[str, Colum
     Bins are closed on the right and equal edges merge, so equal times share a bin.
     """
     fractions = [Fraction(k, bins) for k in range(bins + 1)]
-    edges = percentiles(transactions, [TIME], fractions, value_type="bigint").get((TIME,), [Fraction(0)])
-    earliest, *later_edges = (math.floor(edge) for edge in sorted(set(edges)))
+    times = _integers_at(transactions, TIME, percentile_ranks(fractions))
+    edges = sorted({times.percentile(fraction) for fraction in fractions}) if times.size else []
     return {
-        "elapsed_days": (F.col(TIME) - earliest) / SECONDS_PER_DAY,
-        "time_bin": edges_below(later_edges),
+        "elapsed_days": (F.col(TIME) - times.low) / SECONDS_PER_DAY,
+        "time_bin": edges_below([math.floor(edge) for edge in edges[1:]]),
     }
 
 
@@ -121,7 +121,8 @@ def _boundary_ranks(size: int, test_fraction: float, val_fraction: float) -> lis
 
 
 def _integers_at(rows: DataFrame, column: str, ranks: Callable[[int], list[int]]) -> Distribution:
-    return order_statistics(rows, [column], ranks, value_type="bigint").get((column,), Distribution(0, {}))
+    no_values = Distribution(size=0, mean=0.0, variance=0.0, low=0, high=0, at_rank={})
+    return distributions(rows, [column], ranks, value_type="bigint").get((column,), no_values)
 
 
 def _comes_before(transactions: DataFrame, rank: int, time: Ranked) -> Column:

@@ -16,7 +16,7 @@ from txnrisk.operators.sampling import balanced_sample
 from txnrisk.operators.timeline import TimeSplit, recent_transactions
 from txnrisk.operators.validation import census_totals, faulty_keys, key_census
 from txnrisk.runtime import cached, concurrently, materialize, spread, write_and_read
-from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
+from txnrisk.schema import ID, IDENTITY_SCHEMA, LABEL, TRANSACTION_SCHEMA
 from txnrisk.sources.identity_lines import parse_lines
 from txnrisk.sources.keyed_table import KeyedTable
 from txnrisk.sources.raw_csv import read_csv, write_source_files
@@ -35,12 +35,17 @@ KEYED_INPUTS = {
 def read_csv_sources(
     spark: SparkSession, transaction_path: str, identity_path: str, rows: int | None = None, multiline: bool = True
 ) -> DataFrame:
-    """A pair of raw CSV inputs, joined, with the flag `has_identity`. `rows` asks for a recent working set."""
+    """A pair of raw CSV inputs, joined, with the flag `has_identity`. `rows` asks for a recent working set.
+
+    Files without a label column are read as unlabelled.
+    """
     transactions, identities = concurrently(
         spark,
         partial(read_csv, spark, transaction_path, TRANSACTION_SCHEMA, multiline),
         partial(read_csv, spark, identity_path, IDENTITY_SCHEMA, multiline),
     )
+    if LABEL not in transactions.columns:
+        transactions = transactions.withColumn(LABEL, F.lit(None).cast("int"))
     return join_identity(recent_transactions(distinct_records(transactions), rows), identities, flag="has_identity")
 
 

@@ -13,7 +13,7 @@ from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, key_snapshot
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.timeline import TimeSplit
 from txnrisk.plans.ingest import export_demo_sample
-from txnrisk.runtime import concurrently, write_and_read
+from txnrisk.runtime import concurrently, spread, write_and_read
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features, require_columns
 from txnrisk.sources import files
 from txnrisk.sources.tables import narrowed
@@ -77,7 +77,7 @@ def preprocess_history(
     processed = Processed(spark, output_path)
 
     def write_views(state: Preprocessor) -> None:
-        view = state.graph_view(split.assign(rows), ID, LABEL, "split")
+        view = state.graph_view(split.assign(spread(rows)), ID, LABEL, "split")
         if "graph" in views:
             view = write_and_read(view, processed.view_path("graph"), ["split"])
         if "tree" in views:

@@ -12,7 +12,7 @@ from txnrisk.operators import drift, entities, profiling, review
 from txnrisk.operators.metrics import HEADLINE_METRICS, classification_report, evaluate
 from txnrisk.operators.timeline import TimeSplit, time_bin_columns
 from txnrisk.runtime import checkpoint, concurrently, materialize, write_and_read
-from txnrisk.schema import ID, LABEL, SECONDS_PER_DAY, TIME, WATCHED_FEATURES, Features
+from txnrisk.schema import AMOUNT, ID, LABEL, SECONDS_PER_DAY, TIME, WATCHED_FEATURES, Features
 from txnrisk.sources.raw_csv import write_csv
 from txnrisk.sources.tables import narrowed
 
@@ -89,13 +89,27 @@ def model_comparison(scored: DataFrame, output_path: str) -> DataFrame:
     return metrics
 
 
-def review_queue(transactions: DataFrame, predictions: DataFrame, output_path: str, size: int = 20) -> DataFrame:
+def review_queue(calibrated: DataFrame, output_path: str, size: int = 20) -> DataFrame:
     """The analysts' queue. The stored copy is a CSV table in time order, with scores to three places."""
-    queue = checkpoint(review.review_queue(review.calibrate(review.attach_scores(transactions, predictions)), size))
-    write_csv(_rounded(queue, 3).coalesce(1).sortWithinPartitions("queue_no"), output_path)
+    queue = checkpoint(review.review_queue(calibrated, size))
+    write_csv(_rounded(queue, 3).orderBy("queue_no"), output_path)
     return queue
 
 
+def review_report(transactions: DataFrame, predictions: DataFrame, output_path: str, size: int = 20) -> DataFrame:
+    """Store everything that analysts need to compare the two models' predictions, and return the queue."""
+    scored = materialize(review.attach_scores(transactions.select(ID, LABEL, TIME, AMOUNT), predictions))
+    calibrated = review.calibrate(scored)
+    _store_tables(
+        transactions.sparkSession,
+        output_path,
+        scores=lambda: calibrated,
+        agreement=lambda: review.agreement_summary(calibrated),
+        thresholds=lambda: review.threshold_analysis(calibrated),
+    )
+    return review_queue(calibrated, f"{output_path}/queue", size)
+
+
 def _store_tables(spark: SparkSession, folder: str, **tables: Callable[[], DataFrame]) -> Mapping[str, DataFrame]:
     """Compute and store independent tables side by side, and return them as stored."""
     jobs = (lambda name=name: write_and_read(tables[name](), f"{folder}/{name}") for name in tables)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from txnrisk.functions.keys import ENTITY_TYPES, KEY_SOURCE_COLUMNS, with_entity_keys
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.timeline import TimeSplit, time_bin_columns
+from txnrisk.runtime import spread
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features
 from txnrisk.sources.tables import SourceTables, narrowed
 
@@ -47,5 +48,5 @@ def linked_history(tables: SourceTables) -> tuple[DataFrame, Preprocessor]:
     """The history as graph networks read it, straight from the source tables, and the state that encoded it."""
     split = time_split(tables)
     state = fitted_state(tables, split)
-    keyed = with_entity_keys(split.assign(tables.history(GRAPH_COLUMNS)))
+    keyed = with_entity_keys(split.assign(spread(tables.history(GRAPH_COLUMNS))))
     return state.graph_view(keyed, ID, LABEL, "split", *ENTITY_TYPES), state

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from txnrisk.sources import files
 
 MAX_CONCURRENT_JOBS = 8
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,12 +70,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan of fewer splits than cores ahead of heavy per-row work; larger scans stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    first_column = rows.columns[0]
-    if rows.isStreaming or rows.select(first_column).rdd.getNumPartitions() >= cores:
+    """Repartition by the first column if the input files are too small to keep all cores busy; otherwise do nothing."""
+    spark, inputs = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(inputs) >= cores or sum(files.size(spark, path) for path in inputs) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, first_column)
+    return rows.repartition(cores, rows.columns[0])
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length of a file named by `DataFrame.inputFiles`."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path`, which may be a glob pattern, or raise FileNotFoundError if nothing is there."""
     system, location = _locate(spark, path)

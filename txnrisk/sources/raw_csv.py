@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from txnrisk.functions.values import null_non_finite, quoted, without_null_tokens_sql
+from txnrisk.functions.values import finite_sql, quoted, without_null_tokens_sql
 from txnrisk.runtime import concurrently
 from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
 from txnrisk.sources import files
@@ -28,37 +28,39 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     rows.write.options(**_FORMAT, emptyValue="").partitionBy(*partition_by).mode(mode).csv(path)
 
 
-def read_fields(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read every field as text under its header name; empty fields are null. All files need the same header.
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_FORMAT, recursiveFileLookup=True).csv(files.require(spark, path, "CSV input")).columns
 
-    With `multiline`, quoted fields may hold line breaks and each file is read by one task. Turn it off for a few
-    very large files without such fields, and Spark splits them.
-    """
-    first_line = spark.read.options(**_FORMAT, recursiveFileLookup=True).csv(files.require(spark, path, "CSV input"))
-    schema = StructType([StructField(name, StringType()) for name in first_line.columns])
-    return spark.read.options(**_FORMAT, multiLine=multiline, enforceSchema=False).schema(schema).csv(path)
+
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read every field as text under its header name; only empty fields are null."""
+    schema = StructType([StructField(name, StringType()) for name in read_header(spark, path)])
+    return spark.read.options(**_FORMAT, multiLine=True).schema(schema).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """Read raw files into the columns and types of `schema`.
+    """Read raw files, which must all have the same header, into the columns and types of `schema`.
 
     Headers match in any order and spelling style, so `TransactionDT` is `transaction_dt` and `id-01` is `id_01`.
-    The key column must be there; others, such as the label of a file to be scored, may be left out. Null tokens,
-    NaN and infinities read as null.
+    The key column must be there; others, such as the label of a file to be scored, may be left out. Null tokens
+    read as null, and so does any field of a numeric column that is not a finite number.
+
+    With `multiline`, quoted fields may hold line breaks and each file is read by one task. Turn it off for a few
+    very large files without such fields, and Spark splits them.
     """
-    fields = read_fields(spark, path, multiline)
-    headers = {_plain(name): name for name in fields.columns}
-    if _plain(ID) not in headers:
+    declared = {_plain(field.name): field.dataType for field in schema}
+    header = read_header(spark, path)
+    spelled = {_plain(name): quoted(name) for name in header}
+    if _plain(ID) not in spelled:
         raise ValueError(f"{path} lacks the key column {ID}")
-    typed = fields.selectExpr(
-        *(
-            f"CAST({without_null_tokens_sql(quoted(headers[_plain(field.name)]))} AS {field.dataType.simpleString()})"
-            f" AS {quoted(field.name)}"
-            for field in schema
-            if _plain(field.name) in headers
-        )
-    )
-    return null_non_finite(typed)
+
+    def cleaned(field: StructField) -> str:
+        clean = {StringType(): without_null_tokens_sql, DoubleType(): finite_sql}.get(field.dataType, str)
+        return f"{clean(spelled[_plain(field.name)])} AS {quoted(field.name)}"
+
+    in_file_order = StructType([StructField(name, declared.get(_plain(name), StringType())) for name in header])
+    reader = spark.read.options(**_FORMAT, multiLine=multiline, enforceSchema=False, nullValue="NA")
+    return reader.schema(in_file_order).csv(path).selectExpr(*(cleaned(f) for f in schema if _plain(f.name) in spelled))
 
 
 def write_source_files(
