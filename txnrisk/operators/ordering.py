@@ -6,12 +6,13 @@ partitions before it. The partitioned rows are checkpointed first, so those tota
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.runtime import checkpoint
+from txnrisk.runtime import checkpoint, small_table
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -24,12 +25,12 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, by: S
         .sortWithinPartitions(*by, *order)
         .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    earlier = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_part")) - F.col("_rows")
-    offsets = (
-        ranged.groupBy(*by, "_part")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(*by, "_part", (earlier - F.col("_first")).alias("_offset"))
-    )
+    parts = ranged.groupBy(*by, "_part").agg(F.count("*"), F.min("_serial"))
+    numbered, shifts = Counter(), []
+    for *group, part, size, first_serial in sorted(parts.collect()):
+        shifts.append((*group, part, numbered[tuple(group)] - first_serial))
+        numbered[tuple(group)] += size
+    offsets = small_table(rows.sparkSession, shifts, f"{parts.schema[:-2].toDDL()}, _offset bigint")
     return ranged.join(F.broadcast(offsets), [*by, "_part"]).select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)
     )
