@@ -6,7 +6,7 @@ one `selectExpr` call than column by column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ def double_sql(value: float) -> str:
     return f"double('{value!r}')"
 
 
-def text_array(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+def text_array_sql(texts: Iterable[str]) -> str:
+    """A literal array of any texts. They are written as bytes, so nothing in them is ever read as SQL."""
+    literals = (f"X'{text.encode().hex()}'" for text in texts)
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"
 
 
 def finite_sql(number: str) -> str:

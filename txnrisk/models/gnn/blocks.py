@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.arrays import contiguous, pack, to_matrix, unpack
 from txnrisk.functions.keys import CARD, ENTITY_TYPES
 from txnrisk.operators.joins import MAX_HOT_KEYS
-from txnrisk.runtime import arrow_schema, concurrently
+from txnrisk.runtime import arrow_schema
 from txnrisk.schema import ID
 
 BLOCK_ROWS = 25_000
@@ -68,7 +68,8 @@ class Block:
     """One block's transactions, and the distinct entities that they touch, listed type by type.
 
     Per type, `links` tells the `rows` of that type in the list, each transaction's `entity` among them, whether
-    that edge `exists`, and whether the transaction is `heard` by the entity.
+    that edge `exists`, and whether the transaction is `heard` by the entity. Edges that do not exist point at a
+    placeholder, which is not `real`.
     """
 
     def __init__(self, nodes: pa.Table, totals: pa.Table | None = None) -> None:
@@ -88,6 +89,7 @@ class Block:
             entity_checksums[-1][entity] = checksums[:, no]
         self.entities = pa.concat_arrays(names)
         self.checksums = np.concatenate(entity_checksums)
+        self.real = self.checksums[:, None] >= 0
         self.totals = None if totals is None else totals.take(pc.index_in(self.entities, contiguous(totals["entity"])))
 
     def owned(self) -> pa.ChunkedArray:
@@ -131,13 +133,13 @@ def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:
     A card's transactions share most of their entities, so keeping them together cuts the exchanges several times
     over. The largest cards are dealt out over all blocks instead, and any others that are too large over a few.
     """
-    card = F.xxhash64(CARD.name)
-    largest_cards = keyed.groupBy(card).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    transactions, largest = concurrently(keyed.sparkSession, keyed.count, largest_cards.collect)
+    transactions, card = keyed.count(), F.xxhash64(CARD.name)
     blocks = block_count(keyed.sparkSession, transactions)
     most_per_block = max(1, transactions // blocks // 16)
-    hot = [card_hash for card_hash, size in largest[:MAX_HOT_KEYS] if size > most_per_block]
-    parts = math.ceil(largest[len(hot)]["count"] / most_per_block) if len(hot) < len(largest) else 1
+    large_cards = keyed.groupBy(card).count().where(F.col("count") > most_per_block)
+    largest = large_cards.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
+    hot = [card_hash for card_hash, _ in largest[:MAX_HOT_KEYS]]
+    parts = max((math.ceil(size / most_per_block) for _, size in largest[MAX_HOT_KEYS:]), default=1)
     part = F.when(card.isin(hot), F.col(ID)).otherwise(F.pmod(F.xxhash64(ID), F.lit(parts)))
     return F.pmod(F.xxhash64(card, part), F.lit(blocks)).cast("int"), blocks
 

@@ -100,15 +100,19 @@ class SageLayer(Layer):
         return {"self": d_own.sum(0), "neighbor": d_relation.sum(0), "bias": d_bias.sum(0)}
 
     @cached_property
-    def edge_weights(self) -> np.ndarray:
-        exists = np.stack([link.exists for link in self.block.links])[:, :, None].astype(float)
-        return exists / np.maximum(exists.sum(0), 1) if self.averages_relations else exists
+    def edge_weight(self) -> np.ndarray | float:
+        """What each of a transaction's edges counts for."""
+        edges = sum(link.exists for link in self.block.links)
+        return 1 / np.maximum(edges, 1)[:, None] if self.averages_relations else 1.0
 
     def new_transactions(self) -> np.ndarray:
-        matrix, bias = self.own(0)
-        new = self.transactions @ matrix.T + bias
+        new = np.zeros_like(self.transactions)
         for no, link in enumerate(self.block.links):
-            new += self.edge_weights[no] * (self.entities[link.rows] @ self.relation(2 * no + 1).T)[link.entity]
+            new += (self.entities[link.rows] @ self.relation(2 * no + 1).T * self.block.real[link.rows])[link.entity]
+        matrix, bias = self.own(0)
+        new *= self.edge_weight
+        new += self.transactions @ matrix.T
+        new += bias
         return new
 
     def share(self) -> np.ndarray:
@@ -130,9 +134,10 @@ class SageLayer(Layer):
         d_relation = np.zeros((RELATIONS, width, width))
         d_matrix[0], d_bias[0] = d_new.T @ self.transactions, d_new.sum(0)
         d_transactions, d_entities = d_new @ self.own(0)[0], np.empty_like(self.entities)
+        d_edge = self.edge_weight * d_new
         for no, link in enumerate(self.block.links):
             entities = self.entities[link.rows]
-            d_message = link.scatter(self.edge_weights[no] * d_new)
+            d_message = link.scatter(d_edge) * self.block.real[link.rows]
             d_relation[2 * no + 1] = d_message.T @ entities
             d_entities[link.rows] = d_message @ self.relation(2 * no + 1)
             if d_own is not None:

@@ -20,6 +20,7 @@ from txnrisk.models.gnn.blocks import Block, BlockGraph, Program, by_block, plan
 from txnrisk.models.gnn.network import Network
 from txnrisk.models.gnn.passes import Pass, forward_merges, fraud_probability
 from txnrisk.operators.graph import NODE_TYPES
+from txnrisk.operators.joins import MAX_BROADCAST_ROWS
 from txnrisk.runtime import cached, materialize
 from txnrisk.schema import ID
 
@@ -101,7 +102,7 @@ def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
         keys = [pa.array(block.ids).cast(pa.string()), pc.utf8_slice_codeunits(block.entities, 2)]
         vectors = to_lists(np.concatenate([state.transactions, state.entities]))
         nodes = pa.table({"node_type": np.repeat(NODE_TYPES, sizes), "node_key": pa.concat_arrays(keys), "vector": vectors})
-        reported = block.owned().to_numpy() & (block.checksums >= 0)
+        reported = block.owned().to_numpy() & block.real.ravel()
         return nodes.filter(np.concatenate([np.ones(len(block.ids), bool), reported]))
 
     with block_graph(linked, network) as graph:
@@ -124,11 +125,14 @@ def score_listeners(graph: BlockGraph, network: Network, memory: DataFrame | Non
     """Score transactions that hear the entities of a frozen graph but send nothing back.
 
     An entity that the frozen graph lacks hears no one. No score depends on the other transactions being scored.
+    For a small batch, `memory` is filtered where it lies instead of being shuffled.
     """
     if memory is None:
         return score_blocks(graph, network)
     silence = F.lit(np.zeros(network.architecture.share_width).tobytes())
     wanted = graph.nodes.select("block", F.explode(F.array(*ENTITY_TYPES)).alias("entity")).distinct()
+    if graph.nodes.count() * len(ENTITY_TYPES) <= MAX_BROADCAST_ROWS:
+        memory = memory.join(F.broadcast(wanted.select("entity")), "entity", "left_semi")
     totals = wanted.join(memory, "entity", "left").withColumns(
         {name: F.coalesce(name, silence) for name in memory.columns if name != "entity"}
     )

@@ -14,7 +14,7 @@ from txnrisk.operators.joins import HotKeys, distinct_records
 from txnrisk.operators.ordering import number_rows
 from txnrisk.operators.reshape import union_all
 from txnrisk.operators.timeline import SPLITS
-from txnrisk.runtime import concurrently, materialize
+from txnrisk.runtime import concurrently, materialize, small_table
 from txnrisk.schema import ID, LABEL
 
 TRANSACTION = "transaction"
@@ -214,7 +214,8 @@ def check_new_edges(keyed: DataFrame, known: DataFrame) -> tuple[DataFrame, Data
         F.count_if(unknown).alias("unknown_entities"),
         F.sum(F.when(is_sentinel(), F.col("degree")).otherwise(0)).alias("sentinel_edges"),
     )
-    return dangling, counts
+    every_type = small_table(keyed.sparkSession, zip(ENTITY_TYPES), "entity_type string")
+    return dangling, every_type.join(counts, "entity_type", "left").fillna(0)
 
 
 def count_known_entities(keyed: DataFrame, known: DataFrame) -> DataFrame:

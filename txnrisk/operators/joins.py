@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from txnrisk.runtime import small_table
 from txnrisk.schema import ID, require_columns
 
+MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 4_096
 MAX_SALTS = 4_096
 ROWS_PER_SALT = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `rows` for a broadcast join if they are few enough. They are counted, so pass a stored or cached table."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the highest version of each key; null is the lowest. Each task forwards one row per key."""
     newest_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last(version))

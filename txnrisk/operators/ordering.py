@@ -43,7 +43,10 @@ def running_totals(
 
     Groups must not be null, and `order` must be unique within a group.
     """
-    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id())
+    if not by:
+        ranged, by = ranged.withColumn("_all", F.lit(0)), ["_all"]
+    ranged = checkpoint(ranged)
     group = Window.partitionBy(*by)
     parts = ranged.groupBy(*by, "_part").agg(*(F.sum(name).alias(name) for name in measures))
     offsets = parts.select(

@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from txnrisk.functions.values import double_sql, quoted, text_array, text_sql
+from txnrisk.functions.values import double_sql, quoted, text_array_sql, text_sql
 from txnrisk.operators.joins import HotKeys
 from txnrisk.operators.ordering import number_rows
 from txnrisk.operators.quantiles import HALF, Distribution, distributions, percentile_ranks
@@ -118,27 +118,17 @@ class Preprocessor:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace every feature column by its scaled number or its code; other columns pass through."""
-        encoded = {name: f"_numbers[{no}]" for no, name in enumerate(self.features.numeric)}
-        encoded |= {name: f"_codes[{no}]" for no, name in enumerate(self.features.categorical)}
-        others = [name for name in rows.columns if name not in encoded]
-        view = self.graph_view(rows, *others).toDF(*others, "_numbers", "_codes")
-        return view.selectExpr(*(f"{encoded.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
+        prepared, encoded = self._encodings(rows)
+        return prepared.selectExpr(*(f"{encoded.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
 
     def graph_view(self, rows: DataFrame, *carried: str) -> DataFrame:
         """The carried columns, `numbers` and `codes`. Unseen categories get code -1. Works on streams too."""
-        require_columns(rows, self.features.columns)
-        _require_numbers(rows, self.features.numeric)
-        types = dict(rows.dtypes)
-        codes = []
-        for no, state in enumerate(self.categorical):
-            category = F.expr(f"coalesce({text_sql(quoted(state.feature), types[state.feature])}, '{MISSING_CATEGORY}')")
-            if state.categories is None:
-                rows = self._join_code(rows, state.feature, category, f"_code{no}")
-                codes.append(F.coalesce(f"_code{no}", F.lit(UNSEEN_CODE)))
-            else:
-                codes.append(F.array_position(text_array(state.categories), category) - 1)
-        numbers = F.expr(f"CAST(array({', '.join(state.scaled_sql() for state in self.numeric)}) AS array<double>)")
-        return rows.select(*carried, numbers.alias("numbers"), F.array(*codes).cast("array<int>").alias("codes"))
+        prepared, encoded = self._encodings(rows)
+        return prepared.selectExpr(
+            *map(quoted, carried),
+            f"CAST(array({', '.join(encoded[name] for name in self.features.numeric)}) AS array<double>) AS numbers",
+            f"CAST(array({', '.join(encoded[name] for name in self.features.categorical)}) AS array<int>) AS codes",
+        )
 
     def tree_view(self, rows: DataFrame, *carried: str) -> DataFrame:
         """The carried columns and `features`. An unseen category sets none of its feature's indicators."""
@@ -179,6 +169,20 @@ class Preprocessor:
             "feature string, category_count bigint, tree_encoding string, tree_columns int, embedding_width int",
         )
 
+    def _encodings(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows joined to any large vocabularies, and the SQL over them that encodes each feature."""
+        require_columns(rows, self.features.columns)
+        _require_numbers(rows, self.features.numeric)
+        types, encoded = dict(rows.dtypes), {state.feature: state.scaled_sql() for state in self.numeric}
+        for no, state in enumerate(self.categorical):
+            category = f"coalesce({text_sql(quoted(state.feature), types[state.feature])}, '{MISSING_CATEGORY}')"
+            if state.categories is None:
+                rows = self._join_code(rows, state.feature, F.expr(category), f"_code{no}")
+                encoded[state.feature] = f"coalesce(_code{no}, {UNSEEN_CODE})"
+            else:
+                encoded[state.feature] = f"int(array_position({text_array_sql(state.categories)}, {category}) - 1)"
+        return rows, encoded
+
     def _tree_encodings(self) -> list[tuple[str, int, str]]:
         """Each encoded tree column's name, the number of its feature, and its SQL over `codes`."""
         states = list(enumerate(self.categorical))

@@ -54,12 +54,13 @@ class Distribution(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """Ranks of one group whose values are known to lie in [low, high], above `smaller` other values."""
+    """Ranks of one group that are known to lie among the `size` values in [low, high], above `smaller` others."""
 
     group: tuple
     ranks: list[int]
     low: float | int
     high: float | int
+    size: int
     smaller: int
 
 
@@ -69,11 +70,15 @@ def distributions(
     ranks: Callable[[int], Iterable[int]] = lambda size: (),
     by: Sequence[str] = (),
     value_type: str = "double",
+    rank_error: float = 0.0,
 ) -> dict[tuple, Distribution]:
     """Summarise the n finite values of each column and group of `by`, and find those at zero-based `ranks(n)`.
 
     The result is keyed by (column name, *group values), and leaves out groups without values and ranks beyond a
     group's size. `by` is meant for a bounded set of non-null groups, such as splits or time bins.
+
+    With a `rank_error`, a search ends as soon as its cell holds no more than that fraction of the values, and the
+    cell's lowest value stands in for the wanted one.
     """
     if not columns:
         return {}
@@ -87,13 +92,15 @@ def distributions(
         searches += _narrow(group, [rank for rank in set(ranks(size)) if 0 <= rank < size], cells, smaller=0)
 
     while True:
+        unfinished = []
         for search in searches:
-            if search.low == search.high:
+            if search.low == search.high or search.size <= rank_error * found[search.group].size:
                 found[search.group].at_rank.update(dict.fromkeys(search.ranks, Ranked(search.low, search.smaller)))
-        searches = [search for search in searches if search.low < search.high]
-        if not searches:
+            else:
+                unfinished.append(search)
+        if not unfinished:
             return found
-        searches = list(_refine(rows, by, value_type, searches))
+        searches = list(_refine(rows, by, value_type, unfinished))
 
 
 def percentile_ranks(fractions: Sequence[Fraction]) -> Callable[[int], list[int]]:
@@ -148,4 +155,4 @@ def _narrow(group: tuple, ranks: list[int], cells: pd.DataFrame, smaller: int) -
     holders = ends.searchsorted(ranks, side="right")
     for no in sorted(set(holders)):
         held = [rank for rank, holder in zip(ranks, holders, strict=True) if holder == no]
-        yield _Search(group, held, lows[no].item(), highs[no].item(), int(ends[no] - counts[no]))
+        yield _Search(group, held, lows[no].item(), highs[no].item(), int(counts[no]), int(ends[no] - counts[no]))

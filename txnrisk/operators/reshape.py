@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.values import finite, quoted, text_array, text_sql
+from txnrisk.functions.values import finite, quoted, text_array_sql, text_sql
 
 # The JVM does not compile the code that Spark generates for many more columns than this.
 COLUMNS_PER_SCAN = 32
@@ -46,4 +46,4 @@ def stack_texts(rows: DataFrame, columns: Sequence[str], carried: Sequence[str]
 
 def column_name(columns: Sequence[str]) -> Column:
     """Turns the `column_no` of `stack` back into a name."""
-    return text_array(columns)[F.col("column_no")]
+    return F.expr(f"{text_array_sql(columns)}[column_no]")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import is_sentinel
+from txnrisk.operators.joins import broadcast_if_small
 from txnrisk.operators.metrics import ranking_areas
-from txnrisk.operators.reshape import column_name, stack_numbers
+from txnrisk.operators.quantiles import distributions
 from txnrisk.operators.timeline import edges_below
 from txnrisk.runtime import materialize, small_table
 from txnrisk.schema import LABEL, SECONDS_PER_DAY, TIME
@@ -22,16 +23,22 @@ DISTINCT_SKETCH_BITS = 14
 SCORE_BAND_BITS = 11
 
 
-def approx_percentiles(rows: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Estimated percentiles of each feature, in one pass."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        stack_numbers(rows, features)
-        .groupBy("column_no")
-        .agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
-        .select(column_name(features).alias("feature"), "pct", "value_count", F.expr("estimates[position] AS estimate"))
-    )
+def approx_percentiles(
+    rows: DataFrame, features: Sequence[str], percents: Sequence[int], rank_error: float = 0.0015
+) -> DataFrame:
+    """Percentiles of each feature, read off a histogram to within `rank_error` of the feature's values."""
+
+    def rank(percent: int, size: int) -> int:
+        return percent * (size - 1) // 100
+
+    found = distributions(rows, features, lambda size: [rank(pct, size) for pct in percents], rank_error=rank_error)
+
+    def estimate(feature: str, percent: int) -> tuple:
+        values = found.get((feature,))
+        return (values.size, values.at_rank[rank(percent, values.size)].value) if values else (0, None)
+
+    estimates = ((feature, pct, *estimate(feature, pct)) for feature in features for pct in percents)
+    return small_table(rows.sparkSession, estimates, "feature string, pct int, value_count bigint, estimate double")
 
 
 def approx_target_drift(transactions: DataFrame, bins: int = 10) -> DataFrame:
@@ -94,7 +101,7 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     fraud_quantiles = F.expr(f"percentile_approx(if({LABEL} = 1, score, NULL), {fractions}, {QUANTILE_ACCURACY})")
     edges = materialize(scored.groupBy(*by).agg(fraud_quantiles.alias("edges")))
 
-    banded = scored.join(edges, list(by)).withColumn("below", F.lit(0))
+    banded = scored.join(broadcast_if_small(edges, max_rows=1_000), list(by)).withColumn("below", F.lit(0))
     for bit in reversed(range(SCORE_BAND_BITS)):
         banded = banded.withColumn("below", F.expr(f"below + if(edges[below + {2**bit - 1}] < score, {2**bit}, 0)"))
 

@@ -17,6 +17,8 @@ from txnrisk.schema import ID, LABEL, SECONDS_PER_DAY, TIME, require_columns
 SPLITS = ("train", "val", "test")
 TEST_FRACTION = 0.2
 VAL_FRACTION = 0.15
+# Working sets leave out the start of the history.
+SKIPPED_ROWS = 13_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,7 +95,7 @@ def edges_below(edges: list[int]) -> Column:
     return F.expr(" + ".join(["0", *(f"int({TIME} > {edge})" for edge in edges)]))
 
 
-def recent_transactions(transactions: DataFrame, rows: int | None, skip: int = 13_000) -> DataFrame:
+def recent_transactions(transactions: DataFrame, rows: int | None, skip: int = SKIPPED_ROWS) -> DataFrame:
     """A working set: the latest `rows` of the first `skip + rows` arrivals, or everything if `rows` is None."""
     if rows is None:
         return transactions

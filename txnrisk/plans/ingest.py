@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import CARD, with_entity_keys
 from txnrisk.functions.values import null_non_finite
-from txnrisk.operators.joins import distinct_records, join_identity, latest_per_key
+from txnrisk.operators.joins import MAX_BROADCAST_ROWS, distinct_records, join_identity, latest_per_key
 from txnrisk.operators.reshape import union_all
 from txnrisk.operators.sampling import balanced_sample
-from txnrisk.operators.timeline import TimeSplit, recent_transactions
+from txnrisk.operators.timeline import SKIPPED_ROWS, TimeSplit, recent_transactions
 from txnrisk.operators.validation import census_totals, faulty_keys, key_census
 from txnrisk.runtime import cached, concurrently, materialize, spread, write_and_read
-from txnrisk.schema import ID, IDENTITY_SCHEMA, LABEL, TRANSACTION_SCHEMA
+from txnrisk.schema import ID, IDENTITY_SCHEMA, LABEL, TIME, TRANSACTION_SCHEMA
 from txnrisk.sources.identity_lines import parse_lines
 from txnrisk.sources.keyed_table import KeyedTable
 from txnrisk.sources.raw_csv import read_csv, write_source_files
@@ -46,7 +46,16 @@ def read_csv_sources(
     )
     if LABEL not in transactions.columns:
         transactions = transactions.withColumn(LABEL, F.lit(None).cast("int"))
-    return join_identity(recent_transactions(distinct_records(transactions), rows), identities, flag="has_identity")
+    return load_recent(distinct_records(transactions), identities, rows)
+
+
+def load_recent(transactions: DataFrame, identities: DataFrame, rows: int | None, skip: int = SKIPPED_ROWS) -> DataFrame:
+    """The working set of `recent_transactions`, joined to just its own identity records, with `has_identity`."""
+    if rows is not None:
+        kept = recent_transactions(transactions.select(ID, TIME), rows, skip).select(ID)
+        kept = F.broadcast(kept) if rows <= MAX_BROADCAST_ROWS else kept
+        transactions, identities = (table.join(kept, ID, "left_semi") for table in (transactions, identities))
+    return join_identity(transactions, identities, flag="has_identity")
 
 
 def load_csv_sources(
@@ -91,13 +100,12 @@ def merge_identities(table: KeyedTable, lines: DataFrame, transactions: DataFram
     """
     records = parse_lines(spread(lines)).select("line_id", F.inline(F.array_compact(F.array("record"))))
     known = transactions.select(ID).distinct().withColumn("known", F.lit(True))
-    unmatched = KeyedTable(table.spark, unmatched_path, ["line_id"], "line_id")
-    with cached(records.join(known, ID, "left")) as checked:
-        concurrently(
-            table.spark,
-            partial(table.upsert, latest_per_key(checked.where("known").drop("known"), [ID], "line_id")),
-            partial(unmatched.upsert, checked.where("known IS NULL").drop("known")),
-        )
+    winners = materialize(latest_per_key(records, [ID], "line_id").join(known, ID, "left"))
+    concurrently(
+        table.spark,
+        partial(table.upsert, winners.where("known").drop("known")),
+        partial(identity_table(table.spark, unmatched_path).upsert, winners.where("known IS NULL").drop("known")),
+    )
 
 
 def validate_sources(tables: Mapping[str, DataFrame], output_path: str) -> DataFrame:
@@ -119,8 +127,7 @@ def export_splits(history: DataFrame, split: TimeSplit, output_path: str, mode:
 
 def export_demo_sample(test: DataFrame, output_path: str, size: int = 50, seed: int = 42) -> DataFrame:
     """Draw a balanced sample of joined test rows and write it as new raw files. Returns the draw."""
-    drawn = balanced_sample(with_entity_keys(test, [CARD]), size, seed)
-    if not drawn.isEmpty():
-        sample = test.join(drawn, ID, "left_semi")
-        write_source_files(sample, f"{output_path}/transaction", f"{output_path}/identity")
+    drawn = balanced_sample(with_entity_keys(test.select(ID, LABEL, *CARD.source_columns), [CARD]), size, seed)
+    if ids := [row[ID] for row in drawn.collect()]:
+        write_source_files(test.where(F.col(ID).isin(ids)), f"{output_path}/transaction", f"{output_path}/identity")
     return drawn

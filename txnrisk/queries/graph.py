@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.keys import ENTITY, KEY_SOURCE_COLUMNS, entity_links
+from txnrisk.functions.keys import ENTITY, ENTITY_TYPES, KEY_SOURCE_COLUMNS, entity_links
 from txnrisk.operators import graph
 from txnrisk.operators.entities import cross_split_ties
 from txnrisk.operators.propagation import propagate_risk
@@ -13,7 +13,7 @@ from txnrisk.operators.rings import linked_groups
 from txnrisk.plans import graphs
 from txnrisk.plans.preprocess import Processed, preprocess_history
 from txnrisk.queries import common
-from txnrisk.runtime import concurrently, scratch_folder, write_and_read
+from txnrisk.runtime import concurrently, materialize, scratch_folder, write_and_read
 from txnrisk.schema import ID, LABEL
 from txnrisk.sources.graph_store import GraphStore
 from txnrisk.sources.tables import SourceTables
@@ -49,13 +49,13 @@ def entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_edges(spark: SparkSession, data_dir: str, drop_sentinels: bool = False) -> DataFrame:
     """The edges between each transaction and its four entities, in both directions."""
-    wiring = graph.wire_graph(common.keyed_history(SourceTables(spark, data_dir)), drop_sentinels)
+    wiring = _wiring(SourceTables(spark, data_dir), drop_sentinels)
     return wiring.edges.select("relation", ID, "src_index", "dst_index")
 
 
 def homogeneous_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph in one id space, and return its edges with their type tags."""
-    wiring = graph.wire_graph(common.keyed_history(SourceTables(spark, data_dir)))
+    wiring = _wiring(SourceTables(spark, data_dir))
     return graphs.export_homogeneous(wiring, scratch_folder(spark, "homogeneous"))[1]
 
 
@@ -91,3 +91,7 @@ def propagate_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that val and test transactions inherit from the train labels through shared entities."""
     tables = SourceTables(spark, data_dir)
     return propagate_risk(common.time_split(tables).assign(common.keyed_history(tables)))
+
+
+def _wiring(tables: SourceTables, drop_sentinels: bool = False) -> graph.Graph:
+    return graph.wire_graph(materialize(common.keyed_history(tables).select(ID, *ENTITY_TYPES)), drop_sentinels)

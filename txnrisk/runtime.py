@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -70,12 +71,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition by the first column if the input files are too small to keep all cores busy; otherwise do nothing."""
+    """Repartition by the first column if the input files are so small that half of the cores would idle."""
     spark, inputs = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(inputs) >= cores or sum(files.size(spark, path) for path in inputs) >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    splits = sum(math.ceil(files.size(spark, path) / _SMALLEST_SPLIT_BYTES) for path in inputs[:cores])
+    return rows.repartition(cores, rows.columns[0]) if 0 < splits <= cores / 2 else rows
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.values import text_array
+from txnrisk.functions.values import text_array_sql
 from txnrisk.runtime import concurrently, small_table
 from txnrisk.sources import files
 
@@ -71,8 +71,8 @@ class RunStore:
         """Store a revision of every run in the tables, complete or not. Trees without a `run_id` go to each tree run."""
         if "run_id" not in saved_trees.columns:
             tree_runs = saved_runs.where(F.get_json_object("config_json", "$.model_type") == TREE_MODEL)
-            owners = text_array([run.run_id for run in tree_runs.select("run_id").collect()])
-            saved_trees = saved_trees.withColumn("run_id", F.explode(owners))
+            owners = text_array_sql(run.run_id for run in tree_runs.select("run_id").collect())
+            saved_trees = saved_trees.withColumn("run_id", F.explode(F.expr(owners)))
         labels = {"revision": F.lit(time.time_ns()), "run": F.url_encode("run_id")}
         for name, rows in (("saved_weights", saved_weights), ("saved_trees", saved_trees), ("saved_runs", saved_runs)):
             labelled = rows.withColumns({**labels, "table": F.lit(name)})

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.keys import CARD, DEVICE, ENTITY, ENTITY_TYPES, LOCALITY, NETWORK, entity_links, with_entity_keys
 from txnrisk.functions.values import finite, parse_decimal
-from txnrisk.operators.joins import distinct_records, join_identity
+from txnrisk.operators.joins import broadcast_if_small, distinct_records, join_identity
 from txnrisk.operators.metrics import confusion_counts
 from txnrisk.operators.preprocessing import MISSING_CATEGORY
 from txnrisk.runtime import materialize
@@ -73,7 +73,7 @@ def stream_daily_drift(
     fraud_rate = F.try_divide(fraud_rows, F.count(LABEL))
     days = (
         first_arrivals(arrivals.select(ID, LABEL, TIME, AMOUNT, product))
-        .join(products, "product", "left")
+        .join(broadcast_if_small(products), "product", "left")
         .groupBy(_day_no())
         .agg(
             F.count("*").alias("row_count"),
