@@ -115,7 +115,9 @@ class BruteForce:
             return node["leaf_value"]
 
         trees = self.database.execute("SELECT nodes FROM saved_trees ORDER BY round_no").fetchall()
-        return np.cumsum([[leaf(nodes, row) for (nodes,) in trees] for row in self.tree_view.to_dict("records")], axis=1)
+        return np.cumsum(
+            [[leaf(nodes, row) for (nodes,) in trees] for row in self.tree_view.to_dict("records")], axis=1
+        )
 
     @cached_property
     def tree_scored(self):
@@ -137,7 +139,9 @@ class BruteForce:
             if not re.fullmatch(r'(("([^"]|"")*"|[^",]*),){41}', text + ","):
                 return {"status": "bad_shape"}
             tokens = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
-            record = {name: cell for name, cell in zip(IDENTITY_SCHEMA.names, next(csv.reader([text]))) if cell not in tokens}
+            record = {
+                name: cell for name, cell in zip(IDENTITY_SCHEMA.names, next(csv.reader([text]))) if cell not in tokens
+            }
             if not re.fullmatch("[0-9]+", record.get(ID, "")) or int(record[ID]) >= 2**63:
                 return {"status": "bad_key"}
             for name in [name for name in record if IDENTITY_SCHEMA[name].dataType.typeName() == "double"]:
@@ -164,6 +168,9 @@ class BruteForce:
         merged = pd.concat([stored, delivered]).drop_duplicates(ID, keep="last")
         return merged[[ID, "origin", "line_id", *SHOWN, "filled_fields"]]
 
+    def select_features(self):
+        return self.sql("joined_history")[[ID, LABEL, *NUMBERS, *CODES]]
+
     def graph_feature_view(self):
         return self.history[[ID, "split", LABEL, *NUMBERS, *CODES]]
 
@@ -208,12 +215,16 @@ class BruteForce:
         }
         series = pd.concat(table.assign(measure=name, value=table[column]) for name, (table, column) in parts.items())
         values = series.dropna(subset="value").sort_values("time_bin").groupby(["measure", "feature", "category"]).value
-        return values.agg(bin_count="size", first_value="first", last_value="last", min_value="min", max_value="max").reset_index()
+        summary = values.agg(bin_count="size", first_value="first", last_value="last", min_value="min", max_value="max")
+        return summary.reset_index()
 
     def transaction_nodes(self):
         rows = self.history
         masks = {f"{split}_mask": rows.split == split for split in ("train", "val", "test")}
-        digest = {"numeric_norm": np.linalg.norm(rows[NUMBERS], axis=1), "codes": rows[CODES].astype(str).agg(",".join, axis=1)}
+        digest = {
+            "numeric_norm": np.linalg.norm(rows[NUMBERS], axis=1),
+            "codes": rows[CODES].astype(str).agg(",".join, axis=1),
+        }
         return pd.DataFrame({ID: rows[ID], "node_index": range(len(rows)), LABEL: rows[LABEL], **masks, **digest})
 
     def build_graph(self):
@@ -256,7 +267,9 @@ class BruteForce:
     def tree_round_auc(self):
         records, best, idle = [], None, 0
         for round_no, margins in enumerate(self.margins.T):
-            areas = [auc(self.rows[LABEL][self.rows.split == s], margins[self.rows.split == s]) for s in ("train", "val")]
+            areas = [
+                auc(self.rows[LABEL][self.rows.split == s], margins[self.rows.split == s]) for s in ("train", "val")
+            ]
             records.append((round_no, *areas, idle < 50))
             if idle < 50:
                 best, idle = (round_no, 0) if best is None or areas[1] > records[best][2] else (best, idle + 1)
@@ -278,6 +291,11 @@ class BruteForce:
         nodes = self._node_states("sage_small", "SAGE", 0).query("node_type != 'transaction'")
         return nodes.rename(columns={"node_type": "entity_type", "node_key": "entity_key"})
 
+    def stack_node_features(self):
+        nodes = self._node_states("sage_small", "SAGE", 0)
+        numbered = nodes.assign(node_id=nodes.index // 16, node_type=nodes.node_type.map(["transaction", *KEYS].index))
+        return numbered[["node_id", "node_type", "dim", "state"]]
+
     def sage_layer(self):
         return self._node_states("sage_small", "SAGE", 1)
 
@@ -290,7 +308,9 @@ class BruteForce:
     def gnn_score(self):
         clear, fraud = self.graph(self.history).logits(self.weights("sage_wide"), "SAGE", 3).T
         score = 1 / (1 + np.exp(clear - fraud))
-        return self.history[[ID, "split"]].assign(logit_clear=clear, logit_fraud=fraud, score=score, flagged=score > 0.5)
+        return self.history[[ID, "split"]].assign(
+            logit_clear=clear, logit_fraud=fraud, score=score, flagged=score > 0.5
+        )
 
     def evaluate_gnn(self):
         test = self.history.split == "test"
@@ -303,9 +323,16 @@ class BruteForce:
             scores = graph.scores(self.weights(run.run_id), run.conv_type, int(run.num_layers)).round(9)
             for split in ("val", "test"):
                 chosen = self.history.split == split
-                names = {"run_id": run.run_id, "split": split, "conv_type": run.conv_type, "mean_score": scores[chosen].mean()}
+                names = {
+                    "run_id": run.run_id,
+                    "split": split,
+                    "conv_type": run.conv_type,
+                    "mean_score": scores[chosen].mean(),
+                }
                 records.append(names | quality(self.history[LABEL][chosen], scores[chosen]))
-        return pd.DataFrame(records)["run_id split conv_type row_count tp fp fn tn mean_score auc average_precision".split()]
+        return pd.DataFrame(records)[
+            "run_id split conv_type row_count tp fp fn tn mean_score auc average_precision".split()
+        ]
 
     def infer_gnn_features_only(self):
         return self.feed[[ID]].assign(score=self.graph(self.feed).scores(self.weights("sage_wide"), "SAGE", 0))

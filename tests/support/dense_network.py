@@ -45,7 +45,8 @@ class DenseGraph:
         return states
 
     def logits(self, weights, conv_type, layers):
-        return self.vectors(weights, conv_type, layers)[: self.size] @ weights["output.weight"].T + weights["output.bias"]
+        vectors = self.vectors(weights, conv_type, layers)
+        return vectors[: self.size] @ weights["output.weight"].T + weights["output.bias"]
 
     def scores(self, weights, conv_type, layers):
         logits = self.logits(weights, conv_type, layers)
@@ -73,7 +74,9 @@ def _typed_mean(layer, states, node, heard):
     means = _means_by_relation(states, heard)
     relations = (1, 3, 5, 7) if not means or min(means) % 2 else means
     return sum(
-        layer[f"self{no}"] @ states[node] + layer[f"neighbor{no}"] @ means.get(no, 0 * states[node]) + layer[f"bias{no}"][0]
+        layer[f"self{no}"] @ states[node]
+        + layer[f"neighbor{no}"] @ means.get(no, 0 * states[node])
+        + layer[f"bias{no}"][0]
         for no in relations
     )
 

@@ -21,7 +21,10 @@ def write_odd_tables(source: Path, target: Path) -> None:
         """Give one random share of the rows new values in all the named columns."""
         chosen = random.random(len(table)) < share
         for name, values in choices.items():
-            cells = [values[random.integers(len(values))] if hit else old for hit, old in zip(chosen, table[name].to_pylist())]
+            cells = [
+                values[random.integers(len(values))] if hit else old
+                for hit, old in zip(chosen, table[name].to_pylist())
+            ]
             table = table.set_column(table.column_names.index(name), name, pa.array(cells, table[name].type))
         return table
 
@@ -41,7 +44,9 @@ def write_odd_tables(source: Path, target: Path) -> None:
         busy_second = int(np.quantile(table["transaction_dt"], 0.88))
         table = overwrite(table, 0.3, transaction_dt=[busy_second])
         table = overwrite(table, 0.33, card1=[7], addr1=[None], card2=[1.0], card5=[2.5], card6=["debit"], d1=[None])
-        table = overwrite(table, 0.03, transaction_amt=ODD_NUMBERS, c1=ODD_NUMBERS[:5], addr2=ODD_NUMBERS, d1=ODD_NUMBERS)
+        table = overwrite(
+            table, 0.03, transaction_amt=ODD_NUMBERS, c1=ODD_NUMBERS[:5], addr2=ODD_NUMBERS, d1=ODD_NUMBERS
+        )
         table = overwrite(table, 0.05, m1=ODD_TEXTS, m6=ODD_TEXTS[:4], card6=ODD_TEXTS, product_cd=[None, "a"])
         table = overwrite(table, 1.0, v3=[None], v4=[0.1])
         if name == "new_txns":

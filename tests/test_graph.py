@@ -10,7 +10,6 @@ from txnrisk.operators.graph import graph_summary
 from txnrisk.operators.rings import connected_components
 from txnrisk.plans import graphs
 from txnrisk.queries import common
-from txnrisk.queries.graph import stored_graph
 from txnrisk.runtime import small_table
 from txnrisk.sources import files
 from txnrisk.sources.tables import SourceTables
@@ -18,7 +17,7 @@ from txnrisk.sources.tables import SourceTables
 
 @pytest.fixture(scope="module")
 def built(spark, odd_dir, tmp_path_factory):
-    return stored_graph(SourceTables(spark, odd_dir), str(tmp_path_factory.mktemp("graph")))
+    return common.stored_graph(SourceTables(spark, odd_dir), str(tmp_path_factory.mktemp("graph")))
 
 
 def counts(summary):
@@ -82,7 +81,9 @@ def test_extension_can_be_stopped_and_repeated(spark, built, odd_dir, tmp_path,
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     edges = [(no, no + 1) for no in range(300)] + [(1000, leaf) for leaf in range(1001, 1300)]
-    edges += [(one, other) for one, other in np.random.default_rng(3).integers(2000, 2300, (150, 2)).tolist() if one != other]
+    edges += [
+        (one, other) for one, other in np.random.default_rng(3).integers(2000, 2300, (150, 2)).tolist() if one != other
+    ]
     labels = dict(connected_components(small_table(spark, edges, "vertex bigint, other bigint")).collect())
     expected = components(edges)
     assert labels.keys() == expected.keys()

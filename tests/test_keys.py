@@ -30,7 +30,9 @@ def test_lenient_device_key_needs_only_two_parts(spark):
 
 
 def test_network_and_locality_sentinels(spark):
-    networks = keys_of(spark, NETWORK, "id_17 double, id_19 double, id_20 double", [(1.0, None, 3.0), (1.0, None, None)])
+    networks = keys_of(
+        spark, NETWORK, "id_17 double, id_19 double, id_20 double", [(1.0, None, 3.0), (1.0, None, None)]
+    )
     localities = keys_of(spark, LOCALITY, "addr1 double, addr2 double", [(None, 87.0), (None, None)])
     assert networks == ["1.0_nan_3.0", "missing_network"]
     assert localities == ["nan_87.0", "missing_locality"]

@@ -14,7 +14,8 @@ from txnrisk.models.gnn.dropout import Dropout
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.scoring import block_graph, entity_memory, score_graph, score_listeners
 from txnrisk.models.gnn.training import Plateau, TrainingSettings, objective_on, train_network
-from txnrisk.operators.preprocessing import CategoryState, NumericState, Preprocessor
+from txnrisk.operators.fitting import CategoryState, NumericState
+from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.plans.networks import continue_training
 from txnrisk.queries import networks
 from txnrisk.runtime import small_table
@@ -63,7 +64,9 @@ def scores_by_id(scores):
     return to_pandas(scores).sort_values("transaction_id").score
 
 
-@pytest.mark.parametrize(("conv_type", "layers"), [("SAGE", 0), ("SAGE", 3), ("RGCN", 3), ("TYPED_SAGE", 3), ("GAT", 3)])
+@pytest.mark.parametrize(
+    ("conv_type", "layers"), [("SAGE", 0), ("SAGE", 3), ("RGCN", 3), ("TYPED_SAGE", 3), ("GAT", 3)]
+)
 def test_loss_gradient_and_validation_match_the_dense_network(linked, conv_type, layers):
     network, other = toy_network(conv_type, layers), toy_network(conv_type, layers, spread=0.2)
     with objective_on(linked, network) as objective:
@@ -74,7 +77,9 @@ def test_loss_gradient_and_validation_match_the_dense_network(linked, conv_type,
     assert measured[4] == pytest.approx((dense_loss(other, "val"), auc(LABELS[36:50], dense_scores(other)[36:50])))
     assert measured[3] != measured[4]
     for direction in np.random.default_rng(2).normal(size=(4, len(gradient))):
-        assert gradient @ direction == pytest.approx(slope(lambda n: dense_loss(n, "train"), other, direction), rel=1e-6)
+        assert gradient @ direction == pytest.approx(
+            slope(lambda n: dense_loss(n, "train"), other, direction), rel=1e-6
+        )
 
 
 @pytest.mark.parametrize("conv_type", ["SAGE", "GAT"])
@@ -116,7 +121,9 @@ def test_listeners_hear_the_frozen_graph_only(linked, conv_type, layers):
     memory = entity_memory(linked.where("split != 'test'"), network)
     with block_graph(linked.where("split = 'test'"), network) as graph:
         scores = scores_by_id(score_listeners(graph, network, memory))
-    np.testing.assert_allclose(scores, dense_scores(network, DenseGraph(NUMBERS, CODES, KEYS, ["m1"], range(50, 60)))[50:])
+    np.testing.assert_allclose(
+        scores, dense_scores(network, DenseGraph(NUMBERS, CODES, KEYS, ["m1"], range(50, 60)))[50:]
+    )
 
 
 @pytest.mark.parametrize(("conv_type", "layers"), [("SAGE", 3), ("GAT", 2)])
@@ -174,7 +181,9 @@ def test_continued_training_follows_adam_and_survives_a_stop(spark, linked, tmp_
     for step, record in enumerate(sorted(straight.collect()), 1):
         axes = np.eye(len(network.trained_vector()))
         gradient = np.array([slope(lambda moved: dense_loss(moved, "train"), network, axis) for axis in axes])
-        assert (record.train_loss, record.gradient_norm) == pytest.approx((dense_loss(network, "train"), np.linalg.norm(gradient)))
+        assert (record.train_loss, record.gradient_norm) == pytest.approx(
+            (dense_loss(network, "train"), np.linalg.norm(gradient))
+        )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         change = 0.001 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         network = network.with_trained(network.trained_vector() - change)

@@ -36,7 +36,9 @@ def test_percentiles_are_exact_however_coarse_the_search(spark, monkeypatch, cel
         assert summary.at_rank == {rank: (values[rank], (values < values[rank]).sum()) for rank in summary.at_rank}
         assert (summary.size, summary.low, summary.high) == (len(values), values[0], values[-1])
         assert summary.mean == pytest.approx(values.mean())
-        np.testing.assert_allclose([float(summary.percentile(f)) for f in fractions], np.quantile(values, np.float64(fractions)))
+        np.testing.assert_allclose(
+            [float(summary.percentile(f)) for f in fractions], np.quantile(values, np.float64(fractions))
+        )
 
 
 def test_integers_beyond_double_precision_stay_exact(spark):

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import preprocessing
-from txnrisk.operators.preprocessing import Preprocessor, fit_numeric
+from txnrisk.operators import fitting
+from txnrisk.operators.fitting import fit_numeric
+from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.plans import preprocess
 from txnrisk.plans.preprocess import Processed, preprocess_history
 from txnrisk.runtime import small_table
@@ -22,7 +23,9 @@ def state(spark):
     return Preprocessor.fit(small_table(spark, TRAIN, SCHEMA), FEATURES, max_one_hot=3)
 
 
-@pytest.mark.parametrize(("strategy", "fill"), [("median", 2.5), ("mean", 3.0), ("most_frequent", 1.0), ("constant", 0.0)])
+@pytest.mark.parametrize(
+    ("strategy", "fill"), [("median", 2.5), ("mean", 3.0), ("most_frequent", 1.0), ("constant", 0.0)]
+)
 def test_moments_are_taken_after_filling(spark, strategy, fill):
     values = [1.0, 1.0, 2.0, 3.0, 3.0, 8.0]
     (fitted,) = fit_numeric(small_table(spark, zip([*values, None, np.nan]), "x double"), ["x"], strategy)
@@ -44,7 +47,9 @@ def test_numbers_sort_by_value_and_text_by_code_point(state):
 
 def test_unseen_categories_get_minus_one_or_no_indicator(spark, state):
     view = state.tree_view(small_table(spark, LATER, SCHEMA)).collect()
-    np.testing.assert_allclose([row.features for row in view], [[8**0.5, 1, 0, 0, 1], [0, -1, 0, 0, 0], [0, 3, 0, 1, 0]])
+    np.testing.assert_allclose(
+        [row.features for row in view], [[8**0.5, 1, 0, 0, 1], [0, -1, 0, 0, 0], [0, 3, 0, 1, 0]]
+    )
 
 
 def test_reloaded_state_encodes_alike(spark, state, tmp_path):
@@ -54,7 +59,7 @@ def test_reloaded_state_encodes_alike(spark, state, tmp_path):
 
 
 def test_large_vocabularies_are_joined_with_the_same_result(spark, state, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", 2)
+    monkeypatch.setattr(fitting, "MAX_INLINE_CATEGORIES", 2)
     joined = Preprocessor.fit(small_table(spark, TRAIN, SCHEMA), FEATURES, max_one_hot=2)
     later = small_table(spark, LATER, SCHEMA)
     assert [s.categories for s in joined.categorical] == [None, None]

@@ -42,7 +42,9 @@ def test_time_bins_are_right_closed_and_equal_edges_merge(spark, times, expected
     assert column(rows.withColumns(time_bin_columns(rows, bins=4)), "time_bin") == expected
 
 
-@pytest.mark.parametrize(("size", "kept"), [(4, range(4, 8)), (9, range(2, 11)), (12, range(1, 11)), (None, range(1, 11))])
+@pytest.mark.parametrize(
+    ("size", "kept"), [(4, range(4, 8)), (9, range(2, 11)), (12, range(1, 11)), (None, range(1, 11))]
+)
 def test_a_short_table_loses_fewer_rows_than_are_skipped(spark, size, kept):
     recent = recent_transactions(at_times(spark, [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]), size, skip=3)
     assert column(recent, "transaction_id") == list(kept)

@@ -3,7 +3,7 @@
 Transactions are hashed into blocks of bounded size that stay where they are. Every edge joins a transaction to an
 entity, so the only thing that blocks ever need from each other is a total per entity. Each block adds up its own
 share first; the shares are shuffled by entity, merged, and sent back to the blocks that know the entity. A hub with
-a third of all transactions thus costs one row per block, and transaction vectors never cross the network.
+a third of all transactions thus costs one row per block, and no pass shuffles a transaction's vector.
 """
 
 from __future__ import annotations
@@ -100,21 +100,21 @@ class Block:
         return pc.equal(self.nodes["split"], split).to_numpy()
 
 
-def entity_name(type_no: int, key: Column) -> Column:
-    """An entity's name across types: its type's digit, then its key. A missing edge points at a placeholder."""
-    return F.coalesce(F.concat(F.lit(f"{type_no}:"), key), F.lit(f"{type_no}!"))
-
-
 def with_edges(keyed: DataFrame) -> DataFrame:
-    """Turn the key columns into what a `Block` reads: entity names, their CRC-32 `checksums` and `heard` flags."""
+    """Turn the key columns into what a `Block` reads: entity names, their keys' CRC-32 `checksums` and `heard` flags.
+
+    A name is unique across types: the type's number, a colon and the key. A placeholder's is the number alone.
+    """
     checksums = ", ".join(f"coalesce(crc32(binary({name})), -1)" for name in ENTITY_TYPES)
-    return keyed.withColumns(
-        {
-            "checksums": F.expr(f"array({checksums})"),
-            "heard": F.array_repeat(F.lit(True), len(ENTITY_TYPES)),
-            **{name: entity_name(no, F.col(name)) for no, name in enumerate(ENTITY_TYPES)},
-        }
-    )
+    names = {name: f"concat_ws(':', '{no}', {name})" for no, name in enumerate(ENTITY_TYPES)}
+    added = names | {"checksums": f"array({checksums})", "heard": f"array_repeat(true, {len(ENTITY_TYPES)})"}
+    return keyed.withColumns({name: F.expr(value) for name, value in added.items()})
+
+
+def edge_rows(nodes: DataFrame) -> DataFrame:
+    """One row of (transaction_id, type_no, entity, heard) per existing edge of the nodes."""
+    edges = nodes.select("*", F.posexplode(F.array(*ENTITY_TYPES)).alias("type_no", "entity"))
+    return edges.where("checksums[type_no] >= 0").selectExpr(ID, "type_no", "entity", "heard[type_no] AS heard")
 
 
 def block_count(spark: SparkSession, transactions: int) -> int:
@@ -123,10 +123,6 @@ def block_count(spark: SparkSession, transactions: int) -> int:
     return cores * max(1, math.ceil(transactions / (cores * BLOCK_ROWS)))
 
 
-def random_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64(ID), F.lit(blocks)).cast("int")
-
-
 def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:
     """An expression for each transaction's block, and the number of blocks.
 
@@ -166,8 +162,7 @@ class BlockGraph:
         return 0 if self.totals is None else len(_total_columns(self.totals.columns))
 
     def node_counts(self) -> dict[str, int]:
-        linked = self.nodes.select("checksums", F.posexplode(F.array(*ENTITY_TYPES))).where("checksums[pos] >= 0")
-        entities = dict(linked.groupBy("pos").agg(F.count_distinct("col")).collect())
+        entities = dict(edge_rows(self.nodes).groupBy("type_no").agg(F.count_distinct("entity")).collect())
         return {"transaction": self.nodes.count()} | {name: entities.get(no, 0) for no, name in enumerate(ENTITY_TYPES)}
 
     def only(self, split: str) -> BlockGraph:

@@ -1,7 +1,7 @@
 """The arithmetic of one graph layer on one block, with its gradients.
 
-The rules are those of GraphSAGE (Hamilton et al., 2017), R-GCN (Schlichtkrull et al., 2018) and GAT (Velickovic et
-al., 2018). Relation 2t runs from transactions to entity type t, and relation 2t + 1 back.
+The mean layers here follow GraphSAGE (Hamilton et al., 2017) and R-GCN (Schlichtkrull et al., 2018). Relation 2t
+runs from transactions to entity type t, and relation 2t + 1 back.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from typing import NamedTuple
 import numpy as np
 
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.models.gnn.blocks import Block, Link, sum_by
+from txnrisk.models.gnn.blocks import Block, sum_by
 from txnrisk.models.gnn.dropout import Dropout
 
-NODE_TYPES = len(ENTITY_TYPES) + 1
-RELATIONS = 2 * len(ENTITY_TYPES)
-BASES = 4
-NEGATIVE_SLOPE = 0.2
+NODE_TYPE_COUNT = len(ENTITY_TYPES) + 1
+RELATION_COUNT = 2 * len(ENTITY_TYPES)
+BASIS_COUNT = 4
 
 Tensors = Mapping[str, np.ndarray]
 Shapes = dict[str, tuple[int, int]]
@@ -125,13 +124,14 @@ class SageLayer(Layer):
         new = np.empty_like(self.entities)
         for no, link in enumerate(self.block.links):
             matrix, bias = self.own(no + 1)
-            new[link.rows] = self.entities[link.rows] @ matrix.T + self.means[link.rows] @ self.relation(2 * no).T + bias
+            heard = self.means[link.rows] @ self.relation(2 * no).T
+            new[link.rows] = self.entities[link.rows] @ matrix.T + heard + bias
         return new
 
     def backward(self, d_new: np.ndarray, d_own: np.ndarray | None, d_total: np.ndarray | None) -> Gradients:
         width = d_new.shape[1]
-        d_matrix, d_bias = np.zeros((NODE_TYPES, width, width)), np.zeros((NODE_TYPES, 1, width))
-        d_relation = np.zeros((RELATIONS, width, width))
+        d_matrix, d_bias = np.zeros((NODE_TYPE_COUNT, width, width)), np.zeros((NODE_TYPE_COUNT, 1, width))
+        d_relation = np.zeros((RELATION_COUNT, width, width))
         d_matrix[0], d_bias[0] = d_new.T @ self.transactions, d_new.sum(0)
         d_transactions, d_entities = d_new @ self.own(0)[0], np.empty_like(self.entities)
         d_edge = self.edge_weight * d_new
@@ -155,11 +155,12 @@ class TypedSageLayer(SageLayer):
     """A mean layer of its own for every relation, summed over the relations into a node."""
 
     averages_relations = False
-    targets = tuple(0 if relation % 2 else relation // 2 + 1 for relation in range(RELATIONS))
+    targets = tuple(0 if relation % 2 else relation // 2 + 1 for relation in range(RELATION_COUNT))
 
     @staticmethod
     def shapes(width: int, heads: int) -> Shapes:
-        return {f"{name}{no}": shape for no in range(RELATIONS) for name, shape in SageLayer.shapes(width, heads).items()}
+        one_relation = SageLayer.shapes(width, heads)
+        return {f"{name}{no}": shape for no in range(RELATION_COUNT) for name, shape in one_relation.items()}
 
     def own(self, node_type: int) -> tuple[np.ndarray, np.ndarray]:
         incoming = [no for no, target in enumerate(self.targets) if target == node_type]
@@ -182,12 +183,12 @@ class RelationalLayer(SageLayer):
 
     @staticmethod
     def shapes(width: int, heads: int) -> Shapes:
-        bases = {f"basis{no}": (width, width) for no in range(BASES)}
-        return {"self": (width, width), **bases, "mix": (RELATIONS, BASES), "bias": (1, width)}
+        bases = {f"basis{no}": (width, width) for no in range(BASIS_COUNT)}
+        return {"self": (width, width), **bases, "mix": (RELATION_COUNT, BASIS_COUNT), "bias": (1, width)}
 
     @cached_property
     def bases(self) -> np.ndarray:
-        return np.stack([self.weights[f"basis{no}"] for no in range(BASES)])
+        return np.stack([self.weights[f"basis{no}"] for no in range(BASIS_COUNT)])
 
     def relation(self, relation: int) -> np.ndarray:
         return np.tensordot(self.weights["mix"][relation], self.bases, 1)
@@ -196,153 +197,3 @@ class RelationalLayer(SageLayer):
         d_bases = {f"basis{no}": d for no, d in enumerate(np.tensordot(self.weights["mix"].T, d_relation, 1))}
         d_mix = np.tensordot(d_relation, self.bases, ([1, 2], [1, 2]))
         return {"self": d_own.sum(0), **d_bases, "mix": d_mix, "bias": d_bias.sum(0)}
-
-
-@dataclass
-class AttentionLayer(Layer):
-    """Each node attends to itself and its neighbours with several heads, whose results are averaged.
-
-    A head's matrix is linear, so it is applied once to the weighted sum rather than to every neighbour. A share has,
-    per head, its largest logit, and the sums of exp(logit - largest) and of the vectors weighted by that; merging
-    rescales them to the overall largest, so no exponential overflows.
-    """
-
-    share_uses_weights = True
-
-    @staticmethod
-    def shapes(width: int, heads: int) -> Shapes:
-        matrices = {f"head{no}": (width, width) for no in range(heads)}
-        return {**matrices, "att_src": (heads, width), "att_dst": (heads, width), "bias": (1, width)}
-
-    @staticmethod
-    def share_width(width: int, heads: int) -> int:
-        return heads * (width + 2)
-
-    @staticmethod
-    def merge(shares: np.ndarray, index: np.ndarray, size: int, heads: int) -> np.ndarray:
-        shares = shares.reshape(len(shares), heads, -1)
-        largest, weights = _shifted_exp(shares[:, :, 0], shares[:, :, 1] > 0, index, size)
-        sums = sum_by((weights[:, :, None] * shares[:, :, 1:]).reshape(len(shares), -1), index, size)
-        return np.dstack([largest, sums.reshape(size, heads, -1)]).reshape(size, -1)
-
-    def __post_init__(self) -> None:
-        self.heads, self.width = self.weights["att_src"].shape
-        self.matrices = np.stack([self.weights[f"head{no}"] for no in range(self.heads)])
-        self.combined = np.hstack(self.matrices) / self.heads
-        self.as_source = np.einsum("ao,aoi->ai", self.weights["att_src"], self.matrices)
-        self.as_target = np.einsum("ao,aoi->ai", self.weights["att_dst"], self.matrices)
-
-    def new_transactions(self) -> np.ndarray:
-        links = self.block.links
-        self.heard = np.stack([self.transactions, *(link.gather(self.entities) for link in links)], axis=1)
-        raw = np.tensordot(self.heard, self.as_source.T, 1) + (self.transactions @ self.as_target.T)[:, None]
-        self.slopes = _slopes(raw)
-        exists = np.column_stack([np.ones(len(raw), bool), *(link.exists for link in links)])
-        logits = np.where(exists[:, :, None], raw * self.slopes, -np.inf)
-        weights = np.exp(logits - logits.max(1, keepdims=True))
-        self.attention = weights / weights.sum(1, keepdims=True)
-        self.kept = self.dropout.at(1).factors(self.block.ids, raw[0].size).reshape(raw.shape)
-        self.mixed = ((self.attention * self.kept).transpose(0, 2, 1) @ self.heard).reshape(len(raw), -1)
-        return self.mixed @ self.combined.T + self.weights["bias"]
-
-    def share(self) -> np.ndarray:
-        parts = []
-        for no, link in enumerate(self.block.links):
-            logits, _, kept = self._towards_entities(no, link)
-            largest, weights = _shifted_exp(logits, link.heard[:, None], link.entity, link.size)
-            sums = np.stack([link.scatter(weight[:, None] * self.transactions) for weight in (weights * kept).T], axis=1)
-            parts.append(np.dstack([largest, link.scatter(weights), sums]).reshape(link.size, -1))
-        return np.concatenate(parts)
-
-    def new_entities(self, totals: np.ndarray) -> np.ndarray:
-        totals = totals.reshape(len(totals), self.heads, -1)
-        largest, mass, sums = np.where(totals[:, :, 1] > 0, totals[:, :, 0], -np.inf), totals[:, :, 1], totals[:, :, 2:]
-        raw = self.entities @ (self.as_source + self.as_target).T
-        self.loop_slopes = _slopes(raw)
-        loop = raw * self.loop_slopes
-        self.shift = np.maximum(largest, loop)
-        rescale, loop_weight = np.exp(largest - self.shift), np.exp(loop - self.shift)
-        self.mass = rescale * mass + loop_weight
-        self.loop_attention = loop_weight / self.mass
-        self.loop_kept = self.dropout.at(2).factors(self.block.checksums, self.heads)
-        self.entity_mixed = (rescale / self.mass)[:, :, None] * sums
-        self.entity_mixed += (self.loop_attention * self.loop_kept)[:, :, None] * self.entities[:, None]
-        return self.entity_mixed.reshape(len(totals), -1) @ self.combined.T + self.weights["bias"]
-
-    def backward(self, d_new: np.ndarray, d_own: np.ndarray | None, d_total: np.ndarray | None) -> Gradients:
-        links, count = self.block.links, len(self.transactions)
-        d_combined, d_bias = d_new.T @ self.mixed, d_new.sum(0, keepdims=True)
-        d_mixed = self._per_head(d_new)
-        d_attention = self.kept * (self.heard @ d_mixed.transpose(0, 2, 1))
-        d_raw = self.slopes * self.attention * (d_attention - (self.attention * d_attention).sum(1, keepdims=True))
-        d_heard = (self.attention * self.kept) @ d_mixed
-
-        # Rows for the transactions come first, then those for the entities.
-        d_nodes = np.concatenate([d_heard[:, 0], *(link.scatter(d_heard[:, no + 1]) for no, link in enumerate(links))])
-        d_source = np.concatenate([d_raw[:, 0], *(link.scatter(d_raw[:, no + 1]) for no, link in enumerate(links))])
-        d_target = np.concatenate([d_raw.sum(1), np.zeros((len(self.entities), self.heads))])
-
-        if d_own is not None:
-            d_combined += d_own.T @ self.entity_mixed.reshape(len(d_own), -1)
-            d_bias += d_own.sum(0)
-            d_mixed = self._per_head(d_own)
-            d_attention = self.loop_kept * _dot(d_mixed, self.entities[:, None]) - _dot(d_mixed, self.entity_mixed)
-            d_raw = self.loop_slopes * self.loop_attention * d_attention
-            d_nodes[count:] += np.einsum("na,nah->nh", self.loop_attention * self.loop_kept, d_mixed)
-            d_source[count:] += d_raw
-            d_target[count:] += d_raw
-
-            d_mixed = self._per_head(d_total)
-            expected = _dot(d_mixed, self.entity_mixed)
-            for no, link in enumerate(links):
-                logits, slopes, kept = self._towards_entities(no, link)
-                exponent = np.where(link.heard[:, None], logits - link.gather(self.shift), -np.inf)
-                attention, d_edge = np.exp(exponent) / link.gather(self.mass), link.gather(d_mixed)
-                d_raw = slopes * attention * (kept * _dot(d_edge, self.transactions[:, None]) - link.gather(expected))
-                d_nodes[:count] += np.einsum("na,nah->nh", attention * kept, d_edge)
-                d_source[:count] += d_raw
-                d_target[count:][link.rows] += link.scatter(d_raw)
-
-        nodes = np.concatenate([self.transactions, self.entities])
-        d_nodes += d_source @ self.as_source + d_target @ self.as_target
-        found = {"bias": d_bias}
-        d_matrices = np.stack(np.hsplit(d_combined, self.heads)) / self.heads
-        for name, d_vectors in (("att_src", d_source.T @ nodes), ("att_dst", d_target.T @ nodes)):
-            found[name] = np.einsum("aoi,ai->ao", self.matrices, d_vectors)
-            d_matrices += self.weights[name][:, :, None] * d_vectors[:, None]
-        found |= {f"head{no}": d_matrix for no, d_matrix in enumerate(d_matrices)}
-        return Gradients(found, d_nodes[:count], d_nodes[count:])
-
-    def _towards_entities(self, no: int, link: Link) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Logits, slopes and dropout factors of the edges from the transactions to one type of entity."""
-        raw = self.transactions @ self.as_source.T + (self.entities[link.rows] @ self.as_target.T)[link.entity]
-        slopes = _slopes(raw)
-        return raw * slopes, slopes, self.dropout.at(3 + no).factors(self.block.ids, self.heads)
-
-    def _per_head(self, d_new: np.ndarray) -> np.ndarray:
-        return (d_new @ self.combined).reshape(len(d_new), self.heads, self.width)
-
-
-def _slopes(raw: np.ndarray) -> np.ndarray:
-    return np.where(raw > 0, 1.0, NEGATIVE_SLOPE)
-
-
-def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("...h,...h->...", left, right)
-
-
-def _shifted_exp(logits: np.ndarray, counted: np.ndarray, index: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest counted logit per index (0 without any), and exp(logit - largest) for the counted ones."""
-    logits = np.where(counted, logits, -np.inf)
-    largest = np.full((size, logits.shape[1]), -np.inf)
-    np.maximum.at(largest, index, logits)
-    largest[np.isneginf(largest)] = 0
-    return largest, np.exp(logits - largest[index])
-
-
-LAYER_TYPES: dict[str, type[Layer]] = {
-    "SAGE": SageLayer,
-    "TYPED_SAGE": TypedSageLayer,
-    "RGCN": RelationalLayer,
-    "GAT": AttentionLayer,
-}

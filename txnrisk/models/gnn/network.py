@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import pack, to_lists, to_matrix
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.models.gnn.layers import LAYER_TYPES, Layer, Shapes, Tensors
+from txnrisk.models.gnn.attention import AttentionLayer
+from txnrisk.models.gnn.layers import Layer, RelationalLayer, SageLayer, Shapes, Tensors, TypedSageLayer
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.runtime import small_table
 from txnrisk.schema import Features
 from txnrisk.sources.runs import TABLE_SCHEMAS, RunTables, read_settings, rows_of_run
 
+LAYER_TYPES: dict[str, type[Layer]] = {
+    "SAGE": SageLayer,
+    "TYPED_SAGE": TypedSageLayer,
+    "RGCN": RelationalLayer,
+    "GAT": AttentionLayer,
+}
+
 # Entities share this many embedding rows by the CRC-32 of their key, so weights do not grow with the graph.
 ENTITY_EMBEDDING_ROWS = 256
 
@@ -100,7 +108,9 @@ class Network:
         return cls(architecture, state.features, weights)
 
     @classmethod
-    def load(cls, tables: RunTables, run_id: str, features: Features, architecture: Architecture | None = None) -> Network:
+    def load(
+        cls, tables: RunTables, run_id: str, features: Features, architecture: Architecture | None = None
+    ) -> Network:
         """A stored run. Unless it is given, the architecture comes from the run's settings."""
         if architecture is None:
             settings = read_settings(tables, run_id)
@@ -142,8 +152,8 @@ class Network:
     def entity_vectors(self, entity_type: str, checksums: np.ndarray) -> np.ndarray:
         """The first hidden vectors of entities of one type, from the CRC-32 of their keys."""
         table = self.weights[f"embed.{entity_type}"]
-        projected = table @ self.weights[f"project.{entity_type}.weight"].T + self.weights[f"project.{entity_type}.bias"]
-        return projected[checksums % len(table)]
+        matrix, bias = self.weights[f"project.{entity_type}.weight"], self.weights[f"project.{entity_type}.bias"]
+        return (table @ matrix.T + bias)[checksums % len(table)]
 
     def _require(self, names: Sequence[str] | Shapes) -> None:
         absent = [name for name in names if name not in self.weights]

@@ -51,7 +51,9 @@ class Pass:
         self.training, self.dropout = dropout is not None, dropout or Dropout()
         self.transactions = unpack(block.nodes["vector"])
         typed_links = zip(ENTITY_TYPES, block.links, strict=True)
-        self.entities = np.concatenate([network.entity_vectors(t, block.checksums[link.rows]) for t, link in typed_links])
+        self.entities = np.concatenate(
+            [network.entity_vectors(t, block.checksums[link.rows]) for t, link in typed_links]
+        )
         self._layers: list[Layer] = []
         self._gates: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -62,7 +64,9 @@ class Pass:
             if no > 0:
                 self._activate(self.dropout.at(no, 1))
             weights = self.network.layer_weights(no)
-            layer = architecture.layer_type(weights, self.block, self.transactions, self.entities, self.dropout.at(no, 2))
+            layer = architecture.layer_type(
+                weights, self.block, self.transactions, self.entities, self.dropout.at(no, 2)
+            )
             if self.training:
                 self._layers.append(layer)
             if last_entities or no < architecture.num_layers - 1:

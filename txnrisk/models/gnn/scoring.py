@@ -27,14 +27,18 @@ from txnrisk.schema import ID
 
 def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = ()) -> DataFrame:
     """Each transaction's first hidden vector and edges, in the form that blocks read."""
-    return with_edges(linked.select(ID, *carried, *ENTITY_TYPES, network.transaction_vectors(packed=True).alias("vector")))
+    return with_edges(
+        linked.select(ID, *carried, *ENTITY_TYPES, network.transaction_vectors(packed=True).alias("vector"))
+    )
 
 
 @contextmanager
 def block_graph(linked: DataFrame, network: Network, carried: Sequence[str] = ()) -> Iterator[BlockGraph]:
     """The encoded transactions, laid out by block and cached for as long as the context lasts."""
     block, blocks = plan_blocks(linked)
-    with cached(by_block(encode_nodes(linked.withColumn("block", block), network, ["block", *carried]), blocks)) as nodes:
+    with cached(
+        by_block(encode_nodes(linked.withColumn("block", block), network, ["block", *carried]), blocks)
+    ) as nodes:
         yield BlockGraph(nodes, blocks)
 
 
@@ -42,7 +46,9 @@ def forward_program(network: Network, last_entities: bool = False) -> Program:
     return lambda block: Pass(network, block).forward(last_entities)
 
 
-def score_blocks(graph: BlockGraph, network: Network, carried: Sequence[str] = (), split: str | None = None) -> DataFrame:
+def score_blocks(
+    graph: BlockGraph, network: Network, carried: Sequence[str] = (), split: str | None = None
+) -> DataFrame:
     """Both logits and the fraud `score` of every transaction, or of one split. All transactions send messages."""
 
     def program(block: Block):
@@ -60,7 +66,9 @@ def score_blocks(graph: BlockGraph, network: Network, carried: Sequence[str] = (
     return graph.run(program, f"{columns}, logit_clear double, logit_fraud double, score double")
 
 
-def score_graph(linked: DataFrame, network: Network, carried: Sequence[str] = (), split: str | None = None) -> DataFrame:
+def score_graph(
+    linked: DataFrame, network: Network, carried: Sequence[str] = (), split: str | None = None
+) -> DataFrame:
     """`score_blocks` over the one graph that the linked transactions form."""
     with block_graph(linked, network, carried) as graph:
         return materialize(score_blocks(graph, network, carried, split))
@@ -101,7 +109,9 @@ def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
         sizes = [len(block.ids), *(link.size for link in block.links)]
         keys = [pa.array(block.ids).cast(pa.string()), pc.utf8_slice_codeunits(block.entities, 2)]
         vectors = to_lists(np.concatenate([state.transactions, state.entities]))
-        nodes = pa.table({"node_type": np.repeat(NODE_TYPES, sizes), "node_key": pa.concat_arrays(keys), "vector": vectors})
+        nodes = pa.table(
+            {"node_type": np.repeat(NODE_TYPES, sizes), "node_key": pa.concat_arrays(keys), "vector": vectors}
+        )
         reported = block.owned().to_numpy() & block.real.ravel()
         return nodes.filter(np.concatenate([np.ones(len(block.ids), bool), reported]))
 

@@ -51,7 +51,8 @@ def numeric_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return small_table(
         rows.sparkSession,
         (summary(feature, *time_bin) for feature in features for time_bin in bin_sizes),
-        "feature string, time_bin int, value_count bigint, missing_count bigint, mean_value double, median_value double",
+        "feature string, time_bin int, value_count bigint, missing_count bigint, "
+        "mean_value double, median_value double",
     )
 
 
@@ -166,7 +167,9 @@ def feature_shift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             F.expr("sum(test) AS test_values"),
             F.expr("try_divide(sum(train * value), sum(train)) AS train_mean"),
             F.expr("try_divide(sum(test * value), sum(test)) AS test_mean"),
-            F.expr("max(abs(try_divide(running_train, total_train) - try_divide(running_test, total_test))) AS max_gap"),
+            F.expr(
+                "max(abs(try_divide(running_train, total_train) - try_divide(running_test, total_test))) AS max_gap"
+            ),
         )
     )
     names = small_table(rows.sparkSession, enumerate(features), "column_no int, feature string")

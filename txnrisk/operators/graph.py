@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -41,17 +41,19 @@ class Graph:
         counted = dict(self.nodes().groupBy("node_type").count().collect())
         return {name: counted.get(name, 0) for name in NODE_TYPES}
 
-    def nodes(self) -> DataFrame:
-        """The (node_type, node_index) of every node."""
-        transactions = self.transactions.select(F.lit(TRANSACTION).alias("node_type"), "node_index")
-        return transactions.union(self.entities.select("entity_type", "node_index"))
+    def nodes(self, *carried: str) -> DataFrame:
+        """The node_type, node_index and carried columns of every node."""
+        transactions = self.transactions.select(F.lit(TRANSACTION).alias("node_type"), "node_index", *carried)
+        return transactions.union(self.entities.select("entity_type", "node_index", *carried))
 
     def linked_transactions(self) -> DataFrame:
         """The transaction nodes with their `split` and one key column per entity type, as graph networks read them."""
         keys = (
             self.edges.where(F.col("relation").startswith(TO_ENTITY))
             .groupBy(ID)
-            .agg(*(F.max(F.when(F.col("relation") == TO_ENTITY + t, F.col("entity_key"))).alias(t) for t in ENTITY_TYPES))
+            .agg(
+                *(F.max(F.when(F.col("relation") == TO_ENTITY + t, F.col("entity_key"))).alias(t) for t in ENTITY_TYPES)
+            )
         )
         split = F.coalesce(*(F.when(F.col(mask), name) for mask, name in zip(MASKS, SPLITS, strict=True)), F.lit("new"))
         return self.transactions.select(ID, LABEL, split.alias("split"), "numbers", "codes").join(keys, ID, "left")
@@ -122,11 +124,13 @@ def graph_increment(graph: Graph, view: DataFrame, drop_sentinels: bool = False)
     next_index = dict(graph.nodes().groupBy("node_type").agg(F.max("node_index") + 1).collect())
 
     def touched_entities() -> DataFrame:
-        touched = materialize(distinct_entities(added, drop_sentinels).join(graph.entities.drop("degree"), ENTITY, "left"))
+        touched = materialize(
+            distinct_entities(added, drop_sentinels).join(graph.entities.drop("degree"), ENTITY, "left")
+        )
         unknown = touched.where("node_index IS NULL").drop("node_index")
         continued = F.col("node_index") + _lookup(F.col("entity_type"), {t: next_index.get(t, 0) for t in ENTITY_TYPES})
-        fresh = number_rows(unknown, ["entity_key"], "node_index", by=["entity_type"]).withColumn("node_index", continued)
-        return touched.where("node_index IS NOT NULL").unionByName(fresh)
+        fresh = number_rows(unknown, ["entity_key"], "node_index", by=["entity_type"])
+        return touched.where("node_index IS NOT NULL").unionByName(fresh.withColumn("node_index", continued))
 
     numbered, entities = concurrently(
         view.sparkSession,
@@ -180,13 +184,15 @@ def graph_summary(graph: Graph) -> DataFrame:
     )
 
 
-def homogeneous_graph(graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """Nodes and edges in one id space: each type's indexes are shifted past those of the types before it."""
+def homogeneous_graph(graph: Graph, carried: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges in one id space: each type's indexes are shifted past those of the types before it.
+
+    The nodes keep the `carried` columns, which both node tables must have.
+    """
     first_ids = F.lit([0, *accumulate(graph.node_counts().values())]).cast("array<bigint>")
     node_type = _lookup(F.col("node_type"), {name: no for no, name in enumerate(NODE_TYPES)})
-    nodes = graph.nodes().select(
-        (first_ids[node_type] + F.col("node_index")).alias("node_id"), node_type.alias("node_type"), "node_index"
-    )
+    node_id = first_ids[node_type] + F.col("node_index")
+    nodes = graph.nodes(*carried).select(node_id.alias("node_id"), node_type.alias("node_type"), "node_index", *carried)
     edges = (
         graph.edges.withColumn("edge_type", _lookup(F.col("relation"), {name: no for no, name in enumerate(RELATIONS)}))
         .withColumn("src_type", F.expr("int(if(edge_type % 2 = 0, 0, edge_type div 2 + 1))"))

@@ -122,7 +122,9 @@ def classification_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataF
     macro = {name: (clear[name] + fraud[name]) / 2 for name in fraud}
     weighted = {name: ratio_or_zero(clear[name] * clear_rows + fraud[name] * fraud_rows, all_rows) for name in fraud}
     entries = [
-        F.struct(F.lit(entry).alias("entry"), *(value.alias(name) for name, value in scores.items()), rows.alias("support"))
+        F.struct(
+            F.lit(entry).alias("entry"), *(value.alias(name) for name, value in scores.items()), rows.alias("support")
+        )
         for entry, scores, rows in (
             ("clear", clear, clear_rows),
             ("fraud", fraud, fraud_rows),

@@ -39,7 +39,9 @@ def column_info(rows: DataFrame, by: Sequence[str] = (), columnar: bool = True)
     def count(group: Sequence[tuple[int, str, str]]) -> DataFrame:
         values = (finite_sql(quoted(name)) if kind in FLOATING_TYPES else quoted(name) for _, name, kind in group)
         counts = ", ".join(f"count({value})" for value in values)
-        totals = [F.expr(f"{group[0][0]} AS first_no"), F.expr("count(*) AS row_count"), F.expr(f"array({counts}) AS counts")]
+        totals = [
+            F.expr(f"{group[0][0]} AS first_no"), F.expr("count(*) AS row_count"), F.expr(f"array({counts}) AS counts")
+        ]
         return rows.groupBy(*by).agg(*totals)
 
     layout = small_table(rows.sparkSession, columns, "column_no int, column_name string, data_type string")
@@ -97,7 +99,9 @@ def category_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str]
         .where("value IS NOT NULL")
         .groupBy("column_no", "value", *by)
         .agg(F.count("*").alias("row_count"))
-        .select(column_name(features).alias("feature"), F.col("value").cast("string").alias("category"), *by, "row_count")
+        .select(
+            column_name(features).alias("feature"), F.col("value").cast("string").alias("category"), *by, "row_count"
+        )
     )
 
 

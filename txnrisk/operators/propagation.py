@@ -28,7 +28,9 @@ def propagate_risk(keyed: DataFrame, steps: int = 10) -> DataFrame:
     links = entity_links(rows, ID, "split", "known_fraud").where(~is_sentinel())
     entities = materialize(
         links.groupBy(*ENTITY)
-        .agg(F.count("*").alias("degree"), F.count_if("known_fraud").alias("fraud"), F.count_if(~in_train).alias("later"))
+        .agg(
+            F.count("*").alias("degree"), F.count_if("known_fraud").alias("fraud"), F.count_if(~in_train).alias("later")
+        )
         .where("later > 0")
         .withColumn("entity", F.monotonically_increasing_id())
     )

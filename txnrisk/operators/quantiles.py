@@ -105,7 +105,9 @@ def distributions(
 
 def percentile_ranks(fractions: Sequence[Fraction]) -> Callable[[int], list[int]]:
     """The ranks that `Distribution.percentile` needs for these fractions."""
-    return lambda size: [rounded(fraction * (size - 1)) for fraction in fractions for rounded in (math.floor, math.ceil)]
+    return lambda size: [
+        rounded(fraction * (size - 1)) for fraction in fractions for rounded in (math.floor, math.ceil)
+    ]
 
 
 def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str], value_type: str) -> DataFrame:
@@ -132,7 +134,9 @@ def _refine(rows: DataFrame, by: Sequence[str], value_type: str, searches: list[
         yield from _narrow(searches[no].group, searches[no].ranks, cells, searches[no].smaller)
 
 
-def _histograms(values: DataFrame, group: list[str], cell: str, more: Sequence[str] = ()) -> Iterable[tuple[tuple, pd.DataFrame]]:
+def _histograms(
+    values: DataFrame, group: list[str], cell: str, more: Sequence[str] = ()
+) -> Iterable[tuple[tuple, pd.DataFrame]]:
     """Each group's occupied cells in ascending order, with their row counts and extremes."""
     measures = ["count(*) AS rows", "min(value) AS low", "max(value) AS high", *more]
     counted = values.groupBy(*group, F.expr(f"{cell} AS cell")).agg(*map(F.expr, measures))
@@ -145,7 +149,9 @@ def _pooled(cells: pd.DataFrame) -> Distribution:
     if low == high:
         return Distribution(int(rows.sum()), float(low), 0.0, low, high, {})
     mean = float(np.average(means, weights=rows))
-    return Distribution(int(rows.sum()), mean, float(np.average(variances + (means - mean) ** 2, weights=rows)), low, high, {})
+    return Distribution(
+        int(rows.sum()), mean, float(np.average(variances + (means - mean) ** 2, weights=rows)), low, high, {}
+    )
 
 
 def _narrow(group: tuple, ranks: list[int], cells: pd.DataFrame, smaller: int) -> Iterator[_Search]:

@@ -116,7 +116,9 @@ def review_queue(calibrated: DataFrame, size: int = 20) -> DataFrame:
     earliest = calibrated.agg(F.min(TIME)).first()[0] or 0
     surest = calibrated.orderBy(F.abs(F.col("graph_score") - 0.5).desc_nulls_last(), ID).limit(size)
     moment = F.expr(f"timestampadd(SECOND, {TIME} - {earliest}L, TIMESTAMP_NTZ '{DISPLAY_START}')")
-    in_time_order = surest.agg(F.sort_array(F.collect_list(F.struct(TIME, ID, F.struct("*").alias("row"))))["row"].alias("rows"))
+    in_time_order = surest.agg(
+        F.sort_array(F.collect_list(F.struct(TIME, ID, F.struct("*").alias("row"))))["row"].alias("rows")
+    )
     return in_time_order.select(F.posexplode("rows")).select("pos", "col.*").select(
         ID,
         (F.col("pos") + 1).alias("queue_no"),

@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("other", F.xxhash64(F.lit(len(steps)), "other")).alias("pick"), F.count("*").alias("count"))
         )
         hubs, picks = HotKeys(picks, ["vertex"]), picks.drop("count")
-        one_end_moved = hubs.join(edges, picks, row_id="other").selectExpr("vertex AS was", "other AS vertex", "pick AS other")
+        one_end_moved = hubs.join(edges, picks, row_id="other").selectExpr(
+            "vertex AS was", "other AS vertex", "pick AS other"
+        )
         both_moved = hubs.join(one_end_moved, picks, row_id="was").selectExpr("pick AS vertex", "other")
         edges = materialize(_without_repeats(both_moved))
         steps.append((hubs, picks))
@@ -53,8 +55,12 @@ def linked_groups(keyed: DataFrame, shared: Sequence[str] = (DEVICE.name, NETWOR
     per_card = rows.groupBy("vertex").agg(
         F.min(ID).alias("first_id"), F.count("*").alias("count"), F.count_if(F.col(LABEL) == 1).alias("fraud_rows")
     )
-    components = connected_components(links.select("vertex", F.concat_ws(":", "entity_type", "entity_key").alias("other")))
-    cards = materialize(per_card.join(components, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")))
+    components = connected_components(
+        links.select("vertex", F.concat_ws(":", "entity_type", "entity_key").alias("other"))
+    )
+    cards = materialize(
+        per_card.join(components, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    )
     groups = materialize(
         cards.groupBy("component").agg(
             F.min("first_id").alias("group_id"),

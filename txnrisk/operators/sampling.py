@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +10,15 @@ from txnrisk.runtime import materialize
 from txnrisk.schema import ID, LABEL
 
 
-def balanced_sample(
-    rows: DataFrame, size: int = 50, seed: int = 42, card: str = "card_id", required: Sequence[str] = ()
-) -> DataFrame:
+def balanced_sample(rows: DataFrame, size: int = 50, seed: int = 42, card: str = "card_id") -> DataFrame:
     """Draw `size` transactions without replacement, half of each class; nothing if either class is too small.
 
-    Cards seen with both labels are the telling cases, so their rows are drawn first. Rows with a null in the card
-    or any `required` column are not eligible. The draw hashes the id, so it does not depend on row order.
+    Cards seen with both labels are the telling cases, so their rows are drawn first. Rows without a card or a label
+    are not eligible. The draw hashes the id, so it does not depend on row order.
     """
     if size < 2 or size % 2:
         raise ValueError(f"the sample size must be even and positive, not {size}")
-    eligible = rows.dropna(subset=[card, *required]).where(F.col(LABEL).isin(0, 1)).select(ID, LABEL, card)
+    eligible = rows.dropna(subset=[card]).where(F.col(LABEL).isin(0, 1)).select(ID, LABEL, card)
     draw = Window.partitionBy(LABEL).orderBy(F.desc("mixed_card"), F.xxhash64(F.lit(seed), ID), ID)
     drawn = materialize(
         join_mixed_entities(eligible, card, "left")

@@ -48,7 +48,9 @@ class TimeSplit:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `split`."""
-        return rows.withColumn("split", F.when(self.before_val, "train").when(self.before_test, "val").otherwise("test"))
+        return rows.withColumn(
+            "split", F.when(self.before_val, "train").when(self.before_test, "val").otherwise("test")
+        )
 
     def only(self, rows: DataFrame, split: str) -> DataFrame:
         """The rows of one split."""
@@ -61,7 +63,8 @@ def ranked_split(
 ) -> DataFrame:
     """Add each transaction's `time_rank` and the same `split` that `TimeSplit` gives it, from one distributed sort."""
     boundaries = _boundary_ranks(transactions.count(), test_fraction, val_fraction)
-    return TimeSplit(*(F.col("time_rank") < rank for rank in boundaries)).assign(with_time_rank(transactions, "time_rank"))
+    by_rank = TimeSplit(*(F.col("time_rank") < rank for rank in boundaries))
+    return by_rank.assign(with_time_rank(transactions, "time_rank"))
 
 
 def split_summary(rows: DataFrame) -> DataFrame:
@@ -118,7 +121,9 @@ def _boundary_ranks(size: int, test_fraction: float, val_fraction: float) -> lis
     first_test = size - math.floor(size * test_fraction)
     first_val = first_test - math.floor(size * val_fraction)
     if not 0 < first_val < first_test < size:
-        raise ValueError(f"the fractions {test_fraction} (test) and {val_fraction} (val) of {size} rows leave a split empty")
+        raise ValueError(
+            f"the fractions {test_fraction} (test) and {val_fraction} (val) of {size} rows leave a split empty"
+        )
     return [first_val, first_test]
 
 

@@ -49,7 +49,9 @@ def read_csv_sources(
     return load_recent(distinct_records(transactions), identities, rows)
 
 
-def load_recent(transactions: DataFrame, identities: DataFrame, rows: int | None, skip: int = SKIPPED_ROWS) -> DataFrame:
+def load_recent(
+    transactions: DataFrame, identities: DataFrame, rows: int | None, skip: int = SKIPPED_ROWS
+) -> DataFrame:
     """The working set of `recent_transactions`, joined to just its own identity records, with `has_identity`."""
     if rows is not None:
         kept = recent_transactions(transactions.select(ID, TIME), rows, skip).select(ID)

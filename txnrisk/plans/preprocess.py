@@ -81,7 +81,9 @@ def preprocess_history(
         if "graph" in views:
             view = write_and_read(view, processed.view_path("graph"), ["split"])
         if "tree" in views:
-            write_and_read(view.select(ID, LABEL, "split", state.tree_features()), processed.view_path("tree"), ["split"])
+            write_and_read(
+                view.select(ID, LABEL, "split", state.tree_features()), processed.view_path("tree"), ["split"]
+            )
 
     def fit_and_write() -> None:
         state = Preprocessor.fit(split.only(rows, "train"), features, strategy)

@@ -59,7 +59,9 @@ def exploration_report(history: DataFrame, output_path: str) -> DataFrame:
     )
 
 
-def drift_report(history: DataFrame, output_path: str, watched: Features = WATCHED_FEATURES, bins: int = 10) -> DataFrame:
+def drift_report(
+    history: DataFrame, output_path: str, watched: Features = WATCHED_FEATURES, bins: int = 10
+) -> DataFrame:
     """Measure label and feature drift over the same time bins, and return how far each series moves."""
     watched = watched.present_in(history)
     rows = narrowed(history, [LABEL, TIME, "has_identity", *watched.columns])

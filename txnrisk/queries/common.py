@@ -7,10 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.keys import ENTITY_TYPES, KEY_SOURCE_COLUMNS, with_entity_keys
+from txnrisk.operators.graph import Graph, wire_graph
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.timeline import TimeSplit, time_bin_columns
-from txnrisk.runtime import spread
+from txnrisk.plans.graphs import store_graph
+from txnrisk.plans.preprocess import Processed, preprocess_history
+from txnrisk.runtime import materialize, spread
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features
+from txnrisk.sources.graph_store import GraphStore
 from txnrisk.sources.tables import SourceTables, narrowed
 
 GRAPH_COLUMNS = MODEL_FEATURES.columns + KEY_SOURCE_COLUMNS
@@ -33,7 +37,9 @@ def keyed_history(tables: SourceTables) -> DataFrame:
     return with_entity_keys(tables.history(KEY_SOURCE_COLUMNS)).select(ID, LABEL, TIME, *ENTITY_TYPES)
 
 
-def fitted_state(tables: SourceTables, split: TimeSplit | None = None, features: Features = MODEL_FEATURES) -> Preprocessor:
+def fitted_state(
+    tables: SourceTables, split: TimeSplit | None = None, features: Features = MODEL_FEATURES
+) -> Preprocessor:
     train = (split or time_split(tables)).only(tables.history(features.columns), "train")
     return Preprocessor.fit(train, features)
 
@@ -50,3 +56,15 @@ def linked_history(tables: SourceTables) -> tuple[DataFrame, Preprocessor]:
     state = fitted_state(tables, split)
     keyed = with_entity_keys(split.assign(spread(tables.history(GRAPH_COLUMNS))))
     return state.graph_view(keyed, ID, LABEL, "split", *ENTITY_TYPES), state
+
+
+def wiring(tables: SourceTables, drop_sentinels: bool = False) -> Graph:
+    """The structure of the history's graph, without features."""
+    return wire_graph(materialize(keyed_history(tables).select(ID, *ENTITY_TYPES)), drop_sentinels)
+
+
+def stored_graph(tables: SourceTables, folder: str) -> tuple[Processed, GraphStore]:
+    """Preprocess the history and build its graph, both under `folder`."""
+    history = tables.history(GRAPH_COLUMNS)
+    processed = preprocess_history(history, f"{folder}/processed", views=["graph"], sample_size=None)
+    return processed, store_graph(tables.spark, processed.path, f"{folder}/graph")

@@ -14,7 +14,9 @@ from txnrisk.sources.tables import SourceTables
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all drift tables and summarise how far each series moves."""
-    return reports.drift_report(SourceTables(spark, data_dir).history(WATCHED_FEATURES.columns, "has_identity"), scratch_folder(spark, "drift"))
+    return reports.drift_report(
+        SourceTables(spark, data_dir).history(WATCHED_FEATURES.columns, "has_identity"), scratch_folder(spark, "drift")
+    )
 
 
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ _MODEL = ["model_name"]
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's ranking quality and errors on the test split."""
-    return reports.model_comparison(_test_scores(SourceTables(spark, data_dir)), f"{scratch_folder(spark, 'models')}/comparison")
+    return reports.model_comparison(
+        _test_scores(SourceTables(spark, data_dir)), f"{scratch_folder(spark, 'models')}/comparison"
+    )
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +44,20 @@ def model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and mean score against the fraud rate, per time bin."""
     tables, group = SourceTables(spark, data_dir), [*_MODEL, "time_bin"]
     scored = metrics.label_scores(tables["eval_scores"], common.binned(tables, common.transactions(tables)))
-    return metrics.evaluate(scored, group).select(*group, "row_count", "fraud_rate", "mean_score", "auc", "average_precision")
+    return metrics.evaluate(scored, group).select(
+        *group, "row_count", "fraud_rate", "mean_score", "auc", "average_precision"
+    )
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and average precision over all scored transactions, estimated without sorting them."""
     tables = SourceTables(spark, data_dir)
-    return sketches.approx_ranking_metrics(metrics.label_scores(tables["eval_scores"], common.transactions(tables)), _MODEL)
+    return sketches.approx_ranking_metrics(
+        metrics.label_scores(tables["eval_scores"], common.transactions(tables)), _MODEL
+    )
 
 
 def _test_scores(tables: SourceTables) -> DataFrame:
-    return metrics.label_scores(tables["eval_scores"], common.time_split(tables).only(common.transactions(tables), "test"))
+    return metrics.label_scores(
+        tables["eval_scores"], common.time_split(tables).only(common.transactions(tables), "test")
+    )

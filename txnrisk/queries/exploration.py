@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import CARD, KEY_SOURCE_COLUMNS, entity_links, with_entity_keys
 from txnrisk.operators import entities, profiling, sketches
@@ -31,7 +30,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same percentiles of the numeric features, estimated in a single pass."""
+    """The same percentiles of the numeric features, estimated from histograms."""
     history = SourceTables(spark, data_dir).history(NUMERIC_FEATURES)
     return sketches.approx_percentiles(history, NUMERIC_FEATURES, profiling.DESCRIBED_PERCENTILES)
 
@@ -77,9 +76,8 @@ def card_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions of the cards that have both fraudulent and clear payments."""
-    return entities.join_mixed_entities(_with_cards(SourceTables(spark, data_dir)), CARD.name).select(
-        ID, CARD.name, TIME, LABEL, F.col("fraud_rows").alias("card_fraud_rows"), F.col("clear_rows").alias("card_clear_rows")
-    )
+    rows = entities.join_mixed_entities(_with_cards(SourceTables(spark, data_dir)), CARD.name)
+    return rows.selectExpr(ID, CARD.name, TIME, LABEL, "fraud_rows AS card_fraud_rows", "clear_rows AS card_clear_rows")
 
 
 def approx_entity_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,30 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.keys import ENTITY, ENTITY_TYPES, KEY_SOURCE_COLUMNS, entity_links
+from txnrisk.functions.keys import ENTITY, KEY_SOURCE_COLUMNS, entity_links
 from txnrisk.operators import graph
 from txnrisk.operators.entities import cross_split_ties
 from txnrisk.operators.propagation import propagate_risk
 from txnrisk.operators.rings import linked_groups
 from txnrisk.plans import graphs
-from txnrisk.plans.preprocess import Processed, preprocess_history
 from txnrisk.queries import common
-from txnrisk.runtime import concurrently, materialize, scratch_folder, write_and_read
+from txnrisk.runtime import concurrently, scratch_folder, write_and_read
 from txnrisk.schema import ID, LABEL
-from txnrisk.sources.graph_store import GraphStore
 from txnrisk.sources.tables import SourceTables
 
 
-def stored_graph(tables: SourceTables, folder: str) -> tuple[Processed, GraphStore]:
-    """Preprocess the history and build its graph, both under `folder`."""
-    history = tables.history(common.GRAPH_COLUMNS)
-    processed = preprocess_history(history, f"{folder}/processed", views=["graph"], sample_size=None)
-    return processed, graphs.store_graph(tables.spark, processed.path, f"{folder}/graph")
-
-
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the graph, and count its nodes, edges and masks along with any violations."""
-    _, store = stored_graph(SourceTables(spark, data_dir), scratch_folder(spark, "graph"))
+    _, store = common.stored_graph(SourceTables(spark, data_dir), scratch_folder(spark, "graph"))
     return graphs.check_graph(store)
 
 
@@ -36,26 +27,31 @@ def transaction_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the numbered transaction nodes, and show each with its masks and a digest of its two vectors."""
     tables = SourceTables(spark, data_dir)
     ids = common.transactions(tables).select(ID)
-    (view, _), numbered = concurrently(spark, lambda: common.linked_history(tables), lambda: graph.number_transactions(ids))
+    (view, _), numbered = concurrently(
+        spark, lambda: common.linked_history(tables), lambda: graph.number_transactions(ids)
+    )
     nodes = write_and_read(graph.transaction_nodes(view, numbered), f"{scratch_folder(spark, 'nodes')}/transactions")
     norm = F.expr("sqrt(aggregate(numbers, 0D, (total, number) -> total + number * number)) AS numeric_norm")
-    return nodes.select(ID, "node_index", LABEL, *graph.MASKS, norm, F.expr("array_join(CAST(codes AS array<string>), ',') AS codes"))
+    return nodes.select(
+        ID, "node_index", LABEL, *graph.MASKS, norm, F.expr("array_join(CAST(codes AS array<string>), ',') AS codes")
+    )
 
 
 def entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cards, devices, networks and localities, numbered as graph nodes."""
-    return graph.entity_nodes(common.keyed_history(SourceTables(spark, data_dir))).select(*ENTITY, "node_index", "degree")
+    nodes = graph.entity_nodes(common.keyed_history(SourceTables(spark, data_dir)))
+    return nodes.select(*ENTITY, "node_index", "degree")
 
 
 def graph_edges(spark: SparkSession, data_dir: str, drop_sentinels: bool = False) -> DataFrame:
     """The edges between each transaction and its four entities, in both directions."""
-    wiring = _wiring(SourceTables(spark, data_dir), drop_sentinels)
+    wiring = common.wiring(SourceTables(spark, data_dir), drop_sentinels)
     return wiring.edges.select("relation", ID, "src_index", "dst_index")
 
 
 def homogeneous_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph in one id space, and return its edges with their type tags."""
-    wiring = _wiring(SourceTables(spark, data_dir))
+    wiring = common.wiring(SourceTables(spark, data_dir))
     return graphs.export_homogeneous(wiring, scratch_folder(spark, "homogeneous"))[1]
 
 
@@ -63,13 +59,15 @@ def validate_new_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many edges of the new transactions point to entities that the history's graph lacks."""
     tables = SourceTables(spark, data_dir)
     known = graph.distinct_entities(common.keyed_history(tables))
-    return graphs.validate_new_edges(tables.feed(KEY_SOURCE_COLUMNS), known, f"{scratch_folder(spark, 'edges')}/dangling")
+    return graphs.validate_new_edges(
+        tables.feed(KEY_SOURCE_COLUMNS), known, f"{scratch_folder(spark, 'edges')}/dangling"
+    )
 
 
 def extend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new transactions to the stored graph, and show every entity's index and its old and added degree."""
     tables = SourceTables(spark, data_dir)
-    processed, store = stored_graph(tables, scratch_folder(spark, "graph"))
+    processed, store = common.stored_graph(tables, scratch_folder(spark, "graph"))
     before = store.load().entities.select(*ENTITY, F.col("degree").alias("old_degree"))
     graphs.extend_graph(tables.feed(common.GRAPH_COLUMNS), processed.state_path, store.path)
     after = store.load().entities.join(before, ENTITY, "left").fillna({"old_degree": 0})
@@ -79,7 +77,9 @@ def extend_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_split_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly val and test transactions are tied to training transactions through shared entities."""
     tables = SourceTables(spark, data_dir)
-    return cross_split_ties(entity_links(common.time_split(tables).assign(common.keyed_history(tables)), LABEL, "split"))
+    return cross_split_ties(
+        entity_links(common.time_split(tables).assign(common.keyed_history(tables)), LABEL, "split")
+    )
 
 
 def linked_transaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,3 @@ def propagate_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that val and test transactions inherit from the train labels through shared entities."""
     tables = SourceTables(spark, data_dir)
     return propagate_risk(common.time_split(tables).assign(common.keyed_history(tables)))
-
-
-def _wiring(tables: SourceTables, drop_sentinels: bool = False) -> graph.Graph:
-    return graph.wire_graph(materialize(common.keyed_history(tables).select(ID, *ENTITY_TYPES)), drop_sentinels)

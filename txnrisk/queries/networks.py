@@ -11,11 +11,10 @@ from txnrisk.functions.keys import ENTITY, KEY_SOURCE_COLUMNS, with_entity_keys
 from txnrisk.models.gnn import scoring
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.training import TrainingSettings
-from txnrisk.operators.graph import count_known_entities, distinct_entities
+from txnrisk.operators.graph import count_known_entities, distinct_entities, homogeneous_graph
 from txnrisk.operators.metrics import flagged
 from txnrisk.plans import networks
 from txnrisk.queries import common
-from txnrisk.queries.graph import stored_graph
 from txnrisk.runtime import concurrently, scratch_folder, write_and_read
 from txnrisk.schema import ID, MODEL_FEATURES
 from txnrisk.sources.runs import RunStore, list_runs
@@ -55,6 +54,17 @@ def encode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*ENTITY, F.posexplode("vector").alias("dim", "state"))
 
 
+def stack_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's first hidden vector under its id in the homogeneous graph, one row per dimension."""
+    tables = SourceTables(spark, data_dir)
+    linked, network = _history_and_network(tables, SMALL_RUNS["SAGE"], Architecture("SAGE", SMALL_WIDTH, 0))
+    graph = common.wiring(tables)
+    transactions = graph.transactions.join(linked.select(ID, network.transaction_vectors().alias("vector")), ID)
+    encoded = replace(graph, transactions=transactions, entities=scoring.encode_entities(graph.entities, network))
+    nodes, _ = homogeneous_graph(encoded, ["vector"])
+    return nodes.select("node_id", "node_type", F.posexplode("vector").alias("dim", "state"))
+
+
 def sage_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's vector after one layer of mean-aggregated messages."""
     return _after_first_layer(SourceTables(spark, data_dir), "SAGE")
@@ -87,7 +97,9 @@ def compare_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Val against test quality of every usable stored graph run, all scored on one stored graph."""
     tables, folder = SourceTables(spark, data_dir), scratch_folder(spark, "comparison")
     linked, state = common.linked_history(tables)
-    return networks.compare_runs(write_and_read(linked, f"{folder}/graph"), state.features, tables, f"{folder}/comparison")
+    return networks.compare_runs(
+        write_and_read(linked, f"{folder}/graph"), state.features, tables, f"{folder}/comparison"
+    )
 
 
 def infer_gnn_features_only(spark: SparkSession, data_dir: str, run_id: str = WIDE_RUN) -> DataFrame:
@@ -104,7 +116,9 @@ def infer_gnn_with_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     def predictions() -> DataFrame:
         linked, state = common.linked_history(tables)
         network = Network.load(tables, WIDE_RUN, state.features, WIDE_ARCHITECTURE)
-        return networks.infer_with_graph(tables.feed(common.GRAPH_COLUMNS), linked, state, network, f"{folder}/predictions")
+        return networks.infer_with_graph(
+            tables.feed(common.GRAPH_COLUMNS), linked, state, network, f"{folder}/predictions"
+        )
 
     def known_entities() -> DataFrame:
         keyed_feed = with_entity_keys(tables.feed(KEY_SOURCE_COLUMNS))
@@ -145,7 +159,7 @@ def train_sage_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_select_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train three architectures and a no-graph baseline on one graph, and mark the best by val AUC."""
     folder = scratch_folder(spark, "training")
-    processed, graph = stored_graph(SourceTables(spark, data_dir), folder)
+    processed, graph = common.stored_graph(SourceTables(spark, data_dir), folder)
     candidates = {
         name: replace(architecture, hidden_channels=min(architecture.hidden_channels, COMPACT_NETWORK.hidden_channels))
         for name, architecture in networks.CANDIDATES.items()
@@ -165,10 +179,14 @@ def _history_and_network(tables: SourceTables, run_id: str, architecture: Archit
 
 def _after_first_layer(tables: SourceTables, conv_type: str) -> DataFrame:
     linked, network = _history_and_network(tables, SMALL_RUNS[conv_type], Architecture(conv_type, SMALL_WIDTH, 1))
-    return scoring.node_vectors(linked, network).select("node_type", "node_key", F.posexplode("vector").alias("dim", "state"))
+    return scoring.node_vectors(linked, network).select(
+        "node_type", "node_key", F.posexplode("vector").alias("dim", "state")
+    )
 
 
 def _train(tables: SourceTables, architecture: Architecture, settings: TrainingSettings) -> DataFrame:
     folder = scratch_folder(tables.spark, "training")
-    processed, graph = stored_graph(tables, folder)
-    return networks.train_gnn(tables.spark, processed.state_path, graph.path, f"{folder}/runs", None, architecture, settings)
+    processed, graph = common.stored_graph(tables, folder)
+    return networks.train_gnn(
+        tables.spark, processed.state_path, graph.path, f"{folder}/runs", None, architecture, settings
+    )

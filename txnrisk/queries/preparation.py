@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, LENIENT_KEYS, key_snapshot
-from txnrisk.operators import preprocessing, timeline
+from txnrisk.functions.values import null_non_finite
+from txnrisk.operators import fitting, timeline
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.reshape import column_name, union_all
 from txnrisk.plans import preprocess
@@ -29,9 +30,16 @@ def entity_keys_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_snapshot(SourceTables(spark, data_dir).history(KEY_SOURCE_COLUMNS), LENIENT_KEYS)
 
 
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw model inputs of the joined history in model order, with id and label. NaN and infinities are null."""
+    history = SourceTables(spark, data_dir).history(MODEL_FEATURES.columns)
+    return null_non_finite(history.select(ID, LABEL, *MODEL_FEATURES.present_in(history).columns))
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's position in time and its split."""
-    return timeline.ranked_split(common.transactions(SourceTables(spark, data_dir))).select(ID, "time_rank", "split", LABEL)
+    ranked = timeline.ranked_split(common.transactions(SourceTables(spark, data_dir)))
+    return ranked.select(ID, "time_rank", "split", LABEL)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +64,9 @@ def imputation_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each way of filling gaps, fitted on train, does to the mean of every numeric feature."""
     tables = SourceTables(spark, data_dir)
     history = tables.history(NUMERIC_FEATURES)
-    return preprocessing.compare_fill_strategies(common.time_split(tables).only(history, "train"), history, NUMERIC_FEATURES)
+    return fitting.compare_fill_strategies(
+        common.time_split(tables).only(history, "train"), history, NUMERIC_FEATURES
+    )
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +108,14 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     history = common.time_split(tables).assign(tables.history(CATEGORICAL_FEATURES))
     rows = history.unionByName(tables.feed(CATEGORICAL_FEATURES).withColumn("split", F.lit("new")))
-    return preprocessing.unseen_categories(rows, CATEGORICAL_FEATURES).withColumnRenamed("split", "period")
+    return fitting.unseen_categories(rows, CATEGORICAL_FEATURES).withColumnRenamed("split", "period")
 
 
 def preprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole preprocessing job, and give the range of every stored feature per view and split."""
-    processed = preprocess.preprocess_history(SourceTables(spark, data_dir).history(), scratch_folder(spark, "processed"))
+    processed = preprocess.preprocess_history(
+        SourceTables(spark, data_dir).history(), scratch_folder(spark, "processed")
+    )
     state = processed.state()
     views = {"graph": ("concat(numbers, codes)", state.features.columns), "tree": ("features", state.tree_columns)}
     return union_all(

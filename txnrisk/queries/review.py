@@ -36,13 +36,9 @@ def threshold_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 transactions on which the graph model is surest, formatted for reading."""
-    tables = SourceTables(spark, data_dir)
-    return reports.review_queue(_new_transactions(tables), tables["review_scores"], f"{scratch_folder(spark, 'review')}/queue")
-
-
-def _new_transactions(tables: SourceTables) -> DataFrame:
-    return distinct_records(tables["new_txns"].select(ID, LABEL, TIME, AMOUNT))
+    return reports.review_queue(_calibrated(SourceTables(spark, data_dir)), f"{scratch_folder(spark, 'review')}/queue")
 
 
 def _calibrated(tables: SourceTables) -> DataFrame:
-    return review.calibrate(review.attach_scores(_new_transactions(tables), tables["review_scores"]))
+    transactions = distinct_records(tables["new_txns"].select(ID, LABEL, TIME, AMOUNT))
+    return review.calibrate(review.attach_scores(transactions, tables["review_scores"]))

@@ -1,6 +1,7 @@
 -- uses: test_outcomes
 WITH classes AS (
-    SELECT model_name, entry, hits / greatest(predicted, 1) AS precision_value, hits / greatest(support, 1) AS recall_value,
+    SELECT model_name, entry, hits / greatest(predicted, 1) AS precision_value,
+           hits / greatest(support, 1) AS recall_value,
            2 * hits / greatest(predicted + support, 1) AS f1_value, support, (tp + tn) / row_count AS accuracy
     FROM (
         SELECT *, unnest(['clear', 'fraud']) AS entry, unnest([tn, tp]) AS hits,

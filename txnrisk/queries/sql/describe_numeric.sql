@@ -6,7 +6,8 @@ SELECT column_name, count(value) AS value_count, avg(value) AS mean_value, stdde
        quantile_cont(value, 0.99) AS p99,
        max(value) AS max_value
 FROM (
-    SELECT COLUMNS('^(transaction_.*|is_fraud|card[1235]|addr\d|dist\d|[cdv]\d+|id_(0[1-69]|1[01347-9]|20|32))$')::DOUBLE
+    SELECT COLUMNS('^(transaction_.*|is_fraud|card[1235]|addr\d|dist\d|[cdv]\d+)$')::DOUBLE,
+           COLUMNS('^id_(0[1-69]|1[01347-9]|20|32)$')::DOUBLE
     FROM joined_history
 )
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

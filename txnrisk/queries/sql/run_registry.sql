@@ -10,5 +10,8 @@ SELECT run_id,
        (config ->> 'epochs_run')::INTEGER AS epochs_run, (config ->> 'best_val_auc')::DOUBLE AS best_val_auc,
        list_sum((config ->> '$.num_nodes_per_type.*')::BIGINT[])::BIGINT AS total_nodes,
        coalesce(weights, 0)::BIGINT AS weight_count
-FROM (SELECT *, if(json_valid(config_json) AND regexp_matches(config_json, '^\s*\{'), config_json, NULL) AS config FROM saved_runs)
+FROM (
+    SELECT *, if(json_valid(config_json) AND regexp_matches(config_json, '^\s*\{'), config_json, NULL) AS config
+    FROM saved_runs
+)
 FULL JOIN (SELECT run_id, sum(len(weights)) AS weights FROM saved_weights GROUP BY run_id) USING (run_id)

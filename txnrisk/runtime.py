@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,9 +19,18 @@ from pyspark.sql.types import StructType
 
 from txnrisk.sources import files
 
+# Optional session settings that shorten planning: the jobs build wide expressions and run the same plans repeatedly.
+RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_JOBS = 8
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+_cache_users: Counter[int] = Counter()
+_cache_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -62,12 +73,22 @@ def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    """Keep `rows` on the executors for the length of a block; lost parts are recomputed.
+
+    Spark keeps one copy of equal plans, so concurrent jobs share it and the last one to leave releases it.
+    """
+    plan = rows.semanticHash()
+    with _cache_lock:
+        _cache_users[plan] += 1
+        rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                rows.unpersist()
 
 
 def spread(rows: DataFrame) -> DataFrame:

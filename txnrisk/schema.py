@@ -47,7 +47,10 @@ _NUMERIC_IDENTITY_FIELDS = {1, 2, 3, 4, 5, 6, 9, 10, 11, 13, 14, 17, 18, 19, 20,
 
 IDENTITY_SCHEMA = StructType(
     _fields(LongType(), ID)
-    + [StructField(f"id_{n:02d}", DoubleType() if n in _NUMERIC_IDENTITY_FIELDS else StringType()) for n in range(1, 39)]
+    + [
+        StructField(f"id_{n:02d}", DoubleType() if n in _NUMERIC_IDENTITY_FIELDS else StringType())
+        for n in range(1, 39)
+    ]
     + _fields(StringType(), "device_type", "device_info")
 )
 

@@ -77,7 +77,9 @@ def write_source_files(
         columns = [name for name in schema.names if name in present]
         return lambda: write_csv(joined.select(*columns, *partition_by), path, partition_by, mode)
 
-    concurrently(joined.sparkSession, writer(TRANSACTION_SCHEMA, transaction_path), writer(IDENTITY_SCHEMA, identity_path))
+    concurrently(
+        joined.sparkSession, writer(TRANSACTION_SCHEMA, transaction_path), writer(IDENTITY_SCHEMA, identity_path)
+    )
 
 
 def write_predictions(scores: DataFrame, path: str, score_name: str = "score") -> None:

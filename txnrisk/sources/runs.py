@@ -68,7 +68,7 @@ class RunStore:
         write("saved_runs", small_table(self.spark, [(config,)], TABLE_SCHEMAS["saved_runs"]))
 
     def import_runs(self, saved_runs: DataFrame, saved_weights: DataFrame, saved_trees: DataFrame) -> None:
-        """Store a revision of every run in the tables, complete or not. Trees without a `run_id` go to each tree run."""
+        """Store every run in the tables, complete or not. Trees without a `run_id` go to each tree run."""
         if "run_id" not in saved_trees.columns:
             tree_runs = saved_runs.where(F.get_json_object("config_json", "$.model_type") == TREE_MODEL)
             owners = text_array_sql(run.run_id for run in tree_runs.select("run_id").collect())

@@ -7,6 +7,7 @@ store, spread over the cluster. Use the RocksDB state store for long-lived feeds
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from txnrisk.schema import ID
 from txnrisk.sources.keyed_table import KeyedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -40,6 +43,21 @@ def replay(deliveries: Sequence[DataFrame], path: str, schema: StructType, batch
     return read_arrivals(deliveries[0].sparkSession, path, schema, deliveries[0].columns, files_per_batch)
 
 
+@contextmanager
+def one_wave_of_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in this block no more state partitions than there are cores.
+
+    Adaptive execution cannot merge state partitions, so every batch pays for all of them. A replay is over before
+    the cluster changes size; a long-lived stream should rather start with the partitions that it will grow into.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     """Let each key through once. Tasks first thin out their own copies, so a flood of one key is never shuffled."""
     key = list(key)
@@ -64,7 +82,9 @@ def result_table(spark: SparkSession, output_path: str, key: Sequence[str]) -> K
     return KeyedTable(spark, f"{output_path}/table", key, "batch_no")
 
 
-def start_upserts(changes: DataFrame, output_path: str, key: Sequence[str], interval: str | None = None) -> StreamingQuery:
+def start_upserts(
+    changes: DataFrame, output_path: str, key: Sequence[str], interval: str | None = None
+) -> StreamingQuery:
     """Upsert every batch's changed rows. A batch that is replayed after a stop writes the same versions again."""
     table = result_table(changes.sparkSession, output_path, key)
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.keys import CARD, DEVICE, ENTITY, ENTITY_TYPES, LOCALITY, NETWORK, entity_links, with_entity_keys
 from txnrisk.functions.values import finite, parse_decimal
+from txnrisk.operators.fitting import MISSING_CATEGORY
 from txnrisk.operators.joins import broadcast_if_small, distinct_records, join_identity
 from txnrisk.operators.metrics import confusion_counts
-from txnrisk.operators.preprocessing import MISSING_CATEGORY
 from txnrisk.runtime import materialize
 from txnrisk.schema import AMOUNT, ID, LABEL, SECONDS_PER_DAY, TIME
 from txnrisk.streaming.feed import first_arrivals, start_upserts
@@ -68,7 +68,9 @@ def stream_daily_drift(
     """Keep each day's volume, fraud rate and unseen products, measured against the `baseline` transactions."""
     product = F.coalesce("product_cd", F.lit(MISSING_CATEGORY)).alias("product")
     fraud_rows = F.count_if(F.col(LABEL) == 1)
-    products = materialize(baseline.groupBy(product).agg(F.count("*").alias("known_rows"), fraud_rows.alias("known_fraud")))
+    products = materialize(
+        baseline.groupBy(product).agg(F.count("*").alias("known_rows"), fraud_rows.alias("known_fraud"))
+    )
     baseline_rate = products.agg(F.sum("known_fraud") / F.sum("known_rows")).first()[0] or 0.0
     fraud_rate = F.try_divide(fraud_rows, F.count(LABEL))
     days = (
