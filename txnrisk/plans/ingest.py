@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,21 +33,32 @@ KEYED_INPUTS = {
 }
 
 
-def read_csv_sources(
-    spark: SparkSession, transaction_path: str, identity_path: str, rows: int | None = None, multiline: bool = True
-) -> DataFrame:
-    """A pair of raw CSV inputs, joined, with the flag `has_identity`. `rows` asks for a recent working set.
+@dataclass(frozen=True)
+class LoadOptions:
+    """`rows` asks for a recent working set, and `multiline` is that of `read_csv`.
 
-    Files without a label column are read as unlabelled.
+    `drop_repeats` costs a shuffle of the wide rows; turn it off for files that hold every transaction once.
     """
+
+    rows: int | None = None
+    multiline: bool = True
+    drop_repeats: bool = True
+
+
+def read_csv_sources(
+    spark: SparkSession, transaction_path: str, identity_path: str, options: LoadOptions = LoadOptions()
+) -> DataFrame:
+    """A pair of raw CSV inputs, joined, with the flag `has_identity`. Files without labels are read as unlabelled."""
     transactions, identities = concurrently(
         spark,
-        partial(read_csv, spark, transaction_path, TRANSACTION_SCHEMA, multiline),
-        partial(read_csv, spark, identity_path, IDENTITY_SCHEMA, multiline),
+        partial(read_csv, spark, transaction_path, TRANSACTION_SCHEMA, options.multiline),
+        partial(read_csv, spark, identity_path, IDENTITY_SCHEMA, options.multiline),
     )
     if LABEL not in transactions.columns:
         transactions = transactions.withColumn(LABEL, F.lit(None).cast("int"))
-    return load_recent(distinct_records(transactions), identities, rows)
+    if options.drop_repeats:
+        transactions = distinct_records(transactions)
+    return load_recent(transactions, identities, options.rows)
 
 
 def load_recent(
@@ -65,11 +77,10 @@ def load_csv_sources(
     transaction_path: str,
     identity_path: str,
     output_path: str,
-    rows: int | None = None,
-    multiline: bool = True,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Join a pair of raw CSV inputs and store the wide table as Parquet, so that text is parsed only once."""
-    return write_and_read(read_csv_sources(spark, transaction_path, identity_path, rows, multiline), output_path)
+    """Join a pair of raw CSV inputs and store the wide table as Parquet, so that later jobs need not parse text."""
+    return write_and_read(read_csv_sources(spark, transaction_path, identity_path, options), output_path)
 
 
 def ingest_identity_lines(lines: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:

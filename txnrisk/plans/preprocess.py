@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, key_snapshot
 from txnrisk.operators.preprocessing import Preprocessor
-from txnrisk.operators.timeline import TimeSplit
+from txnrisk.operators.timeline import SPLITS, TimeSplit
 from txnrisk.plans.ingest import export_demo_sample
 from txnrisk.runtime import concurrently, spread, write_and_read
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features, require_columns
@@ -63,9 +63,10 @@ def preprocess_history(
     features: Features = MODEL_FEATURES,
     strategy: str = "median",
     views: Collection[str] = VIEWS,
+    stored_splits: Collection[str] = SPLITS,
     sample_size: int | None = 50,
 ) -> Processed:
-    """Fit on the train split of the joined history, and store the state and the chosen views of every row.
+    """Fit on the train split of the joined history, and store the state and the chosen views of the chosen splits.
 
     Features that the history lacks are left out. The key snapshot goes with the graph view. The demo sample is a
     convenience, so its failure is only logged.
@@ -77,7 +78,8 @@ def preprocess_history(
     processed = Processed(spark, output_path)
 
     def write_views(state: Preprocessor) -> None:
-        view = state.graph_view(split.assign(spread(rows)), ID, LABEL, "split")
+        stored = split.assign(spread(rows)).where(F.col("split").isin(*stored_splits))
+        view = state.graph_view(stored, ID, LABEL, "split")
         if "graph" in views:
             view = write_and_read(view, processed.view_path("graph"), ["split"])
         if "tree" in views:
