@@ -12,7 +12,7 @@ import pandas as pd
 
 from tests.support.dense_network import DenseGraph
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.queries.reference_sql import reference_sql
+from txnrisk.queries.result_sql import result_sql
 from txnrisk.schema import CATEGORICAL_FEATURES, ID, IDENTITY_SCHEMA, LABEL, NUMERIC_FEATURES, TIME
 
 TABLES = (
@@ -71,7 +71,7 @@ class BruteForce:
         return self.database.sql(statement).to_arrow_table().to_pandas()
 
     def sql(self, name):
-        return self.select(reference_sql(name))
+        return self.select(result_sql(name))
 
     @cached_property
     def rows(self):

@@ -21,7 +21,7 @@ from txnrisk.models.gnn.network import Network
 from txnrisk.models.gnn.passes import Pass, forward_merges, fraud_probability
 from txnrisk.operators.graph import NODE_TYPES
 from txnrisk.operators.joins import MAX_BROADCAST_ROWS
-from txnrisk.runtime import cached, materialize
+from txnrisk.runtime import cached, checkpoint, materialize
 from txnrisk.schema import ID
 
 
@@ -33,12 +33,16 @@ def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = (
 
 
 @contextmanager
-def block_graph(linked: DataFrame, network: Network, carried: Sequence[str] = ()) -> Iterator[BlockGraph]:
-    """The encoded transactions, laid out by block and cached for as long as the context lasts."""
+def block_graph(
+    linked: DataFrame, network: Network, carried: Sequence[str] = (), long_lived: bool = False
+) -> Iterator[BlockGraph]:
+    """The encoded transactions, laid out by block and cached for as long as the context lasts.
+
+    `long_lived` also checkpoints them, so that a lost block is read back rather than derived from the sources again.
+    """
     block, blocks = plan_blocks(linked)
-    with cached(
-        by_block(encode_nodes(linked.withColumn("block", block), network, ["block", *carried]), blocks)
-    ) as nodes:
+    encoded = encode_nodes(linked.withColumn("block", block), network, ["block", *carried])
+    with cached(by_block(checkpoint(encoded) if long_lived else encoded, blocks)) as nodes:
         yield BlockGraph(nodes, blocks)
 
 

@@ -16,7 +16,7 @@ def stated_in_sql(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """One self-contained statement, with the files that it uses as common table expressions."""
     parts: dict[str, str] = {}
 
