@@ -78,7 +78,8 @@ def test_extension_can_be_stopped_and_repeated(spark, built, odd_dir, tmp_path,
     assert {violations for _, violations in found.values()} == {0}
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, spark_conf, monkeypatch):
+    spark_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     edges = [(no, no + 1) for no in range(300)] + [(1000, leaf) for leaf in range(1001, 1300)]
     edges += [

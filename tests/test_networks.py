@@ -159,12 +159,13 @@ def test_plateau_stops_at_the_lowest_rate():
     assert plateau.epochs_ahead() == 0
 
 
-def test_training_keeps_the_best_epoch_and_ignores_test_labels(linked):
+def test_training_keeps_the_best_epoch_whatever_the_test_labels_and_validation_grouping(linked):
     flipped = linked.withColumn("is_fraud", F.expr("if(split = 'test', 1 - is_fraud, is_fraud)")).repartition(3)
     network, results = toy_network("SAGE", 2), []
-    for rows in (linked, flipped):
+    for rows, together in ((linked, 4), (flipped, 1)):
+        settings = TrainingSettings(learning_rate=0.1, max_epochs=4, epochs_per_validation=together)
         with objective_on(rows, network) as objective:
-            results += train_network(objective, network, TrainingSettings(learning_rate=0.1, max_epochs=4))
+            results.append(list(train_network(objective, network, settings))[-1])
     first, second = results
     assert first.finished and first.best == max(first.history, key=lambda record: record.val_auc)
     assert first.best.val_loss == pytest.approx(dense_loss(first.network, "val"))

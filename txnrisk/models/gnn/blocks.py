@@ -191,7 +191,7 @@ class BlockGraph:
 
         if self.totals is None:
             return self.nodes.groupBy("block").applyInArrow(lambda nodes: run_block(nodes, None), schema)
-        # Fresh column references, because Spark cannot tell apart the two sides if they share an ancestor.
+        # The columns are aliased anew, because Spark cannot tell apart the two sides if they share an ancestor.
         nodes, totals = (side.toDF(*side.columns).groupBy("block") for side in (self.nodes, self.totals))
         return nodes.cogroup(totals).applyInArrow(run_block, schema)
 

@@ -86,6 +86,7 @@ def number_transactions(rows: DataFrame, first_index: int = 0) -> DataFrame:
 
 
 def transaction_nodes(view: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The rows of a graph view with their node indexes and split masks."""
     masks = [(F.col("split") == split).alias(mask) for split, mask in zip(SPLITS, MASKS, strict=True)]
     return view.join(numbered.select(ID, "node_index"), ID).select(ID, "node_index", LABEL, *masks, "numbers", "codes")
 

@@ -93,7 +93,8 @@ def evaluate(scored: DataFrame, by: Sequence[str] = (), threshold: float = THRES
     def rows_where(condition: Column, label: str) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col(label))), F.lit(0))
 
-    totals = score_levels(scored, by).groupBy(*by).agg(
+    levels = score_levels(scored, by)
+    totals = levels.groupBy(*by).agg(
         F.expr("coalesce(sum(fraud + clear), 0) AS row_count"),
         F.expr("sum(fraud) / sum(fraud + clear) AS fraud_rate"),
         F.expr("sum(score * (fraud + clear)) / sum(fraud + clear) AS mean_score"),

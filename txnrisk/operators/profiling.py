@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import batched
@@ -21,12 +20,9 @@ from txnrisk.schema import LABEL, SECONDS_PER_DAY, TIME
 DESCRIBED_PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
-def filled_columns(rows: DataFrame, columns: Sequence[str]) -> Column:
+def filled_columns(columns: Sequence[str]) -> Column:
     """How many of a row's `columns` are not null."""
-    by_type = defaultdict(list)
-    for name, data_type in rows.select(*columns).dtypes:
-        by_type[data_type].append(quoted(name))
-    return F.expr(" + ".join(f"size(array_compact(array({', '.join(names)})))" for names in by_type.values()))
+    return F.expr(f"size(array_remove(array({', '.join(f'isnull({quoted(name)})' for name in columns)}), true))")
 
 
 def column_info(rows: DataFrame, by: Sequence[str] = (), columnar: bool = True) -> DataFrame:

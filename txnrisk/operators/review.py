@@ -119,7 +119,8 @@ def review_queue(calibrated: DataFrame, size: int = 20) -> DataFrame:
     in_time_order = surest.agg(
         F.sort_array(F.collect_list(F.struct(TIME, ID, F.struct("*").alias("row"))))["row"].alias("rows")
     )
-    return in_time_order.select(F.posexplode("rows")).select("pos", "col.*").select(
+    numbered = in_time_order.select(F.posexplode("rows")).select("pos", "col.*")
+    return numbered.select(
         ID,
         (F.col("pos") + 1).alias("queue_no"),
         F.substring_index(moment.cast("string"), ":", 2).alias("shown_time"),

@@ -7,7 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.keys import CARD, KEY_SOURCE_COLUMNS, entity_links, with_entity_keys
+from txnrisk.functions.keys import (
+    CARD,
+    KEY_SOURCE_COLUMNS,
+    STANDARD_KEYS,
+    KeyDefinition,
+    entity_links,
+    with_entity_keys,
+)
 from txnrisk.operators import drift, entities, profiling, review
 from txnrisk.operators.metrics import HEADLINE_METRICS, classification_report, evaluate
 from txnrisk.operators.timeline import TimeSplit, time_bin_columns
@@ -17,11 +24,13 @@ from txnrisk.sources.raw_csv import write_csv
 from txnrisk.sources.tables import narrowed
 
 
-def exploration_report(history: DataFrame, output_path: str) -> DataFrame:
+def exploration_report(
+    history: DataFrame, output_path: str, keys: Sequence[KeyDefinition] = STANDARD_KEYS
+) -> DataFrame:
     """Profile the joined history, which carries the flag `has_identity`, and return the headline figures."""
     data = history.drop("has_identity")
     basics = narrowed(history, [ID, LABEL, "has_identity", *KEY_SOURCE_COLUMNS])
-    degrees = materialize(entities.entity_degrees(entity_links(with_entity_keys(basics), LABEL)))
+    degrees = materialize(entities.entity_degrees(entity_links(with_entity_keys(basics, keys), LABEL)))
     is_card = F.col("entity_type") == CARD.name
     stored = _store_tables(
         history.sparkSession,
