@@ -93,6 +93,15 @@ def test_gradient_under_dropout_is_the_slope_of_that_loss(linked, conv_type):
     assert gradient @ direction == pytest.approx(expected, rel=1e-6)
 
 
+def test_losing_the_cached_blocks_changes_nothing(spark, linked):
+    network, dropout = toy_network("SAGE", 3), Dropout(0.5, (9,))
+    with objective_on(linked, network) as objective:
+        _, before = objective.gradient(network, dropout)
+        spark.catalog.clearCache()
+        _, after = objective.gradient(network, dropout)
+    np.testing.assert_allclose(after, before, atol=1e-14)
+
+
 def test_dropout_keeps_the_expected_value_and_differs_by_stream():
     nodes = np.arange(4000)
     factors = Dropout(0.25, (1,)).factors(nodes, 10)

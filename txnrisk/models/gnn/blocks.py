@@ -26,7 +26,7 @@ from txnrisk.runtime import arrow_schema
 from txnrisk.schema import ID
 
 BLOCK_ROWS = 25_000
-MAX_PARTITIONS = 100_000
+MAX_PARTITIONS = 16_384
 # No task merges more shares of one entity than this; with more blocks, merging takes several levels.
 MAX_SHARES_PER_MERGE = 4_096
 

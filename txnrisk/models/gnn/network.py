@@ -29,6 +29,8 @@ LAYER_TYPES: dict[str, type[Layer]] = {
 
 # Entities share this many embedding rows by the CRC-32 of their key, so weights do not grow with the graph.
 ENTITY_EMBEDDING_ROWS = 256
+# Nor do they grow with a vocabulary beyond this size: any further codes share the last row.
+MAX_CATEGORY_EMBEDDING_ROWS = 16_384
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,10 @@ class Network:
     def seeded(cls, architecture: Architecture, state: Preprocessor, seed: int = 42) -> Network:
         """Standard normal embeddings, zero biases, and matrices drawn uniformly within 1 / sqrt(inputs)."""
         random = np.random.default_rng(seed)
-        tables = {s.feature: (s.category_count + 1, s.embedding_width) for s in state.categorical}
+        tables = {
+            s.feature: (min(s.category_count + 1, MAX_CATEGORY_EMBEDDING_ROWS), s.embedding_width)
+            for s in state.categorical
+        }
         tables |= dict.fromkeys(ENTITY_TYPES, (ENTITY_EMBEDDING_ROWS, architecture.embedding_dim_other))
         weights = {f"embed.{name}": random.standard_normal(shape) for name, shape in tables.items()}
         shapes = architecture.projection_shapes(_input_widths(state.features, weights)) | architecture.trained_shapes()

@@ -35,13 +35,12 @@ KEYED_INPUTS = {
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """`rows` asks for a recent working set, and `multiline` is that of `read_csv`.
+    """`rows` asks for a recent working set instead of everything.
 
     `drop_repeats` costs a shuffle of the wide rows; turn it off for files that hold every transaction once.
     """
 
     rows: int | None = None
-    multiline: bool = True
     drop_repeats: bool = True
 
 
@@ -51,13 +50,16 @@ def read_csv_sources(
     """A pair of raw CSV inputs, joined, with the flag `has_identity`. Files without labels are read as unlabelled."""
     transactions, identities = concurrently(
         spark,
-        partial(read_csv, spark, transaction_path, TRANSACTION_SCHEMA, options.multiline),
-        partial(read_csv, spark, identity_path, IDENTITY_SCHEMA, options.multiline),
+        partial(read_csv, spark, transaction_path, TRANSACTION_SCHEMA),
+        partial(read_csv, spark, identity_path, IDENTITY_SCHEMA),
     )
     if LABEL not in transactions.columns:
         transactions = transactions.withColumn(LABEL, F.lit(None).cast("int"))
     if options.drop_repeats:
         transactions = distinct_records(transactions)
+    if options.rows is not None:
+        # Finding the working set takes several passes, and text is slow to parse.
+        transactions = materialize(transactions)
     return load_recent(transactions, identities, options.rows)
 
 

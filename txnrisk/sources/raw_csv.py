@@ -14,6 +14,8 @@ from txnrisk.runtime import concurrently
 from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
 from txnrisk.sources import files
 
+MAX_UNSPLIT_BYTES = 128 * 2**20
+
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -35,18 +37,15 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read every field as text under its header name; only empty fields are null."""
     schema = StructType([StructField(name, StringType()) for name in read_header(spark, path)])
-    return spark.read.options(**_FORMAT, multiLine=True).schema(schema).csv(path)
+    return spark.read.options(**_FORMAT, multiLine=_read_files_whole(spark, path)).schema(schema).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read raw files, which must all have the same header, into the columns and types of `schema`.
 
     Headers match in any order and spelling style, so `TransactionDT` is `transaction_dt` and `id-01` is `id_01`.
     The key column must be there; others, such as the label of a file to be scored, may be left out. Null tokens
     read as null, and so does any field of a numeric column that is not a finite number.
-
-    With `multiline`, quoted fields may hold line breaks and each file is read by one task. Turn it off for a few
-    very large files without such fields, and Spark splits them.
     """
     declared = {_plain(field.name): field.dataType for field in schema}
     header = read_header(spark, path)
@@ -59,7 +58,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
         return f"{clean(spelled[_plain(field.name)])} AS {quoted(field.name)}"
 
     in_file_order = StructType([StructField(name, declared.get(_plain(name), StringType())) for name in header])
-    reader = spark.read.options(**_FORMAT, multiLine=multiline, enforceSchema=False, nullValue="NA")
+    reader = spark.read.options(
+        **_FORMAT, multiLine=_read_files_whole(spark, path), enforceSchema=False, nullValue="NA"
+    )
     return reader.schema(in_file_order).csv(path).selectExpr(*(cleaned(f) for f in schema if _plain(f.name) in spelled))
 
 
@@ -93,5 +94,15 @@ def read_predictions(spark: SparkSession, path: str, score_type: str = "double")
     return reader.csv(files.require(spark, path, "prediction file"))
 
 
+def _read_files_whole(spark: SparkSession, path: str) -> bool:
+    """Splitting a file among tasks would cut records whose quoted fields hold line breaks.
+
+    Small files need no splitting. Large ones are split, unless a quick scan finds a line that leaves a quote open.
+    """
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return largest <= MAX_UNSPLIT_BYTES or not open_quotes.isEmpty()
+
+
 def _plain(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "", name.lower())
