@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.values import present_sql, quoted
+from txnrisk.functions.values import double_sql, present_sql, quoted
 from txnrisk.operators.reshape import stack
 from txnrisk.runtime import small_table
 
@@ -27,6 +27,7 @@ FIRST_CELLS_PER_E_FOLD = 200
 # One refining pass shares this many cells among its searches, but gives each at least the minimum.
 REFINED_CELLS = 131_072
 MIN_REFINED_CELLS = 1_024
+MAX_PUSHED_RANGES = 32
 
 
 class Ranked(NamedTuple):
@@ -118,6 +119,11 @@ def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str], value_ty
 def _refine(rows: DataFrame, by: Sequence[str], value_type: str, searches: list[_Search]) -> Iterator[_Search]:
     """One pass over just the columns that are still being searched."""
     columns = list(dict.fromkeys(search.group[0] for search in searches))
+    if len(columns) == 1 and len(searches) <= MAX_PUSHED_RANGES:
+        # Reaches the scan, which then skips nearly all of a table that is stored in about this column's order.
+        rows = rows.where(
+            " OR ".join(f"{quoted(columns[0])} BETWEEN {_literal(s.low)} AND {_literal(s.high)}" for s in searches)
+        )
     ranges = small_table(
         rows.sparkSession,
         ((no, s.low, s.high, columns.index(s.group[0]), *s.group[1:]) for no, s in enumerate(searches)),
@@ -134,6 +140,10 @@ def _refine(rows: DataFrame, by: Sequence[str], value_type: str, searches: list[
         yield from _narrow(searches[no].group, searches[no].ranks, cells, searches[no].smaller)
 
 
+def _literal(value: float | int) -> str:
+    return double_sql(value) if isinstance(value, float) else f"{value}L"
+
+
 def _histograms(
     values: DataFrame, group: list[str], cell: str, more: Sequence[str] = ()
 ) -> Iterable[tuple[tuple, pd.DataFrame]]:

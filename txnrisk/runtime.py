@@ -91,12 +91,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
                 rows.unpersist()
 
 
+def busy_cores(rows: DataFrame) -> int:
+    """About how many cores a scan of the input files of `rows` keeps busy; 0 if there are no files."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = (math.ceil(files.size(spark, path) / _SMALLEST_SPLIT_BYTES) for path in rows.inputFiles()[:cores])
+    return min(sum(splits), cores)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Repartition by the first column if the input files are so small that half of the cores would idle."""
-    spark, inputs = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    splits = sum(math.ceil(files.size(spark, path) / _SMALLEST_SPLIT_BYTES) for path in inputs[:cores])
-    return rows.repartition(cores, rows.columns[0]) if 0 < splits <= cores / 2 else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if 0 < busy_cores(rows) <= cores / 2 else rows
 
 
 def arrow_schema(schema: str) -> pa.Schema:

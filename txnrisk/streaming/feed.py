@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txnrisk.runtime import busy_cores
 from txnrisk.schema import ID
 from txnrisk.sources.keyed_table import KeyedTable
 
@@ -37,7 +38,7 @@ def read_arrivals(
 
 def replay(deliveries: Sequence[DataFrame], path: str, schema: StructType, batches_each: int = 1) -> DataFrame:
     """Stream stored rows as if they were arriving, for backfills and dry runs: delivery by delivery, in batches."""
-    files_per_batch = max(1, deliveries[0].select(ID).rdd.getNumPartitions())
+    files_per_batch = max(1, busy_cores(deliveries[0]))
     for rows in deliveries:
         rows.repartition(batches_each * files_per_batch).write.mode("append").parquet(path)
     return read_arrivals(deliveries[0].sparkSession, path, schema, deliveries[0].columns, files_per_batch)
