@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.brute_force import components
 from txnrisk.operators import joins
+from txnrisk.operators.components import connected_components
 from txnrisk.operators.graph import graph_summary
-from txnrisk.operators.rings import connected_components
 from txnrisk.plans import graphs
 from txnrisk.queries import common
 from txnrisk.runtime import small_table

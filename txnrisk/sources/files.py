@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length of a file named by `DataFrame.inputFiles`."""
     system, location = _locate(spark, unquote(uri))
