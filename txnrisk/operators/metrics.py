@@ -6,8 +6,9 @@ Inputs have the columns `is_fraud` and `score`; rows without a label or a finite
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import clamp, finite, ratio_or_zero
@@ -28,6 +29,15 @@ HEADLINE_METRICS = (
 )
 
 _SMALLEST_PROBABILITY = 1e-15
+_BANDS_PER_UNIT = 2**16
+
+
+class Ranking(NamedTuple):
+    """The AUC is None unless both classes occur."""
+
+    fraud_rows: int
+    clear_rows: int
+    auc: float | None
 
 
 def flagged(score: Column, threshold: float = THRESHOLD) -> Column:
@@ -50,12 +60,7 @@ def confusion_counts(threshold: float = THRESHOLD) -> list[Column]:
 
 def score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fraud and clear rows at each distinct score, with running totals from the highest score down."""
-    levels = (
-        _usable(scored)
-        .groupBy(*by, "score")
-        .agg(F.count_if(F.col(LABEL) == 1).alias("fraud"), F.count_if(F.col(LABEL) != 1).alias("clear"))
-        .withColumn("level", F.lit(1))
-    )
+    levels = _class_counts(scored, by).withColumn("level", F.lit(1))
     return running_totals(levels, by, [F.desc("score")], ["fraud", "clear", "level"])
 
 
@@ -72,6 +77,27 @@ def ranking_areas() -> list[Column]:
     return [F.expr(f"if(sum(fraud) > 0 AND sum(clear) > 0, {area}, NULL) AS {name}") for name, area in areas.items()]
 
 
+def ranking_now(scored: DataFrame) -> Ranking:
+    """The exact AUC of probabilities or margins in one job that stores nothing, for loops that ask again and again.
+
+    Scores fall into a fixed number of narrow bands. Tasks count the well-ordered pairs within each band; those between
+    bands follow from the bands' sizes.
+    """
+    band = F.floor(F.atan("score") * _BANDS_PER_UNIT).alias("band")
+    fraud_from_here_up = F.sum("fraud").over(Window.partitionBy("band").orderBy(F.desc("score")))
+    bands = (
+        _class_counts(scored, ())
+        .withColumn("band", band)
+        .withColumn("wins", F.col("clear") * (fraud_from_here_up - F.col("fraud") / 2))
+        .groupBy("band")
+        .sum("fraud", "clear", "wins")
+    )
+    _, fraud, clear, wins = (c.to_numpy().astype(float) for c in bands.toArrow().sort_by("band").columns)
+    pairs = fraud.sum() * clear.sum()
+    auc = float((wins.sum() + fraud @ (clear.cumsum() - clear)) / pairs) if pairs else None
+    return Ranking(int(fraud.sum()), int(clear.sum()), auc)
+
+
 def ranking_curves(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall curves: one point per distinct score, from the highest down."""
     return score_levels(scored, by).select(
@@ -157,6 +183,11 @@ def _usable(scored: DataFrame) -> DataFrame:
     return scored.where(F.col(LABEL).isNotNull() & finite("score").isNotNull())
 
 
+def _class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = F.count_if(F.col(LABEL) == 1).alias("fraud"), F.count_if(F.col(LABEL) != 1).alias("clear")
+    return _usable(scored).groupBy(*by, "score").agg(*counts)
+
+
 def _class_scores() -> tuple[dict[str, Column], dict[str, Column]]:
     """Precision, recall and F1 of the clear and of the fraud class; 0 where undefined."""
 

@@ -7,8 +7,10 @@ partitions before it. The partitioned rows are checkpointed first, so those tota
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,25 +41,41 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, by: S
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], measures: Sequence[str]
 ) -> DataFrame:
-    """Add `running_M`, the sum of measure M up to and including the row, and `total_M`, its sum over the group.
+    """Add `running_M`, the sum of count M up to and including the row, and `total_M`, its sum over the group.
 
-    Groups must not be null, and `order` must be unique within a group.
+    The rows are shuffled once. `order` must be unique within a group. `by` is meant for non-null groups such as models
+    and features: one offset is broadcast for each of them and for each boundary between partitions.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id())
-    if not by:
-        ranged, by = ranged.withColumn("_all", F.lit(0)), ["_all"]
-    ranged = checkpoint(ranged)
-    group = Window.partitionBy(*by)
-    parts = ranged.groupBy(*by, "_part").agg(*(F.sum(name).alias(name) for name in measures))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = dict.fromkeys(measures, 0)
+        for batch in batches:
+            for name in measures:
+                counts = batch[name].to_numpy().astype(np.int64)
+                batch = batch.append_column(f"_sum_{name}", pa.array(so_far[name] + counts.cumsum()))
+                so_far[name] += counts.sum()
+            yield batch
+
+    summed = checkpoint(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .mapInArrow(add_up, ", ".join([rows.schema.toDDL(), *(f"_sum_{name} bigint" for name in measures)]))
+        .withColumns({"_part": F.spark_partition_id(), "_group": F.struct(F.lit(0), *by)})
+    )
+    parts = summed.groupBy("_group", "_part").agg(
+        *(F.sum(name).alias(name) for name in measures),
+        *(F.max(f"_sum_{name}").alias(f"_end_{name}") for name in measures),
+    )
+    group = Window.partitionBy("_group")
+    through_part = group.orderBy("_part")
     offsets = parts.select(
-        *by,
+        "_group",
         "_part",
-        *((F.sum(name).over(group.orderBy("_part")) - F.col(name)).alias(f"_before_{name}") for name in measures),
+        *((F.sum(name).over(through_part) - F.col(f"_end_{name}")).alias(f"_offset_{name}") for name in measures),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in measures),
     )
-    so_far = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(offsets, [*by, "_part"]).select(
+    return summed.join(F.broadcast(offsets), ["_group", "_part"]).select(
         *rows.columns,
-        *((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in measures),
+        *((F.col(f"_sum_{name}") + F.col(f"_offset_{name}")).alias(f"running_{name}") for name in measures),
         *(f"total_{name}" for name in measures),
     )

@@ -13,7 +13,7 @@ from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, key_snapshot
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.timeline import SPLITS, TimeSplit
 from txnrisk.plans.ingest import export_demo_sample
-from txnrisk.runtime import concurrently, spread, write_and_read
+from txnrisk.runtime import concurrently, spread, stored, write_and_read
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features, require_columns
 from txnrisk.sources import files
 from txnrisk.sources.tables import narrowed
@@ -73,13 +73,13 @@ def preprocess_history(
     """
     require_columns(history, [ID, TIME, LABEL], "the history")
     spark, features = history.sparkSession, features.present_in(history)
-    rows = narrowed(history, [ID, TIME, LABEL, *features.columns, *KEY_SOURCE_COLUMNS])
-    split = split or TimeSplit.of(rows)
+    needed = narrowed(history, [ID, TIME, LABEL, *features.columns, *KEY_SOURCE_COLUMNS])
+    split = split or TimeSplit.of(needed)
     processed = Processed(spark, output_path)
 
-    def write_views(state: Preprocessor) -> None:
-        stored = split.assign(spread(rows)).where(F.col("split").isin(*stored_splits))
-        view = state.graph_view(stored, ID, LABEL, "split")
+    def write_views(rows: DataFrame, state: Preprocessor) -> None:
+        wanted = split.assign(rows).where(F.col("split").isin(*stored_splits))
+        view = state.graph_view(wanted, ID, LABEL, "split")
         if "graph" in views:
             view = write_and_read(view, processed.view_path("graph"), ["split"])
         if "tree" in views:
@@ -87,15 +87,17 @@ def preprocess_history(
                 view.select(ID, LABEL, "split", state.tree_features()), processed.view_path("tree"), ["split"]
             )
 
-    def fit_and_write() -> None:
+    def fit_and_write(rows: DataFrame) -> None:
         state = Preprocessor.fit(split.only(rows, "train"), features, strategy)
-        concurrently(spark, lambda: write_views(state), lambda: state.save(processed.state_path))
+        concurrently(spark, lambda: write_views(rows, state), lambda: state.save(processed.state_path))
 
-    def write_snapshot() -> None:
+    def write_snapshot(rows: DataFrame) -> None:
         if "graph" in views:
             key_snapshot(rows).write.parquet(processed.snapshot_path)
 
-    concurrently(spark, fit_and_write, write_snapshot)
+    # Fitting takes several passes, so whatever joins the history is run only once.
+    with stored(spread(needed)) as joined:
+        concurrently(spark, lambda: fit_and_write(joined), lambda: write_snapshot(joined))
     if sample_size is not None:
         try:
             export_demo_sample(split.only(history, "test"), f"{output_path}/demo_sample", sample_size)

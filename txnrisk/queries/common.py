@@ -12,7 +12,7 @@ from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.timeline import TimeSplit, time_bin_columns
 from txnrisk.plans.graphs import store_graph
 from txnrisk.plans.preprocess import Processed, preprocess_history
-from txnrisk.runtime import materialize, spread
+from txnrisk.runtime import materialize, spread, stored
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features
 from txnrisk.sources.graph_store import GraphStore
 from txnrisk.sources.tables import SourceTables, narrowed
@@ -40,8 +40,8 @@ def keyed_history(tables: SourceTables) -> DataFrame:
 def fitted_state(
     tables: SourceTables, split: TimeSplit | None = None, features: Features = MODEL_FEATURES
 ) -> Preprocessor:
-    train = (split or time_split(tables)).only(tables.history(features.columns), "train")
-    return Preprocessor.fit(train, features)
+    with stored(spread((split or time_split(tables)).only(tables.history(features.columns), "train"))) as train:
+        return Preprocessor.fit(train, features)
 
 
 def saved_state(tables: SourceTables, folder: str, features: Features = MODEL_FEATURES) -> str:
@@ -50,12 +50,11 @@ def saved_state(tables: SourceTables, folder: str, features: Features = MODEL_FE
     return f"{folder}/state"
 
 
-def linked_history(tables: SourceTables) -> tuple[DataFrame, Preprocessor]:
-    """The history as graph networks read it, straight from the source tables, and the state that encoded it."""
-    split = time_split(tables)
-    state = fitted_state(tables, split)
-    keyed = with_entity_keys(split.assign(spread(tables.history(GRAPH_COLUMNS))))
-    return state.graph_view(keyed, ID, LABEL, "split", *ENTITY_TYPES), state
+def linked_history(tables: SourceTables, *carried: str) -> tuple[DataFrame, Preprocessor]:
+    """The history as graph networks read it, joined once from the source tables, and the state that encoded it."""
+    split, joined = time_split(tables), materialize(spread(tables.history(GRAPH_COLUMNS)))
+    state = Preprocessor.fit(split.only(joined, "train"))
+    return state.graph_view(with_entity_keys(split.assign(joined)), ID, LABEL, "split", *carried, *ENTITY_TYPES), state
 
 
 def wiring(tables: SourceTables, drop_sentinels: bool = False) -> Graph:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import review
 from txnrisk.operators.joins import distinct_records
 from txnrisk.plans import reports
-from txnrisk.runtime import scratch_folder
+from txnrisk.runtime import materialize, scratch_folder
 from txnrisk.schema import AMOUNT, ID, LABEL, TIME
 from txnrisk.sources.tables import SourceTables
 
@@ -41,4 +41,4 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _calibrated(tables: SourceTables) -> DataFrame:
     transactions = distinct_records(tables["new_txns"].select(ID, LABEL, TIME, AMOUNT))
-    return review.calibrate(review.attach_scores(transactions, tables["review_scores"]))
+    return review.calibrate(materialize(review.attach_scores(transactions, tables["review_scores"])))

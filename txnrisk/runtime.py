@@ -6,7 +6,7 @@ import math
 import tempfile
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -35,14 +35,14 @@ _cache_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="txnrisk-")
+        folder = files.make_scratch_folder(spark, tempfile.gettempdir(), "local")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, path)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed at the end of the block, so a loop leaves nothing behind."""
+    with files.short_lived_folder(rows.sparkSession, shared_folder(rows.sparkSession), "table") as folder:
+        yield write_and_read(rows, f"{folder}/rows")
+
+
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as a new Parquet table and return the stored table."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -91,6 +98,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
                 rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. Other threads see them too, so keep it short."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def busy_cores(rows: DataFrame) -> int:
     """About how many cores a scan of the input files of `rows` keeps busy; 0 if there are no files."""
     spark = rows.sparkSession

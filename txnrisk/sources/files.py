@@ -68,6 +68,7 @@ def short_lived_folder(spark: SparkSession, parent: str, purpose: str) -> Iterat
     finally:
         system, location = _locate(spark, folder)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
