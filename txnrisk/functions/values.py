@@ -16,7 +16,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
 FLOATING_TYPES = ("double", "float")
 
-_DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DECIMAL_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?+ *+"
 
 
 def quoted(name: str) -> str:
@@ -76,7 +76,12 @@ def without_null_tokens_sql(text: str) -> str:
 
 def parse_decimal_sql(text: str) -> str:
     """Text as a finite double, or null. Stricter than a cast, which also accepts '0.5f', 'NaN' and hexadecimal."""
-    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', {finite_sql(f'try_cast({text} AS double)')}, NULL)"
+    return rf"if({text} RLIKE r'\A{DECIMAL_NUMBER}\z', {finite_sql(f'try_cast({text} AS double)')}, NULL)"
+
+
+def parse_digits_sql(text: str) -> str:
+    """Text that is nothing but ASCII digits as a bigint, or null."""
+    return rf"if({text} RLIKE r'\A[0-9]+\z', try_cast({text} AS bigint), NULL)"
 
 
 def parse_decimal(name: str) -> Column:

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.functions.keys import CARD, with_entity_keys
 from txnrisk.functions.values import null_non_finite
@@ -18,9 +19,11 @@ from txnrisk.operators.timeline import SKIPPED_ROWS, TimeSplit, recent_transacti
 from txnrisk.operators.validation import census_totals, faulty_keys, key_census
 from txnrisk.runtime import cached, concurrently, materialize, spread, write_and_read
 from txnrisk.schema import ID, IDENTITY_SCHEMA, LABEL, TIME, TRANSACTION_SCHEMA
+from txnrisk.sources import files
+from txnrisk.sources.csv_reader import read_csv
 from txnrisk.sources.identity_lines import parse_lines
 from txnrisk.sources.keyed_table import KeyedTable
-from txnrisk.sources.raw_csv import read_csv, write_source_files
+from txnrisk.sources.raw_csv import write_source_files
 
 # Each keyed input with its key, and the table that holds its transactions.
 KEYED_INPUTS = {
@@ -38,21 +41,32 @@ class LoadOptions:
     """`rows` asks for a recent working set instead of everything.
 
     `drop_repeats` costs a shuffle of the wide rows; turn it off for files that hold every transaction once.
+    `multi_line` allows line breaks in quoted fields, at the price of one task per file. A faulty line fails the job,
+    unless there is a `quarantine` folder, in which each load then gets a version of its own.
     """
 
     rows: int | None = None
     drop_repeats: bool = True
+    multi_line: bool = False
+    quarantine: str | None = None
 
 
 def read_csv_sources(
     spark: SparkSession, transaction_path: str, identity_path: str, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """A pair of raw CSV inputs, joined, with the flag `has_identity`. Files without labels are read as unlabelled."""
+    quarantine = options.quarantine and files.new_version(spark, options.quarantine)
+
+    def read(name: str, path: str, schema: StructType) -> DataFrame:
+        return read_csv(spark, path, schema, quarantine and f"{quarantine}/{name}", options.multi_line)
+
     transactions, identities = concurrently(
         spark,
-        partial(read_csv, spark, transaction_path, TRANSACTION_SCHEMA),
-        partial(read_csv, spark, identity_path, IDENTITY_SCHEMA),
+        partial(read, "transactions", transaction_path, TRANSACTION_SCHEMA),
+        partial(read, "identities", identity_path, IDENTITY_SCHEMA),
     )
+    if quarantine:
+        files.publish(spark, quarantine, {"transactions": transaction_path, "identities": identity_path})
     if LABEL not in transactions.columns:
         transactions = transactions.withColumn(LABEL, F.lit(None).cast("int"))
     if options.drop_repeats:
@@ -85,6 +99,18 @@ def load_csv_sources(
     return write_and_read(read_csv_sources(spark, transaction_path, identity_path, options), output_path)
 
 
+def ingest_csv(
+    spark: SparkSession, path: str, output_path: str, declared: StructType | None = None, multi_line: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Store the typed records of any CSV files with a transaction id, and quarantine their faulty lines.
+
+    Every column is kept. Those that are not `declared` get the narrowest type that loses none of their values.
+    """
+    quarantine_path = f"{output_path}/quarantine"
+    records = read_csv(spark, path, declared or StructType(), quarantine_path, multi_line, plain_keys=True)
+    return write_and_read(records, f"{output_path}/records"), spark.read.parquet(quarantine_path)
+
+
 def ingest_identity_lines(lines: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
     """Store the typed records of the good lines, and quarantine the others with their origin, text and reason."""
     with cached(parse_lines(spread(lines))) as parsed:

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from txnrisk.functions.values import parse_decimal_sql, quoted, without_null_tokens_sql
+from txnrisk.functions.values import parse_decimal_sql, parse_digits_sql, quoted, without_null_tokens_sql
 from txnrisk.schema import IDENTITY_SCHEMA
+from txnrisk.sources.raw_csv import FIELD
 
-# A quoted or a bare field. Possessive quantifiers keep matching linear on long lines.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _UNQUOTED = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 
 
@@ -24,7 +23,7 @@ def parse_lines(lines: DataFrame, schema: StructType = IDENTITY_SCHEMA) -> DataF
     Other statuses name the first fault: 'bad_shape' (broken quoting or a wrong number of fields), 'bad_key' (the
     first field is not a plain bigint) and 'bad_number'.
     """
-    typed, bad_numbers = [r"if(fields[0] RLIKE r'\A[0-9]+\z', try_cast(fields[0] AS bigint), NULL)"], ["false"]
+    typed, bad_numbers = [parse_digits_sql("fields[0]")], ["false"]
     for position, field in list(enumerate(schema))[1:]:
         text = f"fields[{position}]"
         if field.dataType == DoubleType():
@@ -34,8 +33,8 @@ def parse_lines(lines: DataFrame, schema: StructType = IDENTITY_SCHEMA) -> DataF
             typed.append(text)
     record = ", ".join(f"{value} AS {quoted(name)}" for value, name in zip(typed, schema.names, strict=True))
 
-    well_formed = F.col("line_text").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(schema) - 1}}}\z")
-    raw_fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    well_formed = F.col("line_text").rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD})){{{len(schema) - 1}}}\z")
+    raw_fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({FIELD}),"), 1)
     status = (
         F.when(F.col("fields").isNull(), "bad_shape")
         .when(F.col("record")[schema.names[0]].isNull(), "bad_key")

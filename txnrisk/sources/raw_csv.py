@@ -2,66 +2,54 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from txnrisk.functions.values import finite_sql, quoted, without_null_tokens_sql
+from txnrisk.functions.values import quoted
 from txnrisk.runtime import concurrently
 from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
 from txnrisk.sources import files
 
-MAX_UNSPLIT_BYTES = 128 * 2**20
+# A quoted or a bare field. Possessive quantifiers keep matching linear on long lines.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 
-_FORMAT = {
-    "header": True,
+FORMAT = {
+    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write CSV part files; null and empty text become empty fields. `mode` is a Spark save mode."""
-    rows.write.options(**_FORMAT, emptyValue="").partitionBy(*partition_by).mode(mode).csv(path)
+    rows.write.options(**FORMAT, emptyValue="").partitionBy(*partition_by).mode(mode).csv(path)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_FORMAT, recursiveFileLookup=True).csv(files.require(spark, path, "CSV input")).columns
+def write_lines(lines: DataFrame, header: Sequence[str], path: str) -> None:
+    """Write each `line_text` as it is, into part files that each begin with the header."""
+    parts = lines.sparkSession.sparkContext.defaultParallelism
+    headers = lines.sparkSession.range(parts).select("id", F.lit(True), F.lit(",".join(header)))
+    body = lines.select(F.pmod(F.xxhash64("*"), F.lit(parts)), F.lit(False), "line_text")
+    dealt = headers.union(body).toDF("part", "is_header", "line_text").repartitionById(parts, F.col("part").cast("int"))
+    dealt.sortWithinPartitions(F.desc("is_header")).select("line_text").write.text(path)
 
 
-def read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Read every field as text under its header name; only empty fields are null."""
-    schema = StructType([StructField(name, StringType()) for name in read_header(spark, path)])
-    return spark.read.options(**_FORMAT, multiLine=_read_files_whole(spark, path)).schema(schema).csv(path)
+def has_line_breaks(*tables: DataFrame) -> bool:
+    """Whether any text in the tables spans lines, so that their CSV files have to be read with `multi_line`."""
+    texts = ((rows, [quoted(name) for name, kind in rows.dtypes if kind == "string"]) for rows in tables)
+    return any(not rows.where(F.concat_ws("", *names).rlike(r"[\r\n]")).isEmpty() for rows, names in texts)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read raw files, which must all have the same header, into the columns and types of `schema`.
-
-    Headers match in any order and spelling style, so `TransactionDT` is `transaction_dt` and `id-01` is `id_01`.
-    The key column must be there; others, such as the label of a file to be scored, may be left out. Null tokens
-    read as null, and so does any field of a numeric column that is not a finite number.
-    """
-    declared = {_plain(field.name): field.dataType for field in schema}
-    header = read_header(spark, path)
-    spelled = {_plain(name): quoted(name) for name in header}
-    if _plain(ID) not in spelled:
-        raise ValueError(f"{path} lacks the key column {ID}")
-
-    def cleaned(field: StructField) -> str:
-        clean = {StringType(): without_null_tokens_sql, DoubleType(): finite_sql}.get(field.dataType, str)
-        return f"{clean(spelled[_plain(field.name)])} AS {quoted(field.name)}"
-
-    in_file_order = StructType([StructField(name, declared.get(_plain(name), StringType())) for name in header])
-    reader = spark.read.options(
-        **_FORMAT, multiLine=_read_files_whole(spark, path), enforceSchema=False, nullValue="NA"
-    )
-    return reader.schema(in_file_order).csv(path).selectExpr(*(cleaned(f) for f in schema if _plain(f.name) in spelled))
+def read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read back what `write_csv` wrote: every field as text under its header name; only empty fields are null."""
+    header = spark.read.options(**FORMAT, recursiveFileLookup=True).csv(files.require(spark, path, "CSV input")).columns
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.options(**FORMAT, multiLine=multi_line, mode="FAILFAST").schema(schema).csv(path)
 
 
 def write_source_files(
@@ -90,19 +78,5 @@ def write_predictions(scores: DataFrame, path: str, score_name: str = "score") -
 
 def read_predictions(spark: SparkSession, path: str, score_type: str = "double") -> DataFrame:
     """Read a two-column prediction file as (transaction_id, score), whatever its header says."""
-    reader = spark.read.options(**_FORMAT).schema(f"{ID} bigint, score {score_type}")
+    reader = spark.read.options(**FORMAT).schema(f"{ID} bigint, score {score_type}")
     return reader.csv(files.require(spark, path, "prediction file"))
-
-
-def _read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Splitting a file among tasks would cut records whose quoted fields hold line breaks.
-
-    Small files need no splitting. Large ones are split, unless a quick scan finds a line that leaves a quote open.
-    """
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return largest <= MAX_UNSPLIT_BYTES or not open_quotes.isEmpty()
-
-
-def _plain(name: str) -> str:
-    return re.sub(r"[^a-z0-9]", "", name.lower())
