@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, LENIENT_KEYS, key_snapshot
+from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, LENIENT_KEYS, key_snapshot, with_entity_keys
 from txnrisk.functions.values import null_non_finite
 from txnrisk.operators import fitting, timeline
+from txnrisk.operators import history as point_in_time
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.reshape import column_name, union_all
 from txnrisk.plans import preprocess
 from txnrisk.queries import common
-from txnrisk.runtime import scratch_folder
-from txnrisk.schema import CATEGORICAL_FEATURES, ID, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TIME, Features
+from txnrisk.runtime import scratch_folder, write_and_read
+from txnrisk.schema import AMOUNT, CATEGORICAL_FEATURES, ID, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TIME, Features
 from txnrisk.sources.tables import SourceTables
 
 _ONLY_NUMERIC = Features(numeric=NUMERIC_FEATURES)
@@ -30,6 +31,12 @@ def entity_keys_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_snapshot(SourceTables(spark, data_dir).history(KEY_SOURCE_COLUMNS), LENIENT_KEYS)
 
 
+def entity_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each transaction's card, device, network and locality had seen before it, ever and lately."""
+    keyed = with_entity_keys(SourceTables(spark, data_dir).history([AMOUNT, *KEY_SOURCE_COLUMNS]))
+    return write_and_read(point_in_time.entity_history_features(keyed), f"{scratch_folder(spark, 'history')}/features")
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw model inputs of the joined history in model order, with id and label. NaN and infinities are null."""
     history = SourceTables(spark, data_dir).history(MODEL_FEATURES.columns)
