@@ -20,6 +20,7 @@ TABLES = (
     "saved_trees saved_runs saved_weights"
 ).split()
 NUMBERS, CODES, KEYS = list(NUMERIC_FEATURES), list(CATEGORICAL_FEATURES), list(ENTITY_TYPES)
+NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 SHOWN = ["id_02", "id_31", "device_info"]
 
 
@@ -138,10 +139,8 @@ class BruteForce:
         def parse(text):
             if not re.fullmatch(r'(("([^"]|"")*"|[^",]*),){41}', text + ","):
                 return {"status": "bad_shape"}
-            tokens = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
-            record = {
-                name: cell for name, cell in zip(IDENTITY_SCHEMA.names, next(csv.reader([text]))) if cell not in tokens
-            }
+            cells = zip(IDENTITY_SCHEMA.names, next(csv.reader([text])))
+            record = {name: cell for name, cell in cells if cell not in NULL_TOKENS}
             if not re.fullmatch("[0-9]+", record.get(ID, "")) or int(record[ID]) >= 2**63:
                 return {"status": "bad_key"}
             for name in [name for name in record if IDENTITY_SCHEMA[name].dataType.typeName() == "double"]:
@@ -159,6 +158,32 @@ class BruteForce:
     def ingest_identity_lines(self):
         return self.parsed_lines[["line_id", "status", ID, *SHOWN, "filled_fields"]]
 
+    def ingest_undeclared_csv(self):
+        def number(text):
+            plain = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)
+            return float(text) if plain and math.isfinite(float(text)) else None
+
+        def described(cells):
+            texts = [text for text in cells if text not in NULL_TOKENS]
+            if None in map(number, texts):
+                return "string", len(texts), None
+            whole = texts and all(re.fullmatch(r" *[+-]?\d+ *", text) and abs(int(text)) < 2**63 for text in texts)
+            return "bigint" if whole else "double", len(texts), max(map(number, texts), default=None)
+
+        transactions = self.database.sql("FROM txns").to_arrow_table().to_pydict()
+        written = {name: [re.sub("^-?inf$", "", str(cell)) for cell in cells] for name, cells in transactions.items()}
+        lines = self.parsed_lines.merge(self.select("SELECT line_id, line_text FROM identity_lines"))
+        kept = lines.line_text[lines.status.isin(["ok", "bad_number"])]
+        delivered = dict(zip(IDENTITY_SCHEMA.names, zip(*csv.reader(kept))))
+        records = []
+        sources = ("transactions", written, 0), ("identities", delivered, len(lines) - len(kept))
+        for source, columns, faulty in sources:
+            for no, (name, cells) in enumerate(columns.items()):
+                data_type, *figures = described(cells)
+                records.append((source, name, no, data_type, len(cells), faulty, *figures))
+        names = "source_name column_name column_no data_type row_count quarantined_rows filled_count max_value"
+        return pd.DataFrame(records, columns=names.split())
+
     def merge_late_identities(self):
         stored = self.select("SELECT DISTINCT * FROM txn_identities")
         stored = stored.mask(stored.isin([np.inf, -np.inf]))
@@ -238,6 +263,21 @@ class BruteForce:
         links = self.history.melt([ID], types, "entity_type", "entity_key")
         return links[~links.entity_key.isin(["missing_device", "missing_network", "missing_locality"])]
 
+    def entity_history_features(self):
+        amounts = self.sql("joined_history")[[ID, "transaction_amt"]]
+        links, records = self._real_links(KEYS).merge(self.history[[ID, TIME, "card_id"]]).merge(amounts), []
+        for (entity_type, _), rows in links.groupby(["entity_type", "entity_key"]):
+            times, cards, paid = (rows[name].to_numpy() for name in (TIME, "card_id", "transaction_amt"))
+            for transaction, time in zip(rows[ID], times):
+                past, day, week = ((times < time) & (times >= time - span) for span in (np.inf, 86_400, 604_800))
+                since = time - times[past].max() if past.any() else None
+                means = (pd.Series(paid[window]).mean() for window in (past, week))
+                counts = past.sum(), len(set(cards[past])), since, day.sum(), week.sum()
+                records.append((transaction, entity_type, *counts, *means))
+        names = "entity_type past_rows past_cards seconds_since_last day_rows week_rows "
+        names += "past_mean_amount week_mean_amount"
+        return pd.DataFrame(records, columns=[ID, *names.split()])
+
     def linked_transaction_groups(self):
         links = self._real_links(KEYS[:3])
         group_of = components(zip(links[ID], links.groupby(["entity_type", "entity_key"])[ID].transform("min")))
@@ -276,10 +316,10 @@ class BruteForce:
         table = pd.DataFrame(records, columns=["round_no", "train_auc", "val_auc", "reached"])
         return table.assign(is_best=table.round_no == best)
 
-    def _node_states(self, run_id, conv_type, layers):
+    def _node_states(self, run_id, conv_type, layers, **more_weights):
         graph = self.graph(self.history)
         names = [("transaction", str(no)) for no in self.history[ID]] + [(KEYS[no], key) for no, key in graph.entities]
-        vectors = graph.vectors(self.weights(run_id), conv_type, layers)
+        vectors = graph.vectors(self.weights(run_id) | more_weights, conv_type, layers)
         records = [(*name, dim, value) for name, vector in zip(names, vectors) for dim, value in enumerate(vector)]
         return pd.DataFrame(records, columns=["node_type", "node_key", "dim", "state"])
 
@@ -305,6 +345,79 @@ class BruteForce:
     def relational_layer(self):
         return self._node_states("relational_small", "RGCN", 1)
 
+    def typed_attention_layer(self):
+        stored, borrowed = self.weights("attention_small"), {}
+        for relation in range(8):
+            sources = {f"head{no}": f"head{(no + relation) % 4}" for no in range(4)}
+            for name in (*sources, "att_src", "att_dst", "bias"):
+                source = f"layer{relation // 4}.{sources.get(name, name)}"
+                borrowed[f"layer0.relation{relation}.{name}"] = stored[source]
+        return self._node_states("attention_small", "TYPED_GAT", 1, **borrowed)
+
+    def _two_mean_layers(self):
+        """The small run's weights, its starting vectors, the graph's adjacency matrix, and the rule of a layer."""
+        graph, weights = self.graph(self.history), self.weights("sage_small")
+        start, adjacency = graph.encode(weights), np.zeros((len(graph.heard),) * 2)
+        for node, heard in enumerate(graph.heard):
+            adjacency[node, [source for source, _ in heard]] = 1
+
+        def layer(no, weights, own, mean):
+            own_matrix, neighbor, bias = (weights[f"layer{no}.{name}"] for name in ("self", "neighbor", "bias"))
+            return own @ own_matrix.T + mean @ neighbor.T + bias
+
+        return weights, start, adjacency, layer
+
+    def temporal_graph_backtest(self):
+        weights, start, adjacency, layer = self._two_mean_layers()
+        times, edges, margins = self.history[TIME].to_numpy(), [], []
+        for node, time in enumerate(times):
+            near = [node, *np.flatnonzero(adjacency[node])]
+            visible = adjacency[near] * np.r_[times <= time, np.ones(len(start) - len(times))]
+            hidden = np.maximum(layer(0, weights, start[near], visible @ start / visible.sum(1, keepdims=True)), 0)
+            last = layer(1, weights, hidden[0], hidden[1:].mean(0))
+            logits = last @ weights["output.weight"].T + weights["output.bias"]
+            edges.append(int(visible[1:].sum()))
+            margins.append(np.diff(logits).item())
+        full = self.graph(self.history).scores(weights, "SAGE", 2)
+        scores = {"visible_edges": edges, "as_of_score": 1 / (1 + np.exp(-np.array(margins))), "full_score": full}
+        return self.history[[ID, "split", LABEL]].assign(**scores)
+
+    def resume_sage_training(self):
+        weights, start, adjacency, layer = self._two_mean_layers()
+        mean, labels = adjacency / adjacency.sum(1, keepdims=True), self.history[LABEL].to_numpy().astype(int)
+        train, val = (np.flatnonzero(self.history.split == split) for split in ("train", "val"))
+        class_weights = 1 / np.bincount(labels[train])[labels]
+
+        def forward():
+            hidden = np.maximum(layer(0, weights, start, mean @ start), 0)
+            last = layer(1, weights, hidden, mean @ hidden)
+            odds = np.exp(last @ weights["output.weight"].T + weights["output.bias"])
+            return hidden, last, odds / odds.sum(1, keepdims=True)
+
+        def loss(chances, rows):
+            return np.average(-np.log(chances[rows, labels[rows]]), weights=class_weights[rows])
+
+        records, moments = [], {}
+        for step in range(1, 6):
+            hidden, last, chances = forward()
+            errors = np.zeros_like(chances)
+            errors[train] = (chances[train] - np.eye(2)[labels[train]]) * class_weights[train, None] / 2
+            slopes = {"output.weight": errors.T @ last, "output.bias": errors.sum(0)}
+            errors = errors @ weights["output.weight"]
+            for name, inputs in (("layer1", hidden), ("layer0", start)):
+                slopes[f"{name}.self"], slopes[f"{name}.neighbor"] = errors.T @ inputs, errors.T @ mean @ inputs
+                slopes[f"{name}.bias"] = errors.sum(0)
+                errors = errors @ weights[f"{name}.self"] + mean.T @ errors @ weights[f"{name}.neighbor"]
+                errors *= inputs > 0
+            for name, slope in slopes.items():
+                first, second = moments.get(name, (0, 0))
+                first, second = moments[name] = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
+                change = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+                weights[name] = weights[name] - 0.001 * change
+            norm, after = math.hypot(*map(np.linalg.norm, slopes.values())), forward()[2]
+            records.append((step - 1, loss(chances, train), norm, loss(after, val), auc(labels[val], after[val, 1])))
+        return pd.DataFrame(records, columns=["epoch", "train_loss", "gradient_norm", "val_loss", "val_auc"])
+
     def gnn_score(self):
         clear, fraud = self.graph(self.history).logits(self.weights("sage_wide"), "SAGE", 3).T
         score = 1 / (1 + np.exp(clear - fraud))

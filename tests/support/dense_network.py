@@ -36,10 +36,11 @@ class DenseGraph:
         return np.array(vectors)
 
     def vectors(self, weights, conv_type, layers):
-        rule = {"SAGE": _mean, "GAT": _attention, "RGCN": _relational, "TYPED_SAGE": _typed_mean}[conv_type]
+        typed = {"RGCN": _relational, "TYPED_SAGE": _typed_mean, "TYPED_GAT": _typed_attention}
+        rule = {"SAGE": _mean, "GAT": _attention, **typed}[conv_type]
         states = self.encode(weights)
         for no in range(layers):
-            layer = {name.split(".")[1]: tensor for name, tensor in weights.items() if name.startswith(f"layer{no}.")}
+            layer = _part(weights, f"layer{no}.")
             states = np.maximum(states, 0) if no else states
             states = np.array([rule(layer, states, node, heard) for node, heard in enumerate(self.heard)])
         return states
@@ -53,6 +54,10 @@ class DenseGraph:
         return 1 / (1 + np.exp(logits[:, 0] - logits[:, 1]))
 
 
+def _part(weights, prefix):
+    return {name.removeprefix(prefix): tensor for name, tensor in weights.items() if name.startswith(prefix)}
+
+
 def _mean(layer, states, node, heard):
     mean = states[[source for source, _ in heard]].mean(0) if heard else 0 * states[node]
     return layer["self"] @ states[node] + layer["neighbor"] @ mean + layer["bias"][0]
@@ -89,3 +94,10 @@ def _attention(layer, states, node, heard):
         logits = np.where(logits < 0, 0.2 * logits, logits)
         results.append(np.average(messages, axis=0, weights=np.exp(logits - logits.max())))
     return np.mean(results, axis=0) + layer["bias"][0]
+
+
+def _typed_attention(layer, states, node, heard):
+    new = 0 * states[node]
+    for no in {relation for _, relation in heard}:
+        new = new + _attention(_part(layer, f"relation{no}."), states, node, [edge for edge in heard if edge[1] == no])
+    return new

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import auc
 from tests.support.compare import assert_same_rows, to_pandas
 from tests.support.dense_network import DenseGraph
+from tests.support.settings import SHORT_TRAINING
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.models.gnn import blocks
+from txnrisk.models.gnn import blocks, training
 from txnrisk.models.gnn.batches import BatchSampler
 from txnrisk.models.gnn.dropout import Dropout
 from txnrisk.models.gnn.network import Architecture, Network
@@ -16,7 +17,7 @@ from txnrisk.models.gnn.scoring import block_graph, entity_memory, score_graph,
 from txnrisk.models.gnn.training import Plateau, TrainingSettings, objective_on, train_network
 from txnrisk.operators.fitting import CategoryState, NumericState
 from txnrisk.operators.preprocessing import Preprocessor
-from txnrisk.plans.networks import continue_training
+from txnrisk.plans.networks import CANDIDATES, continue_training
 from txnrisk.queries import networks
 from txnrisk.runtime import small_table
 from txnrisk.sources.runs import RunStore
@@ -41,7 +42,7 @@ def linked(spark):
 def toy_network(conv_type, layers, spread=0.5):
     numeric = [NumericState(name, 0, 0.0, 0.0, 1.0) for name in "xyz"]
     state = Preprocessor(numeric, [CategoryState("m1", 3, list("abc"), True, 2)], vocabulary=None)
-    network = Network.seeded(Architecture(conv_type, 4, layers, gat_heads=2, embedding_dim_other=3), state)
+    network = Network.seeded(Architecture(conv_type, 4, layers, 2, embedding_dim_other=3, entity_rows=256), state)
     return network.with_trained(np.random.default_rng(1).normal(0, spread, len(network.trained_vector())))
 
 
@@ -65,39 +66,40 @@ def scores_by_id(scores):
 
 
 @pytest.mark.parametrize(
-    ("conv_type", "layers"), [("SAGE", 0), ("SAGE", 3), ("RGCN", 3), ("TYPED_SAGE", 3), ("GAT", 3)]
+    ("conv_type", "layers"), [("SAGE", 0), ("SAGE", 3), ("RGCN", 3), ("TYPED_SAGE", 3), ("GAT", 3), ("TYPED_GAT", 3)]
 )
 def test_loss_gradient_and_validation_match_the_dense_network(linked, conv_type, layers):
     network, other = toy_network(conv_type, layers), toy_network(conv_type, layers, spread=0.2)
     with objective_on(linked, network) as objective:
         loss, gradient = objective.gradient(other)
-        measured = objective.validate({3: network, 4: other})
+        measured = objective.validate(other)
 
     assert loss == pytest.approx(dense_loss(other, "train"))
-    assert measured[4] == pytest.approx((dense_loss(other, "val"), auc(LABELS[36:50], dense_scores(other)[36:50])))
-    assert measured[3] != measured[4]
+    assert measured == pytest.approx((dense_loss(other, "val"), auc(LABELS[36:50], dense_scores(other)[36:50])))
     for direction in np.random.default_rng(2).normal(size=(4, len(gradient))):
         assert gradient @ direction == pytest.approx(
             slope(lambda n: dense_loss(n, "train"), other, direction), rel=1e-6
         )
 
 
-@pytest.mark.parametrize("conv_type", ["SAGE", "GAT"])
-def test_gradient_under_dropout_is_the_slope_of_that_loss(linked, conv_type):
+@pytest.mark.parametrize("conv_type", ["SAGE", "GAT", "TYPED_GAT"])
+def test_gradient_under_dropout_is_the_slope_of_that_loss_and_validation_has_none(linked, conv_type):
     network, dropout = toy_network(conv_type, 3), Dropout(0.5, (9,))
     direction = np.random.default_rng(2).normal(size=len(network.trained_vector()))
     with objective_on(linked, network) as objective:
-        loss, gradient = objective.gradient(network, dropout)
+        (loss, gradient), measured = objective.gradient_and_validation(network, dropout)
         expected = slope(lambda moved: objective.gradient(moved, dropout)[0], network, direction)
     assert loss != pytest.approx(dense_loss(network, "train"))
+    assert measured == pytest.approx((dense_loss(network, "val"), auc(LABELS[36:50], dense_scores(network)[36:50])))
     assert gradient @ direction == pytest.approx(expected, rel=1e-6)
 
 
-def test_losing_the_cached_blocks_changes_nothing(spark, linked):
+def test_losing_the_cached_blocks_and_adding_up_in_levels_change_nothing(spark, linked, monkeypatch):
     network, dropout = toy_network("SAGE", 3), Dropout(0.5, (9,))
     with objective_on(linked, network) as objective:
         _, before = objective.gradient(network, dropout)
         spark.catalog.clearCache()
+        monkeypatch.setattr(training, "SUMS_AT_ONCE", 2)
         _, after = objective.gradient(network, dropout)
     np.testing.assert_allclose(after, before, atol=1e-14)
 
@@ -140,7 +142,7 @@ def test_batches_with_every_neighbour_add_up_to_the_whole_gradient(linked, conv_
     network, seen, parts, shares = toy_network(conv_type, layers), [], [], []
     with objective_on(linked, network) as objective:
         _, whole = objective.gradient(network)
-        for graph in BatchSampler(objective.graph, network, batches=3, neighbours=SIZE).epoch(seed=1, epoch=0):
+        for graph in BatchSampler(objective.graph, network, batch_size=12, neighbours=SIZE).epoch(seed=1, epoch=0):
             batch = [row.transaction_id for row in graph.nodes.where("split = 'train'").collect()]
             seen += batch
             parts.append(replace(objective, graph=graph).gradient(network)[1])
@@ -149,32 +151,42 @@ def test_batches_with_every_neighbour_add_up_to_the_whole_gradient(linked, conv_
     np.testing.assert_allclose(np.average(parts, axis=0, weights=shares), whole, atol=1e-12)
 
 
+def test_twice_the_data_takes_twice_the_steps_of_the_same_size(linked):
+    network, batches = toy_network("SAGE", 1), {}
+    doubled = linked.union(linked.withColumn("transaction_id", F.col("transaction_id") + SIZE))
+    for size, rows in ((36, linked), (72, doubled)):
+        with objective_on(rows, network) as objective:
+            epoch = BatchSampler(objective.graph, network, batch_size=18, neighbours=2).epoch(seed=1, epoch=0)
+            batches[size] = [to_pandas(graph.nodes.where("split = 'train'")).transaction_id for graph in epoch]
+        visited = np.concatenate(batches[size])
+        assert len(visited) == len(set(visited)) == size and max(map(len, batches[size])) < 27
+    assert (len(batches[36]), len(batches[72])) == (2, 4)
+
+
 def test_plateau_halves_the_rate_after_six_idle_epochs_and_stops_after_ten():
     plateau, rates = Plateau(TrainingSettings()), []
-    while ahead := plateau.epochs_ahead():
-        rate = plateau.rate
-        for _ in range(ahead):
-            assert plateau.rate == rate
-            rates.append(rate)
-            plateau.record(0.7 if len(rates) == 3 else 0.6)
+    while not plateau.finished:
+        rates.append(plateau.rate)
+        plateau.record(0.7 if len(rates) == 3 else 0.6)
     assert rates == [0.001] * 9 + [0.0005] * 4
 
 
 def test_plateau_stops_at_the_lowest_rate():
     plateau = Plateau(TrainingSettings(learning_rate=2e-6, scheduler_patience=0))
     for area in (0.6, 0.5):
-        assert plateau.epochs_ahead() == 1
+        assert not plateau.finished
         plateau.record(area)
-    assert plateau.epochs_ahead() == 0
+    assert plateau.finished
 
 
-def test_training_keeps_the_best_epoch_whatever_the_test_labels_and_validation_grouping(linked):
+def test_training_keeps_the_best_epoch_whatever_the_test_labels_and_leaves_no_scratch(linked, scratch_entries):
     flipped = linked.withColumn("is_fraud", F.expr("if(split = 'test', 1 - is_fraud, is_fraud)")).repartition(3)
     network, results = toy_network("SAGE", 2), []
-    for rows, together in ((linked, 4), (flipped, 1)):
-        settings = TrainingSettings(learning_rate=0.1, max_epochs=4, epochs_per_validation=together)
+    for rows in (linked, flipped):
         with objective_on(rows, network) as objective:
-            results.append(list(train_network(objective, network, settings))[-1])
+            before = scratch_entries()
+            results.append(list(train_network(objective, network, TrainingSettings(0.1, max_epochs=4)))[-1])
+            assert scratch_entries() == before
     first, second = results
     assert first.finished and first.best == max(first.history, key=lambda record: record.val_auc)
     assert first.best.val_loss == pytest.approx(dense_loss(first.network, "val"))
@@ -209,10 +221,24 @@ def test_missing_and_misshapen_tensors_are_rejected():
 
 
 @pytest.mark.parametrize(
-    "query", [networks.train_sage, networks.train_attention, networks.train_relational, networks.train_sage_sampled]
+    ("query", "settings"),
+    [
+        (networks.train_sage, SHORT_TRAINING),
+        (networks.train_attention, SHORT_TRAINING),
+        (networks.train_typed_attention, replace(SHORT_TRAINING, learning_rate=0.001)),
+        (networks.train_relational, SHORT_TRAINING),
+        (networks.train_sage_sampled, replace(SHORT_TRAINING, max_epochs=2, batch_size=2048)),
+    ],
 )
-def test_trained_networks_rank_held_out_fraud(spark, medium_dir, query):
-    scores = to_pandas(query(spark, medium_dir))
+def test_trained_networks_rank_held_out_fraud(spark, medium_dir, query, settings):
+    scores = to_pandas(query(spark, medium_dir, settings))
     test = scores[scores.split == "test"]
     assert scores.transaction_id.is_unique and scores.score.between(0, 1).all()
     assert auc(test.is_fraud, test.score) >= 0.70
+
+
+def test_the_selected_run_ranks_held_out_fraud(spark, medium_dir):
+    scores = to_pandas(networks.train_and_select_runs(spark, medium_dir, SHORT_TRAINING))
+    chosen = scores.query("chosen and split == 'test'")
+    assert scores.run_name.value_counts().to_dict() == dict.fromkeys(CANDIDATES, 3500)
+    assert chosen.run_name.nunique() == 1 and auc(chosen.is_fraud, chosen.score) >= 0.65

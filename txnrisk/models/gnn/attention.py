@@ -1,4 +1,4 @@
-"""The graph attention layer (Velickovic et al., 2018) on one block, with its gradients."""
+"""Graph attention layers (Velickovic et al., 2018) on one block, with their gradients."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from txnrisk.models.gnn.blocks import Link, sum_by
-from txnrisk.models.gnn.layers import Gradients, Layer, Shapes
+from txnrisk.models.gnn.layers import RELATION_COUNT, Gradients, Layer, Shapes
 
 NEGATIVE_SLOPE = 0.2
 
@@ -94,9 +94,16 @@ class AttentionLayer(Layer):
         self.entity_mixed += (self.loop_attention * self.loop_kept)[:, :, None] * self.entities[:, None]
         return self.entity_mixed.reshape(len(totals), -1) @ self.combined.T + self.weights["bias"]
 
-    def backward(self, d_new: np.ndarray, d_own: np.ndarray | None, d_total: np.ndarray | None) -> Gradients:
-        d_combined, d_bias = d_new.T @ self.mixed, d_new.sum(0, keepdims=True)
-        of_transactions, of_entities = self._back_from_transactions(d_new)
+    def backward(self, d_new: np.ndarray | None, d_own: np.ndarray | None, d_total: np.ndarray | None) -> Gradients:
+        if d_new is None:
+            d_combined, d_bias = np.zeros_like(self.combined), np.zeros((1, self.width))
+            of_transactions, of_entities = (
+                _NodeGradients(np.zeros_like(nodes), *np.zeros((2, len(nodes), self.heads)))
+                for nodes in (self.transactions, self.entities)
+            )
+        else:
+            d_combined, d_bias = d_new.T @ self.mixed, d_new.sum(0, keepdims=True)
+            of_transactions, of_entities = self._back_from_transactions(d_new)
         if d_own is not None:
             d_combined += d_own.T @ self.entity_mixed.reshape(len(d_own), -1)
             d_bias += d_own.sum(0)
@@ -165,6 +172,52 @@ class AttentionLayer(Layer):
         return (d_new @ self.combined).reshape(len(d_new), self.heads, self.width)
 
 
+@dataclass
+class TypedAttentionLayer(Layer):
+    """An attention layer of its own for every relation, summed over the relations that have edges into a node."""
+
+    share_uses_weights = True
+    share_width = staticmethod(AttentionLayer.share_width)
+    merge = staticmethod(AttentionLayer.merge)
+
+    @staticmethod
+    def shapes(width: int, heads: int) -> Shapes:
+        one_relation = AttentionLayer.shapes(width, heads)
+        return {f"relation{no}.{name}": shape for no in range(RELATION_COUNT) for name, shape in one_relation.items()}
+
+    def __post_init__(self) -> None:
+        relations = []
+        for no in range(RELATION_COUNT):
+            prefix = f"relation{no}."
+            weights = {name.removeprefix(prefix): w for name, w in self.weights.items() if name.startswith(prefix)}
+            entities = self.entities[self.block.links[no // 2].rows]
+            one_type = self.block.of_type(no // 2)
+            relations.append(AttentionLayer(weights, one_type, self.transactions, entities, self.dropout.at(no + 1)))
+        self.to_entities, self.to_transactions = relations[::2], relations[1::2]
+
+    def new_transactions(self) -> np.ndarray:
+        return sum(layer.new_transactions() * layer.block.links[0].exists[:, None] for layer in self.to_transactions)
+
+    def share(self) -> np.ndarray:
+        return np.concatenate([layer.share() for layer in self.to_entities])
+
+    def new_entities(self, totals: np.ndarray) -> np.ndarray:
+        typed = zip(self.to_entities, self.block.links, strict=True)
+        return np.concatenate([layer.new_entities(totals[link.rows]) for layer, link in typed])
+
+    def backward(self, d_new: np.ndarray, d_own: np.ndarray | None, d_total: np.ndarray | None) -> Gradients:
+        d_weights, d_transactions, d_entities = {}, np.zeros_like(self.transactions), np.zeros_like(self.entities)
+        for no, link in enumerate(self.block.links):
+            of_entities = (None, None) if d_own is None else (d_own[link.rows], d_total[link.rows])
+            outward = self.to_entities[no].backward(None, *of_entities)
+            inward = self.to_transactions[no].backward(d_new * link.exists[:, None], None, None)
+            for relation, found in enumerate((outward, inward), 2 * no):
+                d_weights |= {f"relation{relation}.{name}": gradient for name, gradient in found.weights.items()}
+                d_transactions += found.transactions
+                d_entities[link.rows] += found.entities
+        return Gradients(d_weights, d_transactions, d_entities)
+
+
 def _slopes(raw: np.ndarray) -> np.ndarray:
     return np.where(raw > 0, 1.0, NEGATIVE_SLOPE)
 

@@ -8,6 +8,7 @@ a third of all transactions thus costs one row per block, and no pass shuffles a
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import contiguous, pack, to_matrix, unpack
 from txnrisk.functions.keys import CARD, ENTITY_TYPES
+from txnrisk.models.gnn.embeddings import checksum_sql
 from txnrisk.operators.joins import MAX_HOT_KEYS
 from txnrisk.runtime import arrow_schema
 from txnrisk.schema import ID
@@ -92,6 +94,14 @@ class Block:
         self.real = self.checksums[:, None] >= 0
         self.totals = None if totals is None else totals.take(pc.index_in(self.entities, contiguous(totals["entity"])))
 
+    def of_type(self, no: int) -> Block:
+        """The block as it would be with only one type of entity."""
+        link, part = self.links[no], copy.copy(self)
+        part.links, part.totals = [link._replace(rows=slice(0, link.size))], None
+        part.entities, part.real = self.entities[link.rows], self.real[link.rows]
+        part.checksums = self.checksums[link.rows]
+        return part
+
     def owned(self) -> pa.ChunkedArray:
         """Which of the entities this block speaks for. Known after the first exchange."""
         return pc.equal(self.totals["owner"], self.number)
@@ -101,11 +111,11 @@ class Block:
 
 
 def with_edges(keyed: DataFrame) -> DataFrame:
-    """Turn the key columns into what a `Block` reads: entity names, their keys' CRC-32 `checksums` and `heard` flags.
+    """Turn the key columns into what a `Block` reads: entity names, their keys' `checksums` and `heard` flags.
 
     A name is unique across types: the type's number, a colon and the key. A placeholder's is the number alone.
     """
-    checksums = ", ".join(f"coalesce(crc32(binary({name})), -1)" for name in ENTITY_TYPES)
+    checksums = ", ".join(f"coalesce({checksum_sql(name)}, -1)" for name in ENTITY_TYPES)
     names = {name: f"concat_ws(':', '{no}', {name})" for no, name in enumerate(ENTITY_TYPES)}
     added = names | {"checksums": f"array({checksums})", "heard": f"array_repeat(true, {len(ENTITY_TYPES)})"}
     return keyed.withColumns({name: F.expr(value) for name, value in added.items()})
@@ -129,11 +139,13 @@ def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:
     A card's transactions share most of their entities, so keeping them together cuts the exchanges several times
     over. The largest cards are dealt out over all blocks instead, and any others that are too large over a few.
     """
-    transactions, card = keyed.count(), F.xxhash64(CARD.name)
+    card = F.xxhash64(CARD.name)
+    with_total = keyed.select(card.alias("card")).rollup("card").count()
+    sizes = dict(with_total.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 2).collect())
+    transactions = sizes.pop(None, 0)
     blocks = block_count(keyed.sparkSession, transactions)
     most_per_block = max(1, transactions // blocks // 16)
-    large_cards = keyed.groupBy(card).count().where(F.col("count") > most_per_block)
-    largest = large_cards.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
+    largest = [(card_hash, size) for card_hash, size in sizes.items() if size > most_per_block]
     hot = [card_hash for card_hash, _ in largest[:MAX_HOT_KEYS]]
     parts = max((math.ceil(size / most_per_block) for _, size in largest[MAX_HOT_KEYS:]), default=1)
     part = F.when(card.isin(hot), F.col(ID)).otherwise(F.pmod(F.xxhash64(ID), F.lit(parts)))

@@ -22,12 +22,12 @@ class Dropout:
         if not self.rate:
             return np.broadcast_to(1.0, (len(nodes), width))
         salts = np.random.SeedSequence(self.stream).generate_state(-(-width // 8), np.uint64)
-        draws = _mix(_mix(nodes.astype(np.uint64))[:, None] + salts).view(np.uint8)[:, :width]
+        draws = mix(mix(nodes.astype(np.uint64))[:, None] + salts).view(np.uint8)[:, :width]
         dropped = round(self.rate * 256)
         return (draws >= dropped) * (256 / (256 - dropped))
 
 
-def _mix(bits: np.ndarray) -> np.ndarray:
+def mix(bits: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser."""
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)

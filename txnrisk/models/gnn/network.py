@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import pack, to_lists, to_matrix
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.models.gnn.attention import AttentionLayer
+from txnrisk.models.gnn.attention import AttentionLayer, TypedAttentionLayer
+from txnrisk.models.gnn.embeddings import CRC_BITS, component_salts, normal_vectors
 from txnrisk.models.gnn.layers import Layer, RelationalLayer, SageLayer, Shapes, Tensors, TypedSageLayer
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.runtime import small_table
@@ -25,23 +26,27 @@ LAYER_TYPES: dict[str, type[Layer]] = {
     "TYPED_SAGE": TypedSageLayer,
     "RGCN": RelationalLayer,
     "GAT": AttentionLayer,
+    "TYPED_GAT": TypedAttentionLayer,
 }
 
-# Entities share this many embedding rows by the CRC-32 of their key, so weights do not grow with the graph.
-ENTITY_EMBEDDING_ROWS = 256
-# Nor do they grow with a vocabulary beyond this size: any further codes share the last row.
-MAX_CATEGORY_EMBEDDING_ROWS = 16_384
+# Category embeddings travel to every task with the weights, so all of them together may not exceed 256 MB.
+MAX_CATEGORY_EMBEDDING_VALUES = 2**25
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """`conv_type` is 'SAGE', 'GAT', 'RGCN' or 'TYPED_SAGE'. With no layers, the output layer reads the encoder."""
+    """`conv_type` is one of `LAYER_TYPES`. With no layers, the output layer reads the encoder.
+
+    In a new network every entity has an embedding of its own. With `entity_rows`, the entities of a type share a stored
+    table of that many rows instead, by the CRC-32 of their key.
+    """
 
     conv_type: str = "SAGE"
     hidden_channels: int = 128
     num_layers: int = 3
     gat_heads: int = 4
     embedding_dim_other: int = 32
+    entity_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.conv_type not in LAYER_TYPES:
@@ -89,7 +94,7 @@ class Network:
     weights: Tensors
 
     def __post_init__(self) -> None:
-        self._require([f"embed.{name}" for name in (*self.features.categorical, *ENTITY_TYPES)])
+        self._require([_embedding_name(self.weights, name) for name in (*self.features.categorical, *ENTITY_TYPES)])
         expected = self.architecture.projection_shapes(_input_widths(self.features, self.weights))
         expected |= self.architecture.trained_shapes()
         self._require(expected)
@@ -100,13 +105,15 @@ class Network:
     @classmethod
     def seeded(cls, architecture: Architecture, state: Preprocessor, seed: int = 42) -> Network:
         """Standard normal embeddings, zero biases, and matrices drawn uniformly within 1 / sqrt(inputs)."""
-        random = np.random.default_rng(seed)
-        tables = {
-            s.feature: (min(s.category_count + 1, MAX_CATEGORY_EMBEDDING_ROWS), s.embedding_width)
-            for s in state.categorical
-        }
-        tables |= dict.fromkeys(ENTITY_TYPES, (ENTITY_EMBEDDING_ROWS, architecture.embedding_dim_other))
-        weights = {f"embed.{name}": random.standard_normal(shape) for name, shape in tables.items()}
+        if sum((s.category_count + 1) * s.embedding_width for s in state.categorical) > MAX_CATEGORY_EMBEDDING_VALUES:
+            largest = max(state.categorical, key=lambda s: s.category_count)
+            raise ValueError(f"the {largest.category_count} categories of {largest.feature} are too many to embed")
+        sizes = {s.feature: (s.category_count + 1, s.embedding_width) for s in state.categorical}
+        sizes |= dict.fromkeys(ENTITY_TYPES, (architecture.entity_rows, architecture.embedding_dim_other))
+        random, weights = np.random.default_rng(seed), {}
+        for name, (rows, width) in sizes.items():
+            salts = component_salts(seed, name, width)
+            weights |= {f"embed.{name}": normal_vectors(salts, np.arange(rows))} if rows else {f"salts.{name}": salts}
         shapes = architecture.projection_shapes(_input_widths(state.features, weights)) | architecture.trained_shapes()
         for name, shape in shapes.items():
             weights[name] = np.zeros(shape) if ".bias" in name else random.uniform(-1, 1, shape) / np.sqrt(shape[1])
@@ -155,10 +162,12 @@ class Network:
         return encode("numbers", "codes")
 
     def entity_vectors(self, entity_type: str, checksums: np.ndarray) -> np.ndarray:
-        """The first hidden vectors of entities of one type, from the CRC-32 of their keys."""
-        table = self.weights[f"embed.{entity_type}"]
+        """The first hidden vectors of entities of one type, from the checksums of their keys."""
         matrix, bias = self.weights[f"project.{entity_type}.weight"], self.weights[f"project.{entity_type}.bias"]
-        return (table @ matrix.T + bias)[checksums % len(table)]
+        if (salts := self.weights.get(f"salts.{entity_type}")) is not None:
+            return normal_vectors(salts, checksums) @ matrix.T + bias
+        table = self.weights[f"embed.{entity_type}"]
+        return table[(checksums & CRC_BITS) % len(table)] @ matrix.T + bias
 
     def _require(self, names: Sequence[str] | Shapes) -> None:
         absent = [name for name in names if name not in self.weights]
@@ -182,7 +191,12 @@ def tensor_table(spark: SparkSession, tensors: Tensors) -> DataFrame:
     return small_table(spark, rows, TABLE_SCHEMAS["saved_weights"])
 
 
+def _embedding_name(weights: Tensors, name: str) -> str:
+    """An embedding is either a table, or the salts from which each member's vector is drawn."""
+    return f"salts.{name}" if f"salts.{name}" in weights else f"embed.{name}"
+
+
 def _input_widths(features: Features, weights: Tensors) -> dict[str, int]:
     embedded = sum(weights[f"embed.{name}"].shape[1] for name in features.categorical)
-    entities = {name: weights[f"embed.{name}"].shape[1] for name in ENTITY_TYPES}
+    entities = {name: weights[_embedding_name(weights, name)].shape[1] for name in ENTITY_TYPES}
     return {"transaction": len(features.numeric) + embedded, **entities}

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Generator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 
@@ -21,9 +20,9 @@ from txnrisk.models.gnn.network import Architecture, Network
 Exchanges = Generator[Callable[[], np.ndarray], np.ndarray, None]
 
 
-def forward_merges(architecture: Architecture, last_entities: bool = False, networks: int = 1) -> list[Merge]:
+def forward_merges(architecture: Architecture, last_entities: bool = False, passes: int = 1) -> list[Merge]:
     """One merge per exchange of `Pass.forward`. Scores do not need the entities' vectors after the last layer."""
-    merge = partial(architecture.layer_type.merge, heads=architecture.gat_heads * networks)
+    merge = partial(architecture.layer_type.merge, heads=architecture.gat_heads * passes)
     return [merge] * (architecture.num_layers if last_entities else architecture.num_layers - 1)
 
 
@@ -73,6 +72,14 @@ class Pass:
                 self.entities = layer.new_entities((yield layer.share))
             self.transactions = layer.new_transactions()
 
+    def replay(self, totals: Sequence[np.ndarray]) -> Callable[[], np.ndarray] | None:
+        """Run `forward` through exchanges whose totals are known. Returns its next share, or None at the end."""
+        steps = self.forward()
+        share = next(steps, None)
+        for total in totals:
+            share = _send(steps, total)
+        return share
+
     def logits(self) -> np.ndarray:
         return self.transactions @ self.network.weights["output.weight"].T + self.network.weights["output.bias"]
 
@@ -105,25 +112,27 @@ class Pass:
         self._gates.append((transaction_gate, entity_gate))
 
 
-def forward_together(passes: Sequence[Pass], common_exchanges: int) -> Exchanges:
-    """Run the passes of equally shaped networks in step, with their shares side by side in the same exchanges.
+def forward_with_plain_twin(
+    state: Pass, common_exchanges: int
+) -> Generator[Callable[[], np.ndarray], np.ndarray, list[np.ndarray]]:
+    """Run a training pass whose exchanges also carry the shares of the same network without dropout.
 
-    The first `common_exchanges` are the same for all networks and are made only once.
+    Returns the totals with which that twin can be replayed. The first `common_exchanges` are the same for both.
     """
-    running = [state.forward() for state in passes]
-    shares = [next(steps, None) for steps in running]
-    for exchange in count():
-        if shares[0] is None:
-            return
-        if exchange < common_exchanges:
-            totals = [(yield shares[0])] * len(passes)
-        else:
-            totals = np.hsplit((yield partial(_side_by_side, shares)), len(passes))
-        shares = [_send(steps, total) for steps, total in zip(running, totals, strict=True)]
 
+    def side_by_side() -> np.ndarray:
+        return np.hstack([share(), Pass(state.network, state.block).replay(twin_totals)()])
 
-def _side_by_side(shares: Sequence[Callable[[], np.ndarray]]) -> np.ndarray:
-    return np.hstack([share() for share in shares])
+    steps, twin_totals = state.forward(), []
+    share = next(steps, None)
+    while share is not None:
+        if len(twin_totals) < common_exchanges:
+            own = twin = yield share
+        else:
+            own, twin = np.hsplit((yield side_by_side), 2)
+        twin_totals.append(twin)
+        share = _send(steps, own)
+    return twin_totals
 
 
 def _send(steps: Exchanges, totals: np.ndarray) -> Callable[[], np.ndarray] | None:

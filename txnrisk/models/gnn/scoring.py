@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.arrays import to_lists, unpack
 from txnrisk.functions.keys import ENTITY_TYPES
 from txnrisk.models.gnn.blocks import Block, BlockGraph, Program, by_block, plan_blocks, with_edges
+from txnrisk.models.gnn.embeddings import checksum_sql
 from txnrisk.models.gnn.network import Network
 from txnrisk.models.gnn.passes import Pass, forward_merges, fraud_probability
 from txnrisk.operators.graph import NODE_TYPES
@@ -101,7 +102,7 @@ def encode_entities(entities: DataFrame, network: Network) -> DataFrame:
             vectors[chosen] = network.entity_vectors(name, checksums.to_numpy()[chosen])
         return to_lists(vectors)
 
-    return entities.withColumn("vector", encode("entity_type", F.crc32(F.col("entity_key").cast("binary"))))
+    return entities.withColumn("vector", encode("entity_type", F.expr(checksum_sql("entity_key"))))
 
 
 def node_vectors(linked: DataFrame, network: Network) -> DataFrame:

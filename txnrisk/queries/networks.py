@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import ENTITY, KEY_SOURCE_COLUMNS, with_entity_keys
 from txnrisk.models.gnn import scoring
+from txnrisk.models.gnn.layers import RELATION_COUNT
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.training import TrainingSettings
-from txnrisk.operators.graph import count_known_entities, distinct_entities, homogeneous_graph
+from txnrisk.operators.graph import count_known_entities, distinct_entities, entity_nodes, homogeneous_graph
 from txnrisk.operators.metrics import flagged
 from txnrisk.plans import networks
 from txnrisk.queries import common
 from txnrisk.runtime import concurrently, scratch_folder, write_and_read
-from txnrisk.schema import ID, MODEL_FEATURES
+from txnrisk.schema import CATEGORICAL_FEATURES, ID, MODEL_FEATURES, TIME, Features
 from txnrisk.sources.runs import RunStore, list_runs
 from txnrisk.sources.tables import SourceTables
 
@@ -25,10 +26,7 @@ WIDE_RUN, WIDE_ARCHITECTURE = "sage_wide", Architecture("SAGE", hidden_channels=
 SMALL_RUNS = {"SAGE": "sage_small", "GAT": "attention_small", "RGCN": "relational_small"}
 SMALL_WIDTH = 16
 
-# The ready-made queries train compact networks briefly; the stored runs record these settings.
-COMPACT_NETWORK = Architecture("SAGE", hidden_channels=64, num_layers=2)
-SHORT_TRAINING = TrainingSettings(learning_rate=0.01, max_epochs=12)
-SHORT_BATCH_TRAINING = replace(SHORT_TRAINING, max_epochs=3, batches=4, neighbours=10)
+SAMPLED_TRAINING = TrainingSettings(batch_size=2_048)
 
 
 def run_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +37,24 @@ def run_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_runs(store)
 
 
+def init_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a new network's seeded embeddings, one row per category and per entity, and sum up each stored vector."""
+    tables = SourceTables(spark, data_dir)
+    state, entities = concurrently(
+        spark,
+        lambda: common.fitted_state(tables, features=Features(categorical=CATEGORICAL_FEATURES)),
+        lambda: entity_nodes(common.keyed_history(tables)),
+    )
+    return networks.store_embeddings(state, entities, scratch_folder(spark, "embeddings")).selectExpr(
+        "embedding_name",
+        "row_no",
+        "member_key",
+        "size(vector) AS width",
+        "aggregate(vector, 0D, (total, x) -> total + x) AS component_sum",
+        "aggregate(vector, 0D, (total, x) -> total + x * x) AS square_sum",
+    )
+
+
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's first hidden vector, one row per dimension."""
     tables = SourceTables(spark, data_dir)
@@ -80,12 +96,34 @@ def relational_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_first_layer(SourceTables(spark, data_dir), "RGCN")
 
 
+def typed_attention_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's vector after one layer of four-head attention with separate weights per edge type.
+
+    No stored run is of that type, so each relation borrows a layer of the attention run, with its heads rotated.
+    """
+    stored = Architecture("GAT", SMALL_WIDTH, 2)
+    linked, untyped = _history_and_network(SourceTables(spark, data_dir), SMALL_RUNS["GAT"], stored)
+    weights = dict(untyped.weights)
+    for relation in range(RELATION_COUNT):
+        layer = untyped.layer_weights(relation // stored.gat_heads)
+        heads = {f"head{no}": layer[f"head{(no + relation) % stored.gat_heads}"] for no in range(stored.gat_heads)}
+        weights |= {f"layer0.relation{relation}.{name}": tensor for name, tensor in (layer | heads).items()}
+    return _node_states(linked, Network(Architecture("TYPED_GAT", SMALL_WIDTH, 1), untyped.features, weights))
+
+
 def gnn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical transaction's logits and score under the stored three-layer network."""
     linked, network = _history_and_network(SourceTables(spark, data_dir), WIDE_RUN, WIDE_ARCHITECTURE)
     return scoring.score_graph(linked, network, ["split"]).withColumn("flagged", flagged(F.col("score")))
 
 
+def temporal_graph_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction's score on the graph as it stood at its own time, beside its score on the whole graph."""
+    tables = SourceTables(spark, data_dir)
+    linked, network = _history_and_network(tables, SMALL_RUNS["SAGE"], Architecture("SAGE", SMALL_WIDTH, 2), TIME)
+    return networks.temporal_backtest(linked, network, scratch_folder(spark, "backtest"))
+
+
 def evaluate_gnn(spark: SparkSession, data_dir: str, run_id: str = WIDE_RUN) -> DataFrame:
     """A stored run's metrics on the test transactions."""
     tables = SourceTables(spark, data_dir)
@@ -136,49 +174,59 @@ def resume_sage_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.continue_training(linked, network, store, f"{source}_continued").drop("learning_rate")
 
 
-def train_sage(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sage(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Train and store the mean-aggregation network, and score every transaction with its best epoch."""
-    return _train(SourceTables(spark, data_dir), COMPACT_NETWORK, SHORT_TRAINING)
+    return _train(SourceTables(spark, data_dir), Architecture("SAGE"), settings)
 
 
-def train_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_attention(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Like `train_sage`, with four-head attention layers."""
-    return _train(SourceTables(spark, data_dir), Architecture("GAT", hidden_channels=32, num_layers=2), SHORT_TRAINING)
+    return _train(SourceTables(spark, data_dir), Architecture("GAT"), settings)
+
 
+def train_typed_attention(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Like `train_sage`, with separate four-head attention per edge type."""
+    return _train(SourceTables(spark, data_dir), Architecture("TYPED_GAT"), settings)
 
-def train_relational(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `train_sage`, with separate weights per edge type."""
-    return _train(SourceTables(spark, data_dir), replace(COMPACT_NETWORK, conv_type="RGCN"), SHORT_TRAINING)
 
+def train_relational(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Like `train_sage`, with two layers of separate weights per edge type."""
+    return _train(SourceTables(spark, data_dir), networks.CANDIDATES["relational"], settings)
 
-def train_sage_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def train_sage_sampled(spark: SparkSession, data_dir: str, settings: TrainingSettings = SAMPLED_TRAINING) -> DataFrame:
     """Like `train_sage`, but in batches with sampled neighbours."""
-    return _train(SourceTables(spark, data_dir), COMPACT_NETWORK, SHORT_BATCH_TRAINING)
+    return _train(SourceTables(spark, data_dir), Architecture("SAGE"), settings)
 
 
-def train_and_select_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_select_runs(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """Train three architectures and a no-graph baseline on one graph, and mark the best by val AUC."""
     folder = scratch_folder(spark, "training")
     processed, graph = common.stored_graph(SourceTables(spark, data_dir), folder)
-    candidates = {
-        name: replace(architecture, hidden_channels=min(architecture.hidden_channels, COMPACT_NETWORK.hidden_channels))
-        for name, architecture in networks.CANDIDATES.items()
-    }
     paths = processed.state_path, graph.path, f"{folder}/runs", f"{folder}/selection"
-    return networks.train_and_select(spark, *paths, candidates, SHORT_TRAINING)
+    return networks.train_and_select(spark, *paths, settings=settings)
 
 
-def _history_and_network(tables: SourceTables, run_id: str, architecture: Architecture) -> tuple[DataFrame, Network]:
+def _history_and_network(
+    tables: SourceTables, run_id: str, architecture: Architecture, *carried: str
+) -> tuple[DataFrame, Network]:
     (linked, _), network = concurrently(
         tables.spark,
-        lambda: common.linked_history(tables),
+        lambda: common.linked_history(tables, *carried),
         lambda: Network.load(tables, run_id, MODEL_FEATURES, architecture),
     )
     return linked, network
 
 
 def _after_first_layer(tables: SourceTables, conv_type: str) -> DataFrame:
-    linked, network = _history_and_network(tables, SMALL_RUNS[conv_type], Architecture(conv_type, SMALL_WIDTH, 1))
+    return _node_states(*_history_and_network(tables, SMALL_RUNS[conv_type], Architecture(conv_type, SMALL_WIDTH, 1)))
+
+
+def _node_states(linked: DataFrame, network: Network) -> DataFrame:
     return scoring.node_vectors(linked, network).select(
         "node_type", "node_key", F.posexplode("vector").alias("dim", "state")
     )
