@@ -167,8 +167,8 @@ class Preprocessor:
         return ordinals + indicators
 
     def _join_code(self, rows: DataFrame, feature: str, category: Column, name: str) -> DataFrame:
-        lookup = self.vocabulary.where(F.col("feature") == feature).select("category", "code").toDF("_category", name)
+        known = self.vocabulary.where(F.col("feature") == feature).withColumnRenamed("category", "_category")
         keyed = rows.withColumn("_category", category)
-        if rows.isStreaming:
-            return keyed.join(lookup, "_category", "left").drop("_category")
-        return HotKeys.of(keyed, ["_category"]).join(keyed, lookup, "left").drop("_category")
+        # A stream cannot be counted, so the categories that were hot in training stand in.
+        hot = HotKeys(known, ["_category"], "train_rows") if rows.isStreaming else HotKeys.of(keyed, ["_category"])
+        return hot.join(keyed, known.select("_category", F.col("code").alias(name)), "left").drop("_category")

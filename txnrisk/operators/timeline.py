@@ -79,23 +79,23 @@ def split_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def time_bin_columns(transactions: DataFrame, bins: int = 10) -> dict[str, Column]:
+def time_bin_columns(transactions: DataFrame, bins: int = 10, clock: str = TIME) -> dict[str, Column]:
     """Expressions for `elapsed_days` and the equal-frequency `time_bin` of any of these transactions.
 
     Bins are closed on the right and equal edges merge, so equal times share a bin.
     """
     fractions = [Fraction(k, bins) for k in range(bins + 1)]
-    times = _integers_at(transactions, TIME, percentile_ranks(fractions))
+    times = _integers_at(transactions, clock, percentile_ranks(fractions))
     edges = sorted({times.percentile(fraction) for fraction in fractions}) if times.size else []
     return {
-        "elapsed_days": (F.col(TIME) - times.low) / SECONDS_PER_DAY,
-        "time_bin": edges_below([math.floor(edge) for edge in edges[1:]]),
+        "elapsed_days": (F.col(clock) - times.low) / SECONDS_PER_DAY,
+        "time_bin": edges_below([math.floor(edge) for edge in edges[1:]], clock),
     }
 
 
-def edges_below(edges: list[int]) -> Column:
+def edges_below(edges: list[int], clock: str = TIME) -> Column:
     """How many of the edges lie strictly below a transaction's time."""
-    return F.expr(" + ".join(["0", *(f"int({TIME} > {edge})" for edge in edges)]))
+    return F.expr(" + ".join(["0", *(f"int({clock} > {edge})" for edge in edges)]))
 
 
 def recent_transactions(transactions: DataFrame, rows: int | None, skip: int = SKIPPED_ROWS) -> DataFrame:

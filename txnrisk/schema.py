@@ -12,6 +12,7 @@ ID = "transaction_id"
 LABEL = "is_fraud"
 TIME = "transaction_dt"
 AMOUNT = "transaction_amt"
+ARRIVAL = "arrival_dt"
 
 SECONDS_PER_DAY = 86_400
 
@@ -54,6 +55,8 @@ IDENTITY_SCHEMA = StructType(
     + _fields(StringType(), "device_type", "device_info")
 )
 
+LABEL_SCHEMA = StructType(_fields(LongType(), ID) + _fields(IntegerType(), LABEL))
+
 PREDICTION_TEXT_SCHEMA = StructType(_fields(LongType(), ID) + _fields(StringType(), "model_name", "score_text"))
 
 # The supplied v columns that the models use, in model order.

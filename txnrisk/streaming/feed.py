@@ -1,26 +1,43 @@
 """Reading arriving files as streams, and writing streams into tables exactly once.
 
 Rows may repeat and may come arbitrarily late, so no job uses a watermark: the ids seen so far stay in the state
-store, spread over the cluster. Use the RocksDB state store for long-lived feeds.
+store, spread over the cluster. That is RocksDB, off the heap, unless the session names another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from txnrisk.runtime import busy_cores
+from txnrisk.runtime import busy_cores, cached, session_settings
 from txnrisk.schema import ID
 from txnrisk.sources.keyed_table import KeyedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How a stream runs: every `interval`, or without one until it has caught up.
+
+    `state_partitions` is fixed at the first start, by default to the session's shuffle partitions, and every batch pays
+    for all of them. Result tables are compacted every `compact_every` batches.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+    compact_every: int = 100
 
 
 def read_arrivals(
@@ -44,52 +61,59 @@ def replay(deliveries: Sequence[DataFrame], path: str, schema: StructType, batch
     return read_arrivals(deliveries[0].sparkSession, path, schema, deliveries[0].columns, files_per_batch)
 
 
-@contextmanager
-def one_wave_of_state(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started in this block no more state partitions than there are cores.
+def first_arrivals(stream: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
+    """Let each key through once. Tasks first thin out their own copies, so a flood of one key is never shuffled.
 
-    Adaptive execution cannot merge state partitions, so every batch pays for all of them. A replay is over before
-    the cluster changes size; a long-lived stream should rather start with the partitions that it will grow into.
+    Only the key columns pass through Python for that.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
+    @F.arrow_udf("boolean")
+    def first_in_chunk(keys: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(keys).append_column("row", pa.array(np.arange(len(keys))))
+        firsts = numbered.group_by(list(key), use_threads=False).aggregate([("row", "min")])["row_min"]
+        return pa.array(np.bincount(firsts.to_numpy(), minlength=len(keys)) > 0)
 
-def first_arrivals(stream: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
-    """Let each key through once. Tasks first thin out their own copies, so a flood of one key is never shuffled."""
-    key = list(key)
+    return stream.where(first_in_chunk.asNondeterministic()(F.struct(*key))).dropDuplicates(list(key))
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
-            yield batch.take(firsts.to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+def start(
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_path: str, schedule: Schedule
+) -> StreamingQuery:
+    """Hand every batch, cached, to `handle_batch`, resuming from the checkpoint under `output_path`."""
 
+    def handle_cached(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            handle_batch(batch, batch_no)
 
-def start(writer: DataStreamWriter, output_path: str, interval: str | None = None) -> StreamingQuery:
-    """Start a stream that resumes from its checkpoint. Without an `interval`, it ends when it has caught up."""
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output_path}/checkpoint").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached)
+    writer = writer.trigger(**{"processingTime": schedule.interval} if schedule.interval else {"availableNow": True})
+    settings = {} if stream.sparkSession.conf.get(_STATE_STORE, None) else dict(_ROCKSDB)
+    if schedule.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
+    with session_settings(stream.sparkSession, settings):
+        return writer.option("checkpointLocation", f"{output_path}/checkpoint").start()
 
 
-def result_table(spark: SparkSession, output_path: str, key: Sequence[str]) -> KeyedTable:
+def result_table(
+    spark: SparkSession, output_path: str, key: Sequence[str] = (ID,), totals: Mapping[str, str] | None = None
+) -> KeyedTable:
     """The table that `start_upserts` keeps current."""
-    return KeyedTable(spark, f"{output_path}/table", key, "batch_no")
+    return KeyedTable(spark, f"{output_path}/table", key, "batch_no", totals)
 
 
-def start_upserts(
-    changes: DataFrame, output_path: str, key: Sequence[str], interval: str | None = None
-) -> StreamingQuery:
-    """Upsert every batch's changed rows. A batch that is replayed after a stop writes the same versions again."""
-    table = result_table(changes.sparkSession, output_path, key)
+def upsert_batch(table: KeyedTable, rows: DataFrame, batch_no: int, schedule: Schedule) -> None:
+    """Write a batch's rows as its version. A batch that is replayed after a stop writes the same version again."""
+    if batch_no and batch_no % schedule.compact_every == 0:
+        table.compact(before=batch_no)
+    table.upsert(rows.withColumn(table.version, F.lit(batch_no).cast("bigint")))
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(batch.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
-    return start(changes.writeStream.outputMode("update").foreachBatch(upsert), output_path, interval)
+def start_upserts(
+    stream: DataFrame,
+    table: KeyedTable,
+    output_path: str,
+    schedule: Schedule,
+    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Upsert the `changes` that each batch makes into `table`."""
+    return start(stream, lambda batch, no: upsert_batch(table, changes(batch), no, schedule), output_path, schedule)

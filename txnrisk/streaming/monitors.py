@@ -1,28 +1,43 @@
-"""Tables that follow the live feed. Each job upserts into `result_table(spark, output_path, <its key>)`."""
+"""Tables that follow the live feed. Each job keeps the table of the same name under its `output_path` current."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.keys import CARD, DEVICE, ENTITY, ENTITY_TYPES, LOCALITY, NETWORK, entity_links, with_entity_keys
 from txnrisk.functions.values import finite, parse_decimal
 from txnrisk.operators.fitting import MISSING_CATEGORY
-from txnrisk.operators.joins import broadcast_if_small, distinct_records, join_identity
-from txnrisk.operators.metrics import confusion_counts
+from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.operators.metrics import CONFUSION, confusion_counts
 from txnrisk.runtime import materialize
 from txnrisk.schema import AMOUNT, ID, LABEL, SECONDS_PER_DAY, TIME
-from txnrisk.streaming.feed import first_arrivals, start_upserts
+from txnrisk.sources.keyed_table import KeyedTable
+from txnrisk.sources.lookup import Lookup
+from txnrisk.streaming.feed import Schedule, first_arrivals, result_table, start_upserts
 
-MATCH_KEY = [ID]
-ACTIVITY_KEY = ENTITY
-DAILY_KEY = ["day_no"]
-CONFUSION_KEY = ["model_name", "day_no"]
+
+def identity_match_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    return result_table(spark, output_path, [ID])
+
+
+def entity_activity_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    sums = dict.fromkeys(["degree", "fraud_rows", "clear_rows", "total_amount"], "sum")
+    return result_table(spark, output_path, ENTITY, {**sums, "first_dt": "min", "last_dt": "max"})
+
+
+def daily_drift_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    return result_table(spark, output_path, ["day_no"])
+
+
+def confusion_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    sums = dict.fromkeys([*CONFUSION, "skipped_rows"], "sum")
+    return result_table(spark, output_path, ["model_name", "day_no"], sums)
 
 
 def stream_identity_match(
-    transactions: DataFrame, identities: DataFrame, output_path: str, interval: str | None = None
+    transactions: DataFrame, identities: DataFrame, output_path: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep each transaction's entity keys current as it and its identity record arrive, in either order.
 
@@ -39,18 +54,18 @@ def stream_identity_match(
         .select(ID, F.col(DEVICE.name).isNotNull().alias("has_identity"), *ENTITY_TYPES)
         .fillna({key.name: key.sentinel for key in (DEVICE, NETWORK)})
     )
-    return start_upserts(matched, output_path, MATCH_KEY, interval)
+    return start_upserts(matched, identity_match_table(matched.sparkSession, output_path), output_path, schedule)
 
 
 def stream_entity_activity(
-    arrivals: DataFrame, identities: DataFrame, output_path: str, interval: str | None = None
+    arrivals: DataFrame, identities: DataFrame, output_path: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep running transaction, fraud and amount totals per entity."""
-    keyed = with_entity_keys(join_identity(first_arrivals(arrivals), identities))
-    activity = (
-        entity_links(keyed, LABEL, TIME, AMOUNT)
-        .groupBy(*ENTITY)
-        .agg(
+    records = Lookup(identities)
+
+    def activity(batch: DataFrame) -> DataFrame:
+        links = entity_links(with_entity_keys(records.join(batch)), LABEL, TIME, AMOUNT)
+        return links.groupBy(*ENTITY).agg(
             F.count("*").alias("degree"),
             F.count_if(F.col(LABEL) == 1).alias("fraud_rows"),
             F.count_if(F.col(LABEL) == 0).alias("clear_rows"),
@@ -58,12 +73,13 @@ def stream_entity_activity(
             F.min(TIME).alias("first_dt"),
             F.max(TIME).alias("last_dt"),
         )
-    )
-    return start_upserts(activity, output_path, ACTIVITY_KEY, interval)
+
+    table = entity_activity_table(arrivals.sparkSession, output_path)
+    return start_upserts(first_arrivals(arrivals), table, output_path, schedule, activity)
 
 
 def stream_daily_drift(
-    arrivals: DataFrame, baseline: DataFrame, output_path: str, interval: str | None = None
+    arrivals: DataFrame, baseline: DataFrame, output_path: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep each day's volume, fraud rate and unseen products, measured against the `baseline` transactions."""
     product = F.coalesce("product_cd", F.lit(MISSING_CATEGORY)).alias("product")
@@ -86,21 +102,22 @@ def stream_daily_drift(
             F.count_if(F.col("known_rows").isNull()).alias("unseen_product_rows"),
         )
     )
-    return start_upserts(days, output_path, DAILY_KEY, interval)
+    return start_upserts(days, daily_drift_table(days.sparkSession, output_path), output_path, schedule)
 
 
 def stream_confusion(
-    predictions: DataFrame, transactions: DataFrame, output_path: str, interval: str | None = None
+    predictions: DataFrame, transactions: DataFrame, output_path: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
     """Keep a confusion matrix per model and day from arriving (transaction_id, model_name, score_text) rows."""
+    known = Lookup(transactions.select(ID, LABEL, TIME))
+    skipped_rows = F.count_if(F.col("score").isNull() | F.col(LABEL).isNull()).alias("skipped_rows")
+
+    def matrices(batch: DataFrame) -> DataFrame:
+        return known.join(batch, "inner").groupBy("model_name", _day_no()).agg(*confusion_counts(), skipped_rows)
+
     scores = predictions.select(ID, "model_name", parse_decimal("score_text").alias("score"))
-    matrices = (
-        first_arrivals(scores, [ID, "model_name"])
-        .join(distinct_records(transactions.select(ID, LABEL, TIME)), ID)
-        .groupBy("model_name", _day_no())
-        .agg(*confusion_counts(), F.count_if(F.col("score").isNull() | F.col(LABEL).isNull()).alias("skipped_rows"))
-    )
-    return start_upserts(matrices, output_path, CONFUSION_KEY, interval)
+    table = confusion_table(predictions.sparkSession, output_path)
+    return start_upserts(first_arrivals(scores, [ID, "model_name"]), table, output_path, schedule, matrices)
 
 
 def _day_no() -> Column:
