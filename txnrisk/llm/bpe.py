@@ -7,10 +7,9 @@ others start as a linked list of bytes, whose neighbours a heap merges in rank o
 from __future__ import annotations
 
 import base64
-import heapq
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import heappop, heappush
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import TEXT, with_text_results
 from txnrisk.llm.perfect_hash import MinimalPerfectHash
-from txnrisk.llm.words import lists, ranges
+from txnrisk.llm.words import lists
 
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +36,8 @@ _NEWER_CODE_POINTS = """
 _NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_CODE_POINTS) + "]"
 
 _CHUNK_BYTES = 2**20
-_CACHED_MISSES = 2**18
+_CACHED_MISSES = 2**19
+_PIECES_AT_ONCE = 2**10
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -53,13 +53,7 @@ class BytePairCodec:
         self._rank_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank, _REPLACEMENT) for rank in range(max(by_rank) + 2)], pa.binary())
-        self._byte_ranks = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        self._merger = _Merger(ranks)
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -89,8 +83,10 @@ class BytePairCodec:
         return encoded.withColumn("decoded", F.arrow_udf(decode_batches, "binary")(ids))
 
     def _encode_chunks(self, texts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        merged = lru_cache(_CACHED_MISSES)(self._merged)
+        merged: dict[bytes, bytes] = {}
         for chunk in texts:
+            if len(merged) > _CACHED_MISSES:
+                merged.clear()
             pieces = pa.array(self._pre_tokens(chunk[TEXT]), pa.list_(pa.binary()))
             distinct = pieces.flatten().dictionary_encode()
             ids = self._look_up(distinct.dictionary, merged).take(distinct.indices)
@@ -105,36 +101,69 @@ class BytePairCodec:
             else:
                 yield [text[match.start() : match.end()] for match in self._splitter.finditer(known)]
 
-    def _look_up(self, pieces: pa.Array, merged: Callable[[bytes], tuple[int, ...]]) -> pa.Array:
-        """The list of ranks of each pre-token."""
+    def _look_up(self, pieces: pa.Array, merged: dict[bytes, bytes]) -> pa.Array:
+        """The list of ranks of each pre-token. `merged` remembers the results of earlier misses."""
         keys = pieces.to_numpy(zero_copy_only=False)
         candidates = self._rank_in_slot[self._hash.slots(keys)]
         missed = pc.not_equal(self._tokens.take(candidates), pieces).to_numpy(zero_copy_only=False)
-        parts = list(map(merged, keys[missed]))
+        misses = keys[missed].tolist()
+        for new in batched(filterfalse(merged.__contains__, misses), _PIECES_AT_ONCE):
+            merged.update(zip(new, self._merger.merge(new), strict=True))
+        parts = list(map(merged.__getitem__, misses))
         lengths = np.ones(len(keys), np.int64)
-        lengths[missed] = list(map(len, parts))
+        lengths[missed] = np.fromiter(map(len, parts), np.int64, len(parts)) // candidates.itemsize
         ranks = np.repeat(candidates, lengths)
-        ranks[ranges((lengths.cumsum() - lengths)[missed], lengths[missed])] = list(chain.from_iterable(parts))
+        ranks[np.repeat(missed, lengths)] = np.frombuffer(b"".join(parts), np.int32)
         return lists(ranks, lengths)
 
-    def _merged(self, piece: bytes) -> tuple[int, ...]:
-        """Merge neighbours, lowest rank first and leftmost among equals. A part lives at its first byte's position."""
-        end, merge = len(piece), self._merges.get
-        # -1 merges with nothing. It marks a part that is gone, and stands after the last and so before the first.
-        parts = [*map(self._byte_ranks.__getitem__, piece), -1]
-        after, before = list(range(1, end + 2)), list(range(-1, end))
-        heap = [(rank, at) for at in range(end - 1) if (rank := merge(parts[at] << 32 | parts[at + 1])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, at = heapq.heappop(heap)
-            right = after[at]
-            if merge(parts[at] << 32 | parts[right]) != rank:
-                continue
-            parts[at], parts[right] = rank, -1
-            after[at] = right = after[right]
-            before[right] = at
-            if (pair := merge(rank << 32 | parts[right])) is not None:
-                heapq.heappush(heap, (pair, at))
-            if (pair := merge(parts[before[at]] << 32 | rank)) is not None:
-                heapq.heappush(heap, (pair, before[at]))
-        return tuple([part for part in parts if part >= 0])
+
+class _Merger:
+    """Merges neighbouring parts of a pre-token, lowest rank first and leftmost among equals."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._byte_pair_ranks = np.array([ranks.get(pair.to_bytes(2), -1) for pair in range(2**16)], np.int32)
+        # The rank of two parts together is `_merges[left][right]`. The last entry serves -1, which merges with nothing.
+        self._merges: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 2)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+
+    def merge(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
+        """The ranks of each piece, packed as 32-bit integers.
+
+        The pieces lie in one linked list, each followed by -1, and a part lives at its first byte's position. A heap
+        entry is one integer, a pair's rank above its position; a piece's first heap is a slice of all of them, sorted.
+        """
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+        ends, data = sizes.cumsum() - 1, np.frombuffer(b"\0".join([*pieces, b"\0"]), np.uint8).astype(np.int64)
+        singles, pairs = self._byte_ranks[data[:-1]], self._byte_pair_ranks[data[:-1] << 8 | data[1:]].astype(np.int64)
+        singles[ends] = pairs[ends] = pairs[ends - 1] = -1
+        mergeable, shift = np.flatnonzero(pairs >= 0), len(pairs).bit_length()
+        entries, owners = pairs[mergeable] << shift | mergeable, np.repeat(np.arange(len(pieces)), sizes)[mergeable]
+        entries = entries[np.argsort(owners * (len(self._merges) << shift) + entries)].tolist()
+
+        parts, pair_ranks, merges, mask = singles.tolist(), pairs.tolist(), self._merges, (1 << shift) - 1
+        before = list(range(-1, len(parts) + 1))
+        after = before[2:]
+        for first, last in pairwise([0, *mergeable.searchsorted(ends).tolist()]):
+            heap = entries[first:last]
+            while heap:
+                entry = heappop(heap)
+                if pair_ranks[at := entry & mask] != (rank := entry >> shift):
+                    continue
+                gone, left = after[at], before[at]
+                after[at] = right = after[gone]
+                before[right], parts[at] = at, rank
+                parts[gone] = pair_ranks[gone] = -1
+                pair_ranks[at] = pair = merges[rank].get(parts[right], -1)
+                if pair >= 0:
+                    heappush(heap, pair << shift | at)
+                pair_ranks[left] = pair = merges[parts[left]].get(rank, -1)
+                if pair >= 0:
+                    heappush(heap, pair << shift | left)
+
+        merged = np.array(parts, np.int32)
+        packed, stops = merged[merged >= 0].tobytes(), (merged >= 0).cumsum()[ends] * merged.itemsize
+        return (packed[start:stop] for start, stop in pairwise([0, *stops.tolist()]))
