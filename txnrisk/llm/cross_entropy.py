@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.documents import ID, TEXT, chunks, whole_text
 from txnrisk.llm.packing import pack_integers, unpack_integers
 from txnrisk.llm.words import Words, hashes, lists
-from txnrisk.runtime import materialize
+from txnrisk.runtime import arrow_schema, materialize
 
 BLOCK_BYTES = 6 * 2**20
 KEYS_PER_SHARD = 2_000_000
@@ -90,21 +90,20 @@ def cross_entropy_difference(
         n_tokens=n_words + n_texts,
     )
 
+    # Both steps below read the same shuffle of the blocks.
+    texts = blocks.drop("words").groupBy("block")
     ngram_answers = (
-        blocks.drop("ids", "word_counts")
-        .groupBy("block")
-        .cogroup(word_answers.select("block", "shard", "tokens").groupBy("block"))
+        texts.cogroup(word_answers.select("block", "shard", "tokens").groupBy("block"))
         .applyInArrow(lambda block, answers: models.ask_for_ngrams(block, answers), _REQUESTS)
         .groupBy("shard")
         .applyInArrow(lambda requests: _Shard(requests).answer(background_only=True), _ANSWERS)
     )
     answers = word_answers.where("NOT is_target").unionByName(ngram_answers, allowMissingColumns=True)
+    schema = f"{ID} {id_type}, {_SCORES}"
+    no_scores = arrow_schema(schema).empty_table()
     return (
-        blocks.where("NOT is_target")
-        .drop("word_counts")
-        .groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, answers: models.score(block, answers), f"{ID} {id_type}, {_SCORES}")
+        texts.cogroup(answers.groupBy("block"))
+        .applyInArrow(lambda block, answers: models.score(block, answers) if len(answers) else no_scores, schema)
         .withColumn("score", F.col("target_loss") - F.col("background_loss"))
     )
 
@@ -125,14 +124,16 @@ class _Models:
 
     def ask_for_ngrams(self, block: pa.Table, word_answers: pa.Table) -> pa.Table:
         codes, firsts = _codes_with_ends(block)
-        keys, counts = np.unique_counts(self._ngrams(self._tokens(block, word_answers)[codes], firsts))
-        return _requests(block.select(["block", "is_target"]).to_pylist()[0], keys, counts, self.ngram_shards)
+        keys, counts = np.unique_counts(self._ngrams(_tokens(word_answers)[codes], firsts))
+        sent = self._mailing_order(keys)
+        sender = block.select(["block", "is_target"]).to_pylist()[0]
+        return _requests(sender, keys[sent], counts[sent], self._homes(keys[sent]))
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         about_words = pc.is_valid(answers["tokens"])
         word_answers, ngram_answers = answers.filter(about_words), answers.filter(pc.invert(about_words))
         codes, firsts = _codes_with_ends(block)
-        tokens = self._tokens(block, word_answers)
+        tokens = _tokens(word_answers)
         keys, key_numbers = np.unique_inverse(self._ngrams(tokens[codes], firsts))
         lengths = np.diff(firsts, append=len(codes))
         scores = {
@@ -140,24 +141,25 @@ class _Models:
             "n_tokens": lengths,
             "n_unknown": np.add.reduceat((tokens == _UNKNOWN)[codes], firsts, dtype=np.int64),
         }
-        sides = ("target", "background")
-        word_counts = _answered(word_answers, sides, _field(block, "words"), self.word_shards)
-        ngram_counts = _answered(ngram_answers, sides, keys, self.ngram_shards)
-        for side, name in enumerate(sides):
-            itself = int(name == "background")
-            counts = np.r_[word_counts[side], self.n_texts[side]]
+        answer_numbers = np.argsort(self._mailing_order(keys))[key_numbers]
+        for side, name in enumerate(("target", "background")):
+            itself, ngram_counts = int(name == "background"), _answered(ngram_answers, name)
+            counts = np.append(_answered(word_answers, name), self.n_texts[side])
             counts = np.where(tokens == _UNKNOWN, self.n_unknown[side], counts)[codes] - itself
             chances = (counts + 1) / (self.n_tokens[side] - itself + self.vocabulary_size)
-            for numbers in key_numbers:
+            for numbers in answer_numbers:
                 context_counts = _previous(counts, firsts, self.n_texts[side] - itself)
-                counts = ngram_counts[side][numbers] - itself
+                counts = ngram_counts[numbers] - itself
                 chances = (counts + self.prior * chances) / (context_counts + self.prior)
             scores[f"{name}_loss"] = -np.add.reduceat(np.log2(chances), firsts) / lengths
         return pa.table(scores)
 
-    def _tokens(self, block: pa.Table, word_answers: pa.Table) -> np.ndarray:
-        """The token of each of the block's distinct words, and then of the end mark."""
-        return np.append(_answered(word_answers, ("tokens",), _field(block, "words"), self.word_shards), _END)
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        return _shard_of(keys.view(np.uint64) * _MIXER, self.ngram_shards)
+
+    def _mailing_order(self, keys: np.ndarray) -> np.ndarray:
+        """The order in which sorted n-gram keys are sent and answered: by shard, and still sorted within each."""
+        return np.argsort(self._homes(keys), kind="stable")
 
     def _ngrams(self, tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """For each order from 2, a key for the n-gram that ends at each token.
@@ -211,13 +213,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.R
         words = Words.between_spaces(chunk[TEXT])
         distinct, merged = np.unique_inverse(hashes(pc.utf8_trim(pc.utf8_lower(words.vocabulary), OUTER_PUNCTUATION)))
         counts = np.bincount(merged[words.codes], minlength=len(distinct))
-        # Frequent words get the small numbers, which pack best.
-        by_count = np.argsort(-counts, kind="stable")
         packed = {
             "lengths": words.lengths,
-            "codes": np.argsort(by_count)[merged][words.codes],
-            "words": distinct.view(np.int64)[by_count],
-            "word_counts": counts[by_count],
+            "codes": np.argsort(_most_frequent_first(counts))[merged][words.codes],
+            "words": np.diff(distinct.view(np.int64), prepend=0),
+            "word_counts": counts,
         }
         yield pa.record_batch(
             {
@@ -233,8 +233,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.R
 def _ask_for_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
-            words, counts = unpack_integers(block.pop("words")), unpack_integers(block.pop("word_counts"))
-            yield from _requests(block, words, counts, shards).to_batches()
+            words, counts = unpack_integers(block.pop("words")).cumsum(), unpack_integers(block.pop("word_counts"))
+            yield from _requests(block, words, counts, _shard_of(words.view(np.uint64), shards)).to_batches()
 
 
 def _answer_words(requests: pa.Table, shards: int, min_count: int) -> pa.Table:
@@ -251,18 +251,15 @@ def _answer_words(requests: pa.Table, shards: int, min_count: int) -> pa.Table:
     )
 
 
-def _mailing_order(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which keys are sent and answered, by shard and then by value, and each sent key's shard."""
-    by_value = np.argsort(keys, kind="stable")
-    homes = ((keys[by_value].view(np.uint64) * _MIXER >> np.uint64(32)) % shards).astype(np.min_scalar_type(shards))
-    by_home = np.argsort(homes, kind="stable")
-    return by_value[by_home], homes[by_home]
+def _shard_of(hashed: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of the hash, so a block's words, which are sorted by it, are in the order of their shards."""
+    return ((hashed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
 
-def _requests(sender: dict, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    order, homes = _mailing_order(keys, shards)
+def _requests(sender: dict, keys: np.ndarray, counts: np.ndarray, homes: np.ndarray) -> pa.Table:
+    """One request for each run of keys with the same home shard."""
     used, starts, sizes = np.unique(homes, return_index=True, return_counts=True)
-    parts = [order[start : start + size] for start, size in zip(starts, sizes, strict=True)]
+    parts = [slice(start, start + size) for start, size in zip(starts, sizes, strict=True)]
     return pa.table(
         {
             "shard": used.astype(np.int32),
@@ -273,24 +270,25 @@ def _requests(sender: dict, keys: np.ndarray, counts: np.ndarray, shards: int) -
     )
 
 
-def _answered(answers: pa.Table, names: tuple[str, ...], keys: np.ndarray, shards: int) -> np.ndarray:
-    """What the shards answered for each of `keys`, one row for each of the named columns."""
-    values = np.empty((len(names), len(keys)), np.int64)
-    if len(keys):
-        order, _ = _mailing_order(keys, shards)
-        for row, parts in zip(values, answers.sort_by("shard").select(names).columns, strict=True):
-            row[order] = np.concatenate([unpack_integers(part) for part in parts.to_pylist()])
-    return values
+def _answered(answers: pa.Table, name: str) -> np.ndarray:
+    """What the shards answered under `name`, in the order in which the keys were sent."""
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack_integers, answers.sort_by("shard")[name].to_pylist())])
+
+
+def _tokens(word_answers: pa.Table) -> np.ndarray:
+    """The token of each of a block's distinct words, and then of the end mark."""
+    return np.append(_answered(word_answers, "tokens"), _END)
 
 
-def _field(block: pa.Table, name: str) -> np.ndarray:
-    return unpack_integers(block[name][0].as_py())
+def _most_frequent_first(counts: np.ndarray) -> np.ndarray:
+    """Texts are stored with their words numbered in this order, because small numbers pack best."""
+    return np.argsort(-counts, kind="stable")
 
 
 def _codes_with_ends(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The block's word numbers with -1 after each text, and where each text begins among them."""
-    lengths = _field(block, "lengths")
-    return np.insert(_field(block, "codes"), lengths.cumsum(), -1), (lengths + 1).cumsum() - lengths - 1
+    """Each word's place among the block's distinct ones, with -1 after each text, and where each text begins."""
+    lengths, codes, counts = (unpack_integers(block[name][0].as_py()) for name in ("lengths", "codes", "word_counts"))
+    return np.insert(_most_frequent_first(counts)[codes], lengths.cumsum(), -1), (lengths + 1).cumsum() - lengths - 1
 
 
 def _previous(values: np.ndarray, firsts: np.ndarray, at_start: int) -> np.ndarray:
