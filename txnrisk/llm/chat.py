@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from txnrisk.llm.documents import TEXT, whole_text
 
 CONVERSATION = "conv_id"
+TURNS_PER_PART = 1024
 
 _TURN_BITS_PER_LEVEL = 16
-_TURNS_PER_SALT = 1024
-_MAX_SALTS = 4096
 
 
 @dataclass(frozen=True)
@@ -129,22 +128,25 @@ class ChatTemplate:
         With `mask_out_of_order`, nothing is under the loss from the turn on that the machine rejects.
         """
         segments = self._segments(F.struct("turn", "role", TEXT), mask_out_of_order).alias("segments")
-        return self._judged(turns).select(CONVERSATION, "turn", "role", "status", "first_bad_turn", segments)
+        judged = self._judged(turns, TURNS_PER_PART)
+        return judged.select(CONVERSATION, "turn", "role", "status", "first_bad_turn", segments)
 
-    def format(self, turns: DataFrame, turns_per_part: int | None = 1024, mask_out_of_order: bool = True) -> DataFrame:
+    def format(
+        self, turns: DataFrame, turns_per_part: int | None = TURNS_PER_PART, mask_out_of_order: bool = True
+    ) -> DataFrame:
         """(conv_id, part, status, first_bad_turn, segments, formatted): all segments in order, and their joined text.
 
-        Part p holds the turns numbered from p * `turns_per_part`, which bounds a row however long the conversation is.
-        With None, a conversation is one row, part 0, and must fit in one.
+        Part p holds the turns numbered from p * `turns_per_part`, which bounds a row however long the conversation is;
+        turns without a number end part 0. With None, a conversation is one row, part 0, and must fit in one.
         """
-        part = F.lit(0) if turns_per_part is None else F.expr(f"turn DIV {int(turns_per_part)}")
         in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", TEXT)))
         segments = F.flatten(F.transform(in_order, lambda turn: self._segments(turn, mask_out_of_order)))
         return (
-            self._judged(turns)
-            .groupBy(CONVERSATION, part.cast("bigint").alias("part"), "status", "first_bad_turn")
+            self._judged(turns, turns_per_part)
+            .groupBy("key", CONVERSATION, "part", "status", "first_bad_turn")
             .agg(segments.alias("segments"))
             .withColumn("formatted", F.array_join(F.col("segments")[TEXT], ""))
+            .drop("key")
         )
 
     def parse(self, formatted: Column) -> Column:
@@ -165,13 +167,12 @@ class ChatTemplate:
         """All text under the loss mask, unescaped, with nothing between."""
         return self.unescape(F.array_join(F.filter(segments, lambda segment: segment.loss)[TEXT], ""))
 
-    def _judged(self, turns: DataFrame) -> DataFrame:
-        """The turns with their conversation's verdict. Stretches of a long conversation are salted apart."""
-        rows = _turns(turns).withColumns(
-            {"key": F.struct(CONVERSATION), "salt": F.zeroifnull(F.expr(f"turn DIV {_TURNS_PER_SALT} % {_MAX_SALTS}"))}
-        )
+    def _judged(self, turns: DataFrame, turns_per_part: int | None) -> DataFrame:
+        """The turns with their conversation's verdict, shuffled by part. As a struct, `key` matches null ids too."""
+        part = F.expr("0L" if turns_per_part is None else f"zeroifnull(turn DIV {int(turns_per_part)})")
+        rows = _turns(turns).withColumns({"key": F.struct(CONVERSATION), "part": part})
         verdicts = self.machine.run(turns).select(F.struct(CONVERSATION).alias("key"), "status", "first_bad_turn")
-        return rows.join(rows.select("key", "salt").distinct().join(verdicts, "key"), ["key", "salt"])
+        return rows.join(rows.select("key", "part").distinct().join(verdicts, "key"), ["key", "part"])
 
     def _segments(self, turn: Column, mask_out_of_order: bool) -> Column:
         before_fault = F.coalesce(turn["turn"] < F.col("first_bad_turn"), turn["turn"].isNotNull())
