@@ -114,7 +114,8 @@ def test_dropout_keeps_the_expected_value_and_differs_by_stream():
 
 @pytest.mark.parametrize("conv_type", ["SAGE", "GAT"])
 def test_many_blocks_per_task_and_merging_in_levels_change_nothing(linked, monkeypatch, conv_type):
-    for name, value in {"BLOCK_ROWS": 5, "MAX_PARTITIONS": 3, "MAX_SHARES_PER_MERGE": 3, "MAX_HOT_KEYS": 2}.items():
+    limits = {"BLOCK_ROWS": 5, "MIN_BLOCK_ROWS": 1, "MAX_PARTITIONS": 3, "MAX_SHARES_PER_MERGE": 3, "MAX_HOT_KEYS": 2}
+    for name, value in limits.items():
         monkeypatch.setattr(blocks, name, value)
     network = toy_network(conv_type, 3)
     np.testing.assert_allclose(scores_by_id(score_graph(linked, network)), dense_scores(network))

@@ -28,6 +28,9 @@ from txnrisk.runtime import arrow_schema
 from txnrisk.schema import ID
 
 BLOCK_ROWS = 25_000
+# Every block loads all weights and returns a whole gradient, so a small graph is not cut finer than this.
+MIN_BLOCK_ROWS = 2_500
+MIN_BLOCKS = 4
 MAX_PARTITIONS = 16_384
 # No task merges more shares of one entity than this; with more blocks, merging takes several levels.
 MAX_SHARES_PER_MERGE = 4_096
@@ -130,7 +133,8 @@ def edge_rows(nodes: DataFrame) -> DataFrame:
 def block_count(spark: SparkSession, transactions: int) -> int:
     """Enough blocks to keep each near or under `BLOCK_ROWS`, in whole waves of tasks."""
     cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(transactions / (cores * BLOCK_ROWS)))
+    whole_waves = cores * max(1, math.ceil(transactions / (cores * BLOCK_ROWS)))
+    return min(whole_waves, max(MIN_BLOCKS, transactions // MIN_BLOCK_ROWS))
 
 
 def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:

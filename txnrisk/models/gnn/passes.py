@@ -87,8 +87,8 @@ class Pass:
         """This block's part of the gradient of every trained tensor."""
         found = {"output.weight": d_logits.T @ self.transactions, "output.bias": d_logits.sum(0)}
         d_transactions, d_entities = d_logits @ self.network.weights["output.weight"], None
-        for no, layer in reversed(list(enumerate(self._layers))):
-            d_total = None
+        for no in reversed(range(len(self._layers))):
+            layer, d_total = self._layers.pop(), None
             if d_entities is not None and _share_has_gradient(self.network.architecture, no):
                 d_total = yield d_entities.view
             d_weights, d_transactions, d_entities = layer.backward(d_transactions, d_entities, d_total)
