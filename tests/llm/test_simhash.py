@@ -65,6 +65,12 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     assert bag(kept.select("doc_id", "text").collect()) == bag(expected)
 
 
+def test_dropping_shuffles_the_texts_once(odd_docs, spark_conf, capsys):
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(odd_docs).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.* text#", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize(("radius", "segments"), [(2, 1), (2, 5), (2, 16), (4, 3)])
 def test_tiles_lose_no_link_and_invent_none(spark, radius, segments):
     random, prints = np.random.default_rng(0), set()

@@ -69,8 +69,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Exactly one row of each group of `near_duplicate_groups`: that with the smallest id, once if it is repeated."""
     identity, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
     _, _, groups = _components(docs, shingle_words, radius)
+    # With exactly the type of the stored key, the window and the join share one shuffle of the texts.
     return (
-        docs.withColumn(identity, _identity())
+        docs.withColumn(identity, _identity().cast(groups.schema["first"].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
         .where(F.col(copy) == 1)
         .join(groups, F.col(identity) == groups["first"], "left_semi")
