@@ -226,7 +226,7 @@ def test_missing_and_misshapen_tensors_are_rejected():
     [
         (networks.train_sage, SHORT_TRAINING),
         (networks.train_attention, SHORT_TRAINING),
-        (networks.train_typed_attention, replace(SHORT_TRAINING, learning_rate=0.001)),
+        (networks.train_typed_attention, TrainingSettings(max_epochs=3)),
         (networks.train_relational, SHORT_TRAINING),
         (networks.train_sage_sampled, replace(SHORT_TRAINING, max_epochs=2, batch_size=2048)),
     ],
