@@ -94,6 +94,18 @@ def test_gradient_under_dropout_is_the_slope_of_that_loss_and_validation_has_non
     assert gradient @ direction == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("conv_type", ["SAGE", "RGCN", "TYPED_GAT"])
+def test_single_precision_is_close_to_double_and_repeats_exactly_in_any_row_order(linked, conv_type):
+    network, results = toy_network(conv_type, 3), []
+    for rows, single_precision in ((linked, False), (linked, True), (linked.orderBy(F.rand(1)), True)):
+        with objective_on(rows, network, single_precision) as objective:
+            (loss, gradient), measured = objective.gradient_and_validation(network, Dropout(0.5, (9,)))
+        results.append(np.r_[loss, measured, gradient])
+    double, single, reordered = results
+    assert 0 < np.linalg.norm(single - double) < 1e-5 * np.linalg.norm(double)
+    np.testing.assert_array_equal(reordered, single)
+
+
 def test_losing_the_cached_blocks_and_adding_up_in_levels_change_nothing(spark, linked, monkeypatch):
     network, dropout = toy_network("SAGE", 3), Dropout(0.5, (9,))
     with objective_on(linked, network) as objective:

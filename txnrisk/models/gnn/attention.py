@@ -98,7 +98,7 @@ class AttentionLayer(Layer):
         if d_new is None:
             d_combined, d_bias = np.zeros_like(self.combined), np.zeros((1, self.width))
             of_transactions, of_entities = (
-                _NodeGradients(np.zeros_like(nodes), *np.zeros((2, len(nodes), self.heads)))
+                _NodeGradients(np.zeros_like(nodes), *np.zeros((2, len(nodes), self.heads), nodes.dtype))
                 for nodes in (self.transactions, self.entities)
             )
         else:
@@ -133,9 +133,10 @@ class AttentionLayer(Layer):
         def per_entity(per_edge: np.ndarray) -> np.ndarray:
             return np.concatenate([link.scatter(per_edge[:, no]) for no, link in enumerate(self.block.links, 1)])
 
+        as_source = per_entity(d_raw)
         return (
             _NodeGradients(d_heard[:, 0].copy(), d_raw[:, 0].copy(), d_raw.sum(1)),
-            _NodeGradients(per_entity(d_heard), per_entity(d_raw), np.zeros((len(self.entities), self.heads))),
+            _NodeGradients(per_entity(d_heard), as_source, np.zeros_like(as_source)),
         )
 
     def _back_through_loops(self, d_own: np.ndarray, of_entities: _NodeGradients) -> None:
@@ -219,7 +220,7 @@ class TypedAttentionLayer(Layer):
 
 
 def _slopes(raw: np.ndarray) -> np.ndarray:
-    return np.where(raw > 0, 1.0, NEGATIVE_SLOPE)
+    return np.where(raw > 0, 1.0, NEGATIVE_SLOPE).astype(raw.dtype)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -231,7 +232,7 @@ def _shifted_exp(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest counted logit per index (0 without any), and exp(logit - largest) for the counted ones."""
     logits = np.where(counted, logits, -np.inf)
-    largest = np.full((size, logits.shape[1]), -np.inf)
+    largest = np.full((size, logits.shape[1]), -np.inf, logits.dtype)
     np.maximum.at(largest, index, logits)
     largest[np.isneginf(largest)] = 0
     return largest, np.exp(logits - largest[index])

@@ -42,10 +42,11 @@ Program = Callable[["Block"], Generator[Callable[[], np.ndarray], np.ndarray, pa
 
 
 def sum_by(values: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
-    """Add up the rows of `values` that share an index."""
+    """Add up the rows of `values` that share an index. Single-precision rows are added as doubles, then rounded."""
     width = values.shape[1]
     cells = (index.astype(np.intp)[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, values.ravel(), size * width).reshape(size, width)
+    sums = np.bincount(cells, values.ravel(), size * width).reshape(size, width)
+    return sums.astype(np.float32) if values.dtype == np.float32 else sums
 
 
 class Link(NamedTuple):
@@ -68,6 +69,10 @@ class Link(NamedTuple):
         """For each entity of this type, the sum of its transactions' rows."""
         return sum_by(per_transaction, self.entity, self.size)
 
+    def scatter_heard(self, per_transaction: np.ndarray) -> np.ndarray:
+        """Like `scatter`, but of only the transactions that the entity hears."""
+        return sum_by(per_transaction, np.where(self.heard, self.entity, self.size), self.size + 1)[:-1]
+
 
 class Block:
     """One block's transactions, and the distinct entities that they touch, listed type by type.
@@ -105,6 +110,12 @@ class Block:
         part.checksums = self.checksums[link.rows]
         return part
 
+    def of_split(self, split: str) -> tuple[Block, np.ndarray]:
+        """One split's transactions, and the rows that their entities have here. Without any, one other stands in."""
+        chosen = self.in_split(split)
+        part = Block(self.nodes.filter(chosen) if chosen.any() else self.nodes[:1])
+        return part, pc.index_in(part.entities, self.entities).to_numpy()
+
     def owned(self) -> pa.ChunkedArray:
         """Which of the entities this block speaks for. Known after the first exchange."""
         return pc.equal(self.totals["owner"], self.number)
@@ -156,9 +167,9 @@ def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:
     return F.pmod(F.xxhash64(card, part), F.lit(blocks)).cast("int"), blocks
 
 
-def by_block(rows: DataFrame, blocks: int) -> DataFrame:
+def by_block(rows: DataFrame, blocks: int, *then_by: str) -> DataFrame:
     """Lay rows out by `block`. Tables laid out alike are cogrouped without a further shuffle."""
-    return rows.repartitionById(min(blocks, MAX_PARTITIONS), "block").sortWithinPartitions("block")
+    return rows.repartitionById(min(blocks, MAX_PARTITIONS), "block").sortWithinPartitions("block", *then_by)
 
 
 @dataclass(frozen=True)
@@ -230,7 +241,7 @@ def _resume(program: Program, block: Block) -> pa.Table:
     number = np.full(len(block.entities), block.number, np.int32)
     handed_on = {name: pc.if_else(block.owned(), block.totals[name].cast(pa.binary()), None) for name in known}
     address = {"block": number, "entity": block.entities, "owner": number}
-    return pa.table(address | handed_on | {f"total{len(known)}": pack(share())})
+    return pa.table(address | handed_on | {f"total{len(known)}": pack(np.asarray(share(), np.float64))})
 
 
 def _merge_across(shares: DataFrame, merge: Merge, senders: int, buckets: int) -> DataFrame:

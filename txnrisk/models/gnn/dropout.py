@@ -20,11 +20,11 @@ class Dropout:
     def factors(self, nodes: np.ndarray, width: int) -> np.ndarray:
         """For each node number, `width` factors: 0 where dropped, and elsewhere what keeps the expected value."""
         if not self.rate:
-            return np.broadcast_to(1.0, (len(nodes), width))
+            return np.broadcast_to(np.float32(1), (len(nodes), width))
         salts = np.random.SeedSequence(self.stream).generate_state(-(-width // 8), np.uint64)
         draws = mix(mix(nodes.astype(np.uint64))[:, None] + salts).view(np.uint8)[:, :width]
         dropped = round(self.rate * 256)
-        return (draws >= dropped) * (256 / (256 - dropped))
+        return (draws >= dropped) * np.float32(256 / (256 - dropped))
 
 
 def mix(bits: np.ndarray) -> np.ndarray:

@@ -101,7 +101,7 @@ class SageLayer(Layer):
     @cached_property
     def edge_weight(self) -> np.ndarray | float:
         """What each of a transaction's edges counts for."""
-        edges = sum(link.exists for link in self.block.links)
+        edges = sum(link.exists for link in self.block.links).astype(self.transactions.dtype)
         return 1 / np.maximum(edges, 1)[:, None] if self.averages_relations else 1.0
 
     def new_transactions(self) -> np.ndarray:
@@ -116,7 +116,7 @@ class SageLayer(Layer):
 
     def share(self) -> np.ndarray:
         counted = np.column_stack([np.ones(len(self.transactions)), self.transactions])
-        return np.concatenate([link.scatter(counted * link.heard[:, None]) for link in self.block.links])
+        return np.concatenate([link.scatter_heard(counted) for link in self.block.links])
 
     def new_entities(self, totals: np.ndarray) -> np.ndarray:
         self.degrees = np.maximum(totals[:, :1], 1)

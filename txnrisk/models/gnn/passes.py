@@ -42,16 +42,18 @@ def fraud_probability(logits: np.ndarray) -> np.ndarray:
 class Pass:
     """`transactions` and `entities` hold the block's vectors as far as `forward` has come.
 
-    Only a training pass, which is one with a `dropout`, keeps what `backward` needs.
+    Only a training pass, which is one with a `dropout`, keeps what `backward` needs. The arithmetic has the precision
+    of the network's weights.
     """
 
     def __init__(self, network: Network, block: Block, dropout: Dropout | None = None) -> None:
         self.network, self.block = network, block
         self.training, self.dropout = dropout is not None, dropout or Dropout()
-        self.transactions = unpack(block.nodes["vector"])
+        self.precision = network.weights["output.weight"].dtype
+        self.transactions = np.asarray(unpack(block.nodes["vector"]), self.precision)
         typed_links = zip(ENTITY_TYPES, block.links, strict=True)
         self.entities = np.concatenate(
-            [network.entity_vectors(t, block.checksums[link.rows]) for t, link in typed_links]
+            [network.entity_vectors(t, block.checksums[link.rows]) for t, link in typed_links], dtype=self.precision
         )
         self._layers: list[Layer] = []
         self._gates: list[tuple[np.ndarray, np.ndarray]] = []
@@ -69,7 +71,7 @@ class Pass:
             if self.training:
                 self._layers.append(layer)
             if last_entities or no < architecture.num_layers - 1:
-                self.entities = layer.new_entities((yield layer.share))
+                self.entities = layer.new_entities(np.asarray((yield layer.share), self.precision))
             self.transactions = layer.new_transactions()
 
     def replay(self, totals: Sequence[np.ndarray]) -> Callable[[], np.ndarray] | None:
@@ -81,16 +83,18 @@ class Pass:
         return share
 
     def logits(self) -> np.ndarray:
-        return self.transactions @ self.network.weights["output.weight"].T + self.network.weights["output.bias"]
+        weights = self.network.weights
+        return np.asarray(self.transactions @ weights["output.weight"].T + weights["output.bias"], np.float64)
 
     def backward(self, d_logits: np.ndarray) -> Generator[Callable[[], np.ndarray], np.ndarray, Tensors]:
         """This block's part of the gradient of every trained tensor."""
+        d_logits = np.asarray(d_logits, self.precision)
         found = {"output.weight": d_logits.T @ self.transactions, "output.bias": d_logits.sum(0)}
         d_transactions, d_entities = d_logits @ self.network.weights["output.weight"], None
         for no in reversed(range(len(self._layers))):
             layer, d_total = self._layers.pop(), None
             if d_entities is not None and _share_has_gradient(self.network.architecture, no):
-                d_total = yield d_entities.view
+                d_total = np.asarray((yield d_entities.view), self.precision)
             d_weights, d_transactions, d_entities = layer.backward(d_transactions, d_entities, d_total)
             found |= {f"layer{no}.{name}": gradient for name, gradient in d_weights.items()}
             if no > 0:

@@ -40,10 +40,11 @@ def block_graph(
     """The encoded transactions, laid out by block and cached for as long as the context lasts.
 
     `long_lived` also checkpoints them, so that a lost block is read back rather than derived from the sources again.
+    Blocks are sorted by id, so their sums round alike however the shuffle delivered the rows.
     """
     block, blocks = plan_blocks(linked)
     encoded = encode_nodes(linked.withColumn("block", block), network, ["block", *carried])
-    with cached(by_block(checkpoint(encoded) if long_lived else encoded, blocks)) as nodes:
+    with cached(by_block(checkpoint(encoded) if long_lived else encoded, blocks, ID)) as nodes:
         yield BlockGraph(nodes, blocks)
 
 
