@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import threading
 from collections import Counter
@@ -117,9 +116,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def busy_cores(rows: DataFrame) -> int:
     """About how many cores a scan of the input files of `rows` keeps busy; 0 if there are no files."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = (math.ceil(files.size(spark, path) / _SMALLEST_SPLIT_BYTES) for path in rows.inputFiles()[:cores])
-    return min(sum(splits), cores)
+    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    splits = len(paths)
+    # Every size is a request to the file system, so stop asking once the answer is known.
+    while paths and splits < cores:
+        splits += max(files.size(spark, paths.pop()) - 1, 0) // _SMALLEST_SPLIT_BYTES
+    return min(splits, cores)
 
 
 def spread(rows: DataFrame) -> DataFrame:
