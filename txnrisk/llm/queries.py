@@ -18,6 +18,7 @@ from txnrisk.llm.quality import QualityModel
 from txnrisk.llm.simhash import near_duplicate_groups
 from txnrisk.llm.toxicity import Lexicon
 from txnrisk.operators.joins import broadcast_if_small
+from txnrisk.runtime import spread
 from txnrisk.sources.tables import SourceTables
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -31,6 +32,11 @@ def held_out() -> Column:
     return F.crc32(F.col(ID).cast("string")) % 4 == 2
 
 
+def corpus(tables: SourceTables) -> DataFrame:
+    """All documents. Work on texts costs far more than reading them, so a few small files are dealt to all cores."""
+    return spread(tables["documents"])
+
+
 def fit_quality_model(tables: SourceTables) -> QualityModel:
     """Learn the grades junk, readable (well written, but not known to be free of abuse) and exemplary."""
     well_written = F.when(F.col("toxic") == 0, EXEMPLARY).otherwise(READABLE)
@@ -49,33 +55,34 @@ def multilingual_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, in hexadecimal, and its group of near duplicates."""
-    groups = near_duplicate_groups(SourceTables(spark, data_dir)["documents"], shingle_words=3, radius=2)
+    groups = near_duplicate_groups(corpus(SourceTables(spark, data_dir)), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence texts and notices that each document holds."""
-    return scan_licences(SourceTables(spark, data_dir)["documents"].select(ID, TEXT)).drop(TEXT)
+    return scan_licences(corpus(SourceTables(spark, data_dir)).select(ID, TEXT)).drop(TEXT)
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those rated well written than like the corpus; lower is more."""
     tables = SourceTables(spark, data_dir)
     well_written = broadcast_if_small(tables["labels"].where((F.col("quality") == 1) & ~held_out()).select(ID))
-    return cross_entropy_difference(tables["documents"], tables["documents"].join(well_written, ID, "left_semi"))
+    docs = corpus(tables)
+    return cross_entropy_difference(docs, docs.join(well_written, ID, "left_semi"))
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is likely enough to be at least readable."""
     tables = SourceTables(spark, data_dir)
-    docs = tables["documents"].select(ID, held_out().alias("held_out"), TEXT)
+    docs = corpus(tables).select(ID, held_out().alias("held_out"), TEXT)
     return fit_quality_model(tables).score(docs, min_grade=READABLE).drop(TEXT)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = multilingual_codec(tokenizer_dir)
-    return codec.decode(codec.encode(SourceTables(spark, data_dir)["documents"])).select(
+    return codec.decode(codec.encode(corpus(SourceTables(spark, data_dir)))).select(
         ID,
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -93,7 +100,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and from which items."""
     tables = SourceTables(spark, data_dir)
-    return find_contamination(tables["documents"], tables["benchmark"]).select(
+    return find_contamination(corpus(tables), tables["benchmark"]).select(
         ID,
         "n_words",
         "n_hit",
@@ -106,7 +113,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity by a lexicon that is learned from the labels that are not held out."""
     tables = SourceTables(spark, data_dir)
-    scored = fit_lexicon(tables).score(tables["documents"])
+    scored = fit_lexicon(tables).score(corpus(tables))
     predicted = (~F.col("keep")).cast("int").alias("predicted")
     return scored.select(ID, held_out().alias("held_out"), "score", predicted, "matches", "density")
 
