@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.decontamination import decontaminate
 from txnrisk.llm.documents import TEXT, spare_name
-from txnrisk.llm.queries import READABLE, fit_lexicon, fit_quality_model, multilingual_codec
+from txnrisk.llm.queries import READABLE, corpus, fit_lexicon, fit_quality_model, multilingual_codec
 from txnrisk.llm.simhash import drop_near_duplicates
 from txnrisk.runtime import materialize
 from txnrisk.sources.tables import SourceTables
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take `documents` through all stages, storing each one's result as Parquet in the shared folder."""
-    docs = SourceTables(spark, sf_dir)["documents"]
+    docs = corpus(SourceTables(spark, sf_dir))
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
