@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick in text with its disguises folded away.
 
 A text's `density` is the summed weight of its matches per hundred words, leaving out matches inside exception phrases.
-A logistic curve turns the density into a score. Lexicon and curve can be written by hand or learned from labels.
+A logistic curve turns the density into a score. Lexicon and curve can be written by hand or learned from labels, which
+extend and correct a starter list of insults.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -21,12 +22,21 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import TEXT, chunks, labelled_sample, where_text, with_text_results
 from txnrisk.llm.regression import SparseRows, fit_cumulative_link, sigmoid
-from txnrisk.runtime import materialize
+from txnrisk.runtime import materialize, small_table
 from txnrisk.sources import files
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
 
+# Everyday English insults, which a lexicon starts from until labels say otherwise.
+INSULTS = tuple(
+    """
+    asshole* bastard* bitch* brainless buffoon* clown clowns cretin* dickhead* dimwit* disgusting dumb dumbass* fool
+    fools fuck* garbage halfwit* idiot* imbecil* jackass* jerk jerks loser losers lowlife* moron* nitwit* numbskull
+    pathetic scum scumbag* shithead* stupid* trash vermin wanker* worthless
+    """.split()
+)
+
 # Harmless phrases around words that are insults elsewhere.
 EXCEPTIONS = (
     "trash can",
@@ -81,6 +91,8 @@ _PADDING_WORDS = 50
 _STEM_LENGTHS = range(3, 9)
 _MIN_PRECISION = 0.7
 _MIN_EVIDENCE = 6.0
+# An entry of the starter list counts as seen in this many more toxic texts.
+_STARTER_VOTES = 4
 _CACHED_WORDS = 2**18
 
 
@@ -113,26 +125,34 @@ class Lexicon:
         label: str = "toxic",
         exceptions: Sequence[str] = EXCEPTIONS,
         max_rows: int = MAX_TRAINING_ROWS,
+        starter: Sequence[str] = INSULTS,
     ) -> Lexicon:
         """Learn from the 0 or 1 that `labels` gives to doc_ids, on a sample of at most `max_rows` documents.
 
         A word or stem enters if most documents that hold it are toxic, beyond chance, and weighs by that share. The
         curve is fitted to densities for which each document's own vote is taken out of the weights, so it holds for
-        unseen texts. Without both labels, the lexicon is empty and flags nothing.
+        unseen texts.
+
+        The entries of `starter` need no evidence, but a word, or a stem of 3 to 8 letters, leaves if clean documents
+        often hold it. Without both labels, the lexicon is `starter` alone, with weights of 1 and the default curve.
         """
         sample = materialize(labelled_sample(docs, labels, label, max_rows).withColumn("label", F.col("label") > 0))
         toxic_rows, rows = sample.agg(F.count_if("label"), F.count("*")).first()
         if not 0 < toxic_rows < rows:
-            return cls({}, exceptions)
+            return cls(dict.fromkeys(starter, 1.0), exceptions)
 
+        counts = "term string, toxic bigint, clean bigint"
+        listed = [fold(term) + "*" * term.endswith("*") for term in starter]
+        weight = partial(_weight, listed=F.col("term").isin(listed), base_rate=toxic_rows / rows)
         toxic, clean = F.sum("toxic"), F.sum("clean")
         terms = (
-            sample.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
+            sample.mapInArrow(_count_terms, counts)
+            .union(small_table(docs.sparkSession, ((term, 0, 0) for term in listed), counts))
             .groupBy("term")
             .agg(
-                _weight(toxic, clean, toxic_rows / rows).alias("weight"),
-                _weight(toxic - 1, clean, toxic_rows / rows).alias("for_toxic"),
-                _weight(toxic, F.greatest(clean - 1, F.lit(0)), toxic_rows / rows).alias("for_clean"),
+                weight(toxic, clean).alias("weight"),
+                weight(F.greatest(toxic - 1, F.lit(0)), clean).alias("for_toxic"),
+                weight(toxic, F.greatest(clean - 1, F.lit(0))).alias("for_clean"),
             )
             .where("for_clean > 0")
             .collect()
@@ -242,9 +262,11 @@ def _word_and_stems(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _weight(toxic: Column, clean: Column, base_rate: float) -> Column:
-    """A term's squared, smoothed precision, or 0 unless it is high and its log-likelihood ratio rules out chance."""
+def _weight(toxic: Column, clean: Column, listed: Column, base_rate: float) -> Column:
+    """A term's squared, smoothed precision if high, and if it is `listed` or its likelihood ratio rules out chance."""
+    toxic += F.when(listed, _STARTER_VOTES).otherwise(0)
     precision = F.try_divide(toxic, toxic + clean)
     evidence = toxic * F.log(precision / base_rate) + F.zeroifnull(clean * F.log((1 - precision) / (1 - base_rate)))
-    telling = (precision >= _MIN_PRECISION) & (precision > base_rate) & (toxic >= 2) & (evidence >= _MIN_EVIDENCE)
+    beyond_chance = (precision > base_rate) & (toxic >= 2) & (evidence >= _MIN_EVIDENCE)
+    telling = (precision >= _MIN_PRECISION) & (listed | beyond_chance)
     return F.when(telling, F.pow(toxic / (toxic + clean + 2), 2)).otherwise(0.0)
