@@ -21,9 +21,9 @@ from txnrisk.models.gnn.embeddings import checksum_sql
 from txnrisk.models.gnn.network import Network
 from txnrisk.models.gnn.passes import Pass, forward_merges, fraud_probability
 from txnrisk.operators.graph import NODE_TYPES
-from txnrisk.operators.joins import MAX_BROADCAST_ROWS
-from txnrisk.runtime import cached, checkpoint, materialize
+from txnrisk.runtime import cached, checkpoint, materialize, stored
 from txnrisk.schema import ID
+from txnrisk.sources.lookup import HashedLookup
 
 
 def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +126,7 @@ def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
         return materialize(finished.run(program, "node_type string, node_key string, vector array<double>"))
 
 
-def entity_memory(linked: DataFrame, network: Network) -> DataFrame | None:
+def entity_memory(linked: DataFrame, network: Network) -> HashedLookup | None:
     """What each entity hears from the graph at every layer but the last; None if the network is too shallow for that
     to matter. With it, `score_listeners` needs nothing else of the graph."""
     merges = forward_merges(network.architecture)
@@ -134,22 +134,19 @@ def entity_memory(linked: DataFrame, network: Network) -> DataFrame | None:
         return None
     with block_graph(linked, network) as graph:
         totals = graph.exchange(forward_program(network), merges).totals
-        return materialize(totals.where("block = owner").drop("block", "owner"))
+        with stored(totals.where("block = owner").drop("block", "owner")) as heard:
+            return HashedLookup(heard, "entity")
 
 
-def score_listeners(graph: BlockGraph, network: Network, memory: DataFrame | None) -> DataFrame:
+def score_listeners(graph: BlockGraph, network: Network, memory: HashedLookup | None) -> DataFrame:
     """Score transactions that hear the entities of a frozen graph but send nothing back.
 
     An entity that the frozen graph lacks hears no one. No score depends on the other transactions being scored.
-    For a small batch, `memory` is filtered where it lies instead of being shuffled.
     """
     if memory is None:
         return score_blocks(graph, network)
     silence = F.lit(np.zeros(network.architecture.share_width).tobytes())
     wanted = graph.nodes.select("block", F.explode(F.array(*ENTITY_TYPES)).alias("entity")).distinct()
-    if graph.nodes.count() * len(ENTITY_TYPES) <= MAX_BROADCAST_ROWS:
-        memory = memory.join(F.broadcast(wanted.select("entity")), "entity", "left_semi")
-    totals = wanted.join(memory, "entity", "left").withColumns(
-        {name: F.coalesce(name, silence) for name in memory.columns if name != "entity"}
-    )
+    heard = memory.join(wanted)
+    totals = heard.withColumns({name: F.coalesce(name, silence) for name in heard.drop(*wanted.columns).columns})
     return score_blocks(BlockGraph(graph.nodes, graph.blocks, by_block(totals, graph.blocks)), network)
