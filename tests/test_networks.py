@@ -176,6 +176,21 @@ def test_twice_the_data_takes_twice_the_steps_of_the_same_size(linked):
     assert (len(batches[36]), len(batches[72])) == (2, 4)
 
 
+def test_epochs_that_are_prepared_ahead_hold_the_same_batches_and_leave_no_scratch(linked, scratch_entries):
+    def members(epoch):
+        return [sorted(graph.nodes.select("transaction_id", "split", "heard").collect()) for graph in epoch]
+
+    network = toy_network("SAGE", 1)
+    with objective_on(linked, network) as objective:
+        sampler = BatchSampler(objective.graph, network, batch_size=18, neighbours=2)
+        before, epochs = scratch_entries(), sampler.epochs(seed=1)
+        for no in range(2):
+            assert members(next(epochs)) == members(sampler.epoch(seed=1, epoch=no))
+        next(next(epochs))
+        epochs.close()
+        assert scratch_entries() == before
+
+
 def test_plateau_halves_the_rate_after_six_idle_epochs_and_stops_after_ten():
     plateau, rates = Plateau(TrainingSettings()), []
     while not plateau.finished:
