@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tests.support.brute_force import BruteForce
 from tests.support.odd_tables import write_odd_tables
 from txnrisk.runtime import RECOMMENDED_SETTINGS, shared_folder
+from txnrisk.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +46,19 @@ def spark_conf(spark):
 
 
 @pytest.fixture
-def scratch_entries(spark):
-    """Lists the scratch tables and checkpoints that exist at the moment."""
-    folders = [shared_folder(spark), spark.sparkContext.getCheckpointDir()]
-    return lambda: {entry for folder in folders for entry in Path(folder.removeprefix("file:")).iterdir()}
+def scratch_entries(spark, monkeypatch):
+    """Lists the test's scratch tables and the session's checkpoints. Other applications may use the same folder."""
+    folders = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    shared, checkpoints = (Path(folder.removeprefix("file:")) for folder in folders)
+    make, own = files.make_scratch_folder, set()
+
+    def make_and_record(*arguments):
+        folder = make(*arguments)
+        own.add(Path(folder).name)
+        return folder
+
+    monkeypatch.setattr(files, "make_scratch_folder", make_and_record)
+    return lambda: {entry for entry in shared.iterdir() if entry.name in own} | set(checkpoints.iterdir())
 
 
 @pytest.fixture(scope="session")
