@@ -8,17 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bit_sliced
+from txnrisk.llm import bit_sliced, warc
 from txnrisk.llm.bpe import BytePairCodec
 from txnrisk.llm.cross_entropy import cross_entropy_difference
 from txnrisk.llm.decontamination import find_contamination
 from txnrisk.llm.documents import ID, TEXT
 from txnrisk.llm.licences import scan_licences
 from txnrisk.llm.quality import QualityModel
+from txnrisk.llm.quality_rules import QualityRules
 from txnrisk.llm.simhash import near_duplicate_groups
 from txnrisk.llm.toxicity import Lexicon
 from txnrisk.operators.joins import broadcast_if_small
-from txnrisk.runtime import spread
+from txnrisk.runtime import materialize, scratch_folder, shared_folder, spread
+from txnrisk.sources import files
 from txnrisk.sources.tables import SourceTables
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -118,7 +120,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ID, held_out().alias("held_out"), "score", predicted, "matches", "density")
 
 
-# What two of the queries return, stated in DuckDB SQL for the tests.
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as monolithic archives, normalise these, and read every record back through the sidecars."""
+    folder = f"{scratch_folder(spark, 'warc')}/seekable"
+    with files.short_lived_folder(spark, shared_folder(spark), "crawl") as crawl:
+        monolithic = warc.write_archives(SourceTables(spark, data_dir)["pages"], f"{crawl}/archives", level=1)
+        if damaged := warc.normalise(monolithic, folder).where("error IS NOT NULL").first():
+            raise OSError(f"{damaged.source}: {damaged.error}")
+    records = warc.read_records(warc.read_index(spark, folder)).select(
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.col("page_id").cast("bigint"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    return warc.resolve_revisits(materialize(records), "page_id", "payload_bytes", "payload_digest").select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it lies within the limits that its language and source set."""
+    verdicts = QualityRules().verdicts(corpus(SourceTables(spark, data_dir)).select(ID, "lang", "source", TEXT))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select(ID, *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
+# What some of the queries return, stated in DuckDB SQL for the tests.
 NEAREST_EMBEDDINGS_SQL = """
 WITH usable AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
@@ -168,3 +200,68 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coa
 FROM split LEFT JOIN totals USING (id)
 WHERE kind = 'document'
 """
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+), linked AS (
+    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS other
+    FROM payloads
+)
+SELECT * EXCLUDE other, if(other IS NULL, 'response', 'revisit') AS record_type, other AS refers_to FROM linked
+"""
+
+QUALITY_RULE_VERDICTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, lang, source, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts
+), runs AS (
+    SELECT doc_id, start, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS run
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY start)
+), repeated AS (
+    SELECT doc_id, count(DISTINCT start + step) AS repeat_words
+    FROM (FROM runs WHERE run IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) steps(step)
+    GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, lang, source, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(repeat_words, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+        len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals, len(lines) AS n_lines
+    FROM texts LEFT JOIN repeated USING (doc_id)
+), ratios AS (
+    SELECT doc_id, lang, source, unnest([1, 2, 3, 4, 5]) AS rule_no,
+        unnest(['word_length', 'symbols', 'capitals', 'duplicate_lines', 'repeated_words']) AS rule,
+        unnest([0.4, 0.03, 0.05, 0.1, 0.1]::DOUBLE[]) AS min_spread,
+        unnest([
+            word_chars / n_words, n_symbols / n_words, n_capitals / word_chars, n_dup_lines / n_lines,
+            n_repeat_words / n_words
+        ]) AS ratio
+    FROM measured WHERE NOT base_failed
+), pooled AS (
+    SELECT *, [lang, source][1 : depth] AS pool,
+        CASE WHEN ratio > 0 THEN 0.99 * pow(1.01 / 0.99, ceil(ln(ratio) / ln(1.01 / 0.99))) ELSE 0 END AS rounded
+    FROM ratios, range(3) depths(depth)
+), quantiles AS (
+    SELECT pool, rule, quantile_disc(rounded, [0.1, 0.5, 0.9]) AS q
+    FROM pooled GROUP BY pool, rule HAVING count(*) >= 100 OR len(pool) = 0
+), judged AS (
+    SELECT doc_id, rule_no, rule, arg_max(
+        ratio > q[3] + 3 * greatest(q[3] - q[2], min_spread)
+            OR (rule = 'word_length' AND ratio < q[1] - 3 * greatest(q[2] - q[1], min_spread)),
+        depth
+    ) AS failed
+    FROM pooled JOIN quantiles USING (pool, rule) GROUP BY ALL
+), failures AS (
+    SELECT doc_id, list(rule ORDER BY rule_no) AS rules FROM judged WHERE failed GROUP BY doc_id
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+    NOT base_failed AND rules IS NULL AS kept, coalesce(array_to_string(rules, ','), '') AS failed_rules
+FROM measured LEFT JOIN failures USING (doc_id)
+"""
