@@ -1,15 +1,23 @@
 """Reading raw files. All file contents are made up, and many are deliberately broken."""
 
+import csv
+import gzip
+import io
 import math
+from itertools import chain, pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from txnrisk.operators.timeline import TimeSplit
 from txnrisk.plans import ingest
 from txnrisk.runtime import small_table
 from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
-from txnrisk.sources.csv_reader import read_csv
-from txnrisk.sources.raw_csv import has_line_breaks, write_csv
+from txnrisk.sources import csv_records
+from txnrisk.sources.csv_reader import read_csv, read_fields
+from txnrisk.sources.raw_csv import PredictionHeader, write_csv, write_predictions
 
 HEADER = "TransactionID,isFraud,card1,TransactionAmt,card4"
 FAULTY_LINES = {
@@ -46,24 +54,23 @@ def test_round_trip_keeps_text_and_nulls_the_tokens(spark, tmp_path, line_breaks
     rows = list(zip(range(-3, 99), numbers, kept + nulled))
     table = small_table(spark, rows, f"{ID} bigint, id_02 double, device_info string")
     write_csv(table, str(tmp_path / "out"))
-    assert has_line_breaks(table) == bool(line_breaks)
-    read_back = read_csv(spark, str(tmp_path / "out"), IDENTITY_SCHEMA, multi_line=bool(line_breaks))
+    read_back = read_csv(spark, str(tmp_path / "out"), IDENTITY_SCHEMA)
     expected = [(no, n if n in (0.1, 1e-300) else None, text if text in kept else None) for no, n, text in rows]
     assert sorted(map(tuple, read_back.collect())) == expected
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_whole_number_decimals_are_integers_whatever_the_line_ending(spark, csv_file, multi_line):
-    path = csv_file("﻿" + HEADER, "4.0,1.0,13926.0, 2.5 ,visa", "", '5,"0",None,None,x', ending="\r\n")
-    read = read_csv(spark, path, TRANSACTION_SCHEMA, multi_line=multi_line)
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("text", ["x", "x\r\ny"])
+def test_whole_number_decimals_are_integers_whatever_the_line_ending(spark, csv_file, ending, text):
+    lines = "\N{BYTE ORDER MARK}" + HEADER, "4.0,1.0,13926.0, 2.5 ,visa", "", f'5,"0",None,None,"{text}"'
+    read = read_csv(spark, csv_file(*lines, ending=ending), TRANSACTION_SCHEMA)
     assert read.columns == [ID, "is_fraud", "transaction_amt", "card1", "card4"]
-    assert read.collect() == [(4, 1, 2.5, 13926, "visa"), (5, 0, None, None, "x")]
+    assert sorted(read.collect()) == [(4, 1, 2.5, 13926, "visa"), (5, 0, None, None, text)]
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_every_line_is_kept_or_quarantined(spark, csv_file, tmp_path, multi_line):
+def test_every_line_is_kept_or_quarantined(spark, csv_file, tmp_path):
     path = csv_file(HEADER, *FAULTY_LINES, HEADER, *(f"{no},0,1,1.5,a" for no in range(100, 1100)))
-    kept = read_csv(spark, path, TRANSACTION_SCHEMA, str(tmp_path / "aside"), multi_line)
+    kept = read_csv(spark, path, TRANSACTION_SCHEMA, str(tmp_path / "aside"))
     assert sorted(row[ID] for row in kept.collect()) == list(range(100, 1100))
     aside = spark.read.parquet(str(tmp_path / "aside")).collect()
     assert sorted((row.line_text, row.reason) for row in aside) == sorted([*FAULTY_LINES.items(), (HEADER, "bad_key")])
@@ -76,13 +83,64 @@ def test_without_a_quarantine_a_faulty_line_fails_the_job(spark, csv_file, line)
         read_csv(spark, csv_file(HEADER, "1,0,1,1.5,a", line), TRANSACTION_SCHEMA).count()
 
 
-def test_a_file_with_a_stray_quote_is_parsed_once_and_by_many_tasks(spark, spark_conf, csv_file, tmp_path, capsys):
+def test_a_file_is_parsed_once_by_many_tasks_and_without_python(spark, spark_conf, csv_file, capsys):
     spark_conf("spark.sql.files.maxPartitionBytes", "2000")
-    path = csv_file(HEADER, '3,0,1,1.5,7" tab', *(f"{no},0,1,1.5,a" for no in range(1000)))
+    path = csv_file(HEADER, *(f'{no},0,1,1.5,"a,b"' for no in range(1000)))
     rows = read_csv(spark, path, TRANSACTION_SCHEMA).where(f"{ID} > 5")
     rows.explain("formatted")
-    assert capsys.readouterr().out.count("from_csv(") == 1 and rows.rdd.getNumPartitions() > 5
-    assert read_csv(spark, path, TRANSACTION_SCHEMA, str(tmp_path / "aside")).count() == 1000
+    plan = capsys.readouterr().out
+    assert plan.count("from_csv(") == 1 and "Arrow" not in plan and rows.rdd.getNumPartitions() > 5
+
+
+def test_many_tasks_share_a_file_with_line_breaks_and_a_stray_quote_costs_its_own_record(
+    spark, spark_conf, csv_file, tmp_path, monkeypatch
+):
+    notes = ["plain", "two\nlines", '\n",7', "a\r\n\r\nb", "Hello, world\n" * 400, '"\n"']
+    expected = [(no, 0, 1.5, 1, notes[4] if no % 250 == 0 else notes[no % 6][:20]) for no in range(1000)]
+    lines = [as_csv([no, 0, 1, 1.5, note]).removesuffix("\r\n") for no, *_, note in expected]
+    strays = {10: '-1,0,1,1.5,7" tab', 300: '-2,0,1,1.5,"unclosed', 700: '-3,0,1,1.5,ends"', 1003: '-4,0,1,"cut'}
+    for position, line in strays.items():
+        lines.insert(position, line)
+    store, scans = csv_records.materialize, []
+    monkeypatch.setattr(csv_records, "materialize", lambda pieces: scans.append(pieces) or store(pieces))
+    spark_conf("spark.sql.files.maxPartitionBytes", "2000")
+
+    kept = read_csv(spark, csv_file(HEADER, *lines), TRANSACTION_SCHEMA, str(tmp_path / "aside"))
+    assert sorted(kept.collect()) == expected
+    assert {row.line_text for row in spark.read.parquet(str(tmp_path / "aside")).collect()} == set(strays.values())
+    assert scans[0].rdd.getNumPartitions() > 20
+
+
+def as_csv(*records):
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    return text.getvalue()
+
+
+def joined_in_splits(joiner, lines, cuts):
+    """What tasks that start at `cuts` decide, and then the scan over the lines that they left undecided."""
+    bounds = sorted({0, len(lines), *(cut % (len(lines) + 1) for cut in cuts)})
+    pieces = list(chain.from_iterable(joiner.join(iter(lines[a:b]), at_start=a == 0) for a, b in pairwise(bounds)))
+    edges = [text for text, decided in pieces if not decided]
+    texts = [text for text, decided in pieces if decided] + [text for text, _ in joiner.join(iter(edges), True)]
+    return sorted(filter(None, texts))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.text('a",\n\r', max_size=6), st.text('a",\n', max_size=6))), st.lists(st.integers(0)))
+def test_well_formed_records_come_back_whole_wherever_splits_begin(values, cuts):
+    records = [as_csv([first, no, last]).encode() for no, (first, last) in enumerate(values)]
+    lines = b"".join(records).splitlines(keepends=True)
+    assert joined_in_splits(csv_records._Joiner(3, 1, 1000), lines, cuts) == sorted(records)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(['1,"', '"', '1,"a', 'a"', "1,a", "a", '""', '",', "", '1,""'])), st.lists(st.integers(0)))
+def test_broken_files_lose_no_line_and_read_alike_wherever_splits_begin(texts, cuts):
+    joiner, lines = csv_records._Joiner(2, 0, max_bytes=14), [f"{text}\n".encode() for text in texts]
+    whole = [text for text, _ in joiner.join(iter(lines), at_start=True)]
+    assert b"".join(whole) == b"".join(lines)
+    assert joined_in_splits(joiner, lines, cuts) == sorted(whole)
 
 
 def test_undeclared_columns_get_the_narrowest_type_that_loses_nothing(spark, csv_file, tmp_path):
@@ -113,14 +171,62 @@ def test_headers_match_in_any_style_extra_columns_stay_and_the_label_may_be_abse
     assert spark.read.parquet(str(tmp_path / "aside/v000001/transactions")).count() == 1
 
 
-def test_missing_files_keys_and_mixed_headers_fail(spark, csv_file, tmp_path):
+def test_missing_files_missing_keys_and_names_that_match_each_other_fail(spark, csv_file, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv"), TRANSACTION_SCHEMA)
     with pytest.raises(ValueError, match="key column"):
-        read_csv(spark, csv_file("c1", "1"), TRANSACTION_SCHEMA)
-    with pytest.raises(ValueError, match="twice"):
-        read_csv(spark, csv_file(f"{ID},c1,C1"), TRANSACTION_SCHEMA)
-    csv_file(f"{ID},c1,c2", "1,2,3")
-    csv_file(f"{ID},c2,c1", "4,5,6", name="other.csv")
-    with pytest.raises(Exception, match="another header"):
-        read_csv(spark, str(tmp_path / "in"), TRANSACTION_SCHEMA, str(tmp_path / "aside"))
+        read_csv(spark, csv_file(), TRANSACTION_SCHEMA)
+    for twins in ("c1,C1", "my_note,MY-NOTE"):
+        with pytest.raises(ValueError, match="twice"):
+            read_csv(spark, csv_file(f"{ID},{twins}"), TRANSACTION_SCHEMA)
+    csv_file(f"{ID},c1", "1,2")
+    csv_file("c1", "1", name="other.csv")
+    with pytest.raises(ValueError, match="other.csv lacks the key column"):
+        read_csv(spark, str(tmp_path / "in"), TRANSACTION_SCHEMA)
+
+
+@pytest.mark.parametrize("quarantined", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, csv_file, tmp_path, quarantined):
+    csv_file(f"{ID},transaction_amt,dist1,risk_band", "1,10.5,3,1", name="a.csv")
+    csv_file("", "DIST1,TransactionAmt,TRANSACTION-ID,RISK-BAND", "7,999.5,2,2.5", name="b [1] 100%.csv")
+    csv_file(f"note,{ID}", '"two\nlines",3', *["x,no key"] * quarantined, name="c.csv")
+    csv_file(f"{ID},c1", name="header only.csv")
+    csv_file(name="empty.csv")
+    (tmp_path / "in/d.csv.gz").write_bytes(gzip.compress(f"{ID},transaction_amt,dist1,risk_band\n4,1,2,3\n".encode()))
+
+    aside = str(tmp_path / "aside") if quarantined else None
+    read = read_csv(spark, str(tmp_path / "in"), TRANSACTION_SCHEMA, aside)
+    assert read.columns == [ID, "transaction_amt", "dist1", "c1", "risk_band", "note"]
+    assert sorted(read.collect()) == [
+        (1, 10.5, 3, None, 1.0, None),
+        (2, 999.5, 7, None, 2.5, None),
+        (3, None, None, None, None, "two\nlines"),
+        (4, 1, 2, None, 3.0, None),
+    ]
+    if quarantined:
+        assert [row[1:] for row in spark.read.parquet(aside).collect()] == [("x,no key", "bad_key")]
+
+
+def test_every_delivered_column_returns_to_its_own_file(spark, csv_file, tmp_path):
+    deliveries = (
+        csv_file(f"{ID},TransactionDT,note,a.b", *(f'{no},{no},"paid\n{no}",1.5' for no in range(10)), name="t"),
+        csv_file(f"has_identity,Note,{ID},id-01", "yes,seen,2,-5", name="i"),
+    )
+    table, *exports = (str(tmp_path / name) for name in ("joined", "transaction", "identity"))
+    ingest.consolidate_deliveries(spark, *deliveries, table, *exports)
+    stored = spark.read.parquet(table)
+    assert stored.schema["identity_Note"].metadata == {"source": "identity", "delivered_as": "Note"}
+    reloaded = ingest.read_csv_sources(spark, *exports)
+    assert sorted(reloaded.drop("has_identity").collect()) == sorted(stored.drop("has_identity").collect())
+
+    ingest.export_splits(stored.withColumn("added", stored[ID] + 1), TimeSplit.of(stored), str(tmp_path / "splits"))
+    transactions, identities = (read_fields(spark, str(tmp_path / "splits" / kind)) for kind in ("transaction", "identity"))
+    assert transactions.columns == [ID, "transaction_dt", "note", "a.b", "added"]
+    assert identities.columns == [ID, "id_01", "has_identity", "Note"]
+    assert sorted(identities.collect())[1:3] == [("1", None, None, None), ("2", "-5.0", "yes", "seen")]
+
+
+def test_prediction_files_take_the_callers_column_names(spark, tmp_path):
+    scores = small_table(spark, [(7, 0.25)], f"{ID} bigint, score double")
+    write_predictions(scores, str(tmp_path / "out"), PredictionHeader("TransactionID", "isFraud"))
+    assert read_fields(spark, str(tmp_path / "out")).first().asDict() == {"TransactionID": "7", "isFraud": "0.25"}

@@ -18,11 +18,12 @@ from txnrisk.operators.sampling import balanced_sample
 from txnrisk.operators.timeline import SKIPPED_ROWS, TimeSplit, recent_transactions
 from txnrisk.operators.validation import census_totals, faulty_keys, key_census
 from txnrisk.runtime import cached, concurrently, materialize, spread, write_and_read
-from txnrisk.schema import ID, IDENTITY_SCHEMA, LABEL, TIME, TRANSACTION_SCHEMA
+from txnrisk.schema import HAS_IDENTITY, ID, IDENTITY_SCHEMA, LABEL, TIME, TRANSACTION_SCHEMA
 from txnrisk.sources import files
 from txnrisk.sources.csv_reader import read_csv
 from txnrisk.sources.identity_lines import parse_lines
 from txnrisk.sources.keyed_table import KeyedTable
+from txnrisk.sources.origins import IDENTITY, TRANSACTION, Origins
 from txnrisk.sources.raw_csv import write_source_files
 
 # Each keyed input with its key, and the table that holds its transactions.
@@ -41,24 +42,26 @@ class LoadOptions:
     """`rows` asks for a recent working set instead of everything.
 
     `drop_repeats` costs a shuffle of the wide rows; turn it off for files that hold every transaction once.
-    `multi_line` allows line breaks in quoted fields, at the price of one task per file. A faulty line fails the job,
-    unless there is a `quarantine` folder, in which each load then gets a version of its own.
+    A faulty line fails the job, unless there is a `quarantine` folder, in which each load gets a version of its own.
     """
 
     rows: int | None = None
     drop_repeats: bool = True
-    multi_line: bool = False
     quarantine: str | None = None
 
 
 def read_csv_sources(
     spark: SparkSession, transaction_path: str, identity_path: str, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
-    """A pair of raw CSV inputs, joined, with the flag `has_identity`. Files without labels are read as unlabelled."""
+    """A pair of raw CSV inputs, joined, with the flag `has_identity`. Files without labels are read as unlabelled.
+
+    Each column's metadata names its source. Where both sources use a name, the identity column gets the prefix
+    `identity_`.
+    """
     quarantine = options.quarantine and files.new_version(spark, options.quarantine)
 
     def read(name: str, path: str, schema: StructType) -> DataFrame:
-        return read_csv(spark, path, schema, quarantine and f"{quarantine}/{name}", options.multi_line)
+        return read_csv(spark, path, schema, quarantine and f"{quarantine}/{name}")
 
     transactions, identities = concurrently(
         spark,
@@ -67,14 +70,16 @@ def read_csv_sources(
     )
     if quarantine:
         files.publish(spark, quarantine, {"transactions": transaction_path, "identities": identity_path})
-    if LABEL not in transactions.columns:
+    origins = Origins.of_sources(transactions.columns, identities.columns)
+    transactions, identities = origins.as_joined(transactions, TRANSACTION), origins.as_joined(identities, IDENTITY)
+    if LABEL not in transactions.columns + identities.columns:
         transactions = transactions.withColumn(LABEL, F.lit(None).cast("int"))
     if options.drop_repeats:
         transactions = distinct_records(transactions)
     if options.rows is not None:
         # Finding the working set takes several passes, and text is slow to parse.
         transactions = materialize(transactions)
-    return load_recent(transactions, identities, options.rows)
+    return origins.mark(load_recent(transactions, identities, options.rows))
 
 
 def load_recent(
@@ -85,7 +90,7 @@ def load_recent(
         kept = recent_transactions(transactions.select(ID, TIME), rows, skip).select(ID)
         kept = F.broadcast(kept) if rows <= MAX_BROADCAST_ROWS else kept
         transactions, identities = (table.join(kept, ID, "left_semi") for table in (transactions, identities))
-    return join_identity(transactions, identities, flag="has_identity")
+    return join_identity(transactions, identities, flag=HAS_IDENTITY)
 
 
 def load_csv_sources(
@@ -99,15 +104,33 @@ def load_csv_sources(
     return write_and_read(read_csv_sources(spark, transaction_path, identity_path, options), output_path)
 
 
+def consolidate_deliveries(
+    spark: SparkSession,
+    transaction_path: str,
+    identity_path: str,
+    table_path: str,
+    transaction_export: str,
+    identity_export: str,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """Store deliveries of any layouts as the joined table, and export each source from it in a single layout.
+
+    An export holds every transaction, and every column that any of that source's files had.
+    """
+    joined = load_csv_sources(spark, transaction_path, identity_path, table_path, options)
+    write_source_files(joined, transaction_export, identity_export)
+    return joined
+
+
 def ingest_csv(
-    spark: SparkSession, path: str, output_path: str, declared: StructType | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, output_path: str, declared: StructType | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Store the typed records of any CSV files with a transaction id, and quarantine their faulty lines.
 
     Every column is kept. Those that are not `declared` get the narrowest type that loses none of their values.
     """
     quarantine_path = f"{output_path}/quarantine"
-    records = read_csv(spark, path, declared or StructType(), quarantine_path, multi_line, plain_keys=True)
+    records = read_csv(spark, path, declared or StructType(), quarantine_path, plain_keys=True)
     return write_and_read(records, f"{output_path}/records"), spark.read.parquet(quarantine_path)
 
 
@@ -162,8 +185,8 @@ def validate_sources(tables: Mapping[str, DataFrame], output_path: str) -> DataF
 
 def export_splits(history: DataFrame, split: TimeSplit, output_path: str, mode: str = "errorifexists") -> None:
     """Write each split of the joined history as raw files, to `transaction/split=...` and `identity/split=...`."""
-    rows = split.assign(null_non_finite(history))
-    write_source_files(rows, f"{output_path}/transaction", f"{output_path}/identity", ["split"], mode)
+    rows, origins = split.assign(null_non_finite(history)), Origins.of_joined(history)
+    write_source_files(rows, f"{output_path}/transaction", f"{output_path}/identity", ["split"], mode, origins)
 
 
 def export_demo_sample(test: DataFrame, output_path: str, size: int = 50, seed: int = 42) -> DataFrame:

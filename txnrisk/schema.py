@@ -13,6 +13,7 @@ LABEL = "is_fraud"
 TIME = "transaction_dt"
 AMOUNT = "transaction_amt"
 ARRIVAL = "arrival_dt"
+HAS_IDENTITY = "has_identity"
 
 SECONDS_PER_DAY = 86_400
 
@@ -55,7 +56,9 @@ IDENTITY_SCHEMA = StructType(
     + _fields(StringType(), "device_type", "device_info")
 )
 
-LABEL_SCHEMA = StructType(_fields(LongType(), ID) + _fields(IntegerType(), LABEL))
+# The live feed and its labels arrive apart, each row with its time of arrival.
+LIVE_SCHEMA = StructType([StructField(ARRIVAL, LongType()) if f.name == LABEL else f for f in TRANSACTION_SCHEMA])
+LABEL_SCHEMA = StructType(_fields(LongType(), ID, ARRIVAL) + _fields(IntegerType(), LABEL))
 
 PREDICTION_TEXT_SCHEMA = StructType(_fields(LongType(), ID) + _fields(StringType(), "model_name", "score_text"))
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from txnrisk.functions.values import quoted
 from txnrisk.runtime import concurrently
-from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
+from txnrisk.schema import ID
 from txnrisk.sources import files
+from txnrisk.sources.origins import SOURCES, Origins
 
 # A quoted or a bare field. Possessive quantifiers keep matching linear on long lines.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
@@ -25,6 +26,14 @@ FORMAT = {
 }
 
 
+@dataclass(frozen=True)
+class PredictionHeader:
+    """What a prediction file calls its two columns."""
+
+    id_name: str = ID
+    score_name: str = "score"
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write CSV part files; null and empty text become empty fields. `mode` is a Spark save mode."""
     rows.write.options(**FORMAT, emptyValue="").partitionBy(*partition_by).mode(mode).csv(path)
@@ -39,41 +48,29 @@ def write_lines(lines: DataFrame, header: Sequence[str], path: str) -> None:
     dealt.sortWithinPartitions(F.desc("is_header")).select("line_text").write.text(path)
 
 
-def has_line_breaks(*tables: DataFrame) -> bool:
-    """Whether any text in the tables spans lines, so that their CSV files have to be read with `multi_line`."""
-    texts = ((rows, [quoted(name) for name, kind in rows.dtypes if kind == "string"]) for rows in tables)
-    return any(not rows.where(F.concat_ws("", *names).rlike(r"[\r\n]")).isEmpty() for rows, names in texts)
-
-
-def read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read back what `write_csv` wrote: every field as text under its header name; only empty fields are null."""
-    header = spark.read.options(**FORMAT, recursiveFileLookup=True).csv(files.require(spark, path, "CSV input")).columns
-    schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**FORMAT, multiLine=multi_line, mode="FAILFAST").schema(schema).csv(path)
-
-
 def write_source_files(
     joined: DataFrame,
     transaction_path: str,
     identity_path: str,
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
+    origins: Origins | None = None,
 ) -> None:
-    """Split joined rows back into a transaction and an identity output, each holding every row."""
-
-    def writer(schema: StructType, path: str):
-        present = set(joined.columns)
-        columns = [name for name in schema.names if name in present]
-        return lambda: write_csv(joined.select(*columns, *partition_by), path, partition_by, mode)
-
-    concurrently(
-        joined.sparkSession, writer(TRANSACTION_SCHEMA, transaction_path), writer(IDENTITY_SCHEMA, identity_path)
+    """Split joined rows back into a transaction and an identity output, each holding every row.
+
+    Every delivered column returns to its source under its delivered name, as `origins` or the table's metadata say.
+    """
+    origins = origins or Origins.of_joined(joined.drop(*partition_by))
+    writers = (
+        partial(write_csv, origins.as_delivered(joined, source, *partition_by), path, partition_by, mode)
+        for source, path in zip(SOURCES, (transaction_path, identity_path), strict=True)
     )
+    concurrently(joined.sparkSession, *writers)
 
 
-def write_predictions(scores: DataFrame, path: str, score_name: str = "score") -> None:
+def write_predictions(scores: DataFrame, path: str, header: PredictionHeader = PredictionHeader()) -> None:
     """Write each transaction's id and fraud probability."""
-    write_csv(scores.select(ID, F.col("score").alias(score_name)), path)
+    write_csv(scores.select(ID, "score").toDF(header.id_name, header.score_name), path)
 
 
 def read_predictions(spark: SparkSession, path: str, score_type: str = "double") -> DataFrame:
