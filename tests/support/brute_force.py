@@ -62,6 +62,27 @@ def components(edges):
     return {vertex: root(vertex) for vertex in list(parent)}
 
 
+def screened(table):
+    """The verdicts on the columns of a pandas table, comparing one pair at a time."""
+
+    def correlation(one, other):
+        both = ~np.isnan(one + other)
+        pair = [values[both].astype(np.longdouble) for values in (one, other)]
+        return round(float(np.corrcoef(pair)[0, 1]), 9) if all(len(set(values)) > 1 for values in pair) else 0
+
+    kept, verdicts = {}, []
+    for name in table.nunique().sort_values(ascending=False, kind="stable").index:
+        values, missing, distinct = table[name].to_numpy(float), table[name].isna().sum(), table[name].nunique()
+        covers = ((other, correlation(values, kept[other])) for other in kept)
+        if 100 * missing > 85 * len(table) or distinct < 2:
+            verdict = "sparse" if 100 * missing > 85 * len(table) else "constant", None, None
+        else:
+            verdict = next((("redundant", *cover) for cover in covers if abs(cover[1]) > 0.75), ("kept", None, None))
+        kept |= {name: values} if verdict[0] == "kept" else {}
+        verdicts.append((name, missing, distinct, *verdict))
+    return pd.DataFrame(verdicts, columns="column_name missing_count distinct_count status covered_by correlation".split())
+
+
 class BruteForce:
     def __init__(self, folder):
         self.database = duckdb.connect()
@@ -196,6 +217,10 @@ class BruteForce:
     def select_features(self):
         return self.sql("joined_history")[[ID, LABEL, *NUMBERS, *CODES]]
 
+    def screen_features(self):
+        joined = self.sql("joined_history").merge(self.sql("time_split").query("split == 'train'")[[ID]])
+        return screened(joined.select_dtypes("number").drop(columns=[ID, TIME, LABEL]))
+
     def graph_feature_view(self):
         return self.history[[ID, "split", LABEL, *NUMBERS, *CODES]]
 
@@ -304,6 +329,37 @@ class BruteForce:
     def stream_tree_scores(self):
         return self.tree_scored.query("is_new")[[ID, TIME, "score"]].eval("flagged = score > 0.5")
 
+    def refit_regularised_trees(self):
+        view, labels = self.tree_view[self.rows.split == "train"], self.rows.query("split == 'train'")[LABEL].to_numpy()
+        base = math.log(labels.mean() / (1 - labels.mean()))
+        margins, records = np.full(len(labels), base), []
+
+        def refitted(nodes, no, rows, p):
+            """(node number, rows, weight, gain, step) of the surviving nodes from this one down."""
+
+            def sums(chosen):
+                return (p - labels)[chosen].sum(), (p * (1 - p))[chosen].sum()
+
+            node, (g, h) = nodes[no], sums(rows)
+            as_leaf = [(no, rows, h, None, -0.05 * g / (h + 1))]
+            if node["feature"] is None:
+                return as_leaf
+            below = np.asarray(view.get(node["feature"], 0) < node["threshold"])
+            yes, no_rows = rows & below, rows & ~below
+            if min(sums(yes)[1], sums(no_rows)[1]) < 1:
+                return as_leaf
+            gain = sum(part**2 / (weight + 1) for part, weight in (sums(yes), sums(no_rows))) - g**2 / (h + 1)
+            beneath = refitted(nodes, node["yes_node"], yes, p) + refitted(nodes, node["no_node"], no_rows, p)
+            return as_leaf if len(beneath) == 2 and gain < 0.1 else [(no, rows, h, gain, None), *beneath]
+
+        used = f"FROM saved_trees WHERE round_no <= {self.settings('trees')['best_round']} ORDER BY round_no"
+        for round_no, nodes in self.database.execute(f"SELECT round_no, nodes {used}").fetchall():
+            chances, offset = 1 / (1 + np.exp(-margins)), 0 if records else base
+            for no, rows, weight, gain, step in refitted(nodes, 0, np.ones(len(labels), bool), chances):
+                margins[rows] += step or 0
+                records.append((round_no, no, rows.sum(), weight, gain, None if step is None else step + offset))
+        return pd.DataFrame(records, columns="round_no node_no row_count node_weight gain leaf_value".split())
+
     def tree_round_auc(self):
         records, best, idle = [], None, 0
         for round_no, margins in enumerate(self.margins.T):
