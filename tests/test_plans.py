@@ -1,12 +1,14 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from txnrisk.operators.ordering import running_totals
 from txnrisk.queries import common, drift, evaluation, exploration, graph, preparation, review
 from txnrisk.schema import ID
+from txnrisk.sources import lookup as lookups
 from txnrisk.sources.lookup import HashedLookup, Lookup
 from txnrisk.sources.tables import SourceTables
 
@@ -65,7 +67,10 @@ def test_a_batch_reads_only_its_pages_of_a_lookup_and_shuffles_only_its_records(
     assert dict(joined.collect()) == {-5: None, 30: 10, 31: None, 2997: 999, 9999: None}
 
 
-def test_a_batch_reads_at_most_one_page_per_key_of_a_hashed_lookup(spark, plan_of):
+@pytest.mark.parametrize("point_lookups", [1, 100])
+def test_a_batch_reads_at_most_one_page_per_key_of_a_hashed_lookup(spark, plan_of, monkeypatch, point_lookups):
+    monkeypatch.setattr(lookups, "MAX_POINT_LOOKUPS", point_lookups)
+    monkeypatch.setattr(lookups, "KEYS_PER_SCAN", 3)
     cards = spark.range(1000).selectExpr("'card ' || id AS entity", "id AS value")
     lookup = HashedLookup(cards, "entity", page_rows=50)
     batch = spark.createDataFrame([("card 7",), ("card 7",), ("card 999",), ("unknown",), (None,)], "entity string")
@@ -76,6 +81,25 @@ def test_a_batch_reads_at_most_one_page_per_key_of_a_hashed_lookup(spark, plan_o
     assert HashedLookup(cards.limit(0), "entity").join(batch, "inner").collect() == []
 
 
+@pytest.mark.skipif(not Path("/proc/self/io").exists(), reason="needs the kernel's count of bytes read")
+def test_the_bytes_that_a_batch_reads_stay_level_when_a_hashed_lookup_grows_tenfold(spark):
+    counters = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/io")
+    batch = spark.range(0, 4000, 200).selectExpr("'card ' || id AS entity")
+
+    def bytes_read(entities):
+        noise = "array_join(transform(sequence(1, 16), no -> sha2(id || ':' || no, 512)), '') AS heard"
+        lookup = HashedLookup(spark.range(entities).selectExpr("'card ' || id AS entity", noise), "entity")
+        readings = []
+        # The first lookup also loads classes from disk.
+        for _ in range(2):
+            assert len(lookup.join(batch, "inner").collect()) == 20
+            readings.append(int(counters.read_text().split()[1]))
+        return readings[1] - readings[0]
+
+    small, large = bytes_read(4_000), bytes_read(40_000)
+    assert large < 1.6 * small and large < 40_000 * 2048 / 15
+
+
 @pytest.mark.parametrize(
     "query",
     [
