@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import fitting
+from txnrisk.operators import fitting, preprocessing
 from txnrisk.operators.fitting import fit_numeric
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.plans import preprocess
@@ -58,7 +58,9 @@ def test_reloaded_state_encodes_alike(spark, state, tmp_path):
     assert Preprocessor.load(spark, str(tmp_path)).transform(later).collect() == state.transform(later).collect()
 
 
-def test_large_vocabularies_are_joined_with_the_same_result(spark, state, monkeypatch):
+@pytest.mark.parametrize("dictionary_bytes", [0, 400, 10_000])
+def test_large_vocabularies_are_looked_up_or_joined_with_the_same_result(spark, state, monkeypatch, dictionary_bytes):
+    monkeypatch.setattr(preprocessing, "MAX_DICTIONARY_BYTES", dictionary_bytes)
     monkeypatch.setattr(fitting, "MAX_INLINE_CATEGORIES", 2)
     joined = Preprocessor.fit(small_table(spark, TRAIN, SCHEMA), FEATURES, max_one_hot=2)
     later = small_table(spark, LATER, SCHEMA)
@@ -66,6 +68,21 @@ def test_large_vocabularies_are_joined_with_the_same_result(spark, state, monkey
     assert sorted(joined.transform(later).collect()) == state.transform(later).collect()
 
 
+def test_features_with_ten_thousand_categories_share_one_broadcast_and_shuffle_nothing(spark, tmp_path, capsys):
+    rows = spark.range(12_000).selectExpr("id AS transaction_id", "'card ' || id AS card", "double(-1 - id) AS device")
+    Preprocessor.fit(rows.where("transaction_id < 10000"), Features((), ("card", "device"))).save(str(tmp_path / "state"))
+    state, tracker = Preprocessor.load(spark, str(tmp_path / "state")), spark.sparkContext.statusTracker()
+
+    jobs = set(tracker.getJobIdsForGroup())
+    encoded = state.transform(rows)
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+    cards = {card: code for code, card in enumerate(sorted(range(10_000), key=str))}
+    assert sorted(encoded.collect()) == [(no, cards.get(no, -1), max(9_999 - no, -1)) for no in range(12_000)]
+    encoded.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("- BroadcastExchange") == plan.count("ReusedExchange") == 1 and "partitioning" not in plan
+
+
 def test_unusable_inputs_are_rejected(spark, state, tmp_path):
     later = small_table(spark, LATER, SCHEMA)
     with pytest.raises(ValueError, match="lacks"):

@@ -21,7 +21,7 @@ MISSING_CATEGORY = "missing"
 STRATEGIES = ("median", "mean", "most_frequent", "constant")
 VOCABULARY_SCHEMA = "feature string, category string, code int, train_rows bigint"
 
-# Vocabularies up to this size become part of the query plan; larger ones are joined.
+# Vocabularies up to this size become part of the query plan; larger ones are looked up in a table.
 MAX_INLINE_CATEGORIES = 256
 
 
@@ -43,13 +43,17 @@ class NumericState:
 
 @dataclass(frozen=True)
 class CategoryState:
-    """How one categorical feature is encoded. `categories` is in code order, or None if too long to hold."""
+    """How one categorical feature is encoded. `categories` is in code order, or None if too long to hold.
+
+    `category_bytes` is the length of all categories together, or None if it was not recorded.
+    """
 
     feature: str
     category_count: int
     categories: Sequence[str] | None
     one_hot: bool
     embedding_width: int
+    category_bytes: int | None = None
 
 
 def fill_values(
@@ -130,7 +134,8 @@ def category_states(
 ) -> list[CategoryState]:
     held = max(MAX_INLINE_CATEGORIES, max_one_hot)
     first_categories = F.sort_array(F.collect_list(F.when(F.col("code") < held, F.struct("code", "category"))))
-    summary = vocabulary.groupBy("feature").agg(F.count("*"), first_categories["category"])
+    text_bytes = F.sum(F.octet_length("category"))
+    summary = vocabulary.groupBy("feature").agg(F.count("*"), first_categories["category"], text_bytes)
     states = {
         feature: CategoryState(
             feature,
@@ -138,8 +143,9 @@ def category_states(
             categories=categories if count <= held else None,
             one_hot=count <= max_one_hot,
             embedding_width=min(max_embedding_width, max(2, count // 2)),
+            category_bytes=size,
         )
-        for feature, count, categories in summary.collect()
+        for feature, count, categories, size in summary.collect()
     }
     if features and not states:
         raise ValueError("cannot fit on an empty table")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from txnrisk.sources import files
 UNSEEN_CODE = -1
 MAX_ONE_HOT_CATEGORIES = 10
 MAX_EMBEDDING_WIDTH = 32
+# Large vocabularies share one broadcast dictionary of at most this size, counting the overhead of each entry.
+MAX_DICTIONARY_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 96
 
 
 @dataclass(frozen=True)
@@ -145,15 +149,36 @@ class Preprocessor:
         require_columns(rows, self.features.columns)
         require_numbers(rows, self.features.numeric)
         types, encoded = dict(rows.dtypes), {state.feature: state.scaled_sql() for state in self.numeric}
+        in_dictionary = self._dictionary_features()
         for no, state in enumerate(self.categorical):
             category = f"coalesce({text_sql(quoted(state.feature), types[state.feature])}, '{MISSING_CATEGORY}')"
-            if state.categories is None:
-                rows = self._join_code(rows, state.feature, F.expr(category), f"_code{no}")
-                encoded[state.feature] = f"coalesce(_code{no}, {UNSEEN_CODE})"
-            else:
+            if state.categories is not None:
                 encoded[state.feature] = f"int(array_position({text_array_sql(state.categories)}, {category}) - 1)"
+                continue
+            if state.feature in in_dictionary:
+                entry = F.expr(f"'{in_dictionary.index(state.feature) + 1}:' || {category}")
+                dictionary = self._dictionary(in_dictionary).toDF("_entry", f"_code{no}")
+                rows = rows.join(F.broadcast(dictionary), entry == F.col("_entry"), "left").drop("_entry")
+            else:
+                rows = self._join_code(rows, state.feature, F.expr(category), f"_code{no}")
+            encoded[state.feature] = f"coalesce(_code{no}, {UNSEEN_CODE})"
         return rows, encoded
 
+    def _dictionary_features(self) -> list[str]:
+        """The large vocabularies that fit into the dictionary, smallest first. Their sizes are known from the fit."""
+        sizes = {
+            state.feature: 2 * state.category_bytes + _BYTES_PER_ENTRY * state.category_count
+            for state in self.categorical
+            if state.categories is None and state.category_bytes is not None
+        }
+        in_order = sorted(sizes, key=sizes.get)
+        return in_order[: sum(total <= MAX_DICTIONARY_BYTES for total in accumulate(map(sizes.get, in_order)))]
+
+    def _dictionary(self, features: Sequence[str]) -> DataFrame:
+        """(entry, code). The feature is part of the entry, so all features join the same table and share its broadcast."""
+        place = f"array_position({text_array_sql(features)}, feature)"
+        return self.vocabulary.where(F.col("feature").isin(features)).selectExpr(f"{place} || ':' || category", "code")
+
     def _tree_encodings(self) -> list[tuple[str, int, str]]:
         """Each encoded tree column's name, the number of its feature, and its SQL over `codes`."""
         states = list(enumerate(self.categorical))
@@ -167,6 +192,7 @@ class Preprocessor:
         return ordinals + indicators
 
     def _join_code(self, rows: DataFrame, feature: str, category: Column, name: str) -> DataFrame:
+        """A vocabulary too large to broadcast is joined, with the most frequent categories spread over many tasks."""
         known = self.vocabulary.where(F.col("feature") == feature).withColumnRenamed("category", "_category")
         keyed = rows.withColumn("_category", category)
         # A stream cannot be counted, so the categories that were hot in training stand in.
