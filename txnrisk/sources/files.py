@@ -42,6 +42,18 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def summary(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The path in full, and the number and total length of the files that it names; it may be a glob pattern."""
+    system, location = _locate(spark, path)
+    found = [location] if system.exists(location) else [match.getPath() for match in system.globStatus(location) or ()]
+    contents = [system.getContentSummary(match) for match in found]
+    return {
+        "path": qualified(spark, path),
+        "files": sum(content.getFileCount() for content in contents),
+        "bytes": sum(content.getLength() for content in contents),
+    }
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path`, which may be a glob pattern, or raise FileNotFoundError if nothing is there."""
     system, location = _locate(spark, path)
@@ -71,6 +83,24 @@ def short_lived_folder(spark: SparkSession, parent: str, purpose: str) -> Iterat
         system.cancelDeleteOnExit(location)
 
 
+class OwnFolder:
+    """A folder that is created here and now, and may therefore be removed again. It must not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+
+    @classmethod
+    def within(cls, spark: SparkSession, parent: str) -> OwnFolder:
+        return cls(spark, f"{parent}/{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file, which appears whole or not at all."""
     system, target = _locate(spark, path)

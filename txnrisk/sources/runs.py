@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import time
+from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, Protocol
 from urllib.parse import quote
@@ -31,6 +33,9 @@ TABLE_SCHEMAS = {
 
 TREE_MODEL = "trees"
 
+# The current revision of a run, and the one before it for the readers that are still on their way through it.
+KEPT_REVISIONS = 2
+
 
 class RunTables(Protocol):
     """Anything that yields the tables of `TABLE_SCHEMAS` by name: a `RunStore`, or a folder of `SourceTables`."""
@@ -38,16 +43,29 @@ class RunTables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
+@dataclass
+class _Revision:
+    """The folders of one save, that of its settings first."""
+
+    number: int
+    folders: dict[str, files.OwnFolder]
+    complete: bool = False
+
+
 class RunStore:
     """A folder with one subfolder per run.
 
     Every save is a new revision. Its settings are written last and readers follow the newest settings, so a run
     that is stopped while saving stays usable as it was before.
+
+    A store retires the revisions that it wrote itself once `KEPT_REVISIONS` newer ones are complete, so a run does not
+    grow with the number of saves. It never touches what it found in the folder.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._written: defaultdict[str, list[_Revision]] = defaultdict(list)
 
     def __getitem__(self, name: str) -> DataFrame:
         """One table across all runs, each at its current revision."""
@@ -57,15 +75,16 @@ class RunStore:
 
     def save(self, run_id: str, settings: Mapping[str, Any], **tables: DataFrame) -> None:
         """Store a revision of one run. `tables` are model-sized, and named and laid out as in `TABLE_SCHEMAS`."""
-        labels = {"run_id": F.lit(run_id), "revision": F.lit(time.time_ns())}
+        config = json.dumps({**settings, "run_id": run_id}, indent=2, allow_nan=False)
+        revision = self._new_revision(run_id, ["saved_runs", *tables])
 
         def write(name: str, rows: DataFrame) -> None:
-            folder = f"{self.path}/run={quote(run_id, safe='')}/table={name}"
-            rows.withColumns(labels).coalesce(1).write.mode("append").parquet(folder)
+            rows.withColumn("run_id", F.lit(run_id)).coalesce(1).write.parquet(revision.folders[name].path, "append")
 
-        config = json.dumps({**settings, "run_id": run_id}, indent=2, allow_nan=False)
         concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
         write("saved_runs", small_table(self.spark, [(config,)], TABLE_SCHEMAS["saved_runs"]))
+        revision.complete = True
+        self._retire(self._written[run_id])
 
     def import_runs(self, saved_runs: DataFrame, saved_weights: DataFrame, saved_trees: DataFrame) -> None:
         """Store every run in the tables, complete or not. Trees without a `run_id` go to each tree run."""
@@ -76,14 +95,30 @@ class RunStore:
         labels = {"revision": F.lit(time.time_ns()), "run": F.url_encode("run_id")}
         for name, rows in (("saved_weights", saved_weights), ("saved_trees", saved_trees), ("saved_runs", saved_runs)):
             labelled = rows.withColumns({**labels, "table": F.lit(name)})
-            labelled.write.mode("append").partitionBy("run", "table").parquet(self.path)
+            labelled.write.mode("append").partitionBy("run", "table", "revision").parquet(self.path)
+
+    def _new_revision(self, run_id: str, tables: list[str]) -> _Revision:
+        """Numbered by the clock, but always above the one before, or a clock set back would retire the current one."""
+        number = max([time.time_ns(), *(earlier.number + 1 for earlier in self._written[run_id])])
+        paths = {name: f"{self.path}/run={quote(run_id, safe='')}/table={name}/revision={number}" for name in tables}
+        revision = _Revision(number, {name: files.OwnFolder(self.spark, path) for name, path in paths.items()})
+        self._written[run_id].append(revision)
+        return revision
+
+    @staticmethod
+    def _retire(revisions: list[_Revision]) -> None:
+        """Settings go first, so that a stop halfway never leaves settings without their tables."""
+        while sum(revision.complete for revision in revisions[1:]) >= KEPT_REVISIONS:
+            for folder in revisions.pop(0).folders.values():
+                folder.remove()
 
     def _all_revisions(self, name: str) -> DataFrame:
-        schema = f"run_id string, revision bigint, {TABLE_SCHEMAS[name]}"
+        schema = f"run_id string, {TABLE_SCHEMAS[name]}, revision bigint"
         if not files.exists(self.spark, self.path):
             return small_table(self.spark, [], schema)
-        stored = self.spark.read.schema(f"{schema}, run string, table string").parquet(self.path)
-        return stored.where(F.col("table") == name).drop("run", "table")
+        # Another job may retire its own superseded revisions while these are read.
+        reader = self.spark.read.schema(f"{schema}, run string, table string").option("ignoreMissingFiles", True)
+        return reader.parquet(self.path).where(F.col("table") == name).drop("run", "table")
 
 
 def rows_of_run(tables: RunTables, name: str, run_id: str) -> DataFrame:
