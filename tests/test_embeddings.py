@@ -21,15 +21,27 @@ def many_categories(spark):
     return rows, Preprocessor.fit(rows, Features(categorical=("m1",)))
 
 
-def test_every_category_is_encoded_differently_or_the_network_is_refused(many_categories):
+def test_two_million_categories_are_each_encoded_differently_by_a_small_network(spark, many_categories):
+    state = many_categories[1]
+    huge = replace(state, categorical=[replace(state.categorical[0], category_count=2_000_000)])
+    network = Network.seeded(replace(SMALL, hidden_channels=2), huge)
+    view = spark.range(-1, 2_000_000).selectExpr("CAST(array() AS array<double>) AS numbers", "array(int(id)) AS codes")
+    assert view.select(network.transaction_vectors(packed=True)).distinct().count() == 2_000_001
+    assert sum(tensor.size for tensor in network.weights.values()) < 1000
+
+
+def test_drawn_and_tabulated_categories_are_encoded_alike(many_categories, monkeypatch):
     rows, state = many_categories
-    vectors = state.graph_view(rows).select(Network.seeded(SMALL, state).transaction_vectors())
-    assert vectors.distinct().count() == 20_000
-    with pytest.raises(ValueError, match="m1 are too many"):
-        Network.seeded(SMALL, replace(state, categorical=[replace(state.categorical[0], category_count=10**7)]))
+    drawn = Network.seeded(SMALL, state)
+    monkeypatch.setattr("txnrisk.models.gnn.network.MAX_TABULATED_CATEGORIES", 20_000)
+    both = (network.transaction_vectors() for network in (drawn, Network.seeded(SMALL, state)))
+    vectors = np.array(state.graph_view(rows).select(*both).collect())
+    np.testing.assert_allclose(vectors[:, 0], vectors[:, 1], atol=1e-12)
+    assert len(np.unique(vectors[:, 0], axis=0)) == 20_000
 
 
-def test_stored_tables_hold_the_distinct_normal_vectors_that_a_network_uses(spark, many_categories):
+def test_stored_tables_hold_the_distinct_normal_vectors_that_a_network_uses(spark, many_categories, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.gnn.network.MAX_TABULATED_CATEGORIES", 20_000)
     state = many_categories[1]
     cards = spark.range(5000).selectExpr("'card_id' AS entity_type", "string(id) AS entity_key", "id AS node_index")
     network, tables = Network.seeded(SMALL, state, seed=7), to_pandas(embedding_tables(state, cards, 32, seed=7))

@@ -7,6 +7,7 @@ same vector for it, an entity keeps its own when the graph grows, and no table h
 from __future__ import annotations
 
 import zlib
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -41,24 +42,31 @@ def normal_vectors(salts: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
 
 
-def embedding_tables(state: Preprocessor, entities: DataFrame, entity_width: int, seed: int) -> DataFrame:
-    """The vectors that a network seeded alike uses, as rows of (embedding_name, row_no, member_key, vector).
+def category_tables(state: Preprocessor, seed: int) -> DataFrame:
+    """Every categorical feature's seeded vectors, as rows of (embedding_name, row_no, member_key, vector).
 
-    A feature's row 0, without a key, is for unseen values, and a category's row follows its code. `entities` are
-    numbered nodes, whose index is their row.
+    A feature's row 0, without a key, is for unseen values, and a category's row follows its code.
     """
-    widths = {s.feature: s.embedding_width for s in state.categorical} | dict.fromkeys(ENTITY_TYPES, entity_width)
+    unseen = small_table(state.vocabulary.sparkSession, zip(state.features.categorical), "feature string")
+    categories = state.vocabulary.unionByName(unseen, allowMissingColumns=True)
+    members = categories.selectExpr("feature", "zeroifnull(code + 1L) AS row_no", "category", "row_no AS member")
+    return _with_vectors(members, {s.feature: s.embedding_width for s in state.categorical}, seed)
+
+
+def embedding_tables(state: Preprocessor, entities: DataFrame, entity_width: int, seed: int) -> DataFrame:
+    """The vectors that a network seeded alike uses: the `category_tables`, and a row for each numbered entity node."""
+    nodes = entities.selectExpr("entity_type", "node_index", "entity_key", checksum_sql("entity_key"))
+    return category_tables(state, seed).union(_with_vectors(nodes, dict.fromkeys(ENTITY_TYPES, entity_width), seed))
+
+
+def _with_vectors(members: DataFrame, widths: Mapping[str, int], seed: int) -> DataFrame:
     salts = {name: component_salts(seed, name, width) for name, width in widths.items()}
 
     @F.arrow_udf("array<double>")
-    def vector(names: pa.Array, members: pa.Array) -> pa.Array:
+    def vector(names: pa.Array, numbers: pa.Array) -> pa.Array:
         rows = {name: np.flatnonzero(pc.equal(names, name)) for name in salts}
-        vectors = [to_lists(normal_vectors(salts[name], members.to_numpy()[own])) for name, own in rows.items()]
+        vectors = [to_lists(normal_vectors(salts[name], numbers.to_numpy()[own])) for name, own in rows.items()]
         return pa.concat_arrays(vectors).take(np.concatenate(list(rows.values())).argsort())
 
-    unseen = small_table(entities.sparkSession, zip(state.features.categorical), "feature string")
-    categories = state.vocabulary.unionByName(unseen, allowMissingColumns=True).selectExpr(
-        "feature AS embedding_name", "zeroifnull(code + 1L) AS row_no", "category AS member_key", "row_no AS member"
-    )
-    nodes = entities.selectExpr("entity_type", "node_index", "entity_key", checksum_sql("entity_key"))
-    return categories.union(nodes).withColumn("vector", vector("embedding_name", "member")).drop("member")
+    named = members.toDF("embedding_name", "row_no", "member_key", "member")
+    return named.withColumn("vector", vector("embedding_name", "member")).drop("member")

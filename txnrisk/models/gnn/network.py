@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -29,8 +30,9 @@ LAYER_TYPES: dict[str, type[Layer]] = {
     "TYPED_GAT": TypedAttentionLayer,
 }
 
-# Category embeddings travel to every task with the weights, so all of them together may not exceed 256 MB.
-MAX_CATEGORY_EMBEDDING_VALUES = 2**25
+# A feature's embedding travels with the weights as a table up to this size. Beyond it, tasks draw the same vectors
+# from its salts, so there is no limit to the number of categories.
+MAX_TABULATED_CATEGORIES = 1_024
 
 
 @dataclass(frozen=True)
@@ -105,10 +107,10 @@ class Network:
     @classmethod
     def seeded(cls, architecture: Architecture, state: Preprocessor, seed: int = 42) -> Network:
         """Standard normal embeddings, zero biases, and matrices drawn uniformly within 1 / sqrt(inputs)."""
-        if sum((s.category_count + 1) * s.embedding_width for s in state.categorical) > MAX_CATEGORY_EMBEDDING_VALUES:
-            largest = max(state.categorical, key=lambda s: s.category_count)
-            raise ValueError(f"the {largest.category_count} categories of {largest.feature} are too many to embed")
-        sizes = {s.feature: (s.category_count + 1, s.embedding_width) for s in state.categorical}
+        sizes = {
+            s.feature: (s.category_count + 1 if s.category_count <= MAX_TABULATED_CATEGORIES else None, s.embedding_width)
+            for s in state.categorical
+        }
         sizes |= dict.fromkeys(ENTITY_TYPES, (architecture.entity_rows, architecture.embedding_dim_other))
         random, weights = np.random.default_rng(seed), {}
         for name, (rows, width) in sizes.items():
@@ -149,13 +151,13 @@ class Network:
 
     def transaction_vectors(self, packed: bool = False) -> Column:
         """Each row's first hidden vector, as an expression over the graph view. Embedding row 0 means unseen."""
-        tables = [self.weights[f"embed.{name}"] for name in self.features.categorical]
+        embedders = [_embedder(self.weights, name) for name in self.features.categorical]
         matrix, bias = self.weights["project.transaction.weight"], self.weights["project.transaction.bias"]
 
         @F.arrow_udf("binary" if packed else "array<double>")
         def encode(numbers: pa.Array, codes: pa.Array) -> pa.Array:
             rows = to_matrix(codes).T + 1
-            embedded = [table.take(row, axis=0, mode="clip") for table, row in zip(tables, rows, strict=True)]
+            embedded = [embed(row) for embed, row in zip(embedders, rows, strict=True)]
             vectors = np.hstack([to_matrix(numbers), *embedded]) @ matrix.T + bias
             return pack(vectors) if packed else to_lists(vectors)
 
@@ -196,7 +198,14 @@ def _embedding_name(weights: Tensors, name: str) -> str:
     return f"salts.{name}" if f"salts.{name}" in weights else f"embed.{name}"
 
 
+def _embedder(weights: Tensors, feature: str) -> Callable[[np.ndarray], np.ndarray]:
+    """From row numbers to a categorical feature's vectors. Numbers beyond a table take its last row."""
+    if (salts := weights.get(f"salts.{feature}")) is not None:
+        return partial(normal_vectors, salts)
+    return partial(np.take, weights[f"embed.{feature}"], axis=0, mode="clip")
+
+
 def _input_widths(features: Features, weights: Tensors) -> dict[str, int]:
-    embedded = sum(weights[f"embed.{name}"].shape[1] for name in features.categorical)
+    embedded = sum(weights[_embedding_name(weights, name)].shape[1] for name in features.categorical)
     entities = {name: weights[_embedding_name(weights, name)].shape[1] for name in ENTITY_TYPES}
     return {"transaction": len(features.numeric) + embedded, **entities}

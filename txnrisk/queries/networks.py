@@ -7,17 +7,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.keys import ENTITY, KEY_SOURCE_COLUMNS, with_entity_keys
+from txnrisk.functions.keys import CARD, ENTITY, KEY_SOURCE_COLUMNS, with_entity_keys
 from txnrisk.models.gnn import scoring
 from txnrisk.models.gnn.layers import RELATION_COUNT
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.training import TrainingSettings
 from txnrisk.operators.graph import count_known_entities, distinct_entities, entity_nodes, homogeneous_graph
 from txnrisk.operators.metrics import flagged
+from txnrisk.operators.preprocessing import UNSEEN_CODE
 from txnrisk.plans import networks
+from txnrisk.plans.embeddings import EmbeddingModel, learn_and_predict
 from txnrisk.queries import common
 from txnrisk.runtime import concurrently, scratch_folder, write_and_read
-from txnrisk.schema import CATEGORICAL_FEATURES, ID, MODEL_FEATURES, TIME, Features
+from txnrisk.schema import CATEGORICAL_FEATURES, ID, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TIME, Features
 from txnrisk.sources.runs import RunStore, list_runs
 from txnrisk.sources.tables import SourceTables
 
@@ -26,6 +28,8 @@ WIDE_RUN, WIDE_ARCHITECTURE = "sage_wide", Architecture("SAGE", hidden_channels=
 SMALL_RUNS = {"SAGE": "sage_small", "GAT": "attention_small", "RGCN": "relational_small"}
 SMALL_WIDTH = 16
 
+EMBEDDED_FEATURES = Features(NUMERIC_FEATURES, (*CATEGORICAL_FEATURES, "card_id", "device_info", "id_31", "p_emaildomain"))
+
 SAMPLED_TRAINING = TrainingSettings(batch_size=2_048)
 
 
@@ -37,6 +41,27 @@ def run_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_runs(store)
 
 
+def learn_category_embeddings(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Learn embeddings for the usual categories and for cards, devices, browsers and mail domains; score the feed.
+
+    Each new transaction comes with its card's code, and the number of its categories that training never saw.
+    """
+    tables, folder = SourceTables(spark, data_dir), scratch_folder(spark, "embeddings")
+    columns = EMBEDDED_FEATURES.columns + CARD.source_columns
+    history, new = (with_entity_keys(rows, [CARD]) for rows in (tables.history(columns), tables.feed(columns)))
+    paths = f"{folder}/model", f"{folder}/predictions"
+    scores = learn_and_predict(history, new, EMBEDDED_FEATURES, *paths, settings=settings)
+    return EmbeddingModel(spark, paths[0]).state().graph_view(new, ID, LABEL).join(scores, ID).selectExpr(
+        ID,
+        LABEL,
+        f"bigint(codes[{EMBEDDED_FEATURES.categorical.index('card_id')}]) AS card_code",
+        f"size(codes) - size(array_remove(codes, {UNSEEN_CODE})) AS unseen_features",
+        "score",
+    )
+
+
 def init_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a new network's seeded embeddings, one row per category and per entity, and sum up each stored vector."""
     tables = SourceTables(spark, data_dir)
