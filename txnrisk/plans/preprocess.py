@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from txnrisk.functions.keys import KEY_SOURCE_COLUMNS, key_snapshot
 from txnrisk.operators.preprocessing import Preprocessor
+from txnrisk.operators.screening import VERDICT_SCHEMA, ScreeningLimits, screen_columns
 from txnrisk.operators.timeline import SPLITS, TimeSplit
 from txnrisk.plans.ingest import export_demo_sample
-from txnrisk.runtime import concurrently, spread, stored, write_and_read
+from txnrisk.runtime import concurrently, small_table, spread, stored, write_and_read
 from txnrisk.schema import ID, LABEL, MODEL_FEATURES, TIME, Features, require_columns
 from txnrisk.sources import files
 from txnrisk.sources.tables import narrowed
@@ -56,6 +58,29 @@ class Processed:
         return view.where(F.col("split").isin(*splits)) if splits else view
 
 
+def screen_features(
+    history: DataFrame, feature_path: str, split: TimeSplit | None = None, limits: ScreeningLimits = ScreeningLimits()
+) -> DataFrame:
+    """Judge every numeric column of the joined history on its train split, and return the verdicts.
+
+    The kept columns and the usual categorical features are written as a list for `read_features`. A number that serves
+    as a category stays one.
+    """
+    numeric = [f.name for f in history.schema if isinstance(f.dataType, NumericType) and f.name not in (ID, TIME, LABEL)]
+    with stored(spread(narrowed((split or TimeSplit.of(history)).only(history, "train"), [ID, *numeric]))) as train:
+        verdicts = screen_columns(train, numeric, limits)
+    categorical = MODEL_FEATURES.present_in(history).categorical
+    kept = {verdict.column_name for verdict in verdicts if verdict.status == "kept"} - set(categorical)
+    features = Features(tuple(name for name in numeric if name in kept), categorical)
+    files.write_json(history.sparkSession, feature_path, asdict(features))
+    return small_table(history.sparkSession, verdicts, VERDICT_SCHEMA)
+
+
+def read_features(spark: SparkSession, path: str) -> Features:
+    """A JSON file with the lists "numeric" and "categorical"."""
+    return Features(**{kind: tuple(names) for kind, names in files.read_json(spark, path).items()})
+
+
 def preprocess_history(
     history: DataFrame,
     output_path: str,

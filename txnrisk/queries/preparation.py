@@ -11,6 +11,7 @@ from txnrisk.operators import fitting, timeline
 from txnrisk.operators import history as point_in_time
 from txnrisk.operators.preprocessing import Preprocessor
 from txnrisk.operators.reshape import column_name, union_all
+from txnrisk.operators.screening import ScreeningLimits
 from txnrisk.plans import preprocess
 from txnrisk.queries import common
 from txnrisk.runtime import scratch_folder, write_and_read
@@ -43,6 +44,12 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(history.select(ID, LABEL, *MODEL_FEATURES.present_in(history).columns))
 
 
+def screen_features(spark: SparkSession, data_dir: str, limits: ScreeningLimits = ScreeningLimits()) -> DataFrame:
+    """Which numeric columns are worth keeping as features, and which are sparse, constant or covered by another."""
+    tables, path = SourceTables(spark, data_dir), f"{scratch_folder(spark, 'screening')}/features.json"
+    return preprocess.screen_features(tables.history(), path, common.time_split(tables), limits)
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's position in time and its split."""
     ranked = timeline.ranked_split(common.transactions(SourceTables(spark, data_dir)))

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.functions.values import quoted
 from txnrisk.operators.joins import distinct_records, join_identity
 from txnrisk.schema import ID, LABEL, TIME
 from txnrisk.sources import files
@@ -47,7 +48,7 @@ def narrowed(rows: DataFrame, columns: Iterable[str] | None) -> DataFrame:
     if columns is None:
         return rows
     wanted = set(columns)
-    return rows.select(*(name for name in rows.columns if name in wanted))
+    return rows.select(*(quoted(name) for name in rows.columns if name in wanted))
 
 
 def _with_basics(columns: Iterable[str] | None) -> list[str] | None:
