@@ -102,9 +102,18 @@ def result_table(
 
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_no: int, schedule: Schedule) -> None:
-    """Write a batch's rows as its version. A batch that is replayed after a stop writes the same version again."""
-    if batch_no and batch_no % schedule.compact_every == 0:
+    compact_if_due(table, batch_no, schedule)
+    write_batch(table, rows, batch_no)
+
+
+def compact_if_due(table: KeyedTable, batch_no: int, schedule: Schedule) -> None:
+    """Call it before a batch writes anything: what an earlier attempt at this batch wrote is left behind."""
+    if batch_no and batch_no % schedule.compact_every == 0 and table.exists():
         table.compact(before=batch_no)
+
+
+def write_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
+    """Write rows with the batch as their version. A batch that is replayed after a stop writes the same version again."""
     table.upsert(rows.withColumn(table.version, F.lit(batch_no).cast("bigint")))
 
 
