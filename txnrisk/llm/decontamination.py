@@ -1,17 +1,18 @@
 """Benchmark decontamination: find the passages of test items in training documents, and take them out.
 
 Each task cuts its documents into shards, builds an FM-index of every shard and searches it for the benchmark's windows.
-The documents are never shuffled. The benchmark travels to the tasks in parts of a checked size; one that needs several
-parts takes a pass over the documents for each.
+The documents are read once, and never shuffled or copied. The benchmark travels to the tasks in parts of a checked size,
+which stream past each index one at a time.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.documents import TEXT, spare_name, whole_text, with_text_results
 from txnrisk.llm.fm_index import FMIndex
+from txnrisk.llm.parts import BroadcastParts, broadcast_in_parts
 from txnrisk.llm.words import Words, ranges
-from txnrisk.runtime import materialize
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
-SHARD_BYTES = 2 * 2**20
+# Every shard meets the whole benchmark, so shards grow with it, within these bounds.
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2 * 2**20, 16 * 2**20
 PART_BYTES = 4 * 2**20
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -47,46 +49,49 @@ def find_contamination(
     are the distinct items with a window in the text, in order; an item with a null id hits words but is not listed.
     `spans` are the occurrences, merged where they overlap or touch, as half-open ranges of words and of characters from
     0. A text is contaminated if they cover `n_hit` > 0 words, and at least `min_percent` percent of all.
+
+    A text longer than a shard is indexed whole, in about 120 bytes of memory per word.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    items = benchmark.select("item_id", whole_text())
-    ids = f"array<{items.schema[0].dataType.simpleString()}>"
-    items = items.groupBy(TEXT).agg(F.collect_set("item_id").alias("item_ids"))
-    size = items.agg(F.sum(F.octet_length(TEXT) + 8 * F.size("item_ids"))).first()[0] or 0
-    parts = max(math.ceil(size / part_bytes), 1)
-
-    found = docs.withColumns({"item_ids": F.array().cast(ids), "spans": F.array().cast(_SPANS)})
-    for part in range(parts):
-        windows = _Windows(items.where(F.pmod(F.xxhash64(TEXT), F.lit(parts)) == part).toArrow(), window)
-        found = with_text_results(
-            materialize(found) if part else found,
-            windows.search,
-            f"n_words bigint, item_ids {ids}, spans {_SPANS}",
-            SHARD_BYTES,
-            inputs=[F.col("item_ids"), F.col("spans")],
-        )
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda hit, span: hit + span.end_word - span.first_word)
-    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    return found.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
+    parts = _benchmark_parts(benchmark, window, part_bytes)
+    schema = f"n_words bigint, n_hit bigint, item_ids array<{benchmark.select('item_id').dtypes[0][1]}>, spans {_SPANS}"
+
+    def search(shards: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (_search(shard[TEXT], parts)._asdict() for shard in shards)
+
+    found = with_text_results(docs, search, schema, _shard_bytes(parts))
+    return found.withColumn("contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent))
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, min_percent: float = MIN_PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    min_percent: float = MIN_PERCENT,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Drop the contaminated documents, and cut the spans out of those that merely quote a benchmark in passing.
 
-    Texts without a span, null ones included, and all other columns stay as they are.
+    A cut brings together words that may form a window themselves, so cut texts are searched again until nothing is hit;
+    all words cut count towards contamination. Texts without a span, null ones included, and all other columns stay as
+    they are.
     """
-    found = find_contamination(docs.select(TEXT, F.struct("*").alias("row")), benchmark, window, min_percent)
-    spans = spare_name(docs, "spans")
+    parts, keep, cut = _benchmark_parts(benchmark, window, part_bytes), spare_name(docs, "keep"), spare_name(docs, "cut")
+
+    def clean(shards: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (dict(zip((keep, cut), _cleaned(shard[TEXT], parts, min_percent), strict=True)) for shard in shards)
+
+    found = with_text_results(docs, clean, f"{keep} boolean, {cut} string", _shard_bytes(parts))
     # Exploding keeps or drops each row after one search; a filter would be planned as a second search.
-    kept = found.select("row.*", F.explode(F.when(~F.col("contaminated"), F.array("spans"))).alias(spans))
-    starts = F.array_prepend(F.col(spans)["end_char"], 0)
-    ends = F.array_append(F.col(spans)["first_char"], F.length(whole_text()))
-    between = F.zip_with(starts, ends, lambda start, end: F.substring(whole_text(), start + 1, end - start))
-    cut = F.when(F.size(spans) > 0, F.array_join(between, "")).otherwise(F.col(TEXT))
-    return kept.withColumn(TEXT, cut).drop(spans)
+    return found.withColumn(TEXT, F.explode(F.when(F.col(keep), F.array(F.coalesce(cut, TEXT))))).drop(keep, cut)
+
+
+class _Findings(NamedTuple):
+    """The results of `find_contamination` for each text of a shard."""
+
+    n_words: np.ndarray
+    n_hit: np.ndarray
+    item_ids: list[list]
+    spans: list[list[dict]]
 
 
 class _Windows:
@@ -94,47 +99,86 @@ class _Windows:
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words.alphanumeric(items[TEXT].combine_chunks())
-        self._vocabulary, self._item_ids = words.vocabulary, items["item_ids"].to_pylist()
+        self._vocabulary, self._codes, self._item_ids = words.vocabulary, words.codes, items["item_ids"].combine_chunks()
         self._groups = []
         widths = np.minimum(words.lengths, window)
         for width in np.unique(widths[widths > 0]):
             starts = ranges(words.starts[widths == width], words.lengths[widths == width] - width + 1)
-            phrases, numbers = np.unique(words.codes[starts[:, None] + np.arange(width)], axis=0, return_inverse=True)
+            phrases = words.codes[starts[:, None] + np.arange(width)]
+            _, firsts, numbers = np.unique(phrases, axis=0, return_index=True, return_inverse=True)
             held, holders = np.unique(np.c_[numbers, words.owners[starts]], axis=0).T
-            self._groups.append((phrases, holders, np.r_[0, np.bincount(held).cumsum()]))
-
-    def search(self, shards: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """Each shard's word counts, and its items and spans so far together with those of these windows."""
-        for shard in shards:
-            words = Words.alphanumeric(shard[TEXT])
-            item_ids, spans = shard["item_ids"].to_pylist(), shard["spans"].to_pylist()
-            depth, found = self._occurrences(words)
-            for text, items in found.items():
-                item_ids[text] = sorted(set(item_ids[text]).union(*(self._item_ids[item] for item in items)))
-                hit = depth[words.starts[text] :][: words.lengths[text]] > 0
-                for span in spans[text]:
-                    hit[span["first_word"] : span["end_word"]] = True
-                spans[text] = _spans(shard[TEXT][text].as_py(), hit)
-            yield {"n_words": words.lengths, "item_ids": item_ids, "spans": spans}
-
-    def _occurrences(self, words: Words) -> tuple[np.ndarray, dict[int, set[int]]]:
-        """In how many occurrences each word lies, and the items that occur in each text that has any."""
-        # Every text ends in a symbol of its own, so no occurrence runs on into the next.
-        end_marks = len(words.vocabulary) + np.arange(len(words.lengths))
-        index = FMIndex(np.insert(words.codes, words.lengths.cumsum(), end_marks))
-        symbols = pc.index_in(self._vocabulary, words.vocabulary).fill_null(-1).to_numpy()
-
-        changes, found = np.zeros(len(words.codes) + 1, np.int32), defaultdict(set)
-        for phrases, holders, first_holder in self._groups:
-            spelled = symbols[phrases]
-            possible = np.flatnonzero((spelled >= 0).all(1))
-            numbers, positions = index.find(spelled[possible])
+            group = starts[firsts], holders, np.r_[0, np.bincount(held).cumsum()]
+            self._groups.append((width, *(values.astype(np.int32) for values in group)))
+
+    def search(self, words: Words, index: FMIndex, changes: np.ndarray, item_ids: defaultdict[int, set]) -> None:
+        """Add 1 to `changes` where an occurrence begins and -1 where it ends, and its items to those of its text."""
+        symbols = pc.index_in(self._vocabulary, words.vocabulary).fill_null(-1).to_numpy()[self._codes]
+        unknown_before = np.r_[0, (symbols < 0).cumsum()]
+        for width, starts, holders, first_holder in self._groups:
+            possible = np.flatnonzero(unknown_before[starts] == unknown_before[starts + width])
+            numbers, positions = index.find(symbols[starts[possible, None] + np.arange(width)])
             texts = np.searchsorted((words.lengths + 1).cumsum(), positions, side="right")
             changes[positions - texts] += 1
-            changes[positions - texts + phrases.shape[1]] -= 1
-            for text, phrase in set(zip(texts.tolist(), possible[numbers].tolist(), strict=True)):
-                found[text].update(holders[first_holder[phrase] : first_holder[phrase + 1]].tolist())
-        return changes.cumsum(), found
+            changes[positions - texts + width] -= 1
+            occurring = set(zip(texts.tolist(), possible[numbers].tolist(), strict=True))
+            held = {(text, item) for text, no in occurring for item in holders[first_holder[no] : first_holder[no + 1]]}
+            for text, item in held:
+                item_ids[text].update(self._item_ids[item].as_py())
+
+
+def _benchmark_parts(benchmark: DataFrame, window: int, part_bytes: int) -> BroadcastParts:
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    items = benchmark.select("item_id", whole_text()).groupBy(TEXT).agg(F.collect_set("item_id").alias("item_ids"))
+    size = F.octet_length(TEXT) + 8 * F.size("item_ids")
+    return broadcast_in_parts(items, TEXT, size, part_bytes, partial(_Windows, window=window))
+
+
+def _shard_bytes(parts: BroadcastParts) -> int:
+    return min(max(parts.total_bytes, MIN_SHARD_BYTES), MAX_SHARD_BYTES)
+
+
+def _is_contaminated(n_hit, n_words, min_percent: float):
+    """For columns and arrays alike."""
+    return (n_hit > 0) & (100 * n_hit >= min_percent * n_words)
+
+
+def _search(texts: pa.Array, parts: Iterable[_Windows]) -> _Findings:
+    words = Words.alphanumeric(texts)
+    # Every text ends in a symbol of its own, so no occurrence runs on into the next.
+    end_marks = len(words.vocabulary) + np.arange(len(texts))
+    index = FMIndex(np.insert(words.codes, words.lengths.cumsum(), end_marks))
+    changes, item_ids = np.zeros(len(words.codes) + 1, np.int32), defaultdict(set)
+    for windows in parts:
+        windows.search(words, index, changes, item_ids)
+
+    hit = changes.cumsum()[:-1] > 0
+    spans = {no: _spans(texts[no].as_py(), hit[words.starts[no] :][: words.lengths[no]]) for no in item_ids}
+    return _Findings(
+        words.lengths,
+        np.bincount(words.owners[hit], minlength=len(texts)),
+        [sorted(item_ids.get(no, ())) for no in range(len(texts))],
+        [spans.get(no, []) for no in range(len(texts))],
+    )
+
+
+def _cleaned(texts: pa.Array, parts: Iterable[_Windows], min_percent: float) -> tuple[np.ndarray, list[str | None]]:
+    """Whether each text of a shard stays, and what is left of it if anything was cut."""
+    found, searched, left = _search(texts, parts), np.arange(len(texts)), {}
+    n_words, n_cut = found.n_words, found.n_hit.copy()
+    while True:
+        stays = ~_is_contaminated(n_cut, n_words, min_percent)
+        if not len(again := np.flatnonzero((found.n_hit > 0) & stays[searched])):
+            return stays, [left.get(no) for no in range(len(stays))]
+        texts = pa.array([_without(texts[no].as_py(), found.spans[no]) for no in again], pa.string())
+        found, searched = _search(texts, parts), searched[again]
+        left.update(zip(searched.tolist(), texts.to_pylist(), strict=True))
+        n_cut[searched] += found.n_hit
+
+
+def _without(text: str, spans: list[dict]) -> str:
+    starts, ends = [0, *(span["end_char"] for span in spans)], [*(span["first_char"] for span in spans), None]
+    return "".join(text[start:end] for start, end in zip(starts, ends, strict=True))
 
 
 def _spans(text: str, hit: np.ndarray) -> list[dict]:
