@@ -7,6 +7,7 @@ sum's most significant slice downward, and rows tied at the boundary are resolve
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,30 +15,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.parts import BroadcastParts, broadcast_in_parts
 from txnrisk.llm.words import ranges
-from txnrisk.runtime import materialize
 
 BLOCK_COMPONENTS = 2**21
-QUERIES_PER_BLOCK = 256
+QUERY_PART_BYTES = 8 * 2**20
 
 _LARGEST_COMPONENT = 2**61
-_LARGEST_SCORE = 2**63 - 1
 _INDEX = "ids binary, floors binary, slices binary"
 
 
 def quantise(vectors: DataFrame, scale: float = 256, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(id, vector) with each component x as the integer floor(scale * x), limited to 2^61 either way.
+    """(id, vector) with each component x as the integer floor(scale * x). One beyond 2^61 either way fails the job.
 
     Rows take no part if their id or vector is null, or a component is null, NaN or infinite. Other columns are ignored.
     """
-    limit = F.lit(float(_LARGEST_COMPONENT))
+
+    def rounded(x: Column) -> Column:
+        too_large = F.raise_error(F.lit("a scaled component exceeds 2^61; choose a smaller scale"))
+        return F.when(F.abs(x * scale) > _LARGEST_COMPONENT, too_large).otherwise(F.floor(x * scale))
+
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("x"))
-    return rows.where(F.isnotnull("id") & F.forall("x", lambda x: F.abs(x) < math.inf)).select(
-        "id", F.transform("x", lambda x: F.floor(F.greatest(F.least(x * scale, limit), -limit))).alias("vector")
-    )
+    usable = rows.where(F.isnotnull("id") & F.forall("x", lambda x: F.abs(x) < math.inf))
+    return usable.select("id", F.transform("x", rounded).alias("vector"))
 
 
 def build_index(rows: DataFrame, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
@@ -55,31 +58,17 @@ def search(index: DataFrame, queries: DataFrame, k: int, exclude_own_id: bool =
     """(query_id, rank, id, score): each quantised query's `k` highest inner products, or all if there are fewer.
 
     Ranks count from 1, and ties go to the smaller id. A shorter vector counts as padded with zeros, and a score beyond
-    a bigint as the largest or smallest one. Repeated rows are each a candidate; of queries that share an id, the
-    smallest vector is asked. Every block of queries meets every block of the index, and returns k rows per query.
+    a bigint fails the job. Repeated rows are each a candidate; of queries that share an id, the smallest vector is
+    asked. The index stays where it is: the queries come to it in parts, and each task returns k rows per query.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = materialize(queries.groupBy("id").agg(F.min("vector").alias("vector")))
-    query_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
-    tasks = 4 * index.sparkSession.sparkContext.defaultParallelism
-    # With few queries, the index is dealt into lanes so that all cores still get a share.
-    lanes = math.ceil(4 * tasks / query_blocks)
-
-    meeting = ["query_block", "lane"]
-    asked = (
-        queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    blocks = index.withColumn("lane", F.pmod(F.hash("ids"), F.lit(lanes))).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    )
+    asked = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    parts = broadcast_in_parts(asked, "id", 8 * F.size("vector") + 16, QUERY_PART_BYTES, pa.Table.combine_chunks)
+    work = partial(_search_blocks, parts=parts, k=k, exclude_own_id=exclude_own_id)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
-        blocks.repartition(tasks, *meeting)
-        .join(asked.repartition(tasks, *meeting).hint("merge"), meeting)
-        .mapInArrow(partial(_search_blocks, k=k, exclude_own_id=exclude_own_id), "query_id long, id long, score long")
+        index.mapInArrow(work, "query_id long, id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score")
         .where(F.col("rank") <= k)
     )
@@ -123,8 +112,7 @@ class _Block:
                 chosen, tied = higher, tied & ~bitmap
         for row in np.r_[_members(chosen), _members(tied)][:k].tolist():
             bits = (sums[:, row // 64] >> np.uint64(row % 64) & np.uint64(1)).tolist()
-            score = offset + sum(bit << place for place, bit in enumerate(bits))
-            yield int(self.ids[row]), max(min(score, _LARGEST_SCORE), -_LARGEST_SCORE - 1)
+            yield int(self.ids[row]), offset + sum(bit << place for place, bit in enumerate(bits))
 
     def _weighted_sum(self, query: list[int]) -> tuple[np.ndarray, int]:
         """The slices of all rows' inner products with `query`, less an offset that is the same for all of them.
@@ -188,14 +176,17 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], block_components: int) -> I
     yield from (packed(rows) for rows in waiting if len(rows))
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], k: int, exclude_own_id: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for position in range(len(batch)):
-            meeting = batch.slice(position, 1).to_pylist()[0]
-            block = _Block.unpacked(meeting["ids"], meeting["floors"], meeting["slices"])
-            found = [
-                (query["id"], *hit)
-                for query in meeting["queries"]
-                for hit in block.top(query["vector"], k, (block.ids != query["id"]) | (not exclude_own_id))
-            ]
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "id", "score"])
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], parts: BroadcastParts, k: int, exclude_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    blocks = [_Block.unpacked(**row) for batch in batches for row in batch.to_pylist()]
+
+    def best(query_id: int, vector: list[int]) -> list[tuple[int, int, int]]:
+        hits = (hit for block in blocks for hit in block.top(vector, k, (block.ids != query_id) | (not exclude_own_id)))
+        return [(query_id, *hit) for hit in heapq.nsmallest(k, hits, key=lambda hit: (-hit[1], hit[0]))]
+
+    for part in parts if blocks else ():
+        found = [hit for query in part.to_pylist() for hit in best(query["id"], query["vector"])]
+        if any(score.bit_length() > 63 for _, _, score in found):
+            raise OverflowError("an inner product exceeds a bigint; choose a smaller scale")
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "id", "score"])
