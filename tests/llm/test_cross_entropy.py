@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tests.llm.odd_documents import ODD_ROWS, SENTENCE, documents, with_clashes
 from tests.support.brute_force import auc
 from tests.support.compare import to_pandas
-from txnrisk.llm import cross_entropy
+from txnrisk.llm import count_exchange, cross_entropy
+from txnrisk.llm.count_exchange import Route
 from txnrisk.llm.cross_entropy import OUTER_PUNCTUATION, cross_entropy_difference
 from txnrisk.llm.packing import pack_integers, unpack_integers
 from txnrisk.llm.queries import cross_entropy_scores, held_out
@@ -48,10 +49,15 @@ def plain_scores(rows, target, order, min_count, prior):
 
 
 @pytest.mark.parametrize(
-    ("order", "target"),
-    [(2, []), (2, [SENTENCE, None, "", "the old dog, ha ha"]), (3, [SENTENCE, SENTENCE, "word1 " * 3])],
+    ("order", "target", "fan_out"),
+    [
+        (2, [], 256),
+        (2, [SENTENCE, None, "", "the old dog, ha ha"], 2),
+        (3, [SENTENCE, SENTENCE, "word1 " * 3], 256),
+    ],
 )
-def test_sharded_counts_give_the_losses_of_plain_models(spark, odd_docs, monkeypatch, order, target):
+def test_sharded_counts_give_the_losses_of_plain_models(spark, odd_docs, monkeypatch, order, target, fan_out):
+    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 60)
     monkeypatch.setattr(cross_entropy, "KEYS_PER_SHARD", 9000)
     docs = with_clashes(odd_docs, "score", "block", "is_target")
@@ -67,9 +73,26 @@ def test_no_documents(odd_docs):
     assert cross_entropy_difference(odd_docs.limit(0), odd_docs.limit(0)).collect() == []
 
 
-def test_held_out_junk_is_less_like_the_target(spark, medium_dir, medium_sql):
-    scores = to_pandas(cross_entropy_scores(spark, medium_dir).where(held_out())).merge(medium_sql("FROM labels"))
-    assert auc(scores.quality, -scores.score) > 0.8
+@pytest.mark.parametrize("shards", [40, 400, 40_000, 4_000_000])
+def test_a_block_sends_a_bounded_number_of_requests(shards):
+    route, keys = Route.to(shards, mixer=0x9E3779B97F4A7C15), np.arange(100_000)
+    assert shards <= route.shards < 1.1 * shards
+    assert len(route.requests(0, False, keys, keys)) <= count_exchange.MAX_FAN_OUT
+
+
+def test_an_order_whose_keys_would_collide_is_refused(odd_docs):
+    with pytest.raises(ValueError, match="too many to number"):
+        cross_entropy_difference(odd_docs, odd_docs, order=7)
+
+
+def test_the_query_matches_plain_models_and_finds_junk_less_like_the_target(spark, medium_dir, medium_sql):
+    scores = to_pandas(cross_entropy_scores(spark, medium_dir).withColumn("held_out", held_out()))
+    rows = scores.merge(medium_sql("FROM documents LEFT JOIN labels USING (doc_id)"))
+    target = rows.text[(rows.quality == 1) & ~rows.held_out]
+    expected = list(plain_scores(rows[["doc_id", "text"]].values, target, 2, 2, 500.0))
+    np.testing.assert_allclose(rows[scores.columns[:6]], expected, atol=1e-9)
+    unseen = rows[rows.held_out].dropna(subset="quality")
+    assert auc(unseen.quality, -unseen.score) > 0.8
 
 
 @settings(deadline=None, database=None)

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.count_exchange import ADDRESS, REQUESTS, Route, Tally, answered
 from txnrisk.llm.documents import ID, TEXT, chunks, whole_text
 from txnrisk.llm.packing import pack_integers, unpack_integers
 from txnrisk.llm.words import Words, hashes, lists
@@ -31,9 +32,9 @@ OUTER_PUNCTUATION = ".,;:?\"'()"
 
 # Token numbers below the vocabulary's: 0 pads the context of a text's first words.
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_REQUESTS = "shard int, block bigint, is_target boolean, keys binary, counts binary"
-_ANSWERS = "block bigint, shard int, target binary, background binary"
+_MIXER = 0x9E3779B97F4A7C15
+_TOTALS = ("target", "background")
+_ANSWERS = f"{ADDRESS}, target binary, background binary"
 _SCORES = "n_tokens bigint, n_unknown bigint, target_loss double, background_loss double"
 
 
@@ -50,7 +51,10 @@ def cross_entropy_difference(
     others are one unknown word to both models. Unigrams are add-one smoothed, and each higher order adds `prior`
     pseudo-counts that follow the order below. The background predicts each token with that one occurrence left out of
     its counts, or it would know every text by heart. Repeated rows count as often as they occur, other columns are
-    ignored, and an empty target gives a uniform model.
+    ignored, and an empty target gives a uniform model. A text longer than a block is a block of its own, which takes
+    about 150 bytes of memory per word and order.
+
+    Counts are exact, so an order whose n-grams do not fit into 63 bits with this vocabulary raises ValueError.
     """
     if order < 2 or min_count < 1 or prior <= 0:
         raise ValueError("the order must be at least 2, and min_count and prior positive")
@@ -67,37 +71,37 @@ def cross_entropy_difference(
     blocks = materialize(background_blocks.union(target_blocks).withColumn("block", F.monotonically_increasing_id()))
     n_texts, n_words, n_distinct = _totals(blocks, "size(ids)", "n_words", "n_distinct")
 
-    word_shards = _shards(docs, n_distinct.sum())
+    # Words are keyed by a hash already.
+    word_route = Route.to(_shards(docs, n_distinct.sum()), mixer=1)
+    asking = blocks.select("block", "is_target", "words", "word_counts")
+    requests, take_back = word_route.deliver(asking.mapInArrow(partial(_ask_for_words, route=word_route), REQUESTS))
     word_answers = materialize(
-        blocks.select("block", "is_target", "words", "word_counts")
-        .mapInArrow(partial(_ask_for_words, shards=word_shards), _REQUESTS)
-        .groupBy("shard")
-        .applyInArrow(
-            lambda requests: _answer_words(requests, word_shards, min_count),
-            f"{_ANSWERS}, tokens binary, is_target boolean, n_unknown bigint, n_known bigint",
+        requests.groupBy("shard").applyInArrow(
+            lambda received: _answer_words(received, word_route.shards, min_count),
+            f"{_ANSWERS}, tokens binary, n_unknown bigint, n_known bigint",
         )
     )
     n_unknown, n_known = _totals(word_answers, "n_unknown", "n_known")
     models = _Models(
         order=order,
         prior=prior,
-        word_shards=word_shards,
-        ngram_shards=_shards(docs, (n_words + n_texts).sum() * (order - 1)),
-        token_limit=_FIRST_WORD + word_shards * (word_answers.agg(F.max("n_known")).first()[0] or 0),
+        route=Route.to(_shards(docs, (n_words + n_texts).sum() * (order - 1)), _MIXER),
+        token_limit=_FIRST_WORD + word_route.shards * (word_answers.agg(F.max("n_known")).first()[0] or 0),
         vocabulary_size=int(n_known.sum()) + 2,
         n_texts=n_texts,
         n_unknown=n_unknown,
         n_tokens=n_words + n_texts,
     )
+    word_answers = take_back(word_answers, [*_TOTALS, "tokens"])
 
     # Both steps below read the same shuffle of the blocks.
     texts = blocks.drop("words").groupBy("block")
-    ngram_answers = (
-        texts.cogroup(word_answers.select("block", "shard", "tokens").groupBy("block"))
-        .applyInArrow(lambda block, answers: models.ask_for_ngrams(block, answers), _REQUESTS)
-        .groupBy("shard")
-        .applyInArrow(lambda requests: _Shard(requests).answer(background_only=True), _ANSWERS)
+    requests, take_back = models.route.deliver(
+        texts.cogroup(word_answers.select("block", "shard", "tokens").groupBy("block")).applyInArrow(
+            lambda block, answers: models.ask_for_ngrams(block, answers), REQUESTS
+        )
     )
+    ngram_answers = take_back(requests.groupBy("shard").applyInArrow(_answer_ngrams, _ANSWERS), _TOTALS)
     answers = word_answers.where("NOT is_target").unionByName(ngram_answers, allowMissingColumns=True)
     schema = f"{ID} {id_type}, {_SCORES}"
     no_scores = arrow_schema(schema).empty_table()
@@ -114,20 +118,21 @@ class _Models:
 
     order: int
     prior: float
-    word_shards: int
-    ngram_shards: int
+    route: Route
     token_limit: int
     vocabulary_size: int
     n_texts: np.ndarray
     n_unknown: np.ndarray
     n_tokens: np.ndarray
 
+    def __post_init__(self) -> None:
+        if (self.token_limit | 1) ** self.order * (self.order + 1) >= 2**63:
+            raise ValueError(f"n-grams of order {self.order} over {self.vocabulary_size} words are too many to number")
+
     def ask_for_ngrams(self, block: pa.Table, word_answers: pa.Table) -> pa.Table:
         codes, firsts = _codes_with_ends(block)
         keys, counts = np.unique_counts(self._ngrams(_tokens(word_answers)[codes], firsts))
-        sent = self._mailing_order(keys)
-        sender = block.select(["block", "is_target"]).to_pylist()[0]
-        return _requests(sender, keys[sent], counts[sent], self._homes(keys[sent]))
+        return self.route.requests(block["block"][0].as_py(), block["is_target"][0].as_py(), keys, counts)
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         about_words = pc.is_valid(answers["tokens"])
@@ -141,10 +146,10 @@ class _Models:
             "n_tokens": lengths,
             "n_unknown": np.add.reduceat((tokens == _UNKNOWN)[codes], firsts, dtype=np.int64),
         }
-        answer_numbers = np.argsort(self._mailing_order(keys))[key_numbers]
-        for side, name in enumerate(("target", "background")):
-            itself, ngram_counts = int(name == "background"), _answered(ngram_answers, name)
-            counts = np.append(_answered(word_answers, name), self.n_texts[side])
+        answer_numbers = np.argsort(self.route.mailing_order(keys))[key_numbers]
+        for side, name in enumerate(_TOTALS):
+            itself, ngram_counts = int(name == "background"), answered(ngram_answers, name)
+            counts = np.append(answered(word_answers, name), self.n_texts[side])
             counts = np.where(tokens == _UNKNOWN, self.n_unknown[side], counts)[codes] - itself
             chances = (counts + 1) / (self.n_tokens[side] - itself + self.vocabulary_size)
             for numbers in answer_numbers:
@@ -154,18 +159,8 @@ class _Models:
             scores[f"{name}_loss"] = -np.add.reduceat(np.log2(chances), firsts) / lengths
         return pa.table(scores)
 
-    def _homes(self, keys: np.ndarray) -> np.ndarray:
-        return _shard_of(keys.view(np.uint64) * _MIXER, self.ngram_shards)
-
-    def _mailing_order(self, keys: np.ndarray) -> np.ndarray:
-        """The order in which sorted n-gram keys are sent and answered: by shard, and still sorted within each."""
-        return np.argsort(self._homes(keys), kind="stable")
-
     def _ngrams(self, tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """For each order from 2, a key for the n-gram that ends at each token.
-
-        The key has the tokens as digits and the order as its last one. Past 64 bits it wraps around into a hash.
-        """
+        """For each order from 2, a key for the n-gram that ends at each token: its tokens and order as digits."""
         digits, keys = tokens, []
         for order in range(2, self.order + 1):
             digits = _previous(digits, firsts, 0) * (self.token_limit | 1) + tokens
@@ -173,31 +168,6 @@ class _Models:
         return np.stack(keys)
 
 
-class _Shard:
-    """The summed counts of all keys that blocks sent to one shard."""
-
-    def __init__(self, requests: pa.Table) -> None:
-        self._requests = requests
-        self.is_target = requests["is_target"].to_numpy()
-        self.sent_counts = [unpack_integers(counts) for counts in requests["counts"].to_pylist()]
-        sizes = [len(counts) for counts in self.sent_counts]
-        asked = np.concatenate([unpack_integers(gaps).cumsum() for gaps in requests["keys"].to_pylist()])
-        keys, numbers = np.unique_inverse(asked)
-        self.asked = np.split(numbers, np.cumsum(sizes)[:-1])
-        self.target, self.background = np.zeros((2, len(keys)), np.int64)
-        for is_target, own, counts in zip(self.is_target, self.asked, self.sent_counts, strict=True):
-            (self.target if is_target else self.background)[own] += counts
-
-    def answer(self, background_only: bool = False, **more: np.ndarray) -> pa.Table:
-        """For each request, the values of its keys in its order."""
-        wanted = np.flatnonzero(~(self.is_target & background_only))
-        answers = self._requests.select(["block", "shard"]).take(wanted)
-        for name, values in {"target": self.target, "background": self.background, **more}.items():
-            packed = [pack_integers(values[self.asked[request]]) for request in wanted]
-            answers = answers.append_column(name, pa.array(packed, pa.binary()))
-        return answers
-
-
 def _totals(rows: DataFrame, *measures: str) -> np.ndarray:
     """Each measure's sum over the target and over the background."""
     sums = [f"sum({measure}) FILTER (WHERE is_target = {side})" for measure in measures for side in ("true", "false")]
@@ -230,54 +200,35 @@ def _blocks(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.R
         )
 
 
-def _ask_for_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _ask_for_words(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
+    """A block's words are sorted by their hash, which is the order in which they are sent."""
     for batch in batches:
         for block in batch.to_pylist():
-            words, counts = unpack_integers(block.pop("words")).cumsum(), unpack_integers(block.pop("word_counts"))
-            yield from _requests(block, words, counts, _shard_of(words.view(np.uint64), shards)).to_batches()
+            words, counts = unpack_integers(block["words"]).cumsum(), unpack_integers(block["word_counts"])
+            yield from route.requests(block["block"], block["is_target"], words, counts).to_batches()
 
 
 def _answer_words(requests: pa.Table, shards: int, min_count: int) -> pa.Table:
     """Besides counts, answer with token numbers, and report the unknown words and the size of the vocabulary."""
-    shard = _Shard(requests)
+    shard = Tally(requests)
     known = shard.target >= min_count
     tokens = np.where(known, _FIRST_WORD + (known.cumsum() - 1) * shards + requests["shard"][0].as_py(), _UNKNOWN)
     n_unknown = [counts[~known[own]].sum() for own, counts in zip(shard.asked, shard.sent_counts, strict=True)]
     return (
-        shard.answer(tokens=tokens)
-        .append_column("is_target", requests["is_target"])
+        shard.answer(shard.totals() | {"tokens": tokens})
         .append_column("n_unknown", [n_unknown])
         .append_column("n_known", [np.where(np.arange(len(requests)) == 0, known.sum(), 0)])
     )
 
 
-def _shard_of(hashed: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of the hash, so a block's words, which are sorted by it, are in the order of their shards."""
-    return ((hashed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-
-
-def _requests(sender: dict, keys: np.ndarray, counts: np.ndarray, homes: np.ndarray) -> pa.Table:
-    """One request for each run of keys with the same home shard."""
-    used, starts, sizes = np.unique(homes, return_index=True, return_counts=True)
-    parts = [slice(start, start + size) for start, size in zip(starts, sizes, strict=True)]
-    return pa.table(
-        {
-            "shard": used.astype(np.int32),
-            **{name: pa.repeat(value, len(used)) for name, value in sender.items()},
-            "keys": pa.array([pack_integers(np.diff(keys[part], prepend=0)) for part in parts], pa.binary()),
-            "counts": pa.array([pack_integers(counts[part]) for part in parts], pa.binary()),
-        }
-    )
-
-
-def _answered(answers: pa.Table, name: str) -> np.ndarray:
-    """What the shards answered under `name`, in the order in which the keys were sent."""
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack_integers, answers.sort_by("shard")[name].to_pylist())])
+def _answer_ngrams(requests: pa.Table) -> pa.Table:
+    shard = Tally(requests)
+    return shard.answer(shard.totals(), background_only=True)
 
 
 def _tokens(word_answers: pa.Table) -> np.ndarray:
     """The token of each of a block's distinct words, and then of the end mark."""
-    return np.append(_answered(word_answers, "tokens"), _END)
+    return np.append(answered(word_answers, "tokens"), _END)
 
 
 def _most_frequent_first(counts: np.ndarray) -> np.ndarray:
