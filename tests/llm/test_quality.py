@@ -1,15 +1,21 @@
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.odd_documents import ODD_ROWS, bag, documents, with_clashes
 from tests.support.brute_force import auc
 from tests.support.compare import to_pandas
 from txnrisk.llm.documents import labelled_sample
-from txnrisk.llm.quality import QualityModel
-from txnrisk.llm.queries import quality_grades
+from txnrisk.llm.quality import HASH_BUCKETS, QualityModel
+from txnrisk.llm.queries import fit_quality_model, quality_grades
 from txnrisk.llm.regression import SparseRows, cumulative_link_loss, fit_cumulative_link
 from txnrisk.runtime import small_table
+from txnrisk.sources.tables import SourceTables
 
 RATINGS = "doc_id bigint, grade int"
 
@@ -83,3 +89,36 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir, medium_sql):
     assert graded.keep[graded.quality == 1].mean() > 0.98
     assert graded.keep[graded.quality == 0].mean() < 0.15
     assert auc(graded.quality, graded.expected_grade) > 0.97
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(caplog):
+    ones = np.ones(4, np.int64)
+    fit_cumulative_link(SparseRows(ones, ones - 1, np.arange(4.0)), np.array([0, 0, 1, 1]), 1, 0.1, max_steps=1)
+    assert "not converged in 1 steps" in caplog.text
+
+
+def test_the_query_matches_a_plain_scorer(spark, small_dir):
+    tables = SourceTables(spark, small_dir)
+    model = fit_quality_model(tables)
+
+    def shape(word):
+        return regex.sub(r"\pN+", "9", regex.sub(r"\p{Lu}+", "A", regex.sub(r"[\p{Ll}\p{Lo}\pM]+", "a", word)))
+
+    def margin(words):
+        shapes, pairs = list(map(shape, words)), list(pairwise(words))
+        counts = Counter(xxhash.xxh3_64_intdigest(word.lower().encode()) % HASH_BUCKETS for word in words)
+        counts.update(~xxhash.xxh3_64_intdigest(own.encode()) % 2**64 % HASH_BUCKETS for own in shapes)
+        traits = [
+            sum("a" not in own and "A" not in own for own in shapes),
+            sum("a" not in own and "A" in own for own in shapes),
+            sum(bool(regex.search("[^aA9]{2}", own)) for own in shapes),
+            sum(first == second for first, second in pairs),
+            len(pairs) - len(set(pairs)),
+            1,
+        ]
+        counts.update(dict(enumerate(traits, HASH_BUCKETS)))
+        return sum(model.weights[column] * (n / max(len(words), 1)) ** 0.5 for column, n in counts.items())
+
+    for row in quality_grades(spark, small_dir).join(tables["documents"], "doc_id").collect():
+        above = 1 / (1 + np.exp(model.thresholds - margin(regex.findall(r"[^ \t-\r]+", row.text))))
+        assert (row.expected_grade, row.tail_probability) == pytest.approx((above.sum(), above[0]), abs=1e-5)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.llm.documents import TEXT, labelled_sample, where_text, with_text_results
-from txnrisk.llm.regression import SparseRows, fit_cumulative_link, sigmoid
+from txnrisk.llm.regression import MAX_STEPS, SparseRows, fit_cumulative_link, sigmoid
 from txnrisk.llm.words import Words, hashes, lists
 from txnrisk.sources import files
 
@@ -45,6 +45,7 @@ class QualityModel:
         max_rows: int = MAX_TRAINING_ROWS,
         buckets: int = HASH_BUCKETS,
         penalty: float = 0.1,
+        max_steps: int = MAX_STEPS,
     ) -> QualityModel:
         """Fit to the numeric `grade` that `ratings` gives to doc_ids, on a sample of at most `max_rows` documents.
 
@@ -64,7 +65,7 @@ class QualityModel:
             return cls(grades, np.zeros(0), np.zeros(buckets + _TEXT_FEATURES))
         lengths = pc.list_value_length(sample["columns"]).to_numpy()
         rows = SparseRows(lengths, *(pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values")))
-        weights, thresholds = fit_cumulative_link(rows, ranks, buckets + _TEXT_FEATURES, penalty)
+        weights, thresholds = fit_cumulative_link(rows, ranks, buckets + _TEXT_FEATURES, penalty, max_steps)
         return cls(grades, thresholds, weights)
 
     @classmethod
@@ -78,7 +79,8 @@ class QualityModel:
         """Add `expected_grade`, the `tail_probability` of at least `min_grade`, and whether that is enough to `keep`.
 
         Input columns with these names are replaced. A null text is graded as an empty one, by its shortness alone. A
-        model that saw no ratings has no grounds to reject: its grade is null and its probability 1.
+        model that saw no ratings has no grounds to reject: its grade is null and its probability 1. A text of any
+        length is graded whole, in about 100 bytes of memory per word.
         """
         return with_text_results(
             docs,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_STEPS = 200
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 200
+
 _REMEMBERED_STEPS = 10
 _SMALLEST_GAIN = 1e-5
 
@@ -33,16 +37,17 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    rows: SparseRows, ranks: np.ndarray, width: int, penalty: float
+    rows: SparseRows, ranks: np.ndarray, width: int, penalty: float, max_steps: int = MAX_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and rising thresholds of P(rank > k) = sigmoid(row . weights - thresholds[k]) (McCullagh, 1980).
 
-    `ranks` counts from 0 without gaps and has at least two values. The weights carry an L2 `penalty`.
+    `ranks` counts from 0 without gaps and has at least two values. The weights carry an L2 `penalty`. A fit that has
+    not converged after `max_steps` is returned as it stands, with a warning.
     """
     shares = np.bincount(ranks).cumsum()[:-1] / len(ranks)
     base_rates = np.log(shares / (1 - shares))
     start = np.r_[np.zeros(width), base_rates[0], np.log(np.diff(base_rates))]
-    best = _minimise(lambda point: cumulative_link_loss(point, rows, ranks, width, penalty), start)
+    best = _minimise(lambda point: cumulative_link_loss(point, rows, ranks, width, penalty), start, max_steps)
     return best[:width], _gaps(best[width:]).cumsum()
 
 
@@ -70,11 +75,11 @@ def _gaps(free: np.ndarray) -> np.ndarray:
     return np.r_[free[0], np.exp(free[1:])]
 
 
-def _minimise(loss_at: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimise(loss_at: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     loss, gradient = loss_at(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_STEPS):
+    for _ in range(steps):
         move = -_newton_direction(gradient, history)
         with np.errstate(all="ignore"):
             while not (tried := loss_at(point + move))[0] <= loss + 1e-4 * gradient @ move:
@@ -82,9 +87,10 @@ def _minimise(loss_at: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
         point, gain, change = point + move, loss - tried[0], tried[1] - gradient
         loss, gradient = tried
         if gain <= _SMALLEST_GAIN * loss:
-            break
+            return point
         if move @ change > 0:
             history.append((move, change))
+    log.warning("the fit has not converged in %d steps; its loss is %g", steps, loss)
     return point
 
 
