@@ -12,6 +12,8 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache, partial
+from itertools import product
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -20,6 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.arrays import to_lists, to_matrix
 from txnrisk.llm.documents import TEXT, chunks, labelled_sample, where_text, with_text_results
 from txnrisk.llm.regression import SparseRows, fit_cumulative_link, sigmoid
 from txnrisk.runtime import materialize, small_table
@@ -89,13 +92,22 @@ _WORD = regex.compile(r"\$?[\p{L}\p{M}\p{N}]+(?:[@$!|]{1,2}[\p{L}\p{M}\p{N}]+)*(
 # A text counts as this much longer, so that one match in a few words is not an extreme density.
 _PADDING_WORDS = 50
 _STEM_LENGTHS = range(3, 9)
-_MIN_PRECISION = 0.7
-_MIN_EVIDENCE = 6.0
 # An entry of the starter list counts as seen in this many more toxic texts.
 _STARTER_VOTES = 4
 _CACHED_WORDS = 2**18
 
 
+class _EntryRule(NamedTuple):
+    """A term enters with this share of toxic texts among those that hold it, and this log-likelihood ratio to chance."""
+
+    min_precision: float
+    min_evidence: float
+
+
+# The rules that a fit chooses from, strictest first.
+_ENTRY_RULES = [_EntryRule(*limits) for limits in product((0.9, 0.7, 0.5), (12.0, 9.0, 6.0))]
+
+
 def fold(text: str, one: str = "i") -> str:
     """The words of a text in plain lower-case letters, joined by single spaces.
 
@@ -129,9 +141,10 @@ class Lexicon:
     ) -> Lexicon:
         """Learn from the 0 or 1 that `labels` gives to doc_ids, on a sample of at most `max_rows` documents.
 
-        A word or stem enters if most documents that hold it are toxic, beyond chance, and weighs by that share. The
-        curve is fitted to densities for which each document's own vote is taken out of the weights, so it holds for
-        unseen texts.
+        A word or stem enters if most documents that hold it are toxic, beyond chance, and weighs by that share. How
+        strictly that is meant is chosen by leave-one-out cross-validation within the sample: each document is measured
+        with its own vote taken out of the weights, a curve is fitted to these densities for each rule, and the rule
+        with the least log loss wins.
 
         The entries of `starter` need no evidence, but a word, or a stem of 3 to 8 letters, leaves if clean documents
         often hold it. Without both labels, the lexicon is `starter` alone, with weights of 1 and the default curve.
@@ -144,25 +157,25 @@ class Lexicon:
         counts = "term string, toxic bigint, clean bigint"
         listed = [fold(term) + "*" * term.endswith("*") for term in starter]
         weight = partial(_weight, listed=F.col("term").isin(listed), base_rate=toxic_rows / rows)
-        toxic, clean = F.sum("toxic"), F.sum("clean")
+        toxic, clean = F.col("toxic"), F.col("clean")
+        # With all votes, without one of a clean text, and without one of a toxic text.
+        votes = (toxic, clean), (toxic, F.greatest(clean - 1, F.lit(0))), (F.greatest(toxic - 1, F.lit(0)), clean)
         terms = (
             sample.mapInArrow(_count_terms, counts)
             .union(small_table(docs.sparkSession, ((term, 0, 0) for term in listed), counts))
             .groupBy("term")
-            .agg(
-                weight(toxic, clean).alias("weight"),
-                weight(F.greatest(toxic - 1, F.lit(0)), clean).alias("for_toxic"),
-                weight(toxic, F.greatest(clean - 1, F.lit(0))).alias("for_clean"),
-            )
-            .where("for_clean > 0")
-            .collect()
-        )
-        lexicon, for_toxic, for_clean = (
-            cls({row.term: row[name] for row in terms if row[name]}, exceptions)
-            for name in ("weight", "for_toxic", "for_clean")
+            .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+            .where(weight(*votes[1], _ENTRY_RULES[-1]) > 0)
+            .select("term", F.array(*(weight(*some, rule) for some in votes for rule in _ENTRY_RULES)).alias("weights"))
+            .toArrow()
+            .sort_by("term")
         )
-        unbiased = for_toxic.score(sample.where("label")).union(for_clean.score(sample.where("NOT label")))
-        return lexicon._calibrated(unbiased.select("density", "label").toArrow().sort_by("density"))
+        names, (weights, *left_out) = terms["term"].to_pylist(), np.hsplit(to_matrix(terms["weights"]), len(votes))
+        densities, is_toxic = _left_out_densities(sample, names, left_out, exceptions)
+        _, rule_no, slope, intercept = min(_fitted_curve(no, own, is_toxic) for no, own in enumerate(densities.T))
+        lexicon = cls({name: own for name, own in zip(names, weights[:, rule_no].tolist(), strict=True) if own}, exceptions)
+        # So few labels may suggest no rising curve at all.
+        return replace(lexicon, slope=slope, intercept=intercept) if slope > 0 else lexicon
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Lexicon:
@@ -175,7 +188,8 @@ class Lexicon:
         """Add the number of `matches`, their `density`, the `score` from 0 to 1, and `keep` if it is below `threshold`.
 
         Input columns with these names are replaced. Of the entries that match at one word the heaviest counts. A null
-        or empty text scores like any other without matches.
+        or empty text scores like any other without matches. A text of any length is read whole, in about 100 bytes of
+        memory per word.
         """
         results = "matches bigint, density double, score double, keep boolean"
         return with_text_results(docs, lambda texts: self._judge(texts, threshold), results)
@@ -184,15 +198,8 @@ class Lexicon:
         """The rows that `score` would keep, unchanged."""
         return where_text(docs, lambda texts: self._judge(texts, threshold))
 
-    def _calibrated(self, sample: pa.Table) -> Lexicon:
-        """With the curve fitted to (density, label); unchanged if so few labels suggest no rising curve."""
-        ones = np.ones(len(sample), np.int64)
-        densities = SparseRows(ones, ones - 1, sample["density"].to_numpy())
-        (slope,), (bound,) = fit_cumulative_link(densities, sample["label"].to_numpy().astype(int), 1, penalty=0.01)
-        return replace(self, slope=float(slope), intercept=-float(bound)) if slope > 0 else self
-
     def _judge(self, texts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[dict]:
-        matcher = _Matcher(self)
+        matcher = _Matcher(self.weights, self.exceptions)
         for chunk in texts:
             density, matches = np.array([matcher.measure(text) for text in chunk[TEXT].to_pylist()]).T
             score = sigmoid(self.intercept + self.slope * density)
@@ -214,10 +221,10 @@ class _Folder(dict):
 class _Matcher:
     """One automaton over a lexicon's entries and exceptions. Spaces around the patterns keep matches to whole words."""
 
-    def __init__(self, lexicon: Lexicon) -> None:
+    def __init__(self, weights: Mapping[str, float], exceptions: Sequence[str]) -> None:
         self._fold, self._automaton = _Folder(), ahocorasick.Automaton()
-        lightest_first = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
-        for term, weight in [*lightest_first, *((phrase, None) for phrase in lexicon.exceptions)]:
+        lightest_first = sorted(weights.items(), key=lambda entry: entry[1])
+        for term, weight in [*lightest_first, *((phrase, None) for phrase in exceptions)]:
             if folded := fold(term):
                 pattern = f" {folded}" if term.endswith("*") else f" {folded} "
                 self._automaton.add_word(pattern, (len(pattern), len(folded), weight))
@@ -225,14 +232,18 @@ class _Matcher:
 
     def measure(self, text: str) -> tuple[float, int]:
         """The density and number of matches. The digit 1 may stand for i or l; the more toxic reading counts."""
+        matches, words = self.find(text)
+        heaviest = {start: weight for weight, start in sorted(matches)}
+        return 100 * sum(heaviest.values()) / words, len(heaviest)
+
+    def find(self, text: str) -> tuple[list[tuple[float, int]], int]:
+        """The matches in both readings, which have their words in the same places, and the padded number of words."""
         folded = self._fold(text)
         readings = {folded}
         if "1" in text:
             pieces = (fold(piece, one="l") if "1" in piece else self._fold[piece] for piece in text.split())
             readings.add(" ".join(filter(None, pieces)))
-        # Both readings have their words in the same places.
-        heaviest = {start: weight for weight, start in sorted(hit for text in readings for hit in self._matches(text))}
-        return 100 * sum(heaviest.values()) / (folded.count(" ") + 1 + _PADDING_WORDS), len(heaviest)
+        return [match for text in readings for match in self._matches(text)], folded.count(" ") + 1 + _PADDING_WORDS
 
     def _matches(self, folded: str) -> list[tuple[float, int]]:
         """The weight and the start of each match that does not lie inside an exception."""
@@ -258,15 +269,44 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(seen, pa.string()), *counts], ["term", "toxic", "clean"])
 
 
+def _left_out_densities(
+    sample: DataFrame, terms: Sequence[str], weights: Sequence[np.ndarray], exceptions: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's density under every rule, and its label. `weights[label]` has a row per term and a column per rule."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _Matcher({term: no for no, term in enumerate(terms)}, exceptions)
+        for chunk in chunks(batches):
+            densities = np.zeros((len(chunk), len(_ENTRY_RULES)))
+            for own, row in zip(densities, chunk.to_pylist(), strict=True):
+                (matches, words), heaviest = matcher.find(row[TEXT]), {}
+                for no, start in sorted(matches):
+                    heaviest[start] = np.maximum(heaviest.get(start, 0), weights[row["label"]][no])
+                own += 100 * sum(heaviest.values()) / words
+            yield chunk.drop_columns(TEXT).append_column("densities", to_lists(densities))
+
+    keyed = sample.select(TEXT, "label", F.xxhash64(TEXT).alias("key"))
+    measured = keyed.mapInArrow(measure, "label boolean, key bigint, densities array<double>").toArrow().sort_by("key")
+    return to_matrix(measured["densities"]), measured["label"].to_numpy()
+
+
+def _fitted_curve(rule_no: int, densities: np.ndarray, is_toxic: np.ndarray) -> tuple[float, int, float, float]:
+    """The log loss of the logistic curve through a rule's densities, the rule's number, and the curve."""
+    ones = np.ones(len(densities), np.int64)
+    (slope,), (bound,) = fit_cumulative_link(SparseRows(ones, ones - 1, densities), 1 * is_toxic, 1, penalty=0.01)
+    loss = np.logaddexp(0, np.where(is_toxic, -1, 1) * (slope * densities - bound)).sum()
+    return float(loss) if slope > 0 else np.inf, rule_no, float(slope), -float(bound)
+
+
 def _word_and_stems(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _weight(toxic: Column, clean: Column, listed: Column, base_rate: float) -> Column:
+def _weight(toxic: Column, clean: Column, rule: _EntryRule, listed: Column, base_rate: float) -> Column:
     """A term's squared, smoothed precision if high, and if it is `listed` or its likelihood ratio rules out chance."""
     toxic += F.when(listed, _STARTER_VOTES).otherwise(0)
     precision = F.try_divide(toxic, toxic + clean)
     evidence = toxic * F.log(precision / base_rate) + F.zeroifnull(clean * F.log((1 - precision) / (1 - base_rate)))
-    beyond_chance = (precision > base_rate) & (toxic >= 2) & (evidence >= _MIN_EVIDENCE)
-    telling = (precision >= _MIN_PRECISION) & (listed | beyond_chance)
+    beyond_chance = (precision > base_rate) & (toxic >= 2) & (evidence >= rule.min_evidence)
+    telling = (precision >= rule.min_precision) & (listed | beyond_chance)
     return F.when(telling, F.pow(toxic / (toxic + clean + 2), 2)).otherwise(0.0)
