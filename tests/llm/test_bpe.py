@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import sys
+import tracemalloc
 from itertools import batched
 
 import numpy as np
@@ -64,10 +65,20 @@ def test_merges_follow_the_ranks_of_any_vocabulary(spark, seed):
     tokens = dict.fromkeys("".join(random.choice(list("ab"), random.integers(2, 7))).encode() for _ in range(60))
     ranks = BYTES | {token: 300 + 2 * place for place, token in enumerate(tokens)}
     texts = ["".join(random.choice(list("aaabbb "), 200)) for _ in range(50)]
+    texts += ["".join(random.choice(list("ab"), 3000)) for _ in range(10)]
     for row in BytePairCodec(ranks, pattern).encode(documents(spark, texts)).collect():
         assert row.token_ids == library_encoder(ranks, pattern)(row.text)
 
 
+def test_a_long_text_without_spaces_is_merged_in_little_memory(codec, expected_ids):
+    text = "".join(np.random.default_rng(0).choice(list("etaoinshrdlué"), 50_000))
+    tracemalloc.start()
+    ranks = codec._merger.merge_long(text.encode())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.frombuffer(ranks, np.int32).tolist() == expected_ids(text) and peak < 60 * len(text)
+
+
 def test_bad_ids_and_bad_bytes_become_replacement_characters(spark, codec):
     encoded = small_table(spark, [(None,), ([],), ([-1, None, 10**6],)], "token_ids array<int>")
     assert [row.decoded for row in codec.decode(encoded).collect()] == [None, b"", "�".encode() * 3]

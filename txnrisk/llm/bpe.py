@@ -7,6 +7,7 @@ others start as a linked list of bytes, whose neighbours a heap merges in rank o
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
 from itertools import batched, filterfalse, pairwise
@@ -38,6 +39,7 @@ _NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_CODE_POINT
 _CHUNK_BYTES = 2**20
 _CACHED_MISSES = 2**19
 _PIECES_AT_ONCE = 2**10
+_LONG_PIECE_BYTES = 512
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -62,7 +64,10 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add or replace `token_ids` and their number, `n_tokens`, in every row. A null or empty text has none."""
+        """Add or replace `token_ids` and their number, `n_tokens`, in every row. A null or empty text has none.
+
+        A text of any length is encoded whole, in about 20 bytes of memory for each of its own, even without spaces.
+        """
         return with_text_results(docs, self._encode_chunks, "token_ids array<int>, n_tokens bigint", _CHUNK_BYTES)
 
     def decode(self, encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
@@ -102,14 +107,18 @@ class BytePairCodec:
                 yield [text[match.start() : match.end()] for match in self._splitter.finditer(known)]
 
     def _look_up(self, pieces: pa.Array, merged: dict[bytes, bytes]) -> pa.Array:
-        """The list of ranks of each pre-token. `merged` remembers the results of earlier misses."""
+        """The list of ranks of each pre-token. `merged` remembers the results of earlier, short misses."""
         keys = pieces.to_numpy(zero_copy_only=False)
         candidates = self._rank_in_slot[self._hash.slots(keys)]
         missed = pc.not_equal(self._tokens.take(candidates), pieces).to_numpy(zero_copy_only=False)
         misses = keys[missed].tolist()
+        long_misses = keys[missed & (pc.binary_length(pieces).to_numpy() > _LONG_PIECE_BYTES)]
+        merged.update((piece, self._merger.merge_long(piece)) for piece in long_misses)
         for new in batched(filterfalse(merged.__contains__, misses), _PIECES_AT_ONCE):
             merged.update(zip(new, self._merger.merge(new), strict=True))
         parts = list(map(merged.__getitem__, misses))
+        for piece in long_misses:
+            del merged[piece]
         lengths = np.ones(len(keys), np.int64)
         lengths[missed] = np.fromiter(map(len, parts), np.int64, len(parts)) // candidates.itemsize
         ranks = np.repeat(candidates, lengths)
@@ -125,7 +134,9 @@ class _Merger:
         self._byte_pair_ranks = np.array([ranks.get(pair.to_bytes(2), -1) for pair in range(2**16)], np.int32)
         # The rank of two parts together is `_merges[left][right]`. The last entry serves -1, which merges with nothing.
         self._merges: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 2)]
+        self._sizes = array("i", bytes(4 * len(self._merges)))
         for token, rank in ranks.items():
+            self._sizes[rank] = len(token)
             for cut in range(1, len(token)):
                 if token[:cut] in ranks and token[cut:] in ranks:
                     self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
@@ -167,3 +178,48 @@ class _Merger:
         merged = np.array(parts, np.int32)
         packed, stops = merged[merged >= 0].tobytes(), (merged >= 0).cumsum()[ends] * merged.itemsize
         return (packed[start:stop] for start, stop in pairwise([0, *stops.tolist()]))
+
+    def merge_long(self, piece: bytes) -> bytes:
+        """Like `merge` for one piece, with 4 bytes for each byte and each waiting pair instead of Python objects.
+
+        A part's size is its link to the next. The heap holds ranks, each with the positions of its pairs; only a new
+        pair that outranks the current ones needs a heap entry of its own.
+        """
+        merges, sizes, data = self._merges, self._sizes, np.frombuffer(piece, np.uint8)
+        merged = np.append(self._byte_ranks[data], np.int32(-1))
+        parts, waiting = memoryview(merged), self._byte_pairs_by_rank(data)
+        ranks = sorted(waiting)
+        while ranks:
+            current = heappop(ranks)
+            for start in memoryview(np.sort(waiting.pop(current))):
+                urgent = [(current, start)]
+                while urgent:
+                    rank, at = heappop(urgent)
+                    if merges[parts[at]].get(parts[gone := at + sizes[parts[at]]]) != rank:
+                        continue
+                    parts[at], parts[gone], left = rank, -1, at - 1
+                    while left > 0 and parts[left] < 0:
+                        left -= 1
+                    for first, second in ((left, at), (at, at + sizes[rank])):
+                        if (pair := merges[parts[first]].get(parts[second])) is None:
+                            continue
+                        if pair < current:
+                            heappush(urgent, (pair, first))
+                        elif pair in waiting:
+                            waiting[pair].append(first)
+                        else:
+                            waiting[pair] = array("i", [first])
+                            heappush(ranks, pair)
+        return merged[merged >= 0].tobytes()
+
+    def _byte_pairs_by_rank(self, data: np.ndarray) -> dict[int, array]:
+        waiting: dict[int, array] = {}
+        for first in range(0, len(data), _CHUNK_BYTES):
+            some = data[first : first + _CHUNK_BYTES + 1].astype(np.int32)
+            pairs = self._byte_pair_ranks[some[:-1] << 8 | some[1:]]
+            order = np.argsort(pairs).astype(np.int32)
+            ranks, starts = np.unique(pairs[order], return_index=True)
+            for rank, positions in zip(ranks.tolist(), np.split(order + first, starts)[1:], strict=True):
+                if rank >= 0:
+                    waiting.setdefault(rank, array("i")).frombytes(positions.tobytes())
+        return waiting
