@@ -1,5 +1,8 @@
+import re
+import textwrap
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +17,57 @@ def scanned(spark, texts, **options):
     return scan_licences(documents(spark, texts), **options).orderBy("doc_id").collect()
 
 
+def best_match(text, templates, threshold=0.9):
+    """The licence and coefficient of the best among all passages and all templates."""
+
+    def words(raw):
+        return re.findall(r"[^\W_]+", raw.lower().replace("licenc", "licens"))
+
+    own, matches = words(text), []
+    for licence, wording in templates:
+        wanted = Counter(pairwise(words(wording)))
+        for start, end in combinations(range(len(own) + 1), 2) if wanted.keys() & pairwise(own) else ():
+            passage = Counter(pairwise(own[start:end]))
+            shared, both = (passage & wanted).total(), passage.total() + wanted.total()
+            if 2 * shared / both >= threshold:
+                matches.append((start, licence, 2 * shared / both, end, 3 * shared - both))
+    closest = {match[:2]: match for match in sorted(matches)}.values()
+    return min(closest, key=lambda match: (-match[4], -match[2], *match[:2]), default=(None,) * 3)[1:3]
+
+
+@pytest.mark.skipif(not Path("/usr/share/common-licenses").is_dir(), reason="needs the system's licence texts")
+def test_whole_licences_get_their_own_name_inside_source_files(spark):
+    names = {"GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+    names |= {name: name for name in ("LGPL-2.1", "GFDL-1.2", "GFDL-1.3", "MPL-1.1", "MPL-2.0", "CC0-1.0", "Apache-2.0")}
+    names |= {"BSD": "BSD-3-Clause", "Artistic": "Artistic-1.0-Perl"}
+
+    def as_comment(name):
+        terms = Path("/usr/share/common-licenses", name).read_text().split("APPENDIX")[0]
+        return "# Copyright 2020 Someone. All rights reserved.\n" + textwrap.indent(textwrap.fill(terms), "# ")
+
+    assert [row.licence for row in scanned(spark, map(as_comment, names))] == list(names.values())
+
+
+def test_notices_get_their_own_family_and_version(spark):
+    header = (
+        "Frob is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+        "later version. Frob is distributed in the hope that it will be useful."
+    )
+    notices = {
+        header.format("Affero General", 3): "AGPL-3.0-or-later",
+        header.format("Lesser General", 3): "LGPL-3.0-or-later",
+        header.format("Lesser General", 2.1): "LGPL-2.1-or-later",
+        header.format("General", 2): "GPL-2.0-or-later",
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0-or-later",
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0": "CC-BY-NC-ND-3.0",
+        '<a href="https://creativecommons.org/licenses/by/2.5/">': "CC-BY-2.5",
+    }
+    assert [row.licence for row in scanned(spark, notices)] == list(notices.values())
+
+
 def test_every_template_is_recognised_inside_other_text(spark):
     found = scanned(spark, [f"Some words before.\n{wording}\nAnd some after." for _, wording in TEMPLATES])
     assert [(row.licence, row.dice) for row in found] == [(licence, 1.0) for licence, _ in TEMPLATES]
@@ -25,7 +79,7 @@ def test_layout_spelling_and_small_edits_are_tolerated(spark):
     two = f"RELEASED under the\nMIT licence! {LONG_TEXT} Licensed under CC BY‑NC 4.0"
     first, second, third = scanned(spark, [edited, two, "Released under the Imaginary License."])
     assert first.licence == "MIT" and 0.95 < first.dice < 1
-    assert [tuple(match) for match in second.licence_matches] == [("CC-BY-NC-4.0", 1, 70_005, 7), ("MIT", 1, 0, 5)]
+    assert [match[:4] for match in second.licence_matches] == [("CC-BY-NC-4.0", 1, 70_005, 7), ("MIT", 1, 0, 5)]
     assert third.licence is None
 
 
@@ -35,16 +89,9 @@ def test_size_bounds_lose_no_best_match(spark, threshold):
     wordings = [" ".join(random.choice(list("abcd"), size)) for size in (5, 7, 10, 16)]
     texts = [" ".join(random.choice(list("abcde"), random.integers(0, 30))) for _ in range(150)] + wordings
 
-    def dice(passage, wording):
-        own, wanted = Counter(pairwise(passage)), Counter(pairwise(wording.split()))
-        return 2 * (own & wanted).total() / (own.total() + wanted.total())
-
-    def best(words):
-        passages = [words[start:end] for start, end in combinations(range(len(words) + 1), 2)]
-        return max((d for passage in passages for w in wordings if (d := dice(passage, w)) >= threshold), default=None)
-
-    found = scanned(spark, texts, templates=list(zip(wordings, wordings)), threshold=threshold)
-    assert [row.dice for row in found] == [best(text.split()) for text in texts]
+    templates = list(zip(wordings, wordings))
+    found = scanned(spark, texts, templates=templates, threshold=threshold)
+    assert [(row.licence, row.dice) for row in found] == [best_match(text, templates, threshold) for text in texts]
 
 
 def test_no_passage_spans_two_documents(spark):
@@ -61,6 +108,12 @@ def test_odd_rows_and_no_rows(odd_docs):
 
 
 def test_the_query_finds_the_notices_of_the_sample_corpus(spark, medium_dir, medium_sql):
-    expected = medium_sql("SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)(sed under|rights reserved)')")
+    notices = medium_sql(
+        r"SELECT doc_id, array_to_string(regexp_extract_all(text, '(?i).{0,30}(sed under|rights reserved).{0,70}'), ' ')"
+        " AS notice FROM documents WHERE notice != ''"
+    )
+    short = [(licence, wording) for licence, wording in TEMPLATES if len(wording) < 300]
     found = licence_scan(spark, medium_dir).where("licence IS NOT NULL").collect()
-    assert {row.doc_id for row in found} == set(expected.doc_id) != set()
+    expected = {notice: best_match(notice, short) for notice in set(notices.notice)}
+    assert {row.doc_id: (row.licence, row.dice) for row in found} == {no: expected[text] for no, text in notices.values}
+    assert len({row.licence for row in found}) > 3

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import product
+from pathlib import Path
+
 # How a one-line notice names each licence.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -9,22 +12,40 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-clause BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-clause BSD License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"],
     "GPL": ["the GNU General Public License"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "LGPL": ["the GNU Lesser General Public License"],
     "AGPL": ["the GNU Affero General Public License"],
+    "GFDL": ["the GNU Free Documentation License"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
 }
 _GRANTS = ("licensed under", "released under", "distributed under", "available under")
 
+# The conditions of the Creative Commons licences, abbreviated and in full, and their versions.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# The title and version by which each GNU licence's standard header names it.
+_GNU_TITLES = {
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
 # The licences' own published texts and standard headers, without their copyright lines.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -79,21 +100,60 @@ _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
-_GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.
+_GNU_GRANT = """
+is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License
+"""
+_OR_LATER = """
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version.
 """
+_ONLY = "version {version} as published by the Free Software Foundation."
+# The Affero licence has the terms of the GPL of the same version, under its own name and with this section added.
+_AFFERO_SECTION = """
+13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently
+offer all users interacting with it remotely through a computer network (if your version supports such interaction) an
+opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a
+network server at no charge, through some standard or customary means of facilitating copying of software.
+"""
+
+
+def _whole_texts() -> list[tuple[str, str]]:
+    texts = {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("licence_texts").iterdir())}
+    affero = texts["GPL-3.0"].split("TERMS AND CONDITIONS")[1].replace("GNU General", "GNU Affero General")
+    texts["AGPL-3.0"] = affero.replace("13. Use with the GNU Affero General Public License.", _AFFERO_SECTION)
+    return [
+        ("MIT", _MIT),
+        ("ISC", _ISC),
+        ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+        ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
+        *texts.items(),
+    ]
+
+
+def _headers() -> list[tuple[str, str]]:
+    gnu = (
+        (f"{licence}-{scope}", (_GNU_GRANT + wording).format(title=title, version=version))
+        for licence, (title, version) in _GNU_TITLES.items()
+        for scope, wording in (("or-later", _OR_LATER), ("only", _ONLY))
+    )
+    return [("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MPL_HEADER), *gnu]
+
+
+def _notices() -> list[tuple[str, str]]:
+    names, links = dict(_NAMES), []
+    for (terms, spelled_out), version in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS):
+        title = f"Creative Commons {spelled_out} {version}"
+        title = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+        names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", f"a {title}", f"the {title}"]
+        links.append((f"CC-{terms}-{version}", f"creativecommons.org/licenses/{terms}/{version}"))
+    return links + [(licence, f"{grant} {name}") for licence in names for name in names[licence] for grant in _GRANTS]
+
+
+def _catalogue() -> tuple[tuple[str, str], ...]:
+    worded = [*_whole_texts(), *_headers(), *_notices()]
+    tags = ((licence, f"SPDX-License-Identifier: {licence}") for licence in dict(worded))
+    return *worded, *tags, ("all-rights-reserved", "All rights reserved.")
+
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("MIT", _MIT),
-    ("ISC", _ISC),
-    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("MPL-2.0", _MPL_HEADER),
-    ("GPL-2.0-or-later", _GPL_HEADER.format(version=2)),
-    ("GPL-3.0-or-later", _GPL_HEADER.format(version=3)),
-    ("all-rights-reserved", "All rights reserved."),
-    *((licence, f"{grant} {name}") for licence, names in _NAMES.items() for name in names for grant in _GRANTS),
-)
+TEMPLATES = _catalogue()

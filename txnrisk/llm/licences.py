@@ -22,9 +22,8 @@ from txnrisk.llm.documents import TEXT, with_text_results
 from txnrisk.llm.licence_templates import TEMPLATES
 from txnrisk.llm.words import Words
 
-_RESULTS = (
-    "licence string, dice double, licence_matches array<struct<licence string, dice double, first_word int, words int>>"
-)
+_MATCH = "struct<licence string, dice double, first_word int, words int, evidence int>"
+_RESULTS = f"licence string, dice double, licence_matches array<{_MATCH}>"
 _ROUNDING = 1e-9
 
 
@@ -33,10 +32,14 @@ def scan_licences(
 ) -> DataFrame:
     """Add `licence_matches`, the passages that match one of the (licence, wording) `templates`, best first.
 
-    Case, punctuation, line breaks and the spelling of "licence" are ignored. Of overlapping matches the best one
-    stays: that with the higher coefficient, then the longer, the earlier, and the first by name. `licence` and `dice`
-    repeat the best match of all, and are null for a text without any, such as a null or empty one. Every row stays,
-    and input columns with these three names are replaced.
+    Case, punctuation, line breaks and the spelling of "licence" are ignored. The best match is that with the most
+    `evidence`: shared bigrams, less those that only the passage or only the template has. So a whole licence beats the
+    notices and phrases inside it, and its own wording beats a longer relative's. Ties go to the higher coefficient, the
+    earlier, and the first by name; of overlapping matches only the best stays.
+
+    `licence` and `dice` repeat the best match of all, and are null for a text without any, such as a null or empty one.
+    Every row stays, and input columns with these three names are replaced. A text of any length is scanned whole, in
+    about 80 bytes of memory per word.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -62,6 +65,7 @@ class _Template:
     licence: str
     bigrams: np.ndarray
     repeats: np.ndarray
+    size: int
     fewest_shared: int
     longest_passage: int
 
@@ -78,7 +82,7 @@ class _Template:
             last = np.where(inside, starts + step, starts)
             shared += used_up_by[last] < starts
             size = places[last] - places[starts] + 1
-            dice = 2 * shared / (size + self.repeats.sum())
+            dice = 2 * shared / (size + self.size)
             better = inside & (dice >= best_dice)
             best_size[better], best_dice[better] = size[better], dice[better]
         return zip(places[starts].tolist(), best_size.astype(int).tolist(), best_dice.tolist(), strict=True)
@@ -99,8 +103,8 @@ class _Catalogue:
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float) -> None:
         words = normalised_words(pa.array([wording for _, wording in templates], pa.string()))
-        if (words.lengths < 2).any():
-            raise ValueError("a licence template needs at least two words")
+        if not templates or (words.lengths < 2).any():
+            raise ValueError("there must be a licence template, and each needs at least two words")
         self._vocabulary, self._threshold = words.vocabulary, threshold
         positions, bigrams = self._known_bigrams(words)
         ratio = threshold / (2 - threshold)
@@ -108,17 +112,22 @@ class _Catalogue:
             _Template(
                 templates[number][0],
                 *np.unique_counts(bigrams[words.owners[positions] == number]),
+                size=int(words.lengths[number]) - 1,
                 fewest_shared=math.ceil((words.lengths[number] - 1) * ratio - _ROUNDING),
                 longest_passage=math.floor((words.lengths[number] - 1) / ratio + _ROUNDING),
             )
             for number in np.argsort(words.lengths)
         ]
-        self._bigrams = np.unique(bigrams)
+        self._bigrams, self._bigram_numbers = np.unique_inverse(bigrams)
+        self._holders = np.argsort(np.argsort(words.lengths))[words.owners[positions]]
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
         words = normalised_words(texts)
         positions, bigrams = self._known_bigrams(words)
-        in_templates = np.isin(bigrams, self._bigrams)
+        numbers = np.searchsorted(self._bigrams[:-1], bigrams)
+        in_templates = self._bigrams[numbers] == bigrams
+        occurring = np.bincount(numbers[in_templates], minlength=len(self._bigrams)) > 0
+        most_shared = np.bincount(self._holders, occurring[self._bigram_numbers])
         positions, bigrams = positions[in_templates], bigrams[in_templates]
         owners = words.owners[positions]
         # Texts lie so far apart on this scale that no passage spans two of them.
@@ -126,15 +135,15 @@ class _Catalogue:
         at_hand = np.bincount(owners)[owners]
 
         found = defaultdict(list)
-        for template in self._templates:
+        for template, shared in zip(self._templates, most_shared, strict=True):
+            if shared < template.fewest_shared:
+                continue
             large_enough = at_hand >= template.fewest_shared
-            if not large_enough.any():
-                break
             for place, size, dice in template.best_passages(places[large_enough], bigrams[large_enough]):
                 if dice >= self._threshold - _ROUNDING:
                     owner, first_word = divmod(place, 2**32)
                     match = {"licence": template.licence, "dice": dice, "first_word": first_word, "words": size + 1}
-                    found[owner].append(match)
+                    found[owner].append(match | {"evidence": round((size + template.size) * (1.5 * dice - 1))})
         return [_without_overlaps(found[owner]) for owner in range(len(texts))]
 
     def _known_bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +155,7 @@ class _Catalogue:
 
 def _without_overlaps(matches: list[dict]) -> list[dict]:
     kept, taken = [], set()
-    for match in sorted(matches, key=lambda m: (-m["dice"], -m["words"], m["first_word"], m["licence"])):
+    for match in sorted(matches, key=lambda m: (-m["evidence"], -m["dice"], m["first_word"], m["licence"])):
         passage = range(match["first_word"], match["first_word"] + match["words"])
         if taken.isdisjoint(passage):
             kept.append(match)
