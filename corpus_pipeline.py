@@ -2,11 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of source tables, from which
 it learns its model or reads the benchmark. A null text is judged as an empty one, repeated rows are near duplicates of
-each other, further columns pass through whatever they are named, and no documents in give none out.
+each other, and no documents in give none out. Only `doc_id` and `text` are needed; further columns pass through whatever
+they are named, but for the two that tokenization replaces. Texts of any length are processed whole, each stage taking
+up to about 20 bytes of memory for each byte of the longest.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from txnrisk.llm.decontamination import decontaminate
 from txnrisk.llm.documents import TEXT, spare_name
 from txnrisk.llm.queries import READABLE, corpus, fit_lexicon, fit_quality_model, multilingual_codec
 from txnrisk.llm.simhash import drop_near_duplicates
-from txnrisk.runtime import materialize
+from txnrisk.runtime import materialize, stored
 from txnrisk.sources.tables import SourceTables
 
 
@@ -34,15 +38,20 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of the others, which lowers their `n_chars`."""
-    length = spare_name(docs, "length")
-    clean = decontaminate(docs.withColumn(length, F.length(TEXT)), SourceTables(spark, sf_dir)["benchmark"])
+    """Drop contaminated documents, and cut benchmark passages out of the others, which lowers any `n_chars`."""
+    benchmark, length = SourceTables(spark, sf_dir)["benchmark"], spare_name(docs, "length")
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
+        return decontaminate(docs, benchmark)
+    clean = decontaminate(docs.withColumn(length, F.length(TEXT)), benchmark)
     n_chars = F.when(F.length(TEXT) < F.col(length), F.length(TEXT)).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", n_chars).drop(length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, from which it can be decoded, and their number, `n_tokens`."""
+    """Replace each text by its `token_ids`, from which it can be decoded, and their number, `n_tokens`.
+
+    Input columns with these two names are replaced.
+    """
     return multilingual_codec().encode(docs).drop(TEXT)
 
 
@@ -56,8 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages, storing each one's result as Parquet in the shared folder."""
-    docs = corpus(SourceTables(spark, sf_dir))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Take `documents` through all stages. Each result is stored as Parquet in the shared folder until the next one is."""
+    docs, (*filters, (_, last)) = corpus(SourceTables(spark, sf_dir)), STAGES
+    with ExitStack() as previous:
+        for _, stage in filters:
+            with previous.pop_all():
+                docs = previous.enter_context(stored(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
