@@ -2,6 +2,8 @@ import os
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.odd_documents import COLUMNS, ODD_ROWS
@@ -25,3 +27,16 @@ def medium_sql(medium_dir):
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def with_rows(small_dir, tmp_path):
+    """Writes a table of the smallest scale into the test's folder with some more rows, and returns it."""
+
+    def write(name, rows):
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        added = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
+        pq.write_table(table := pa.concat_tables([table, added]), tmp_path / f"{name}.parquet")
+        return table
+
+    return write

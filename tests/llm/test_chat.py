@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import re
 from dataclasses import replace
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.odd_documents import with_clashes
+from txnrisk.llm.audits import chat_digests
 from txnrisk.llm.chat import INSTRUCT, ChatTemplate, RoleMachine, TurnStyle
 from txnrisk.runtime import small_table
 
@@ -116,3 +118,19 @@ def test_no_python_runs_and_no_turns_give_no_chats(spark, capsys):
 def test_templates_that_could_not_be_read_back_are_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCT, **change)
+
+
+def test_digests_are_those_of_the_turns_that_went_in(spark, with_rows):
+    odd = [(900, 1, "assistant", None), (900, 0, "user", "&1; <s>"), (900, 2, "assistant", "\U0001f600 [/INST]</s>")]
+    table = with_rows("conversations", [*odd, (901, 0, None, "")])
+    turns = [tuple(row.values()) for row in table.to_pylist()]
+
+    def expected(conv_id):
+        own = [(role or "", text or "") for _, _, role, text in sorted(turn for turn in turns if turn[0] == conv_id)]
+        learned = "".join(text for role, text in own if role == "assistant")
+        spoken = "".join(f"{role}\n{text}\n" for role, text in own)
+        first, second = (hashlib.sha256(text.encode()).hexdigest() for text in (spoken, learned))
+        return conv_id, len(own), first, len(learned), second
+
+    found = chat_digests(spark.createDataFrame(table)).collect()
+    assert sorted(row[:5] for row in found) == sorted(map(expected, {turn[0] for turn in turns}))

@@ -8,13 +8,24 @@ from tests.support.compare import to_pandas
 from txnrisk.llm.decontamination import find_contamination
 from txnrisk.llm.queries import multilingual_codec
 from txnrisk.runtime import materialize
+from txnrisk.sources import files
 from txnrisk.sources.tables import SourceTables
 
 
 def test_each_stage_does_its_part_on_the_sample_corpus(spark, medium_dir, medium_sql, monkeypatch):
-    results = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda docs: results.append(materialize(docs)) or results[-1])
+    inputs = []
+
+    def watched(stage):
+        def run(spark, docs, folder):
+            assert not any(files.exists(spark, path) for earlier, _ in inputs[1:] for path in earlier)
+            inputs.append((docs.inputFiles(), materialize(docs)))
+            return stage(spark, docs, folder)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     tokens, tables = corpus_pipeline.run(spark, medium_dir), SourceTables(spark, medium_dir)
+    results = [*(copy for _, copy in inputs[1:]), tokens]
     assert [result.dtypes for result in results[:-1]] == [tables["documents"].dtypes] * 4
     readable, civil, distinct, clean = map(to_pandas, results[:-1])
 
@@ -47,3 +58,10 @@ def test_odd_rows_and_no_rows(spark, small_dir, odd_docs, name, stage):
         kept = result.collect()
         assert 0 < len(kept) <= len(ODD_ROWS) and set(kept) <= set(docs.collect())
     assert stage(spark, docs.limit(0), small_dir).collect() == []
+
+
+def test_ids_and_texts_are_enough_and_earlier_tokens_are_replaced(spark, small_dir, odd_docs):
+    clean = corpus_pipeline.remove_benchmarks(spark, odd_docs, small_dir)
+    assert clean.collect() == odd_docs.collect()
+    tokens = corpus_pipeline.tokenize(spark, clean.withColumn("n_tokens", F.lit("stale")), small_dir)
+    assert dict(tokens.dtypes) == {"doc_id": "bigint", "n_tokens": "bigint", "token_ids": "array<int>"}
