@@ -38,7 +38,7 @@ def best_match(text, templates, threshold=0.9):
 @pytest.mark.skipif(not Path("/usr/share/common-licenses").is_dir(), reason="needs the system's licence texts")
 def test_whole_licences_get_their_own_name_inside_source_files(spark):
     names = {"GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
-    names |= {name: name for name in ("LGPL-2.1", "GFDL-1.2", "GFDL-1.3", "MPL-1.1", "MPL-2.0", "CC0-1.0", "Apache-2.0")}
+    names |= {name: name for name in "LGPL-2.1 GFDL-1.2 GFDL-1.3 MPL-1.1 MPL-2.0 CC0-1.0 Apache-2.0".split()}
     names |= {"BSD": "BSD-3-Clause", "Artistic": "Artistic-1.0-Perl"}
 
     def as_comment(name):
@@ -109,7 +109,7 @@ def test_odd_rows_and_no_rows(odd_docs):
 
 def test_the_query_finds_the_notices_of_the_sample_corpus(spark, medium_dir, medium_sql):
     notices = medium_sql(
-        r"SELECT doc_id, array_to_string(regexp_extract_all(text, '(?i).{0,30}(sed under|rights reserved).{0,70}'), ' ')"
+        "SELECT doc_id, array_to_string(regexp_extract_all(text, '(?i).{0,30}(sed under|rights reserved).{0,70}'), ' ')"
         " AS notice FROM documents WHERE notice != ''"
     )
     short = [(licence, wording) for licence, wording in TEMPLATES if len(wording) < 300]

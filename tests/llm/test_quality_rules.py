@@ -64,7 +64,7 @@ def test_sketches_merge_exactly_and_keep_their_error_bound(spark):
     measured = small_table(spark, enumerate(symbols), "doc_id int, n_symbols double")
     measured = measured.selectExpr("*", *others, "0 AS n_repeat_words", "false AS base_failed")
     rules, fractions = QualityRules(by=()), [0.1, 0.25, 0.5, 0.99, 1.0]
-    merged = merge_sketches(rules.sketch(measured.where("doc_id % 3 = 0")), rules.sketch(measured.where("doc_id % 3 > 0")))
+    merged = merge_sketches(*(rules.sketch(measured.where(f"doc_id % 3 = {part}")) for part in range(3)))
     assert bag(merged.collect()) == bag(rules.sketch(measured).collect())
     found = sketch_quantiles(merged, fractions).where("rule = 'symbols'").first().quantiles
     np.testing.assert_allclose(found, np.quantile(symbols / 1000, fractions, method="inverted_cdf"), RELATIVE_ERROR)

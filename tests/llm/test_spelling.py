@@ -60,8 +60,8 @@ def test_forms_need_ten_times_the_count_and_lead_to_their_root(spark):
 
 
 def test_odd_documents_and_very_long_words(spark):
-    long_words = [(20, " ".join(["x" * 600] * 20 + ["x" * 599] * 2)), (21, "ÉCLAIRAGE, Éclairage; éclairage l'éclairage")]
-    runs = letter_runs(with_clashes(small_table(spark, ODD_ROWS + long_words, COLUMNS), "word", "run"))
+    added = [(20, " ".join(["x" * 600] * 20 + ["x" * 599] * 2)), (21, "ÉCLAIRAGE, Éclairage; éclairage l'éclairage")]
+    runs = letter_runs(with_clashes(small_table(spark, ODD_ROWS + added, COLUMNS), "word", "run"))
     usual = {"another": 1, "document": 1, "numbered": 1, "endoftext": 1, "Éclairage": 2, "éclairage": 2}
     assert Counter(row.word for row in runs.collect()) == usual | {"x" * 5000: 1, "x" * 600: 20, "x" * 599: 2}
     assert bag(group_variants(runs).collect()) == bag(

@@ -44,7 +44,8 @@ def test_a_reloaded_model_pads_short_vectors_and_leaves_out_constant_directions(
     assert model.n_rows == 6 and model.components.shape == (2, 4) and model.explained.sum() == pytest.approx(1)
 
     found = sorted(model.transform(rows).collect())
-    np.testing.assert_allclose(np.cov([row.whitened for row in found[:6]], rowvar=False, bias=True), np.eye(2), atol=1e-12)
+    covariance = np.cov([row.whitened for row in found[:6]], rowvar=False, bias=True)
+    np.testing.assert_allclose(covariance, np.eye(2), atol=1e-12)
     assert [(row.whitened, row.vector) for row in found[6:]] == [(None, "mine")] * 4
     with pytest.raises(Exception, match="has 5 entries"):
         model.transform(table(spark, [[1] * 5])).collect()
@@ -58,7 +59,8 @@ def test_fewer_than_two_distinct_vectors_have_no_components(spark, vectors):
 def test_the_report_fits_each_distinct_vector_once_however_far_from_zero(spark):
     distinct = np.random.default_rng(2).integers(-20, 20, (90, 5)) * [1, 2, 3, 4, 5] + 10**12
     vectors = np.r_[distinct, [distinct[0]] * 45]
-    report = to_pandas(whitening_report(table(spark, vectors.tolist() + UNUSABLE), 3)).sort_values(["vec_id", "component"])
+    report = to_pandas(whitening_report(table(spark, vectors.tolist() + UNUSABLE), 3))
+    report = report.sort_values(["vec_id", "component"])
 
     gaps = 90 * vectors - distinct.sum(0)
     variances, axes = np.linalg.eigh(np.cov(gaps[:90].T / 90, bias=True))

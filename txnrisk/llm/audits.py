@@ -66,5 +66,8 @@ def whitening_report(vectors: DataFrame, n_components: int) -> DataFrame:
 
 
 def _deviation(n: int, totals: Column) -> Column:
-    gaps = F.zip_with(EMBEDDING, totals, lambda x, total: F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(n)), total))
+    def gap_to(x: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(n)), total)
+
+    gaps = F.zip_with(EMBEDDING, totals, gap_to)
     return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))

@@ -1,8 +1,8 @@
 """Benchmark decontamination: find the passages of test items in training documents, and take them out.
 
 Each task cuts its documents into shards, builds an FM-index of every shard and searches it for the benchmark's windows.
-The documents are read once, and never shuffled or copied. The benchmark travels to the tasks in parts of a checked size,
-which stream past each index one at a time.
+The documents are read once, and never shuffled or copied. The benchmark travels to the tasks in parts of a checked
+size, which stream past each index one at a time.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def decontaminate(
     all words cut count towards contamination. Texts without a span, null ones included, and all other columns stay as
     they are.
     """
-    parts, keep, cut = _benchmark_parts(benchmark, window, part_bytes), spare_name(docs, "keep"), spare_name(docs, "cut")
+    parts = _benchmark_parts(benchmark, window, part_bytes)
+    keep, cut = spare_name(docs, "keep"), spare_name(docs, "cut")
 
     def clean(shards: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return (dict(zip((keep, cut), _cleaned(shard[TEXT], parts, min_percent), strict=True)) for shard in shards)
@@ -99,7 +100,8 @@ class _Windows:
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words.alphanumeric(items[TEXT].combine_chunks())
-        self._vocabulary, self._codes, self._item_ids = words.vocabulary, words.codes, items["item_ids"].combine_chunks()
+        self._vocabulary, self._codes = words.vocabulary, words.codes
+        self._item_ids = items["item_ids"].combine_chunks()
         self._groups = []
         widths = np.minimum(words.lengths, window)
         for width in np.unique(widths[widths > 0]):

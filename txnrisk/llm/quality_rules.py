@@ -182,9 +182,10 @@ class QualityRules:
 
     def _fences(self, sketches: DataFrame) -> DataFrame:
         low, median, high = (F.col("quantiles")[no] for no in range(3))
+        spreads = median - low, high - median
 
         def fence(rule: Rule) -> Column:
-            below, above = (self.reach * F.greatest(gap, F.lit(rule.min_spread)) for gap in (median - low, high - median))
+            below, above = (self.reach * F.greatest(spread, F.lit(rule.min_spread)) for spread in spreads)
             lowest = low - below if rule.two_sided else F.lit(0.0)
             return F.when(F.col("rule") == rule.name, F.struct(lowest.alias("low"), (high + above).alias("high")))
 
@@ -224,7 +225,8 @@ def _repeated_words(windows: Column) -> Column:
     def like_a_neighbour(window: Column, no: Column) -> Column:
         return (window.run == F.get(windows, no - 1).run) | (window.run == F.get(windows, no + 1).run)
 
-    covered = F.transform(F.filter(windows, like_a_neighbour), lambda window: F.sequence(window.start, window.start + 2))
+    repeated = F.filter(windows, like_a_neighbour)
+    covered = F.transform(repeated, lambda window: F.sequence(window.start, window.start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 

@@ -105,8 +105,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
 def _split(entries: DataFrame) -> DataFrame:
     """Two entries for each: with its first chunk moved to the `head`, and with its second moved to the `tail`.
 
-    An entry is the word head + rest + tail, in search of words whose rest is `width` long. If its own is, the chunks are
-    its own halves, which are also its grams at shift 0. If it is one longer, they are its grams where the halves of
+    An entry is the word head + rest + tail, in search of words whose rest is `width` long. If its own is, the chunks
+    are its own halves, which are also its grams at shift 0. If it is one longer, they are its grams where the halves of
     such a word would lie: the first in place, the second shifted by one.
     """
     half, shift = (F.col("width") / 2).cast("int"), F.length("rest") - F.col("width")

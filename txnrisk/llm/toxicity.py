@@ -98,7 +98,7 @@ _CACHED_WORDS = 2**18
 
 
 class _EntryRule(NamedTuple):
-    """A term enters with this share of toxic texts among those that hold it, and this log-likelihood ratio to chance."""
+    """A term enters if this share of its texts is toxic, with this log-likelihood ratio against chance."""
 
     min_precision: float
     min_evidence: float
@@ -173,7 +173,8 @@ class Lexicon:
         names, (weights, *left_out) = terms["term"].to_pylist(), np.hsplit(to_matrix(terms["weights"]), len(votes))
         densities, is_toxic = _left_out_densities(sample, names, left_out, exceptions)
         _, rule_no, slope, intercept = min(_fitted_curve(no, own, is_toxic) for no, own in enumerate(densities.T))
-        lexicon = cls({name: own for name, own in zip(names, weights[:, rule_no].tolist(), strict=True) if own}, exceptions)
+        chosen = zip(names, weights[:, rule_no].tolist(), strict=True)
+        lexicon = cls({name: own for name, own in chosen if own}, exceptions)
         # So few labels may suggest no rising curve at all.
         return replace(lexicon, slope=slope, intercept=intercept) if slope > 0 else lexicon
 
@@ -272,7 +273,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _left_out_densities(
     sample: DataFrame, terms: Sequence[str], weights: Sequence[np.ndarray], exceptions: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's density under every rule, and its label. `weights[label]` has a row per term and a column per rule."""
+    """Each text's density under every rule, and its label. `weights[label]` is a matrix of terms by rules."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher({term: no for no, term in enumerate(terms)}, exceptions)
