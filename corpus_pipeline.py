@@ -2,9 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of source tables, from which
 it learns its model or reads the benchmark. A null text is judged as an empty one, repeated rows are near duplicates of
-each other, and no documents in give none out. Only `doc_id` and `text` are needed; further columns pass through whatever
-they are named, but for the two that tokenization replaces. Texts of any length are processed whole, each stage taking
-up to about 20 bytes of memory for each byte of the longest.
+each other, and no documents in give none out. Only `doc_id` and `text` are needed; further columns pass through
+whatever they are named, but for the two that tokenization replaces. Texts of any length are processed whole, each stage
+taking up to about 20 bytes of memory for each byte of the longest.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is stored as Parquet in the shared folder until the next one is."""
+    """Take `documents` through all stages. Each result stays as Parquet in the shared folder until the next is."""
     docs, (*filters, (_, last)) = corpus(SourceTables(spark, sf_dir)), STAGES
     with ExitStack() as previous:
         for _, stage in filters:

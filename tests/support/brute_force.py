@@ -80,7 +80,8 @@ def screened(table):
             verdict = next((("redundant", *cover) for cover in covers if abs(cover[1]) > 0.75), ("kept", None, None))
         kept |= {name: values} if verdict[0] == "kept" else {}
         verdicts.append((name, missing, distinct, *verdict))
-    return pd.DataFrame(verdicts, columns="column_name missing_count distinct_count status covered_by correlation".split())
+    names = "column_name missing_count distinct_count status covered_by correlation"
+    return pd.DataFrame(verdicts, columns=names.split())
 
 
 class BruteForce:

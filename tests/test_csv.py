@@ -34,6 +34,7 @@ FAULTY_LINES = {
     "8,0,99999999999999999999,1.5,a": "bad_number",
     "9,0,1,1f,a": "bad_number",
 }
+SCRAPS = ['1,"', '"', '1,"a', 'a"', "1,a", "a", '""', '",', "", '1,""']
 
 
 @pytest.fixture
@@ -135,7 +136,7 @@ def test_well_formed_records_come_back_whole_wherever_splits_begin(values, cuts)
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(['1,"', '"', '1,"a', 'a"', "1,a", "a", '""', '",', "", '1,""'])), st.lists(st.integers(0)))
+@given(st.lists(st.sampled_from(SCRAPS)), st.lists(st.integers(0)))
 def test_broken_files_lose_no_line_and_read_alike_wherever_splits_begin(texts, cuts):
     joiner, lines = csv_records._Joiner(2, 0, max_bytes=14), [f"{text}\n".encode() for text in texts]
     whole = [text for text, _ in joiner.join(iter(lines), at_start=True)]
@@ -220,7 +221,7 @@ def test_every_delivered_column_returns_to_its_own_file(spark, csv_file, tmp_pat
     assert sorted(reloaded.drop("has_identity").collect()) == sorted(stored.drop("has_identity").collect())
 
     ingest.export_splits(stored.withColumn("added", stored[ID] + 1), TimeSplit.of(stored), str(tmp_path / "splits"))
-    transactions, identities = (read_fields(spark, str(tmp_path / "splits" / kind)) for kind in ("transaction", "identity"))
+    transactions, identities = (read_fields(spark, f"{tmp_path}/splits/{kind}") for kind in ("transaction", "identity"))
     assert transactions.columns == [ID, "transaction_dt", "note", "a.b", "added"]
     assert identities.columns == [ID, "id_01", "has_identity", "Note"]
     assert sorted(identities.collect())[1:3] == [("1", None, None, None), ("2", "-5.0", "yes", "seen")]

@@ -70,8 +70,8 @@ def test_large_vocabularies_are_looked_up_or_joined_with_the_same_result(spark,
 
 def test_features_with_ten_thousand_categories_share_one_broadcast_and_shuffle_nothing(spark, tmp_path, capsys):
     rows = spark.range(12_000).selectExpr("id AS transaction_id", "'card ' || id AS card", "double(-1 - id) AS device")
-    Preprocessor.fit(rows.where("transaction_id < 10000"), Features((), ("card", "device"))).save(str(tmp_path / "state"))
-    state, tracker = Preprocessor.load(spark, str(tmp_path / "state")), spark.sparkContext.statusTracker()
+    Preprocessor.fit(rows.where("transaction_id < 10000"), Features((), ("card", "device"))).save(str(tmp_path))
+    state, tracker = Preprocessor.load(spark, str(tmp_path)), spark.sparkContext.statusTracker()
 
     jobs = set(tracker.getJobIdsForGroup())
     encoded = state.transform(rows)

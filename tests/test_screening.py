@@ -33,7 +33,8 @@ def test_correlations_hold_where_sums_of_squares_would_cancel(spark):
 def test_nothing_is_kept_of_an_empty_table_and_limits_are_strict(spark):
     rows = spark.range(10).selectExpr("id AS a", "-2 * id AS b")
     assert [verdict.status for verdict in screen_columns(rows.limit(0), ["a", "b"])] == ["constant"] * 2
-    assert [verdict[3:] for verdict in screen_columns(rows, ["a", "b"])] == [("kept", None, None), ("redundant", "a", -1)]
+    first, second = screen_columns(rows, ["a", "b"])
+    assert (first[3:], second[3:]) == (("kept", None, None), ("redundant", "a", -1))
     assert {verdict.status for verdict in screen_columns(rows, ["a", "b"], ScreeningLimits(0, 1))} == {"kept"}
 
 

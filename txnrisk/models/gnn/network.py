@@ -107,10 +107,7 @@ class Network:
     @classmethod
     def seeded(cls, architecture: Architecture, state: Preprocessor, seed: int = 42) -> Network:
         """Standard normal embeddings, zero biases, and matrices drawn uniformly within 1 / sqrt(inputs)."""
-        sizes = {
-            s.feature: (s.category_count + 1 if s.category_count <= MAX_TABULATED_CATEGORIES else None, s.embedding_width)
-            for s in state.categorical
-        }
+        sizes = {s.feature: (_tabulated_rows(s.category_count), s.embedding_width) for s in state.categorical}
         sizes |= dict.fromkeys(ENTITY_TYPES, (architecture.entity_rows, architecture.embedding_dim_other))
         random, weights = np.random.default_rng(seed), {}
         for name, (rows, width) in sizes.items():
@@ -198,6 +195,10 @@ def _embedding_name(weights: Tensors, name: str) -> str:
     return f"salts.{name}" if f"salts.{name}" in weights else f"embed.{name}"
 
 
+def _tabulated_rows(categories: int) -> int | None:
+    return categories + 1 if categories <= MAX_TABULATED_CATEGORIES else None
+
+
 def _embedder(weights: Tensors, feature: str) -> Callable[[np.ndarray], np.ndarray]:
     """From row numbers to a categorical feature's vectors. Numbers beyond a table take its last row."""
     if (salts := weights.get(f"salts.{feature}")) is not None:

@@ -175,7 +175,7 @@ class Preprocessor:
         return in_order[: sum(total <= MAX_DICTIONARY_BYTES for total in accumulate(map(sizes.get, in_order)))]
 
     def _dictionary(self, features: Sequence[str]) -> DataFrame:
-        """(entry, code). The feature is part of the entry, so all features join the same table and share its broadcast."""
+        """(entry, code). The feature is part of the entry, so all features share one table and its broadcast."""
         place = f"array_position({text_array_sql(features)}, feature)"
         return self.vocabulary.where(F.col("feature").isin(features)).selectExpr(f"{place} || ':' || category", "code")
 

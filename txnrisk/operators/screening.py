@@ -51,7 +51,9 @@ class _Profile(NamedTuple):
     magnitude: float = 0.0
 
 
-def screen_columns(rows: DataFrame, columns: Sequence[str], limits: ScreeningLimits = ScreeningLimits()) -> list[Verdict]:
+def screen_columns(
+    rows: DataFrame, columns: Sequence[str], limits: ScreeningLimits = ScreeningLimits()
+) -> list[Verdict]:
     """Judge the columns one by one, those with the most distinct values first, and in the given order on ties.
 
     NaN and infinities count as missing. A redundant column names the earliest kept one that covers it. The rows are
@@ -67,8 +69,11 @@ def screen_columns(rows: DataFrame, columns: Sequence[str], limits: ScreeningLim
     outcomes = {name: ("sparse",) if name in sparse else ("constant",) for name in in_order}
     for no, name in enumerate(candidates):
         cover = next((other for other in kept if abs(correlations[no, other]) > limits.max_correlation), None)
-        outcomes[name] = ("kept",) if cover is None else ("redundant", candidates[cover], float(correlations[no, cover]))
-        kept += [no] * (cover is None)
+        if cover is None:
+            outcomes[name] = ("kept",)
+            kept.append(no)
+        else:
+            outcomes[name] = ("redundant", candidates[cover], float(correlations[no, cover]))
     return [Verdict(name, size - profiles[name].filled, profiles[name].distinct, *outcomes[name]) for name in in_order]
 
 
@@ -80,7 +85,7 @@ def _profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, _Profile]:
 
 
 def _correlations(rows: DataFrame, profiles: dict[str, _Profile]) -> np.ndarray:
-    """Pearson's correlation of every two columns over the rows where both have a value; NaN if either is constant there.
+    """Pearson's correlation of every two columns where both have a value; NaN if either is constant there.
 
     All pairs' moments come from four matrix products per batch. Values are measured from their column's mode, so a
     column that only takes its usual value beside another has a variance of exactly 0 there. The few pairs whose

@@ -66,7 +66,7 @@ def screen_features(
     The kept columns and the usual categorical features are written as a list for `read_features`. A number that serves
     as a category stays one.
     """
-    numeric = [f.name for f in history.schema if isinstance(f.dataType, NumericType) and f.name not in (ID, TIME, LABEL)]
+    numeric = [field.name for field in history.drop(ID, TIME, LABEL).schema if isinstance(field.dataType, NumericType)]
     with stored(spread(narrowed((split or TimeSplit.of(history)).only(history, "train"), [ID, *numeric]))) as train:
         verdicts = screen_columns(train, numeric, limits)
     categorical = MODEL_FEATURES.present_in(history).categorical

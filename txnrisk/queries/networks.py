@@ -28,7 +28,9 @@ WIDE_RUN, WIDE_ARCHITECTURE = "sage_wide", Architecture("SAGE", hidden_channels=
 SMALL_RUNS = {"SAGE": "sage_small", "GAT": "attention_small", "RGCN": "relational_small"}
 SMALL_WIDTH = 16
 
-EMBEDDED_FEATURES = Features(NUMERIC_FEATURES, (*CATEGORICAL_FEATURES, "card_id", "device_info", "id_31", "p_emaildomain"))
+EMBEDDED_FEATURES = Features(
+    NUMERIC_FEATURES, (*CATEGORICAL_FEATURES, "card_id", "device_info", "id_31", "p_emaildomain")
+)
 
 SAMPLED_TRAINING = TrainingSettings(batch_size=2_048)
 

@@ -39,7 +39,7 @@ class Origins:
 
     @classmethod
     def of_joined(cls, joined: DataFrame) -> Origins:
-        """As `mark` recorded them. An unmarked column goes with the transactions, unless it is a known identity field."""
+        """As `mark` recorded them. An unmarked column goes with the transactions, unless it is an identity field."""
         usual = {HAS_IDENTITY: _DERIVED, **dict.fromkeys(IDENTITY_SCHEMA.names, IDENTITY)}
         columns = {source: {} for source in SOURCES}
         for field in joined.schema:

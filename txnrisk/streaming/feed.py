@@ -113,7 +113,7 @@ def compact_if_due(table: KeyedTable, batch_no: int, schedule: Schedule) -> None
 
 
 def write_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
-    """Write rows with the batch as their version. A batch that is replayed after a stop writes the same version again."""
+    """Write rows with the batch as their version. A batch replayed after a stop writes the same version again."""
     table.upsert(rows.withColumn(table.version, F.lit(batch_no).cast("bigint")))
 
 
