@@ -80,7 +80,7 @@ class QualityModel:
 
         Input columns with these names are replaced. A null text is graded as an empty one, by its shortness alone. A
         model that saw no ratings has no grounds to reject: its grade is null and its probability 1. A text of any
-        length is graded whole, in about 100 bytes of memory per word.
+        length is graded whole, in about 140 bytes of memory per word.
         """
         return with_text_results(
             docs,

@@ -40,7 +40,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add `fingerprint`, a bigint whose bits are those set in over half of the XXH64 hashes of the text's shingles.
 
     Words are split at ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle; a text
-    without words has the fingerprint 0.
+    without words has the fingerprint 0. A text of any length is read whole, in about 100 bytes of memory per word.
     """
 
     def compute(texts: Iterator[pa.RecordBatch]) -> Iterator[dict]:

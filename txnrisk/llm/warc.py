@@ -73,7 +73,8 @@ def write_archives(
     payloads of at least `min_revisit_bytes`, that with the largest id is a response and the others revisit it; a null
     id is the smallest, and rows that tie for the largest are all responses. A null html is an empty payload, a null url
     becomes `about:blank`, other columns are ignored, and no pages give no archives. A retried task can leave a spare
-    file, so go by the returned list, which is also stored in the folder, under `_archives`.
+    file, so go by the returned list, which is also stored in the folder, under `_archives`. A page of any size is
+    one record, which a task holds whole.
     """
     folder = _new_folder(pages.sparkSession, folder)
     pages = pages.select("page_id", F.coalesce("url", F.lit("about:blank")).alias("url"), whole_text("html"))
