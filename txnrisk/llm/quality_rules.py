@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +31,10 @@ RELATIVE_ERROR = 0.01
 MAX_BROADCAST_GROUPS = 50_000
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
-_WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM's patterns, white space is ASCII only.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
+_WINDOW_WORDS = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
@@ -102,7 +106,7 @@ class QualityRules:
         characters #*$%&|<> and `n_capitals` upper-case letters. `n_lines` counts lines with a word, `n_dup_lines` those
         that equal an earlier one. `n_repeat_words` counts the words in any run of three that occurs more than once.
 
-        A text of any length is measured whole, in time n log n and about 300 bytes of memory for each of its n words.
+        A text of any length is measured whole, in memory proportional to its n words and in time n log n.
         """
         text = whole_text()
         words, lines, windows = (spare_name(docs, stem) for stem in ("words", "lines", "windows"))
@@ -217,17 +221,20 @@ def sketch_quantiles(sketches: DataFrame, fractions: Sequence[float]) -> DataFra
 
 def _sorted_windows(words: Column) -> Column:
     """Each run of three words with its start, sorted so that equal runs are neighbours. Nulls pad the last two."""
-    runs = F.arrays_zip(*(F.slice(words, first, F.size(words)) for first in (1, 2, 3)))
-    return F.sort_array(F.arrays_zip(runs.alias("run"), F.sequence(F.lit(1), F.size(words)).alias("start")))
+    shifted = (F.slice(words, first, F.size(words)).alias(name) for first, name in enumerate(_WINDOW_WORDS, 1))
+    return F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), F.size(words)).alias("start")))
 
 
 def _repeated_words(windows: Column) -> Column:
-    def like_a_neighbour(window: Column, no: Column) -> Column:
-        return (window.run == F.get(windows, no - 1).run) | (window.run == F.get(windows, no + 1).run)
+    def like_the_one_before(no: Column) -> Column:
+        # Sorted neighbours mostly differ in their last word, so that is compared first.
+        return reduce(and_, (F.get(windows, no)[name] == F.get(windows, no - 1)[name] for name in _WINDOW_WORDS[::-1]))
 
-    repeated = F.filter(windows, like_a_neighbour)
-    covered = F.transform(repeated, lambda window: F.sequence(window.start, window.start + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    def words_of_both(no: Column) -> Column:
+        return F.array(*(F.get(windows, no - back).start + step for back in (0, 1) for step in range(3)))
+
+    repeats = F.filter(F.sequence(F.lit(1), F.size(windows)), like_the_one_before)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
 
 
 def _join_largest_first(
