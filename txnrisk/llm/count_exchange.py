@@ -15,12 +15,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txnrisk.llm.packing import pack_integers, unpack_integers
 
 MAX_FAN_OUT = 256
+MAX_TASKS = 2**16
 
 # A `block` is whoever sent a request, so also a relay, and a `shard` is the range that it was sent to.
 REQUESTS = "shard int, block bigint, is_target boolean, keys binary, counts binary"
@@ -117,6 +118,12 @@ class Tally:
         return {"target": self.target, "background": self.background}
 
 
+def dealt_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column of about consecutive numbers. Hashing would give some tasks several groups and others none."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(min(max(groups, 1), MAX_TASKS), number).groupBy(number)
+
+
 def answered(answers: pa.Table, name: str) -> np.ndarray:
     """What a block was answered under `name`, in the order in which its keys were sent."""
     return np.concatenate([np.zeros(0, np.int64), *map(unpack_integers, answers.sort_by("shard")[name].to_pylist())])

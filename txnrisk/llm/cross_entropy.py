@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.count_exchange import ADDRESS, REQUESTS, Route, Tally, answered
+from txnrisk.llm.count_exchange import ADDRESS, REQUESTS, Route, Tally, answered, dealt_in_turn
 from txnrisk.llm.documents import ID, TEXT, chunks, whole_text
 from txnrisk.llm.packing import pack_integers, unpack_integers
 from txnrisk.llm.words import Words, hashes, lists
@@ -51,8 +51,8 @@ def cross_entropy_difference(
     others are one unknown word to both models. Unigrams are add-one smoothed, and each higher order adds `prior`
     pseudo-counts that follow the order below. The background predicts each token with that one occurrence left out of
     its counts, or it would know every text by heart. Repeated rows count as often as they occur, other columns are
-    ignored, and an empty target gives a uniform model. A text longer than a block is a block of its own, which takes
-    about 150 bytes of memory per word and order.
+    ignored, and an empty target gives a uniform model. A text longer than a block is a block of its own, and its task's
+    memory grows in proportion.
 
     Counts are exact, so an order whose n-grams do not fit into 63 bits with this vocabulary raises ValueError.
     """
@@ -68,7 +68,8 @@ def cross_entropy_difference(
         texts.select(ID, whole_text()).mapInArrow(partial(_blocks, is_target=is_target), layout)
         for texts, is_target in ((docs, False), (target, True))
     )
-    blocks = materialize(background_blocks.union(target_blocks).withColumn("block", F.monotonically_increasing_id()))
+    blocks, n_blocks = _numbered(background_blocks.union(target_blocks))
+    by_block = partial(dealt_in_turn, number="block", groups=n_blocks)
     n_texts, n_words, n_distinct = _totals(blocks, "size(ids)", "n_words", "n_distinct")
 
     # Words are keyed by a hash already.
@@ -76,7 +77,7 @@ def cross_entropy_difference(
     asking = blocks.select("block", "is_target", "words", "word_counts")
     requests, take_back = word_route.deliver(asking.mapInArrow(partial(_ask_for_words, route=word_route), REQUESTS))
     word_answers = materialize(
-        requests.groupBy("shard").applyInArrow(
+        dealt_in_turn(requests, "shard", word_route.shards).applyInArrow(
             lambda received: _answer_words(received, word_route.shards, min_count),
             f"{_ANSWERS}, tokens binary, n_unknown bigint, n_known bigint",
         )
@@ -95,18 +96,19 @@ def cross_entropy_difference(
     word_answers = take_back(word_answers, [*_TOTALS, "tokens"])
 
     # Both steps below read the same shuffle of the blocks.
-    texts = blocks.drop("words").groupBy("block")
+    texts = by_block(blocks.drop("words"))
     requests, take_back = models.route.deliver(
-        texts.cogroup(word_answers.select("block", "shard", "tokens").groupBy("block")).applyInArrow(
+        texts.cogroup(by_block(word_answers.select("block", "shard", "tokens"))).applyInArrow(
             lambda block, answers: models.ask_for_ngrams(block, answers), REQUESTS
         )
     )
-    ngram_answers = take_back(requests.groupBy("shard").applyInArrow(_answer_ngrams, _ANSWERS), _TOTALS)
+    shards = dealt_in_turn(requests, "shard", models.route.shards)
+    ngram_answers = take_back(shards.applyInArrow(_answer_ngrams, _ANSWERS), _TOTALS)
     answers = word_answers.where("NOT is_target").unionByName(ngram_answers, allowMissingColumns=True)
     schema = f"{ID} {id_type}, {_SCORES}"
     no_scores = arrow_schema(schema).empty_table()
     return (
-        texts.cogroup(answers.groupBy("block"))
+        texts.cogroup(by_block(answers))
         .applyInArrow(lambda block, answers: models.score(block, answers) if len(answers) else no_scores, schema)
         .withColumn("score", F.col("target_loss") - F.col("background_loss"))
     )
@@ -168,6 +170,14 @@ class _Models:
         return np.stack(keys)
 
 
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The stored blocks with a `block` number, first every task's first block, then their second; and their count."""
+    placed = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    task, place = F.shiftright("block", 33), F.col("block") % 2**33
+    last_task, count = placed.agg(F.max(task), F.count("*")).first()
+    return placed.withColumn("block", task + place * ((last_task or 0) + 1)), count
+
+
 def _totals(rows: DataFrame, *measures: str) -> np.ndarray:
     """Each measure's sum over the target and over the background."""
     sums = [f"sum({measure}) FILTER (WHERE is_target = {side})" for measure in measures for side in ("true", "false")]
