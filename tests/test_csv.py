@@ -132,18 +132,40 @@ def joined_in_splits(joiner, lines, cuts):
 def test_well_formed_records_come_back_whole_wherever_splits_begin(values, cuts):
     records = [as_csv([first, no, last]).encode() for no, (first, last) in enumerate(values)]
     lines = b"".join(records).splitlines(keepends=True)
-    assert joined_in_splits(csv_records._Joiner(3, 1, 1000), lines, cuts) == sorted(records)
+    assert joined_in_splits(csv_records._Joiner(3, 1), lines, cuts) == sorted(records)
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS)), st.lists(st.integers(0)))
 def test_broken_files_lose_no_line_and_read_alike_wherever_splits_begin(texts, cuts):
-    joiner, lines = csv_records._Joiner(2, 0, max_bytes=14), [f"{text}\n".encode() for text in texts]
+    joiner = csv_records._Joiner(2, 0, max_bytes=16, max_lookalikes=1)
+    lines = [f"{text}\n".encode() for text in texts]
     whole = [text for text, _ in joiner.join(iter(lines), at_start=True)]
     assert b"".join(whole) == b"".join(lines)
     assert joined_in_splits(joiner, lines, cuts) == sorted(whole)
 
 
+@pytest.mark.parametrize("note", ["see\n7,x,y\nabove", "ends in\n7,x,y", "\n7,x,y\n8,x,y\n", 'say\n7,"x",y\n9'])
+def test_a_value_may_hold_lines_that_look_like_records(note):
+    records = [as_csv(record).encode() for record in ([1, "a", note], [2, note, "b"], [3, note, note], [4, "c", "d"])]
+    lines = b"".join(records).splitlines(keepends=True)
+    for cut in range(len(lines)):
+        assert joined_in_splits(csv_records._Joiner(3, 0), lines, [cut]) == sorted(records)
+
+
+@pytest.mark.parametrize(("between", "last"), [(1, b'9,a,7"'), (0, b'9,a,"'), (3, b'9,"'), (65, b'no key"')])
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(between, last):
+    lines = [b'1,a,"unclosed\n', *[b"2,a,b\n"] * between, last + b"\n"]
+    assert joined_in_splits(csv_records._Joiner(3, 0), lines, []) == sorted(lines)
+
+
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_a_task_leaves_only_a_few_lines_at_the_ends_of_its_split_undecided(note):
+    lines = as_csv(*([no, "a", note] for no in range(1000))).encode().splitlines(keepends=True)
+    undecided = sum(not decided for _, decided in csv_records._Joiner(3, 0).join(iter(lines[1:-1]), at_start=False))
+    assert undecided <= csv_records.MAX_LOOKALIKES + 1
+
+
 def test_undeclared_columns_get_the_narrowest_type_that_loses_nothing(spark, csv_file, tmp_path):
     path = csv_file(
         f"whole,{ID},mixed,huge,wordy,empty,,a.b",
@@ -211,7 +233,7 @@ def test_each_file_is_read_by_its_own_header(spark, csv_file, tmp_path, quaranti
 def test_every_delivered_column_returns_to_its_own_file(spark, csv_file, tmp_path):
     deliveries = (
         csv_file(f"{ID},TransactionDT,note,a.b", *(f'{no},{no},"paid\n{no}",1.5' for no in range(10)), name="t"),
-        csv_file(f"has_identity,Note,{ID},id-01", "yes,seen,2,-5", name="i"),
+        csv_file(f"has_identity,Note,{ID},id-01,split", "yes,seen,2,-5,50/50", name="i"),
     )
     table, *exports = (str(tmp_path / name) for name in ("joined", "transaction", "identity"))
     ingest.consolidate_deliveries(spark, *deliveries, table, *exports)
@@ -223,8 +245,8 @@ def test_every_delivered_column_returns_to_its_own_file(spark, csv_file, tmp_pat
     ingest.export_splits(stored.withColumn("added", stored[ID] + 1), TimeSplit.of(stored), str(tmp_path / "splits"))
     transactions, identities = (read_fields(spark, f"{tmp_path}/splits/{kind}") for kind in ("transaction", "identity"))
     assert transactions.columns == [ID, "transaction_dt", "note", "a.b", "added"]
-    assert identities.columns == [ID, "id_01", "has_identity", "Note"]
-    assert sorted(identities.collect())[1:3] == [("1", None, None, None), ("2", "-5.0", "yes", "seen")]
+    assert identities.columns == [ID, "id_01", "has_identity", "Note", "split"]
+    assert sorted(identities.collect())[1:3] == [("1", None, None, None, None), ("2", "-5.0", "yes", "seen", "50/50")]
 
 
 def test_prediction_files_take_the_callers_column_names(spark, tmp_path):

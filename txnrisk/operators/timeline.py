@@ -46,11 +46,9 @@ class TimeSplit:
         """The last rows are 'val' and all others 'train', for a model that is going to be tested on live data."""
         return cls(cls.of(transactions, test_fraction=val_fraction, val_fraction=val_fraction).before_test, F.lit(True))
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column `split`."""
-        return rows.withColumn(
-            "split", F.when(self.before_val, "train").when(self.before_test, "val").otherwise("test")
-        )
+    def assign(self, rows: DataFrame, column: str = "split") -> DataFrame:
+        """Add a column with the name of each row's split."""
+        return rows.withColumn(column, F.when(self.before_val, "train").when(self.before_test, "val").otherwise("test"))
 
     def only(self, rows: DataFrame, split: str) -> DataFrame:
         """The rows of one split."""

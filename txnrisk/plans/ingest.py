@@ -184,9 +184,15 @@ def validate_sources(tables: Mapping[str, DataFrame], output_path: str) -> DataF
 
 
 def export_splits(history: DataFrame, split: TimeSplit, output_path: str, mode: str = "errorifexists") -> None:
-    """Write each split of the joined history as raw files, to `transaction/split=...` and `identity/split=...`."""
-    rows, origins = split.assign(null_non_finite(history)), Origins.of_joined(history)
-    write_source_files(rows, f"{output_path}/transaction", f"{output_path}/identity", ["split"], mode, origins)
+    """Write each split of the joined history as raw files, to `transaction/split=...` and `identity/split=...`.
+
+    If a delivered column is itself called `split`, it is kept, and the folders are named `time_split=...`.
+    """
+    name = "split"
+    while name in map(str.lower, history.columns):
+        name = f"time_{name}"
+    rows, origins = split.assign(null_non_finite(history), name), Origins.of_joined(history)
+    write_source_files(rows, f"{output_path}/transaction", f"{output_path}/identity", [name], mode, origins)
 
 
 def export_demo_sample(test: DataFrame, output_path: str, size: int = 50, seed: int = 42) -> DataFrame:
