@@ -10,7 +10,7 @@ from tests.support.dense_network import DenseGraph
 from tests.support.settings import SHORT_TRAINING
 from txnrisk.functions.keys import ENTITY_TYPES
 from txnrisk.models.gnn import blocks, training
-from txnrisk.models.gnn.batches import BatchSampler
+from txnrisk.models.gnn.batches import BatchSampler, cluster_batch_size
 from txnrisk.models.gnn.dropout import Dropout
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.scoring import block_graph, entity_memory, score_graph, score_listeners
@@ -255,7 +255,7 @@ def test_missing_and_misshapen_tensors_are_rejected():
         (networks.train_attention, SHORT_TRAINING),
         (networks.train_typed_attention, TrainingSettings(max_epochs=3)),
         (networks.train_relational, SHORT_TRAINING),
-        (networks.train_sage_sampled, replace(SHORT_TRAINING, max_epochs=2, batch_size=2048)),
+        (networks.train_sage_sampled, replace(SHORT_TRAINING, max_epochs=2)),
     ],
 )
 def test_trained_networks_rank_held_out_fraud(spark, medium_dir, query, settings):
@@ -265,6 +265,11 @@ def test_trained_networks_rank_held_out_fraud(spark, medium_dir, query, settings
     assert auc(test.is_fraud, test.score) >= 0.70
 
 
+@pytest.mark.parametrize(("train_rows", "steps"), [(6_500, 4), (100_000, 10), (10**9, 32)])
+def test_batches_fill_the_cluster_within_a_bounded_number_of_steps(spark, train_rows, steps):
+    assert train_rows / cluster_batch_size(spark, train_rows) == steps
+
+
 def test_the_selected_run_ranks_held_out_fraud(spark, medium_dir):
     scores = to_pandas(networks.train_and_select_runs(spark, medium_dir, SHORT_TRAINING))
     chosen = scores.query("chosen and split == 'test'")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import CARD, ENTITY, KEY_SOURCE_COLUMNS, with_entity_keys
 from txnrisk.models.gnn import scoring
+from txnrisk.models.gnn.batches import cluster_batch_size
 from txnrisk.models.gnn.layers import RELATION_COUNT
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.training import TrainingSettings
@@ -32,8 +33,6 @@ EMBEDDED_FEATURES = Features(
     NUMERIC_FEATURES, (*CATEGORICAL_FEATURES, "card_id", "device_info", "id_31", "p_emaildomain")
 )
 
-SAMPLED_TRAINING = TrainingSettings(batch_size=2_048)
-
 
 def run_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every saved run in a folder of its own, and list the folders' runs with their settings and status."""
@@ -223,9 +222,11 @@ def train_relational(spark: SparkSession, data_dir: str, settings: TrainingSetti
     return _train(SourceTables(spark, data_dir), networks.CANDIDATES["relational"], settings)
 
 
-def train_sage_sampled(spark: SparkSession, data_dir: str, settings: TrainingSettings = SAMPLED_TRAINING) -> DataFrame:
-    """Like `train_sage`, but in batches with sampled neighbours."""
-    return _train(SourceTables(spark, data_dir), Architecture("SAGE"), settings)
+def train_sage_sampled(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Like `train_sage`, but in batches with sampled neighbours. Unless it is set, their size follows the cluster's."""
+    return _train(SourceTables(spark, data_dir), Architecture("SAGE"), settings, sampled=True)
 
 
 def train_and_select_runs(
@@ -259,9 +260,14 @@ def _node_states(linked: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def _train(tables: SourceTables, architecture: Architecture, settings: TrainingSettings) -> DataFrame:
+def _train(
+    tables: SourceTables, architecture: Architecture, settings: TrainingSettings, sampled: bool = False
+) -> DataFrame:
     folder = scratch_folder(tables.spark, "training")
     processed, graph = common.stored_graph(tables, folder)
+    if sampled and not settings.batch_size:
+        train_rows = processed.view("graph", "train").count()
+        settings = replace(settings, batch_size=cluster_batch_size(tables.spark, train_rows))
     return networks.train_gnn(
         tables.spark, processed.state_path, graph.path, f"{folder}/runs", None, architecture, settings
     )
