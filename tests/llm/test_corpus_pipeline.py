@@ -34,7 +34,7 @@ def test_each_stage_does_its_part_on_the_sample_corpus(spark, medium_dir, medium
     assert kept[0] < 0.1 and kept[1] > 0.98
     labels = labels[labels.doc_id.isin(readable.doc_id)]
     kept = labels.doc_id.isin(civil.doc_id).groupby(labels.toxic).mean()
-    assert kept[0] > 0.97 and kept[1] < 0.35
+    assert kept[0] > 0.97 and kept[1] < 0.3
     assert distinct.text.is_unique and not civil.text.is_unique
     assert set(distinct.doc_id) == {first for _, _, first in groups(civil[["doc_id", "text"]].values.tolist())}
 
