@@ -150,8 +150,9 @@ def test_listeners_hear_the_frozen_graph_only(linked, conv_type, layers):
     )
 
 
-@pytest.mark.parametrize(("conv_type", "layers"), [("SAGE", 3), ("GAT", 2)])
-def test_batches_with_every_neighbour_add_up_to_the_whole_gradient(linked, conv_type, layers):
+@pytest.mark.parametrize(("conv_type", "layers", "per_group"), [("SAGE", 3, 32), ("SAGE", 3, 2), ("GAT", 2, 32)])
+def test_batches_with_every_neighbour_add_up_to_the_whole_gradient(linked, monkeypatch, conv_type, layers, per_group):
+    monkeypatch.setattr("txnrisk.models.gnn.batches.BATCHES_PER_GROUP", per_group)
     network, seen, parts, shares = toy_network(conv_type, layers), [], [], []
     with objective_on(linked, network) as objective:
         _, whole = objective.gradient(network)
@@ -164,6 +165,18 @@ def test_batches_with_every_neighbour_add_up_to_the_whole_gradient(linked, conv_
     np.testing.assert_allclose(np.average(parts, axis=0, weights=shares), whole, atol=1e-12)
 
 
+def test_batches_share_one_stored_copy_of_their_context(spark, linked, scratch_entries):
+    network = toy_network("SAGE", 3)
+    with objective_on(linked, network) as objective:
+        sampler = BatchSampler(objective.graph, network, batch_size=6, neighbours=SIZE)
+        before, epoch = scratch_entries(), sampler.epoch(seed=1, epoch=0)
+        used = [next(epoch).nodes.count()]
+        (folder,) = scratch_entries() - before
+        stored = spark.read.parquet(f"{folder}/members").count()
+        used += [graph.nodes.count() for graph in epoch]
+    assert sum(used) > 4 * SIZE and max(used) <= stored <= SIZE
+
+
 def test_twice_the_data_takes_twice_the_steps_of_the_same_size(linked):
     network, batches = toy_network("SAGE", 1), {}
     doubled = linked.union(linked.withColumn("transaction_id", F.col("transaction_id") + SIZE))
