@@ -23,6 +23,7 @@ CONVERSATION = "conv_id"
 TURNS_PER_PART = 1024
 
 _TURN_BITS_PER_LEVEL = 16
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 
 
 @dataclass(frozen=True)
@@ -57,32 +58,50 @@ class RoleMachine:
         on. A turn is out of order if its role has no transition, or if its number is null or shared.
 
         A run of turns is summed up by where it leads from each state. Such summaries are chained in levels of at most
-        65,536, so no task ever holds a whole conversation.
+        65,536, so no task ever holds a whole conversation. The type of `turn` tells how many levels that can take.
         """
-        targets = (state for moves in self.transitions.values() for state in moves.values())
-        states = list(dict.fromkeys([self.start, *self.transitions, *targets]))
         role = F.when((F.count("*") == 1) & F.isnotnull("turn"), F.min("role"))
-        outcomes = [
-            _outcome(_choose(role, {by: states.index(to) for by, to in self.transitions.get(state, {}).items()}))
-            for state in states
-        ]
         runs = (
             _turns(turns)
             .groupBy(CONVERSATION, "turn")
-            .agg(F.count("*").alias("n_turns"), F.array(*outcomes).alias("outcomes"))
+            .agg(F.count("*").alias("n_turns"), self._outcomes(role, F.col("turn")).alias("outcomes"))
         )
-        for _ in range(64 // _TURN_BITS_PER_LEVEL - 1):
+        ((_, turn_type),) = turns.select("turn").dtypes
+        for _ in range((_INTEGER_BITS.get(turn_type, 64) - 1) // _TURN_BITS_PER_LEVEL):
             wider = F.shiftright("turn", _TURN_BITS_PER_LEVEL).alias("wider")
-            runs = _chained(runs, len(states), wider).withColumnRenamed("wider", "turn")
-        end = F.col("outcomes")[0]
-        accepted = end.state.isin([states.index(state) for state in self.accepting])
-        status = F.when(end.state.isNull(), "out_of_order").when(accepted, "valid").otherwise("unfinished")
-        return _chained(runs, len(states)).select(
-            CONVERSATION,
-            "n_turns",
-            status.alias("status"),
-            F.when(end.state.isNull(), end.last_turn).alias("first_bad_turn"),
-        )
+            runs = _chained(runs, len(self._states), wider).withColumnRenamed("wider", "turn")
+        whole = _chained(runs, len(self._states))
+        return whole.withColumns(self._verdict(F.col("outcomes")[0])).drop("outcomes")
+
+    def run_gathered(self, chats: DataFrame, turns: str) -> DataFrame:
+        """Add the `status` and `first_bad_turn` of `run` to rows that list all their (turn, role) in order."""
+
+        def read(so_far: Column, no: Column) -> Column:
+            this, after = F.get(turns, no), F.get(turns, no + 1)
+            alone = this["turn"].isNotNull() & ~this["turn"].eqNullSafe(after["turn"])
+            return _follow(so_far, self._outcomes(F.when(alone, this["role"]), this["turn"]))
+
+        positions = F.transform(turns, lambda _, no: no)
+        end = F.aggregate(positions, _outcome(F.lit(0), F.lit(None)), read)
+        return chats.withColumn("status", end).withColumns(self._verdict(F.col("status")))
+
+    @property
+    def _states(self) -> list[str]:
+        targets = (state for moves in self.transitions.values() for state in moves.values())
+        return list(dict.fromkeys([self.start, *self.transitions, *targets]))
+
+    def _outcomes(self, role: Column, turn: Column) -> Column:
+        """Where one turn leads from each state."""
+        states = self._states
+        moves = ({by: states.index(to) for by, to in self.transitions.get(state, {}).items()} for state in states)
+        return F.array(*(_outcome(_choose(role, own), turn) for own in moves))
+
+    def _verdict(self, end: Column) -> dict[str, Column]:
+        rejected, accepted = end.state.isNull(), end.state.isin([self._states.index(state) for state in self.accepting])
+        return {
+            "status": F.when(rejected, "out_of_order").when(accepted, "valid").otherwise("unfinished"),
+            "first_bad_turn": F.when(rejected, end.last_turn),
+        }
 
 
 @dataclass(frozen=True)
@@ -137,17 +156,19 @@ class ChatTemplate:
         """(conv_id, part, status, first_bad_turn, segments, formatted): all segments in order, and their joined text.
 
         Part p holds the turns numbered from p * `turns_per_part`, which bounds a row however long the conversation is;
-        turns without a number end part 0. With None, a conversation is one row, part 0, and must fit in one.
+        turns without a number end part 0. With None, a conversation is one row, part 0, and must fit in one; the
+        machine then runs within that row, so the turns are read and shuffled only once.
         """
-        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", TEXT)))
-        segments = F.flatten(F.transform(in_order, lambda turn: self._segments(turn, mask_out_of_order)))
-        return (
-            self._judged(turns, turns_per_part)
-            .groupBy("key", CONVERSATION, "part", "status", "first_bad_turn")
-            .agg(segments.alias("segments"))
-            .withColumn("formatted", F.array_join(F.col("segments")[TEXT], ""))
-            .drop("key")
-        )
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", TEXT))).alias("turns")
+        if turns_per_part is None:
+            whole = _turns(turns).groupBy(CONVERSATION).agg(in_order).withColumn("part", F.expr("0L"))
+            parts = self.machine.run_gathered(whole, "turns")
+        else:
+            judged = self._judged(turns, turns_per_part)
+            parts = judged.groupBy("key", CONVERSATION, "part", "status", "first_bad_turn").agg(in_order)
+        segments = F.flatten(F.transform("turns", lambda turn: self._segments(turn, mask_out_of_order)))
+        chats = parts.select(CONVERSATION, "part", "status", "first_bad_turn", segments.alias("segments"))
+        return chats.withColumn("formatted", F.array_join(F.col("segments")[TEXT], ""))
 
     def parse(self, formatted: Column) -> Column:
         """The list of (role, text) that a formatted conversation holds."""
@@ -167,9 +188,9 @@ class ChatTemplate:
         """All text under the loss mask, unescaped, with nothing between."""
         return self.unescape(F.array_join(F.filter(segments, lambda segment: segment.loss)[TEXT], ""))
 
-    def _judged(self, turns: DataFrame, turns_per_part: int | None) -> DataFrame:
+    def _judged(self, turns: DataFrame, turns_per_part: int) -> DataFrame:
         """The turns with their conversation's verdict, shuffled by part. As a struct, `key` matches null ids too."""
-        part = F.expr("0L" if turns_per_part is None else f"zeroifnull(turn DIV {int(turns_per_part)})")
+        part = F.expr(f"zeroifnull(turn DIV {int(turns_per_part)})")
         rows = _turns(turns).withColumns({"key": F.struct(CONVERSATION), "part": part})
         verdicts = self.machine.run(turns).select(F.struct(CONVERSATION).alias("key"), "status", "first_bad_turn")
         return rows.join(rows.select("key", "part").distinct().join(verdicts, "key"), ["key", "part"])
@@ -227,21 +248,22 @@ def _after(text: Column, prefix: str) -> Column:
     return F.substr(text, F.lit(len(prefix) + 1))
 
 
-def _outcome(state: Column) -> Column:
+def _outcome(state: Column, turn: Column) -> Column:
     """Where a run of turns leads, null for a rejection, and the last turn that the machine read."""
-    return F.struct(state.cast("int").alias("state"), F.col("turn").alias("last_turn"))
+    return F.struct(state.alias("state"), turn.alias("last_turn")).cast("struct<state: int, last_turn: bigint>")
 
 
-def _chained(runs: DataFrame, states: int, *within: Column) -> DataFrame:
-    """Chain each group's runs in turn order, from every state."""
+def _follow(so_far: Column, outcomes: Column) -> Column:
+    """The outcome after one more run of turns. A rejection is final."""
+    return F.when(so_far.state.isNull(), so_far).otherwise(outcomes[so_far.state])
 
-    def follow(so_far: Column, run: Column) -> Column:
-        return F.when(so_far.state.isNull(), so_far).otherwise(run.outcomes[so_far.state])
 
+def _chained(runs: DataFrame, states: int, *within: Column) -> DataFrame:
+    """Chain each group's runs in turn order, from every state."""
     grouped = runs.groupBy(CONVERSATION, *within).agg(
         F.sum("n_turns").alias("n_turns"),
         F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "outcomes"))).alias("runs"),
     )
-    later_runs = F.slice("runs", 2, F.size("runs"))
-    outcomes = (F.aggregate(later_runs, F.col("runs")[0].outcomes[state], follow) for state in range(states))
+    later_runs = F.slice("runs", 2, F.size("runs")).outcomes
+    outcomes = (F.aggregate(later_runs, F.col("runs")[0].outcomes[state], _follow) for state in range(states))
     return grouped.withColumn("outcomes", F.array(*outcomes)).drop("runs")
