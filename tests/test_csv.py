@@ -4,7 +4,7 @@ import csv
 import gzip
 import io
 import math
-from itertools import chain, pairwise
+from itertools import chain, pairwise, permutations
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +15,7 @@ from txnrisk.operators.timeline import TimeSplit
 from txnrisk.plans import ingest
 from txnrisk.runtime import small_table
 from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
-from txnrisk.sources import csv_records
+from txnrisk.sources import csv_reader, csv_records
 from txnrisk.sources.csv_reader import read_csv, read_fields
 from txnrisk.sources.raw_csv import PredictionHeader, write_csv, write_predictions
 
@@ -208,8 +208,10 @@ def test_missing_files_missing_keys_and_names_that_match_each_other_fail(spark,
         read_csv(spark, str(tmp_path / "in"), TRANSACTION_SCHEMA)
 
 
-@pytest.mark.parametrize("quarantined", [False, True])
-def test_each_file_is_read_by_its_own_header(spark, csv_file, tmp_path, quarantined):
+@pytest.mark.parametrize(("quarantined", "own_scans"), [(False, 4), (True, 4), (False, 0), (True, 0)])
+def test_each_file_is_read_by_its_own_header(spark, csv_file, tmp_path, monkeypatch, quarantined, own_scans):
+    monkeypatch.setattr(csv_reader, "HEADERS_WITH_OWN_SCAN", own_scans)
+    monkeypatch.setattr(csv_reader, "MAX_FILES_PER_SHARED_SCAN", 4)
     csv_file(f"{ID},transaction_amt,dist1,risk_band", "1,10.5,3,1", name="a.csv")
     csv_file("", "DIST1,TransactionAmt,TRANSACTION-ID,RISK-BAND", "7,999.5,2,2.5", name="b [1] 100%.csv")
     csv_file(f"note,{ID}", '"two\nlines",3', *["x,no key"] * quarantined, name="c.csv")
@@ -230,6 +232,29 @@ def test_each_file_is_read_by_its_own_header(spark, csv_file, tmp_path, quaranti
         assert [row[1:] for row in spark.read.parquet(aside).collect()] == [("x,no key", "bad_key")]
 
 
+def test_a_hundred_headers_take_no_more_parsers_than_five(spark, csv_file, tmp_path, capsys):
+    notes = ["plain", " padded ", 'a "quote", a comma', "two\nlines", None, ",", "\U0001f600"]
+    names, expected = [ID, "transaction_amt", "card1", "card4", "extra"], []
+    for no, order in enumerate(permutations(range(len(names)))):
+        expected.append(row := (no, no / 4, -no, notes[no % len(notes)], no + 7))
+        csv_file(as_csv([names[at] for at in order], [row[at] for at in order]), name=f"[{no}] 5%.csv", ending="")
+    read = read_csv(spark, str(tmp_path / "in"), TRANSACTION_SCHEMA)
+    read.explain("formatted")
+    # A scan with multi-line files has three branches: plain lines, joined records, and those that cross splits.
+    assert capsys.readouterr().out.count("from_csv(") <= 3 * (csv_reader.HEADERS_WITH_OWN_SCAN + 1)
+    assert read.columns == names and sorted(read.collect()) == expected
+
+
+def test_rearranged_lines_are_quarantined_as_delivered_and_for_the_same_reasons(spark, csv_file, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_reader, "HEADERS_WITH_OWN_SCAN", 0)
+    faulty = FAULTY_LINES | {'10,0,1,1.5,a,b"c"': "bad_shape", HEADER: "bad_key"}
+    csv_file(f"card4,c1,{ID}", "b,2,101", name="a.csv")
+    csv_file(HEADER, *faulty, "100,0,1,1.5,a", name="b.csv")
+    kept = read_csv(spark, str(tmp_path / "in"), TRANSACTION_SCHEMA, str(tmp_path / "aside"))
+    assert sorted(kept.collect()) == [(100, 0, 1.5, 1, "a", None), (101, None, None, None, "b", 2)]
+    assert sorted(row[1:] for row in spark.read.parquet(str(tmp_path / "aside")).collect()) == sorted(faulty.items())
+
+
 def test_every_delivered_column_returns_to_its_own_file(spark, csv_file, tmp_path):
     deliveries = (
         csv_file(f"{ID},TransactionDT,note,a.b", *(f'{no},{no},"paid\n{no}",1.5' for no in range(10)), name="t"),
