@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.functions.dictionary import position_sql
 from txnrisk.operators import fitting, preprocessing
 from txnrisk.operators.fitting import fit_numeric
 from txnrisk.operators.preprocessing import Preprocessor
@@ -62,13 +63,46 @@ def test_reloaded_state_encodes_alike(spark, state, tmp_path):
 def test_large_vocabularies_are_looked_up_or_joined_with_the_same_result(spark, state, monkeypatch, dictionary_bytes):
     monkeypatch.setattr(preprocessing, "MAX_DICTIONARY_BYTES", dictionary_bytes)
     monkeypatch.setattr(fitting, "MAX_INLINE_CATEGORIES", 2)
+    monkeypatch.setattr(fitting, "MAX_INLINE_BYTES", 0)
     joined = Preprocessor.fit(small_table(spark, TRAIN, SCHEMA), FEATURES, max_one_hot=2)
     later = small_table(spark, LATER, SCHEMA)
     assert [s.categories for s in joined.categorical] == [None, None]
     assert sorted(joined.transform(later).collect()) == state.transform(later).collect()
 
 
-def test_features_with_ten_thousand_categories_share_one_broadcast_and_shuffle_nothing(spark, tmp_path, capsys):
+@pytest.mark.parametrize("padding", [0, 3_000])
+def test_any_text_is_found_at_its_place_in_a_short_or_long_list(spark, padding):
+    odd = ["", " ", "a", "A", "a ", "null", "it's", '"', "\\", "${x}", "\n\t\x00", "é", "\U0001f600", "long " * 20_000]
+    texts = odd + [f"card {no}" for no in range(padding)]
+    asked = small_table(spark, zip([*texts, "absent", "É", None]), "text string")
+    found = asked.repartition(2).selectExpr("text", f"{position_sql(texts, 'text')} AS place").collect()
+    assert dict(found) == {text: no for no, text in enumerate(texts)} | {"absent": -1, "É": -1, None: None}
+
+
+def test_ten_thousand_categories_cost_no_job_join_or_shuffle(spark, tmp_path, capsys):
+    rows = spark.range(12_000).selectExpr("id AS transaction_id", "'card ' || id AS card", "double(-1 - id) AS device")
+    Preprocessor.fit(rows.where("transaction_id < 10000"), Features((), ("card", "device"))).save(str(tmp_path))
+    state, tracker = Preprocessor.load(spark, str(tmp_path)), spark.sparkContext.statusTracker()
+
+    jobs = set(tracker.getJobIdsForGroup())
+    encoded = state.transform(rows)
+    cards = {card: code for code, card in enumerate(sorted(range(10_000), key=str))}
+    assert encoded.collect() == [(no, cards.get(no, -1), max(9_999 - no, -1)) for no in range(12_000)]
+    assert len(set(tracker.getJobIdsForGroup()) - jobs) <= 1
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert "*(1) Project" in plan and not any(step in plan for step in ("Exchange", "Join", "from_json"))
+
+
+def test_the_plan_holds_the_smallest_vocabularies_that_fit_its_bytes(spark):
+    rows = spark.range(600).selectExpr("lpad(id, 3, '0') AS short", "lpad(id, 2000, '0') AS long")
+    state = Preprocessor.fit(rows, Features((), ("long", "short")))
+    assert [s.categories is not None for s in state.categorical] == [False, True]
+    assert sorted(state.transform(rows).collect()) == [(no, no) for no in range(600)]
+
+
+def test_vocabularies_beyond_the_plan_share_one_broadcast_and_shuffle_nothing(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_INLINE_BYTES", 0)
     rows = spark.range(12_000).selectExpr("id AS transaction_id", "'card ' || id AS card", "double(-1 - id) AS device")
     Preprocessor.fit(rows.where("transaction_id < 10000"), Features((), ("card", "device"))).save(str(tmp_path))
     state, tracker = Preprocessor.load(spark, str(tmp_path)), spark.sparkContext.statusTracker()

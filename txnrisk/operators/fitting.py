@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ MISSING_CATEGORY = "missing"
 STRATEGIES = ("median", "mean", "most_frequent", "constant")
 VOCABULARY_SCHEMA = "feature string, category string, code int, train_rows bigint"
 
-# Vocabularies up to this size become part of the query plan; larger ones are looked up in a table.
+# Vocabularies up to this size become part of the query plan. So do larger ones while together they fit into these
+# bytes, which is about 40,000 short categories. The rest are looked up in a table.
 MAX_INLINE_CATEGORIES = 256
+MAX_INLINE_BYTES = 2**20
+_BYTES_PER_INLINE_ENTRY = 16
 
 
 @dataclass(frozen=True)
@@ -149,9 +153,18 @@ def category_states(
     }
     if features and not states:
         raise ValueError("cannot fit on an empty table")
+    larger = [state for state in states.values() if state.categories is None]
+    for feature, categories in _categories_that_fit(vocabulary, larger).items():
+        states[feature] = replace(states[feature], categories=categories)
     return [states[feature] for feature in features]
 
 
+def smallest_within(sizes: Mapping[str, int], budget: int) -> list[str]:
+    """As many of the names, smallest first, as fit into the budget together."""
+    in_order = sorted(sizes, key=lambda name: (sizes[name], name))
+    return in_order[: sum(total <= budget for total in accumulate(map(sizes.get, in_order)))]
+
+
 def unseen_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Categories that occur in some split but never in 'train', with how often and how early they occur there."""
     return (
@@ -176,6 +189,15 @@ def _categories(rows: DataFrame, features: Sequence[str], carried: Sequence[str]
     return stack_texts(rows, features, carried).withColumn("category", F.coalesce("value", F.lit(MISSING_CATEGORY)))
 
 
+def _categories_that_fit(vocabulary: DataFrame, states: Sequence[CategoryState]) -> dict[str, list[str]]:
+    """The categories, in code order, of the features that `MAX_INLINE_BYTES` has room for. No others are fetched."""
+    sizes = {state.feature: state.category_bytes + _BYTES_PER_INLINE_ENTRY * state.category_count for state in states}
+    if not (features := smallest_within(sizes, MAX_INLINE_BYTES)):
+        return {}
+    in_code_order = F.sort_array(F.collect_list(F.struct("code", "category")))["category"]
+    return dict(vocabulary.where(F.col("feature").isin(features)).groupBy("feature").agg(in_code_order).collect())
+
+
 def _most_frequent(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Each feature's most frequent value; the smallest on ties."""
     counts = stack_numbers(train, features).where("value IS NOT NULL").groupBy("column_no", "value").count()

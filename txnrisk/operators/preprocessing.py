@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.dictionary import position_sql
 from txnrisk.functions.values import quoted, text_array_sql, text_sql
 from txnrisk.operators.fitting import (
     MISSING_CATEGORY,
@@ -19,6 +19,7 @@ from txnrisk.operators.fitting import (
     fit_numeric,
     fit_vocabulary,
     require_numbers,
+    smallest_within,
 )
 from txnrisk.operators.joins import HotKeys
 from txnrisk.operators.reshape import column_name
@@ -153,7 +154,7 @@ class Preprocessor:
         for no, state in enumerate(self.categorical):
             category = f"coalesce({text_sql(quoted(state.feature), types[state.feature])}, '{MISSING_CATEGORY}')"
             if state.categories is not None:
-                encoded[state.feature] = f"int(array_position({text_array_sql(state.categories)}, {category}) - 1)"
+                encoded[state.feature] = position_sql(state.categories, category)
                 continue
             if state.feature in in_dictionary:
                 entry = F.expr(f"'{in_dictionary.index(state.feature) + 1}:' || {category}")
@@ -171,8 +172,7 @@ class Preprocessor:
             for state in self.categorical
             if state.categories is None and state.category_bytes is not None
         }
-        in_order = sorted(sizes, key=sizes.get)
-        return in_order[: sum(total <= MAX_DICTIONARY_BYTES for total in accumulate(map(sizes.get, in_order)))]
+        return smallest_within(sizes, MAX_DICTIONARY_BYTES)
 
     def _dictionary(self, features: Sequence[str]) -> DataFrame:
         """(entry, code). The feature is part of the entry, so all features share one table and its broadcast."""
