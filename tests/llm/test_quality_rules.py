@@ -104,3 +104,12 @@ def test_the_query_matches_its_sql_and_leaves_clean_documents_alone(spark, mediu
     assert_same_rows(verdicts, medium_sql(QUALITY_RULE_VERDICTS_SQL))
     kept = verdicts[~verdicts.base_failed].merge(medium_sql("FROM labels")).groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.1
+
+
+def test_documents_without_language_or_source_form_one_group(spark):
+    # Made-up texts: distinct plain words, and in the last one a run of symbols after each.
+    texts = [" ".join(f"w{doc}x{no}" for no in range(60)) for doc in range(30)]
+    texts.append(texts[0].replace(" ", "#$% "))
+    docs, rules = small_table(spark, enumerate(texts), "doc_id bigint, text string"), QualityRules()
+    assert sorted(rules.select(docs).collect()) == list(enumerate(texts[:-1]))
+    assert [row.doc_id for row in rules.verdicts(docs).where("NOT kept").collect()] == [30]

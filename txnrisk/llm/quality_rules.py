@@ -66,7 +66,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Groups are the values of the columns `by`, broadest first; null is a value like any other.
+    """Groups are the values of the columns `by`, broadest first. Null is a value, and that of any absent column.
 
     A group's upper limit lies `reach` spreads above its quantile 1 - `tail`, where the spread is the distance from the
     median to that quantile; the lower limit mirrors it. Unlike a cut at a quantile, this rejects nothing in a group
@@ -96,7 +96,7 @@ class QualityRules:
         """The rows that are kept, unchanged, by the given `limits` or by those of this very corpus."""
         limits = self.limits(self.sketch(self.measure(docs))) if limits is None else limits
         row = spare_name(docs, "row")
-        wrapped = docs.select(TEXT, *map(quoted, self.by), F.struct("*").alias(row))
+        wrapped = docs.select(TEXT, *self._keys(docs), F.struct("*").alias(row))
         return self.judge(self.measure(wrapped), limits).where("kept").select(f"{row}.*")
 
     def measure(self, docs: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ class QualityRules:
         by_rule = F.map_from_arrays(F.lit([rule.name for rule in self.rules]), F.array(*buckets))
         return (
             measured.where("NOT base_failed")
-            .select(self._group().alias("group"), F.explode(by_rule).alias("rule", "bucket"))
+            .select(self._group(measured).alias("group"), F.explode(by_rule).alias("rule", "bucket"))
             .groupBy("group", "rule", "bucket")
             .agg(F.count("*").alias("n_docs"))
         )
@@ -169,7 +169,8 @@ class QualityRules:
         """
         key, size, own = (spare_name(measured, stem) for stem in ("group", "size", "limits"))
         table = limits.select(F.col("group").alias(key), F.col("n_docs").alias(size), F.col("limits").alias(own))
-        joined = _join_largest_first(measured.withColumn(key, self._group()), table, key, size, F.col("base_failed"))
+        keyed = measured.withColumn(key, self._group(measured))
+        joined = _join_largest_first(keyed, table, key, size, F.col("base_failed"))
         failures = (
             F.when(~F.col("base_failed") & ~rule.ratio.between(limit.low, limit.high), rule.name)
             for rule in self.rules
@@ -181,8 +182,12 @@ class QualityRules:
             .drop(key, size, own)
         )
 
-    def _group(self) -> Column:
-        return F.array(*(F.col(quoted(name)).cast("string") for name in self.by)).cast("array<string>")
+    def _keys(self, docs: DataFrame) -> list[Column]:
+        present = {name.lower(): F.col(quoted(name)) for name in docs.columns}
+        return [present.get(name.lower(), F.lit(None)).cast("string").alias(name) for name in self.by]
+
+    def _group(self, docs: DataFrame) -> Column:
+        return F.array(*self._keys(docs)).cast("array<string>")
 
     def _fences(self, sketches: DataFrame) -> DataFrame:
         low, median, high = (F.col("quantiles")[no] for no in range(3))
