@@ -59,6 +59,13 @@ def test_forms_need_ten_times_the_count_and_lead_to_their_root(spark):
     assert found["neccessery"][:2] == (None, "neccessery") and found["tiedwor"][0] == "tiedworz"
 
 
+def test_a_dominance_near_one_takes_only_as_many_steps_as_the_longest_chain(spark):
+    counts = {"b" * no + "a" * (14 - no): 2 + no for no in range(15)} | {"frequent": 5_000, "frequemt": 2}
+    found = group_variants(occurrences(spark, counts), dominance=1.001).collect()
+    assert bag(found) == bag(plain_groups(counts, 1.001))
+    assert {row.root for row in found} == {"b" * 14, "frequent"}
+
+
 def test_odd_documents_and_very_long_words(spark):
     added = [(20, " ".join(["x" * 600] * 20 + ["x" * 599] * 2)), (21, "ÉCLAIRAGE, Éclairage; éclairage l'éclairage")]
     runs = letter_runs(with_clashes(small_table(spark, ODD_ROWS + added, COLUMNS), "word", "run"))

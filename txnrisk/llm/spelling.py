@@ -29,6 +29,8 @@ DOMINANCE = 10
 # A chunk is split again if more words share it, or if what remains to verify is longer than this.
 MAX_WORDS_PER_CHUNK = 64
 MAX_VERIFIED_LENGTH = 256
+# While forms are followed, the roots are stored after this many steps, and the search ends if no chain is longer.
+STEPS_PER_PLAN = 6
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Candidates agree on the text before and after the edit, and on how much of the shorter word lies between.
@@ -152,8 +154,13 @@ def _roots(variants: DataFrame, dominance: float) -> DataFrame:
     Every join is on a word's own form, which only its near words share, and never on the root of a large group.
     """
     count, largest = variants.agg(F.min("form_n"), F.max("form_n")).first()
-    roots = variants.select("word", F.col("form").alias("root"))
+    roots, steps = variants.selectExpr("word", "form AS root", "1 AS steps"), 1
     while count and (count := count * dominance) <= largest:
+        if steps % STEPS_PER_PLAN == 0:
+            roots = materialize(roots)
+            if roots.where(F.col("steps") == steps).isEmpty():
+                break
         further = variants.join(roots.withColumnRenamed("word", "form"), "form", "left")
-        roots = further.select("word", F.coalesce("root", "form").alias("root"))
-    return roots
+        roots = further.selectExpr("word", "coalesce(root, form) AS root", "zeroifnull(steps) + 1 AS steps")
+        steps += 1
+    return roots.drop("steps")
