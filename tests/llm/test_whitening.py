@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.odd_documents import with_clashes
 from tests.support.compare import to_pandas
+from txnrisk.llm import whitening
 from txnrisk.llm.audits import whitening_report
 from txnrisk.llm.whitening import Whitening, solve_triangular
 from txnrisk.runtime import small_table
@@ -36,6 +37,23 @@ def test_directions_that_the_covariance_would_lose_are_still_whitened(spark):
     assert np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[0] != pytest.approx(model.variances[-1], rel=0.5, abs=0)
 
 
+def test_many_small_splits_send_one_triangle_per_core(spark, monkeypatch):
+    total, cells_sent = whitening._total, []
+
+    def counted(rows, *arguments):
+        cells = total(rows, *arguments)
+        cells_sent.append(len(cells) * rows.selectExpr("spark_partition_id()").distinct().count())
+        return cells
+
+    monkeypatch.setattr(whitening, "_total", counted)
+    entries = "transform(sequence(1, 20), no -> no * (hash(id, no) % 100)) AS embedding"
+    rows = spark.range(0, 600, numPartitions=60).selectExpr(entries)
+    model = Whitening.fit(rows)
+    assert max(cells_sent) == spark.sparkContext.defaultParallelism * 20 * 21 // 2
+    covariance = np.cov([row.embedding for row in rows.collect()], rowvar=False, bias=True)
+    np.testing.assert_allclose(model.variances, np.linalg.eigvalsh(covariance)[::-1])
+
+
 def test_a_reloaded_model_pads_short_vectors_and_leaves_out_constant_directions(spark, tmp_path):
     usable = [[1, 2, 0, 3], [4, 0, 0, 4], [4, 0, 0, 4], [-2, 2], [], [0, 7, 0, 7]]
     rows = with_clashes(table(spark, usable + UNUSABLE), "whitened", "vector")

@@ -28,6 +28,8 @@ EMBEDDING = "embedding"
 
 # Each shifted pass lowers the condition number about a million times, so these reach the limit of double precision.
 MAX_PASSES = 4
+# A task sends half a square matrix however few rows it has, so splits are combined to this many rows per dimension.
+TASK_ROWS_PER_DIMENSION = 64
 
 _EPSILON = np.finfo(np.float64).eps
 # A Gram matrix is factored without a shift below the first condition number, and is the last one below the second.
@@ -65,6 +67,7 @@ class Whitening:
         n_rows, width, first = rows.agg(F.count("*"), F.max(F.size("vector")), F.min("vector")).first()
         if not width:
             return cls(n_rows, np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0))
+        rows = _in_large_tasks(rows, n_rows, width)
         origin = np.pad(np.array(first, np.float64), (0, width - len(first)))
         offset = _total(rows, width, lambda matrix: (matrix - origin).sum(0)) / n_rows
 
@@ -158,6 +161,12 @@ def _usable_doubles(vectors: DataFrame, vector: str) -> DataFrame:
     return vectors.where(is_usable(vector)).select(F.col(quoted(vector)).cast("array<double>").alias("vector"))
 
 
+def _in_large_tasks(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
+    """Combine splits, without a shuffle, until a Gram matrix is small beside its rows, but leave no core idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, n_rows // (TASK_ROWS_PER_DIMENSION * width)))
+
+
 def _padded(vectors: pa.Array, width: int) -> np.ndarray:
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
     if lengths.max(initial=0) > width:
@@ -171,14 +180,21 @@ def _padded(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _gram(rows: DataFrame, width: int, mapped: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The Gram matrix of all rows after `mapped` has been applied to them."""
+    """The Gram matrix of all rows after `mapped` has been applied to them. Only its upper triangle is shuffled."""
 
     def products(matrix: np.ndarray) -> np.ndarray:
         image = mapped(matrix)
-        return image.T @ image
+        return (image.T @ image)[_upper_triangle(image.shape[1])]
 
     cells = _total(rows, width, products)
-    return cells.reshape(math.isqrt(len(cells)), math.isqrt(len(cells)))
+    size = math.isqrt(2 * len(cells))
+    gram = np.zeros((size, size))
+    gram[_upper_triangle(size)] = cells
+    return gram + np.triu(gram, 1).T
+
+
+def _upper_triangle(size: int) -> np.ndarray:
+    return ~np.tri(size, k=-1, dtype=bool)
 
 
 def _total(rows: DataFrame, width: int, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
