@@ -46,9 +46,13 @@ def flagged(score: Column, threshold: float = THRESHOLD) -> Column:
 
 
 def label_scores(scores: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Join a long table of (transaction_id, model_name, score) to its transactions, once per model."""
+    """Join a long table of (transaction_id, model_name, score) to its transactions, once per model.
+
+    Neither side is ever broadcast. Spark takes a few columns of a wide, well compressed table for a small table, even
+    if they have tens of millions of rows.
+    """
     usable = scores.where(finite("score").isNotNull())
-    return usable.dropDuplicates([ID, "model_name"]).join(transactions, ID)
+    return usable.dropDuplicates([ID, "model_name"]).join(transactions.hint("merge"), ID)
 
 
 def confusion_counts(threshold: float = THRESHOLD) -> list[Column]:
