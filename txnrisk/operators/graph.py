@@ -85,10 +85,18 @@ def number_transactions(rows: DataFrame, first_index: int = 0) -> DataFrame:
     return number_rows(rows, [ID], "node_index").withColumn("node_index", F.col("node_index") + first_index)
 
 
+def with_node_index(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Add each transaction's `node_index`. A task hashes its share of the indexes, and the rows stream past it.
+
+    Left to itself, Spark misjudges the size of vectors: it would broadcast them or all ids, or else sort them.
+    """
+    return rows.join(numbered.select(ID, "node_index").hint("shuffle_hash"), ID)
+
+
 def transaction_nodes(view: DataFrame, numbered: DataFrame) -> DataFrame:
     """The rows of a graph view with their node indexes and split masks."""
     masks = [(F.col("split") == split).alias(mask) for split, mask in zip(SPLITS, MASKS, strict=True)]
-    return view.join(numbered.select(ID, "node_index"), ID).select(ID, "node_index", LABEL, *masks, "numbers", "codes")
+    return with_node_index(view, numbered).select(ID, "node_index", LABEL, *masks, "numbers", "codes")
 
 
 def distinct_entities(keyed: DataFrame, drop_sentinels: bool = False) -> DataFrame:
