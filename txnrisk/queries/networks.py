@@ -13,7 +13,13 @@ from txnrisk.models.gnn.batches import cluster_batch_size
 from txnrisk.models.gnn.layers import RELATION_COUNT
 from txnrisk.models.gnn.network import Architecture, Network
 from txnrisk.models.gnn.training import TrainingSettings
-from txnrisk.operators.graph import count_known_entities, distinct_entities, entity_nodes, homogeneous_graph
+from txnrisk.operators.graph import (
+    count_known_entities,
+    distinct_entities,
+    entity_nodes,
+    homogeneous_graph,
+    with_node_index,
+)
 from txnrisk.operators.metrics import flagged
 from txnrisk.operators.preprocessing import UNSEEN_CODE
 from txnrisk.plans import networks
@@ -101,7 +107,7 @@ def stack_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     linked, network = _history_and_network(tables, SMALL_RUNS["SAGE"], Architecture("SAGE", SMALL_WIDTH, 0))
     graph = common.wiring(tables)
-    transactions = graph.transactions.join(linked.select(ID, network.transaction_vectors().alias("vector")), ID)
+    transactions = with_node_index(linked.select(ID, network.transaction_vectors().alias("vector")), graph.transactions)
     encoded = replace(graph, transactions=transactions, entities=scoring.encode_entities(graph.entities, network))
     nodes, _ = homogeneous_graph(encoded, ["vector"])
     return nodes.select("node_id", "node_type", F.posexplode("vector").alias("dim", "state"))
