@@ -39,6 +39,19 @@ def linked(spark):
     return small_table(spark, rows, schema + "".join(f", {name} string" for name in ENTITY_TYPES))
 
 
+@pytest.fixture
+def only_shared_entities_travel(monkeypatch):
+    """Tells whether blocks have sent each other shares of hubs, but of no entity with a single transaction."""
+    merge, sent = blocks._merge_across, set()
+
+    def record_and_merge(shares, *arguments):
+        sent.update(row.entity for row in shares.select("entity").collect())
+        return merge(shares, *arguments)
+
+    monkeypatch.setattr(blocks, "_merge_across", record_and_merge)
+    return lambda: any("hub" in entity for entity in sent) and not any("own" in entity for entity in sent)
+
+
 def toy_network(conv_type, layers, spread=0.5):
     numeric = [NumericState(name, 0, 0.0, 0.0, 1.0) for name in "xyz"]
     state = Preprocessor(numeric, [CategoryState("m1", 3, list("abc"), True, 2)], vocabulary=None)
@@ -288,3 +301,17 @@ def test_the_selected_run_ranks_held_out_fraud(spark, medium_dir):
     chosen = scores.query("chosen and split == 'test'")
     assert scores.run_name.value_counts().to_dict() == dict.fromkeys(CANDIDATES, 3500)
     assert chosen.run_name.nunique() == 1 and auc(chosen.is_fraud, chosen.score) >= 0.65
+
+
+def test_scoring_shuffles_neither_wide_vectors_nor_entities_within_one_block(linked, only_shared_entities_travel):
+    network = toy_network("SAGE", 3)
+    np.testing.assert_allclose(scores_by_id(score_graph(linked, network)), dense_scores(network))
+    assert only_shared_entities_travel()
+    with block_graph(linked, network) as graph:
+        assert "vector" not in graph.nodes.columns
+
+
+def test_a_block_that_shares_no_entity_is_scored_by_itself(linked):
+    network, alone = toy_network("GAT", 3), DenseGraph(NUMBERS[:1], CODES[:1], KEYS[:1], ["m1"])
+    scores = score_graph(linked.where("transaction_id = 0"), network)
+    np.testing.assert_allclose(scores_by_id(scores), dense_scores(network, alone))

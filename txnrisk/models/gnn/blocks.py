@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import contiguous, pack, to_matrix, unpack
@@ -79,7 +79,7 @@ class Block:
 
     Per type, `links` tells the `rows` of that type in the list, each transaction's `entity` among them, whether
     that edge `exists`, and whether the transaction is `heard` by the entity. Edges that do not exist point at a
-    placeholder, which is not `real`.
+    placeholder, which is not `real`. An entity is `exchanged` unless the block gets totals that leave it out.
     """
 
     def __init__(self, nodes: pa.Table, totals: pa.Table | None = None) -> None:
@@ -101,6 +101,9 @@ class Block:
         self.checksums = np.concatenate(entity_checksums)
         self.real = self.checksums[:, None] >= 0
         self.totals = None if totals is None else totals.take(pc.index_in(self.entities, contiguous(totals["entity"])))
+        self.exchanged = np.ones(len(self.entities), bool)
+        if self.totals is not None:
+            self.exchanged = self.totals["entity"].is_valid().to_numpy()
 
     def of_type(self, no: int) -> Block:
         """The block as it would be with only one type of entity."""
@@ -118,7 +121,16 @@ class Block:
 
     def owned(self) -> pa.ChunkedArray:
         """Which of the entities this block speaks for. Known after the first exchange."""
-        return pc.equal(self.totals["owner"], self.number)
+        return pc.equal(self.totals["owner"], self.number).fill_null(True)
+
+    def total(self, name: str, share: Callable[[], np.ndarray]) -> np.ndarray:
+        """Every entity's total in a finished exchange. For one that took no part, that is this block's `share`."""
+        if self.exchanged.all():
+            return unpack(self.totals[name])
+        total = np.array(share(), np.float64)
+        if self.exchanged.any():
+            total[self.exchanged] = unpack(self.totals[name].drop_null())
+        return total
 
     def in_split(self, split: str) -> np.ndarray:
         return pc.equal(self.nodes["split"], split).to_numpy()
@@ -177,7 +189,7 @@ class BlockGraph:
     """Transaction `nodes` laid out by block, and the entity totals that their blocks have received so far.
 
     `totals` has a row per block and entity, with one column per finished exchange. Its `owner` is the lowest block
-    that knows the entity.
+    that knows the entity. Entities that only one block knows may be left out.
     """
 
     nodes: DataFrame
@@ -193,12 +205,18 @@ class BlockGraph:
         return {"transaction": self.nodes.count()} | {name: entities.get(no, 0) for no, name in enumerate(ENTITY_TYPES)}
 
     def only(self, split: str) -> BlockGraph:
-        """One split's transactions. Once all exchanges are made, the others are not needed any more."""
+        """One split's transactions. Once all entities have made all exchanges, the others are not needed any more."""
         return replace(self, nodes=self.nodes.where(F.col("split") == split))
 
-    def exchange(self, program: Program, merges: Sequence[Merge]) -> BlockGraph:
-        """Run `program` through its first exchanges, one per merge, skipping those that are already done."""
+    def exchange(self, program: Program, merges: Sequence[Merge], shared_only: bool = False) -> BlockGraph:
+        """Run `program` through its first exchanges, one per merge, skipping those that are already done.
+
+        With `shared_only`, entities that lie within one block, as most cards do, are not shuffled. Their block works
+        out their totals again in each pass, so it needs all its transactions to the end.
+        """
         graph = self
+        if shared_only and merges and self.totals is None:
+            graph = replace(self, totals=by_block(_shared_entities(self.nodes), self.blocks))
         for merge in merges[self.exchanges :]:
             totals = ", ".join(f"total{no} binary" for no in range(graph.exchanges + 1))
             shares = graph.run(program, f"block int, entity string, owner int, {totals}")
@@ -223,6 +241,13 @@ class BlockGraph:
         return nodes.cogroup(totals).applyInArrow(run_block, schema)
 
 
+def _shared_entities(nodes: DataFrame) -> DataFrame:
+    """(block, entity, owner) for the entities that several blocks know."""
+    known = nodes.select("block", F.explode(F.array(*ENTITY_TYPES)).alias("entity")).distinct()
+    lowest, highest = (end("block").over(Window.partitionBy("entity")) for end in (F.min, F.max))
+    return known.withColumns({"owner": lowest, "highest": highest}).where("owner < highest").drop("highest")
+
+
 def _total_columns(names: Sequence[str]) -> list[str]:
     return [name for name in names if name.startswith("total")]
 
@@ -233,7 +258,7 @@ def _resume(program: Program, block: Block) -> pa.Table:
     try:
         share = next(steps)
         for name in known:
-            share = steps.send(unpack(block.totals[name]))
+            share = steps.send(block.total(name, share))
     except StopIteration as finished:
         return finished.value
 
@@ -241,7 +266,8 @@ def _resume(program: Program, block: Block) -> pa.Table:
     number = np.full(len(block.entities), block.number, np.int32)
     handed_on = {name: pc.if_else(block.owned(), block.totals[name].cast(pa.binary()), None) for name in known}
     address = {"block": number, "entity": block.entities, "owner": number}
-    return pa.table(address | handed_on | {f"total{len(known)}": pack(np.asarray(share(), np.float64))})
+    shares = pa.table(address | handed_on | {f"total{len(known)}": pack(np.asarray(share(), np.float64))})
+    return shares if block.exchanged.all() else shares.filter(block.exchanged)
 
 
 def _merge_across(shares: DataFrame, merge: Merge, senders: int, buckets: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.arrays import pack, to_lists, to_matrix
+from txnrisk.functions.arrays import ArrowColumn, pack, to_lists, to_matrix
 from txnrisk.functions.keys import ENTITY_TYPES
 from txnrisk.models.gnn.attention import AttentionLayer, TypedAttentionLayer
 from txnrisk.models.gnn.embeddings import CRC_BITS, component_salts, normal_vectors
@@ -146,16 +146,25 @@ class Network:
         prefix = f"layer{no}."
         return {name.removeprefix(prefix): tensor for name, tensor in self.weights.items() if name.startswith(prefix)}
 
-    def transaction_vectors(self, packed: bool = False) -> Column:
-        """Each row's first hidden vector, as an expression over the graph view. Embedding row 0 means unseen."""
+    def transaction_encoder(self) -> Callable[[ArrowColumn, ArrowColumn], np.ndarray]:
+        """A task function from `numbers` and `codes` to first hidden vectors. Embedding row 0 means unseen."""
         embedders = [_embedder(self.weights, name) for name in self.features.categorical]
         matrix, bias = self.weights["project.transaction.weight"], self.weights["project.transaction.bias"]
 
-        @F.arrow_udf("binary" if packed else "array<double>")
-        def encode(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+        def vectors(numbers: ArrowColumn, codes: ArrowColumn) -> np.ndarray:
             rows = to_matrix(codes).T + 1
             embedded = [embed(row) for embed, row in zip(embedders, rows, strict=True)]
-            vectors = np.hstack([to_matrix(numbers), *embedded]) @ matrix.T + bias
+            return np.hstack([to_matrix(numbers), *embedded]) @ matrix.T + bias
+
+        return vectors
+
+    def transaction_vectors(self, packed: bool = False) -> Column:
+        """Each row's first hidden vector, as an expression over the graph view."""
+        vectors_of = self.transaction_encoder()
+
+        @F.arrow_udf("binary" if packed else "array<double>")
+        def encode(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            vectors = vectors_of(numbers, codes)
             return pack(vectors) if packed else to_lists(vectors)
 
         return encode("numbers", "codes")

@@ -50,7 +50,7 @@ class Pass:
         self.network, self.block = network, block
         self.training, self.dropout = dropout is not None, dropout or Dropout()
         self.precision = network.weights["output.weight"].dtype
-        self.transactions = np.asarray(unpack(block.nodes["vector"]), self.precision)
+        self.transactions = np.asarray(_first_vectors(network, block), self.precision)
         typed_links = zip(ENTITY_TYPES, block.links, strict=True)
         self.entities = np.concatenate(
             [network.entity_vectors(t, block.checksums[link.rows]) for t, link in typed_links], dtype=self.precision
@@ -139,6 +139,13 @@ def forward_with_plain_twin(
     return twin_totals
 
 
+def _first_vectors(network: Network, block: Block) -> np.ndarray:
+    """A block holds either its transactions' first hidden vectors, or the inputs to encode them from."""
+    if "vector" in block.nodes.column_names:
+        return unpack(block.nodes["vector"])
+    return network.transaction_encoder()(block.nodes["numbers"], block.nodes["codes"])
+
+
 def _send(steps: Exchanges, totals: np.ndarray) -> Callable[[], np.ndarray] | None:
     try:
         return steps.send(totals)

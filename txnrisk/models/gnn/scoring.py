@@ -21,10 +21,13 @@ from txnrisk.models.gnn.embeddings import checksum_sql
 from txnrisk.models.gnn.network import Network
 from txnrisk.models.gnn.passes import Pass, forward_merges, fraud_probability
 from txnrisk.operators.graph import NODE_TYPES
-from txnrisk.runtime import cached, checkpoint, materialize, stored
+from txnrisk.runtime import cached, checkpoint, freeing_shuffles, materialize, stored
 from txnrisk.schema import ID
 from txnrisk.sources.lookup import HashedLookup
 
+# Features repeat their values, so in a shuffle about this many of them take the room of one component of a vector.
+FEATURES_PER_COMPONENT = 4
+
 
 def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = ()) -> DataFrame:
     """Each transaction's first hidden vector and edges, in the form that blocks read."""
@@ -35,16 +38,23 @@ def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = (
 
 @contextmanager
 def block_graph(
-    linked: DataFrame, network: Network, carried: Sequence[str] = (), long_lived: bool = False
+    linked: DataFrame, network: Network | None, carried: Sequence[str] = (), long_lived: bool = False
 ) -> Iterator[BlockGraph]:
-    """The encoded transactions, laid out by block and cached for as long as the context lasts.
+    """The transactions, laid out by block and cached for as long as the context lasts.
+
+    They are encoded first if that makes them smaller. Otherwise, or without a `network`, blocks keep their inputs and
+    encode them in each pass; such a graph serves any network. `long_lived` always encodes them and also checkpoints
+    them, so that a lost block is read back rather than derived from the sources again.
 
-    `long_lived` also checkpoints them, so that a lost block is read back rather than derived from the sources again.
     Blocks are sorted by id, so their sums round alike however the shuffle delivered the rows.
     """
     block, blocks = plan_blocks(linked)
-    encoded = encode_nodes(linked.withColumn("block", block), network, ["block", *carried])
-    with cached(by_block(checkpoint(encoded) if long_lived else encoded, blocks, ID)) as nodes:
+    placed = linked.withColumn("block", block)
+    if network is not None and (long_lived or _is_narrow(network)):
+        rows = encode_nodes(placed, network, ["block", *carried])
+    else:
+        rows = with_edges(placed.select(ID, "block", *carried, *ENTITY_TYPES, "numbers", "codes"))
+    with cached(by_block(checkpoint(rows) if long_lived else rows, blocks, ID)) as nodes:
         yield BlockGraph(nodes, blocks)
 
 
@@ -62,11 +72,10 @@ def score_blocks(
         yield from state.forward()
         logits = state.logits()
         scores = {"logit_clear": logits[:, 0], "logit_fraud": logits[:, 1], "score": fraud_probability(logits)}
-        return pa.table({name: block.nodes[name] for name in (ID, *carried)} | scores)
+        scored = pa.table({name: block.nodes[name] for name in (ID, *carried)} | scores)
+        return scored if split is None else scored.filter(pc.equal(block.nodes["split"], split))
 
-    graph = graph.exchange(program, forward_merges(network.architecture))
-    if split is not None:
-        graph = graph.only(split)
+    graph = graph.exchange(program, forward_merges(network.architecture), shared_only=True)
     kept = graph.nodes.select(ID, *carried).dtypes
     columns = ", ".join(f"{name} {data_type}" for name, data_type in kept)
     return graph.run(program, f"{columns}, logit_clear double, logit_fraud double, score double")
@@ -76,7 +85,7 @@ def score_graph(
     linked: DataFrame, network: Network, carried: Sequence[str] = (), split: str | None = None
 ) -> DataFrame:
     """`score_blocks` over the one graph that the linked transactions form."""
-    with block_graph(linked, network, carried) as graph:
+    with block_graph(linked, network, carried) as graph, freeing_shuffles(linked.sparkSession):
         return materialize(score_blocks(graph, network, carried, split))
 
 
@@ -150,3 +159,7 @@ def score_listeners(graph: BlockGraph, network: Network, memory: HashedLookup |
     heard = memory.join(wanted)
     totals = heard.withColumns({name: F.coalesce(name, silence) for name in heard.drop(*wanted.columns).columns})
     return score_blocks(BlockGraph(graph.nodes, graph.blocks, by_block(totals, graph.blocks)), network)
+
+
+def _is_narrow(network: Network) -> bool:
+    return network.architecture.hidden_channels * FEATURES_PER_COMPONENT <= len(network.features.columns)

@@ -7,8 +7,9 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,6 +31,10 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _cache_users: Counter[int] = Counter()
 _cache_lock = threading.Lock()
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_freeing_blocks: WeakKeyDictionary[SparkSession, list[ExitStack]] = WeakKeyDictionary()
+_freeing_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -113,6 +118,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a finished job's shuffle files at once, not at some later garbage collection.
+
+    Blocks may overlap in several threads; the last one to leave restores the session's own setting.
+    """
+    with _freeing_lock:
+        _freeing_blocks.setdefault(spark, []).append(block := ExitStack())
+        block.enter_context(session_settings(spark, _FREE_SHUFFLES))
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            _freeing_blocks[spark].pop().close()
+
+
 def busy_cores(rows: DataFrame) -> int:
     """About how many cores a scan of the input files of `rows` keeps busy; 0 if there are no files."""
     spark = rows.sparkSession
