@@ -315,3 +315,11 @@ def test_a_block_that_shares_no_entity_is_scored_by_itself(linked):
     network, alone = toy_network("GAT", 3), DenseGraph(NUMBERS[:1], CODES[:1], KEYS[:1], ["m1"])
     scores = score_graph(linked.where("transaction_id = 0"), network)
     np.testing.assert_allclose(scores_by_id(scores), dense_scores(network, alone))
+
+
+def test_new_transactions_hear_a_history_that_stays_within_its_block(linked, only_shared_entities_travel):
+    network = toy_network("SAGE", 3)
+    together = linked.withColumn("split", F.expr("if(transaction_id % 3 = 0, 'new', 'history')"))
+    scores = score_graph(together, network, ["split"], "new")
+    np.testing.assert_allclose(scores_by_id(scores), dense_scores(network)[::3])
+    assert only_shared_entities_travel()
