@@ -323,3 +323,12 @@ def test_new_transactions_hear_a_history_that_stays_within_its_block(linked, onl
     scores = score_graph(together, network, ["split"], "new")
     np.testing.assert_allclose(scores_by_id(scores), dense_scores(network)[::3])
     assert only_shared_entities_travel()
+
+
+def test_the_frozen_graph_remembers_entities_that_never_left_their_block(linked, only_shared_entities_travel):
+    network, frozen = toy_network("SAGE", 3), DenseGraph(NUMBERS, CODES, KEYS, ["m1"], range(50, 60))
+    memory = entity_memory(linked.where("split != 'test'"), network)
+    with block_graph(linked.where("split = 'test'"), network) as graph:
+        scores = scores_by_id(score_listeners(graph, network, memory))
+    np.testing.assert_allclose(scores, dense_scores(network, frozen)[50:])
+    assert only_shared_entities_travel()

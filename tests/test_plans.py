@@ -115,3 +115,13 @@ def test_the_bytes_that_a_batch_reads_stay_level_when_a_hashed_lookup_grows_tenf
 )
 def test_no_cross_join_single_partition_or_row_udf(spark, small_dir, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query(spark, small_dir)))
+
+
+def test_a_backfill_sieves_a_lookup_that_was_written_in_turns_before_shuffling_it(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_POINT_LOOKUPS", 10)
+    monkeypatch.setattr(lookups, "PAGES_PER_TURN", 2)
+    lookup = HashedLookup(spark.range(1000).selectExpr("'card ' || id AS entity", "id AS value"), "entity", 200)
+    joined = lookup.join(spark.range(0, 1200, 3).selectExpr("'card ' || id AS entity"))
+    plan = plan_of(joined)
+    assert plan.index("BroadcastHashJoin LeftSemi") < plan.index("Scan parquet")
+    assert dict(joined.collect()) == {f"card {no}": no if no < 1000 else None for no in range(0, 1200, 3)}
