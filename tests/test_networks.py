@@ -12,12 +12,12 @@ from txnrisk.functions.keys import ENTITY_TYPES
 from txnrisk.models.gnn import blocks, training
 from txnrisk.models.gnn.batches import BatchSampler, cluster_batch_size
 from txnrisk.models.gnn.dropout import Dropout
-from txnrisk.models.gnn.network import Architecture, Network
+from txnrisk.models.gnn.network import Architecture, Network, tensor_table
 from txnrisk.models.gnn.scoring import block_graph, entity_memory, score_graph, score_listeners
 from txnrisk.models.gnn.training import Plateau, TrainingSettings, objective_on, train_network
 from txnrisk.operators.fitting import CategoryState, NumericState
 from txnrisk.operators.preprocessing import Preprocessor
-from txnrisk.plans.networks import CANDIDATES, continue_training
+from txnrisk.plans.networks import CANDIDATES, continue_training, evaluate_gnn
 from txnrisk.queries import networks
 from txnrisk.runtime import small_table
 from txnrisk.sources.runs import RunStore
@@ -59,6 +59,14 @@ def toy_network(conv_type, layers, spread=0.5):
     return network.with_trained(np.random.default_rng(1).normal(0, spread, len(network.trained_vector())))
 
 
+def stored_runs(spark, folder, **by_name):
+    store = RunStore(spark, str(folder))
+    for run_id, network in by_name.items():
+        settings = network.architecture.settings() | {"num_nodes_per_type": {"transaction": SIZE}}
+        store.save(run_id, settings, saved_weights=tensor_table(spark, network.weights))
+    return store
+
+
 def dense_scores(network, graph=DENSE):
     return graph.scores(network.weights, network.architecture.conv_type, network.architecture.num_layers)
 
@@ -332,3 +340,13 @@ def test_the_frozen_graph_remembers_entities_that_never_left_their_block(linked,
         scores = scores_by_id(score_listeners(graph, network, memory))
     np.testing.assert_allclose(scores, dense_scores(network, frozen)[50:])
     assert only_shared_entities_travel()
+
+
+def test_evaluation_hears_all_splits_and_shuffles_only_shared_entities(
+    spark, linked, tmp_path, only_shared_entities_travel
+):
+    network = toy_network("SAGE", 2, spread=0.2)
+    runs = stored_runs(spark, tmp_path / "runs", sage=network)
+    found = evaluate_gnn(linked, network.features, runs, "sage", str(tmp_path / "report")).first()
+    assert (found.row_count, found.auc) == pytest.approx((10, auc(LABELS[50:], dense_scores(network)[50:])))
+    assert only_shared_entities_travel()
