@@ -15,7 +15,7 @@ from txnrisk.operators.timeline import TimeSplit
 from txnrisk.plans import ingest
 from txnrisk.runtime import small_table
 from txnrisk.schema import ID, IDENTITY_SCHEMA, TRANSACTION_SCHEMA
-from txnrisk.sources import csv_reader, csv_records
+from txnrisk.sources import csv_reader, csv_records, raw_csv
 from txnrisk.sources.csv_reader import read_csv, read_fields
 from txnrisk.sources.raw_csv import PredictionHeader, write_csv, write_predictions
 
@@ -278,3 +278,14 @@ def test_prediction_files_take_the_callers_column_names(spark, tmp_path):
     scores = small_table(spark, [(7, 0.25)], f"{ID} bigint, score double")
     write_predictions(scores, str(tmp_path / "out"), PredictionHeader("TransactionID", "isFraud"))
     assert read_fields(spark, str(tmp_path / "out")).first().asDict() == {"TransactionID": "7", "isFraud": "0.25"}
+
+
+def test_compressed_exports_are_small_headed_files_that_lose_nothing(spark, csv_file, tmp_path, monkeypatch):
+    monkeypatch.setitem(raw_csv.COMPRESSED, "maxRecordsPerFile", 3)
+    expected = [(no, f'paid\n",{no}') for no in range(20)]
+    deliveries = csv_file(as_csv([ID, "note"], *expected), name="t", ending=""), csv_file(ID, "2", name="i")
+    table, *exports = (str(tmp_path / name) for name in ("joined", "transaction", "identity"))
+    ingest.consolidate_deliveries(spark, *deliveries, table, *exports, compressed=True)
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in (tmp_path / "transaction").glob("part-*")]
+    assert len(texts) >= 7 and all(text.startswith(f"{ID},note\n") for text in texts)
+    assert sorted(read_csv(spark, exports[0], TRANSACTION_SCHEMA).collect()) == expected
