@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, to_pandas
 from tests.support.dense_network import DenseGraph
 from tests.support.settings import SHORT_TRAINING
 from txnrisk.functions.keys import ENTITY_TYPES
-from txnrisk.models.gnn import blocks, training
+from txnrisk.models.gnn import blocks, temporal, training
 from txnrisk.models.gnn.batches import BatchSampler, cluster_batch_size
 from txnrisk.models.gnn.dropout import Dropout
 from txnrisk.models.gnn.network import Architecture, Network, tensor_table
@@ -350,3 +350,24 @@ def test_evaluation_hears_all_splits_and_shuffles_only_shared_entities(
     found = evaluate_gnn(linked, network.features, runs, "sage", str(tmp_path / "report")).first()
     assert (found.row_count, found.auc) == pytest.approx((10, auc(LABELS[50:], dense_scores(network)[50:])))
     assert only_shared_entities_travel()
+
+
+def test_scores_as_of_their_time_copy_no_vector_per_edge_and_spread_a_crowded_second(linked, monkeypatch, capsys):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 1)
+    store = temporal.materialize
+    monkeypatch.setattr(temporal, "materialize", lambda rows: rows.explain() or store(rows))
+    network, times = toy_network("SAGE", 2), np.array([9 if no % 2 else no * 7 % 19 for no in range(SIZE)])
+    timed = linked.withColumn("transaction_dt", F.lit(times)[F.col("transaction_id").cast("int")])
+    found = to_pandas(temporal.score_as_of(timed, network)).sort_values("transaction_id")
+    assert "Generate" not in capsys.readouterr().out
+
+    scores, edges = [], []
+    for no, time in enumerate(times):
+        seen = np.flatnonzero(times <= time)
+        graph = DenseGraph(NUMBERS[seen], CODES[seen], [KEYS[other] for other in seen], ["m1"])
+        scores.append(dense_scores(network, graph)[seen.searchsorted(no)])
+        edges.append(sum(key is not None and key == KEYS[other][t] for t, key in enumerate(KEYS[no]) for other in seen))
+    np.testing.assert_allclose(found.as_of_score, scores)
+    assert list(found.visible_edges) == edges
+    assert to_pandas(timed.select(temporal._time_blocks(timed)[0])).value_counts().max() <= 15
