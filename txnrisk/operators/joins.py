@@ -37,13 +37,16 @@ def join_identity(transactions: DataFrame, identities: DataFrame, flag: str | No
     """Left-join each transaction's identity record. `flag` names a column that tells whether there was one.
 
     Spark knows that the records are unique by id, so it drops the join from any plan that reads none of their columns.
+
+    A task hashes its share of the records, so the wide transactions stream past without being sorted or spilled. The
+    records are never broadcast, as Spark takes a few of their columns for a small table however many rows there are.
     """
     require_columns(transactions, [ID], "the transaction table")
     require_columns(identities, [ID], "the identity table")
     records = identities.dropDuplicates([ID])
     if flag is None:
-        return transactions.join(records, ID, "left")
-    joined = transactions.join(records.withColumn(flag, F.lit(True)), ID, "left")
+        return transactions.join(records.hint("shuffle_hash"), ID, "left")
+    joined = transactions.join(records.withColumn(flag, F.lit(True)).hint("shuffle_hash"), ID, "left")
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
