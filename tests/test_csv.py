@@ -305,3 +305,12 @@ def test_one_line_among_thousands_widens_a_type_though_few_are_judged_cell_by_ce
     types = [kind for _, kind in read_csv(spark, path, StructType()).dtypes[1:]]
     assert types == ["bigint", "double", "double", "string", "string", "bigint", "double"]
     assert sum(judged) < 100
+
+
+def test_compressed_splits_read_back_under_their_names(spark, tmp_path):
+    history = spark.range(20).selectExpr(f"id AS {ID}", "id AS transaction_dt", "double(id) AS id_01")
+    ingest.export_splits(history, TimeSplit.of(history), str(tmp_path), compressed=True)
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {".gz"}
+    splits = ["train"] * 13 + ["val"] * 3 + ["test"] * 4
+    expected = [(str(no), f"{no}.0", split) for no, split in enumerate(splits)]
+    assert sorted(read_fields(spark, str(tmp_path / "identity"), ["split"]).collect()) == sorted(expected)
