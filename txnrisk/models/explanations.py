@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,18 @@ class Explainer:
         )
 
 
+class _Walk(NamedTuple):
+    """A batch's values and contributions per feature, and the points and weights of the quadrature.
+
+    They are passed along because a recursive closure would keep finished batches alive until a garbage collection.
+    """
+
+    columns: Mapping[str, np.ndarray]
+    totals: dict[str, np.ndarray]
+    t: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class _WeightedTree:
     nodes: Sequence[Node]
@@ -85,34 +98,32 @@ class _WeightedTree:
     def add_contributions(self, columns: Mapping[str, np.ndarray], totals: dict[str, np.ndarray], size: int) -> None:
         """Add this tree's Shapley values for `size` rows to each feature's totals."""
         points, weights = np.polynomial.legendre.leggauss(self._depth(0) // 2 + 1)
-        t, weights = (points + 1) / 2, weights / 2
-
-        def visit(no: int, weight: np.ndarray, path: dict[str, tuple[np.ndarray, float]]) -> np.ndarray:
-            """The weighted sum of the leaves beneath a node, for each t and row.
-
-            `path` holds, for each feature above, which rows follow all its splits, and the background share that does.
-            """
-            node = self.nodes[no]
-            if not node.children:
-                return node.leaf_value * weight
-            followed, earlier_share = path.get(node.feature) or (np.ones(size, bool), 1.0)
-            earlier = earlier_share + t * (1 - earlier_share)
-            below, total = columns[node.feature] < node.threshold, 0.0
-            for child, goes in zip(node.children, (below, ~below), strict=True):
-                part = self._share(no, child)
-                follows, share = followed & goes, earlier_share * part
-                on, off = share + t * (1 - share), share * (1 - t)
-                # By case: the row left this feature's path further up, leaves it here, or is still on it.
-                case = followed.astype(np.intp) + follows
-                factors = np.c_[np.full_like(t, part), off / earlier, on / earlier]
-                slopes = np.c_[-1 / (1 - t), (1 - share) / on] - ((1 - earlier_share) / earlier)[:, None]
-                slopes = np.c_[np.zeros_like(t), slopes] * weights[:, None]
-                beneath = visit(child, weight * factors.take(case, 1), path | {node.feature: (follows, share)})
-                totals[node.feature] += np.einsum("tr,tr->r", beneath, slopes.take(case, 1))
-                total += beneath
-            return total
-
-        visit(0, np.ones((len(t), size)), {})
+        self._visit(_Walk(columns, totals, (points + 1) / 2, weights / 2), 0, np.ones((len(points), size)), {})
+
+    def _visit(self, walk: _Walk, no: int, weight: np.ndarray, path: dict[str, tuple[np.ndarray, float]]) -> np.ndarray:
+        """The weighted sum of the leaves beneath a node, for each t and row.
+
+        `path` holds, for each feature above, which rows follow all its splits, and the background share that does.
+        """
+        node, (columns, totals, t, weights) = self.nodes[no], walk
+        if not node.children:
+            return node.leaf_value * weight
+        followed, earlier_share = path.get(node.feature) or (np.ones(weight.shape[1], bool), 1.0)
+        earlier = earlier_share + t * (1 - earlier_share)
+        below, total = columns[node.feature] < node.threshold, 0.0
+        for child, goes in zip(node.children, (below, ~below), strict=True):
+            part = self._share(no, child)
+            follows, share = followed & goes, earlier_share * part
+            on, off = share + t * (1 - share), share * (1 - t)
+            # By case: the row left this feature's path further up, leaves it here, or is still on it.
+            case = followed.astype(np.intp) + follows
+            factors = np.c_[np.full_like(t, part), off / earlier, on / earlier]
+            slopes = np.c_[-1 / (1 - t), (1 - share) / on] - ((1 - earlier_share) / earlier)[:, None]
+            slopes = np.c_[np.zeros_like(t), slopes] * weights[:, None]
+            beneath = self._visit(walk, child, weight * factors.take(case, 1), path | {node.feature: (follows, share)})
+            totals[node.feature] += np.einsum("tr,tr->r", beneath, slopes.take(case, 1))
+            total += beneath
+        return total
 
     def _share(self, no: int, child: int) -> float:
         return self.rows[child] / self.rows[no] if self.rows[no] else 0.5
