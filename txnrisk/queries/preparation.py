@@ -14,7 +14,7 @@ from txnrisk.operators.reshape import column_name, union_all
 from txnrisk.operators.screening import ScreeningLimits
 from txnrisk.plans import preprocess
 from txnrisk.queries import common
-from txnrisk.runtime import scratch_folder, write_and_read
+from txnrisk.runtime import materialize, scratch_folder, write_and_read
 from txnrisk.schema import AMOUNT, CATEGORICAL_FEATURES, ID, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TIME, Features
 from txnrisk.sources.tables import SourceTables
 
@@ -77,7 +77,7 @@ def fit_numeric_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each way of filling gaps, fitted on train, does to the mean of every numeric feature."""
     tables = SourceTables(spark, data_dir)
-    history = tables.history(NUMERIC_FEATURES)
+    history = materialize(tables.history(NUMERIC_FEATURES))
     return fitting.compare_fill_strategies(
         common.time_split(tables).only(history, "train"), history, NUMERIC_FEATURES
     )
