@@ -6,9 +6,9 @@ no more moments than it has seconds, so a hub with a third of all transactions i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import CARD, ENTITY, entity_links, is_sentinel
@@ -19,6 +19,9 @@ from txnrisk.schema import AMOUNT, ID, SECONDS_PER_DAY, TIME
 
 MOMENT = [*ENTITY, TIME]
 
+_PAST_MEASURES = {**dict.fromkeys(["rows", "cards", "priced", "amount"], F.sum), TIME: F.max}
+_SUMMED_BY_WEEK = ("rows", "priced", "amount")
+
 
 def entity_history_features(
     keyed: DataFrame, day_seconds: int = SECONDS_PER_DAY, week_seconds: int = 7 * SECONDS_PER_DAY
@@ -42,10 +45,7 @@ def entity_history_features(
             F.sum(finite(AMOUNT)).alias("amount"),
         )
     )
-    known = with_past(moments, {**dict.fromkeys(["rows", "cards", "priced", "amount"], F.sum), TIME: F.max})
-    known = with_recent(known, day_seconds, "day", ["rows"])
-    known = with_recent(known, week_seconds, "week", ["rows", "priced", "amount"])
-    features = known.selectExpr(
+    features = _with_activity(moments, day_seconds, week_seconds).selectExpr(
         *MOMENT,
         "zeroifnull(past_rows) AS past_rows",
         "zeroifnull(past_cards) AS past_cards",
@@ -59,43 +59,48 @@ def entity_history_features(
     return joined.select(ID, "entity_type", *features.columns[len(MOMENT) :])
 
 
-def with_past(moments: DataFrame, measures: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Add `past_M`: the sum, or another given aggregate, of measure M over the entity's earlier moments; null if none.
+def _with_activity(moments: DataFrame, day_seconds: int, week_seconds: int) -> DataFrame:
+    """Add totals of the entity's earlier moments: `past_M` of all, null if there are none; `week_M`; and `day_rows`.
 
-    Each of an entity's days opens with a row that sums up the days before it.
+    Time is cut into stretches of a week, and one shuffle brings each all that it needs: its own moments, of `_age` 0,
+    echoes of those that are `_age` stretches older, and its days' opening rows, of `_age` -1. A week is the moments
+    before a row in its stretch plus the echoes from a week before it on, so no amount is ever subtracted.
     """
+    age, ages = F.col("_age"), F.sequence(F.lit(0), F.lit(math.ceil(day_seconds / week_seconds)))
+    delay = age.cast("bigint") * week_seconds
+    placed = moments.withColumns({"_stretch": _stretch(week_seconds), "_day": _stretch(SECONDS_PER_DAY)})
+    echoed = placed.withColumn("_age", F.explode(ages)).withColumn("_stretch", F.col("_stretch") + delay)
+    stretch = Window.partitionBy(*ENTITY, "_stretch")
 
-    def before(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {f"past_{name}": total(f"past_{name}").over(earlier) for name, total in measures.items()}
+    def earlier(name: str, among: Column, gap: int = 0) -> Column:
+        window = stretch.orderBy(TIME).rangeBetween(Window.unboundedPreceding, -1 - gap)
+        return F.zeroifnull(F.sum(F.when(among, F.col(name))).over(window))
 
-    days = moments.withColumn("_day", _stretch(SECONDS_PER_DAY))
-    daily = days.groupBy(*ENTITY, "_day").agg(*(total(name).alias(f"past_{name}") for name, total in measures.items()))
+    recent = {"day_rows": earlier("rows", age >= 0) - earlier("rows", age >= 0, day_seconds)}
+    for name in _SUMMED_BY_WEEK:
+        echoes = F.sum(F.when(age == 1, F.col(name))).over(stretch.orderBy((F.col(TIME) + delay).desc()))
+        recent[f"week_{name}"] = earlier(name, age == 0) + F.zeroifnull(echoes)
+    in_day = Window.partitionBy(*ENTITY, "_stretch", "_day").orderBy(TIME).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumns({f"past_{name}": F.col(name) for name in measures})
-        .unionByName(daily.withColumns(before(Window.partitionBy(*ENTITY).orderBy("_day"))), allowMissingColumns=True)
-        .withColumns(before(Window.partitionBy(*ENTITY, "_day").orderBy(TIME)))
-        .where(F.isnotnull(TIME))
-        .drop("_day")
+        echoed.where(F.isnotnull(TIME))
+        .unionByName(_opening_rows(placed))
+        .withColumns(recent)
+        .where(age <= 0)
+        .withColumns({f"past_{name}": total(name).over(in_day) for name, total in _PAST_MEASURES.items()})
+        .where(age == 0)
+        .drop("_age", "_stretch", "_day")
     )
 
 
-def with_recent(moments: DataFrame, seconds: int, prefix: str, measures: Sequence[str]) -> DataFrame:
-    """Add `<prefix>_M`: the sum of measure M over the entity's earlier moments that are at most `seconds` older.
-
-    Time is cut into stretches of that length, and each moment leaves an echo one stretch later. The window is then the
-    moments before a row in its stretch plus the echoes from it on: two running sums, with nothing to subtract.
-    """
-    both = moments.withColumn("_echo", F.explode(F.lit([False, True])))
-    both = both.withColumn(TIME, F.col(TIME) + F.when(F.col("_echo"), seconds).otherwise(0))
-    stretch = Window.partitionBy(*ENTITY, "_stretch")
-    earlier = stretch.orderBy(TIME).rangeBetween(Window.unboundedPreceding, -1)
-    sums = {
-        f"{prefix}_{name}": F.zeroifnull(F.sum(F.when(~F.col("_echo"), F.col(name))).over(earlier))
-        + F.zeroifnull(F.sum(F.when(F.col("_echo"), F.col(name))).over(stretch.orderBy(F.desc(TIME))))
-        for name in measures
-    }
-    return both.withColumn("_stretch", _stretch(seconds)).withColumns(sums).where("NOT _echo").drop("_echo", "_stretch")
+def _opening_rows(placed: DataFrame) -> DataFrame:
+    """For each of an entity's days but its first, the totals and the last time of all moments before it."""
+    before = Window.partitionBy(*ENTITY).orderBy("_stretch", "_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.groupBy(*ENTITY, "_stretch", "_day")
+        .agg(*(total(name).alias(name) for name, total in _PAST_MEASURES.items()))
+        .withColumns({name: total(name).over(before) for name, total in _PAST_MEASURES.items()} | {"_age": F.lit(-1)})
+        .where(F.isnotnull("rows"))
+    )
 
 
 def _stretch(seconds: int) -> Column:
