@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.keys import ENTITY, ENTITY_TYPES, entity_links, is_sentinel
-from txnrisk.operators.joins import HotKeys, distinct_records
+from txnrisk.operators.joins import HotKeys, distinct_stored_records
 from txnrisk.operators.ordering import number_rows
 from txnrisk.operators.reshape import union_all
 from txnrisk.operators.timeline import SPLITS
@@ -64,8 +64,10 @@ def build_graph(view: DataFrame, snapshot: DataFrame, drop_sentinels: bool = Fal
 
     Features of later rows thus reach training nodes, though their labels never do.
     """
-    wiring = wire_graph(snapshot, drop_sentinels)
-    return Graph(transaction_nodes(distinct_records(view), wiring.transactions), wiring.entities, wiring.edges)
+    wiring, once_each = concurrently(
+        view.sparkSession, lambda: wire_graph(snapshot, drop_sentinels), lambda: distinct_stored_records(view)
+    )
+    return Graph(transaction_nodes(once_each, wiring.transactions), wiring.entities, wiring.edges)
 
 
 def wire_graph(keyed: DataFrame, drop_sentinels: bool = False) -> Graph:

@@ -33,6 +33,11 @@ def distinct_records(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_copy", F.row_number().over(any_order)).where("_copy = 1").drop("_copy")
 
 
+def distinct_stored_records(rows: DataFrame) -> DataFrame:
+    """`distinct_records` of a stored table. Its ids are counted first, so that its rows are sorted only if need be."""
+    return rows if rows.groupBy(ID).count().where("count > 1").isEmpty() else distinct_records(rows)
+
+
 def join_identity(transactions: DataFrame, identities: DataFrame, flag: str | None = None) -> DataFrame:
     """Left-join each transaction's identity record. `flag` names a column that tells whether there was one.
 
