@@ -381,3 +381,15 @@ def test_compared_runs_share_one_copy_of_the_graph(spark, linked, tmp_path, monk
     expected = {run_id: dense_scores(network)[50:].mean() for run_id, network in candidates.items()}
     assert dict(compared.where("split = 'test'").select("run_id", "mean_score").collect()) == pytest.approx(expected)
     assert len(layouts) == 1
+
+
+@pytest.mark.parametrize("conv_type", ["GAT"])
+def test_a_layer_reports_every_node_but_shuffles_only_shared_entities(linked, only_shared_entities_travel, conv_type):
+    network = toy_network(conv_type, 1)
+    nodes = to_pandas(scoring.node_vectors(linked, network)).set_index(["node_type", "node_key"]).vector
+    transactions = [("transaction", str(no)) for no in range(SIZE)]
+    entities = {(name, key) for keys in KEYS for name, key in zip(ENTITY_TYPES, keys) if key is not None}
+    assert sorted(nodes.index) == sorted([*transactions, *entities])
+    logits = np.stack(nodes[transactions]) @ network.weights["output.weight"].T + network.weights["output.bias"]
+    np.testing.assert_allclose(1 / (1 + np.exp(logits @ [1, -1])), dense_scores(network))
+    assert only_shared_entities_travel()

@@ -131,7 +131,7 @@ def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
         return nodes.filter(np.concatenate([np.ones(len(block.ids), bool), reported]))
 
     with block_graph(linked, network) as graph:
-        finished = graph.exchange(program, forward_merges(network.architecture, last_entities=True))
+        finished = graph.exchange(program, forward_merges(network.architecture, last_entities=True), shared_only=True)
         return materialize(finished.run(program, "node_type string, node_key string, vector array<double>"))
 
 
