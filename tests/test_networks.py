@@ -383,7 +383,7 @@ def test_compared_runs_share_one_copy_of_the_graph(spark, linked, tmp_path, monk
     assert len(layouts) == 1
 
 
-@pytest.mark.parametrize("conv_type", ["GAT", "TYPED_GAT", "RGCN"])
+@pytest.mark.parametrize("conv_type", ["GAT", "TYPED_GAT", "RGCN", "SAGE"])
 def test_a_layer_reports_every_node_but_shuffles_only_shared_entities(linked, only_shared_entities_travel, conv_type):
     network = toy_network(conv_type, 1)
     nodes = to_pandas(scoring.node_vectors(linked, network)).set_index(["node_type", "node_key"]).vector
