@@ -393,3 +393,13 @@ def test_a_layer_reports_every_node_but_shuffles_only_shared_entities(linked, on
     logits = np.stack(nodes[transactions]) @ network.weights["output.weight"].T + network.weights["output.bias"]
     np.testing.assert_allclose(1 / (1 + np.exp(logits @ [1, -1])), dense_scores(network))
     assert only_shared_entities_travel()
+
+
+def test_blocks_hold_every_feature_unchanged_in_a_fraction_of_its_size(spark):
+    keys = (f"string(id % {50 + no}) AS {name}" for no, name in enumerate(ENTITY_TYPES))
+    numbers = "transform(sequence(1, 80), no -> (pmod(hash(id, no), 3) - 1.1D) / 7) AS numbers"
+    rows = spark.range(4000).selectExpr("id AS transaction_id", numbers, "array(1, 2) AS codes", *keys)
+    with block_graph(rows, None) as graph:
+        assert graph.parcels.agg(F.sum(F.length("parcel"))).first()[0] < 4000 * 80 * 8 / 4
+        held = graph.select("transaction_id", "numbers").collect()
+    assert dict(held) == dict(rows.select("transaction_id", "numbers").collect())
