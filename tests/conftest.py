@@ -1,4 +1,6 @@
 import os
+from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.local.dir", str(tmp_path_factory.mktemp("local")))
         # Small inputs would otherwise land in one partition and hide every mistake made between partitions.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .getOrCreate()
@@ -61,6 +64,22 @@ def scratch_entries(spark, monkeypatch):
     return lambda: {entry for entry in shared.iterdir() if entry.name in own} | set(checkpoints.iterdir())
 
 
+@pytest.fixture
+def new_shuffles(spark):
+    """Gives the bytes on disk of each shuffle that the test has made, by the shuffle's number."""
+    folders = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir")).split(",")
+
+    def on_disk():
+        sizes = Counter()
+        for file in (file for folder in folders for file in Path(folder).glob("blockmgr-*/*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[int(file.name.split("_")[1])] += file.stat().st_size
+        return sizes
+
+    earlier = on_disk()
+    return lambda: {no: size for no, size in on_disk().items() if no not in earlier}
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

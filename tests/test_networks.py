@@ -403,3 +403,19 @@ def test_blocks_hold_every_feature_unchanged_in_a_fraction_of_its_size(spark):
         assert graph.parcels.agg(F.sum(F.length("parcel"))).first()[0] < 4000 * 80 * 8 / 4
         held = graph.select("transaction_id", "numbers").collect()
     assert dict(held) == dict(rows.select("transaction_id", "numbers").collect())
+
+
+def test_the_blocks_of_a_task_share_the_room_for_a_total(spark, monkeypatch, new_shuffles):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 1)
+    keys = (f"string(id % 5) AS {name}" for name in ENTITY_TYPES)
+    rows = spark.range(3200).selectExpr("id AS transaction_id", "array(1D) AS numbers", "array(1) AS codes", *keys)
+
+    def program(block):
+        yield lambda: np.random.default_rng(block.number).normal(size=(len(block.entities), 256))
+
+    with block_graph(rows, None) as graph:
+        replies = graph.exchange(program, [blocks.sum_by]).totals
+        received = sum(len(row.total0) for row in replies.collect())
+        _, shuffled = max(new_shuffles().items())
+    assert received == 32 * 20 * 256 * 8 and shuffled < received / 4

@@ -33,6 +33,8 @@ BLOCK_ROWS = 25_000
 MIN_BLOCK_ROWS = 2_500
 MIN_BLOCKS = 4
 MAX_PARTITIONS = 16_384
+# A task works through up to this many blocks, one at a time. What they all receive is then compressed to one copy.
+BLOCKS_PER_TASK = 8
 # No task merges more shares of one entity than this; with more blocks, merging takes several levels.
 MAX_SHARES_PER_MERGE = 4_096
 
@@ -182,7 +184,7 @@ def plan_blocks(keyed: DataFrame) -> tuple[Column, int]:
 
 def by_block(rows: DataFrame, blocks: int, *then_by: str) -> DataFrame:
     """Lay rows out by `block`. Tables laid out alike are cogrouped without a further shuffle."""
-    return rows.repartitionById(min(blocks, MAX_PARTITIONS), "block").sortWithinPartitions("block", *then_by)
+    return _dealt_to_tasks(rows, "block", blocks).sortWithinPartitions("block", *then_by)
 
 
 @dataclass(frozen=True)
@@ -270,6 +272,13 @@ class BlockGraph:
         return nodes.cogroup(totals).applyInArrow(run_block, schema)
 
 
+def _dealt_to_tasks(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Deal numbered groups out to whole waves of tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    whole_waves = cores * math.ceil(groups / (cores * BLOCKS_PER_TASK))
+    return rows.repartitionById(min(groups, whole_waves, MAX_PARTITIONS), group)
+
+
 def _opened(parcels: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns)
     fields = arrow_schema(schema)
@@ -330,7 +339,11 @@ def _merge_buckets(shares: DataFrame, bucket: Column, buckets: int, merge: Merge
         _, owners_row = np.unique(entity, return_index=True)
         total = merge(unpack(rows[newest]), entity, len(owners_row))
         merged = rows.drop_columns(newest).take(owners_row).append_column(newest, pack(total))
-        return merged.take(entity).set_column(0, "block", rows["block"]) if reply else merged
+        if not reply:
+            return merged
+        # The shuffle's compression finds the copies of a total only if they follow each other.
+        order = entity.argsort(kind="stable")
+        return merged.take(entity[order]).set_column(0, "block", rows["block"].take(order))
 
-    bucketed = shares.withColumn("bucket", bucket.cast("int")).repartitionById(min(buckets, MAX_PARTITIONS), "bucket")
+    bucketed = _dealt_to_tasks(shares.withColumn("bucket", bucket.cast("int")), "bucket", buckets)
     return bucketed.groupBy("bucket").applyInArrow(merge_bucket, shares.schema)
