@@ -5,6 +5,7 @@ Inputs have the columns `is_fraud` and `score`; rows without a label or a finite
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -28,6 +29,9 @@ HEADLINE_METRICS = (
     *CONFUSION,
 )
 
+# A task that joins scores to their transactions gets at most about this many of either.
+ROWS_PER_JOIN_TASK = 500_000
+
 _SMALLEST_PROBABILITY = 1e-15
 _BANDS_PER_UNIT = 2**16
 
@@ -50,9 +54,14 @@ def label_scores(scores: DataFrame, transactions: DataFrame) -> DataFrame:
 
     Neither side is ever broadcast. Spark takes a few columns of a wide, well compressed table for a small table, even
     if they have tens of millions of rows.
+
+    Both sides are counted, so that the tasks grow in number rather than in size. Repeats are dropped after the join's
+    shuffle; before it, each task would hash all the scores of its part of the files.
     """
-    usable = scores.where(finite("score").isNotNull())
-    return usable.dropDuplicates([ID, "model_name"]).join(transactions.hint("merge"), ID)
+    largest = max(scores.count(), transactions.count())
+    tasks = max(scores.sparkSession.sparkContext.defaultParallelism, math.ceil(largest / ROWS_PER_JOIN_TASK))
+    usable = scores.where(finite("score").isNotNull()).repartition(tasks, ID)
+    return usable.dropDuplicates([ID, "model_name"]).join(transactions.repartition(tasks, ID).hint("merge"), ID)
 
 
 def confusion_counts(threshold: float = THRESHOLD) -> list[Column]:
