@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Feature vectors and edges repeat short patterns, which zstd packs far tighter than Parquet's usual codec.
+COMPACT_STORAGE = {"compression": "zstd"}
+
 MAX_CONCURRENT_JOBS = 8
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
