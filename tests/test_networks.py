@@ -1,4 +1,5 @@
 from dataclasses import replace
+from time import sleep
 
 import numpy as np
 import pytest
@@ -428,3 +429,15 @@ def test_an_epoch_shuffles_only_shared_entities(linked, only_shared_entities_tra
         _, measured = objective.gradient_and_validation(network, Dropout(0.5, (9,)))
     assert measured.loss == pytest.approx(dense_loss(network, "val"))
     assert only_shared_entities_travel()
+
+
+def test_epochs_leave_no_shuffle_files_behind(linked, new_shuffles):
+    network = toy_network("TYPED_GAT", 2)
+    with objective_on(linked, network) as objective:
+        objective.graph.totals.count()
+        layout = new_shuffles().keys()
+        objective.gradient_and_validation(network, Dropout(0.5, (9,)))
+        # Spark removes the files in another thread.
+        for _ in range(20):
+            sleep(0.1 if new_shuffles().keys() - layout else 0)
+        assert layout and not new_shuffles().keys() - layout
