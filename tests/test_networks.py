@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from time import sleep
 
@@ -441,3 +442,17 @@ def test_epochs_leave_no_shuffle_files_behind(linked, new_shuffles):
         for _ in range(20):
             sleep(0.1 if new_shuffles().keys() - layout else 0)
         assert layout and not new_shuffles().keys() - layout
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_wide_rows_are_added_up_in_order_without_an_index_per_cell(precision):
+    random = np.random.default_rng(3)
+    values, index = random.normal(size=(5000, 128)).astype(precision), random.zipf(1.3, 5000) % 400
+    expected = np.zeros((410, 128))
+    np.add.at(expected, index, values)
+    tracemalloc.start()
+    sums = blocks.sum_by(values, index, 410)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(sums, expected.astype(precision), strict=True)
+    assert peak < values.nbytes
