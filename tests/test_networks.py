@@ -423,7 +423,7 @@ def test_the_blocks_of_a_task_share_the_room_for_a_total(spark, monkeypatch, new
     assert received == 32 * 20 * 256 * 8 and shuffled < received / 4
 
 
-@pytest.mark.parametrize("conv_type", ["GAT"])
+@pytest.mark.parametrize("conv_type", ["GAT", "RGCN"])
 def test_an_epoch_shuffles_only_shared_entities(linked, only_shared_entities_travel, conv_type):
     network = toy_network(conv_type, 2)
     with objective_on(linked, network) as objective:
