@@ -456,3 +456,11 @@ def test_wide_rows_are_added_up_in_order_without_an_index_per_cell(precision):
     tracemalloc.stop()
     np.testing.assert_array_equal(sums, expected.astype(precision), strict=True)
     assert peak < values.nbytes
+
+
+def test_drawing_an_epochs_batches_exchanges_only_shared_entities(linked, only_shared_entities_travel):
+    network = toy_network("SAGE", 2)
+    with objective_on(linked, network) as objective:
+        for graph in BatchSampler(objective.graph, network, batch_size=SIZE, neighbours=SIZE).epoch(seed=1, epoch=0):
+            assert replace(objective, graph=graph).gradient(network).loss == pytest.approx(dense_loss(network, "train"))
+    assert only_shared_entities_travel()
