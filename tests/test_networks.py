@@ -464,3 +464,12 @@ def test_drawing_an_epochs_batches_exchanges_only_shared_entities(linked, only_s
         for graph in BatchSampler(objective.graph, network, batch_size=SIZE, neighbours=SIZE).epoch(seed=1, epoch=0):
             assert replace(objective, graph=graph).gradient(network).loss == pytest.approx(dense_loss(network, "train"))
     assert only_shared_entities_travel()
+
+
+@pytest.mark.parametrize("conv_type", ["TYPED_GAT"])
+def test_a_layer_shuffles_its_blocks_once_and_stores_no_vectors(linked, scratch_entries, capsys, conv_type):
+    before, nodes = scratch_entries(), scoring.node_vectors(linked, toy_network(conv_type, 1))
+    assert sum(row.node_type == "transaction" for row in nodes.collect()) == SIZE
+    nodes.explain()
+    final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert final_plan.count("MapInArrow") == 1 and scratch_entries() == before

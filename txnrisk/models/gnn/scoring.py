@@ -130,7 +130,10 @@ def encode_entities(entities: DataFrame, network: Network) -> DataFrame:
 
 
 def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
-    """The (node_type, node_key, vector) of every node after the network's last layer."""
+    """The (node_type, node_key, vector) of every node after the network's last layer.
+
+    Nothing is stored or cached: the passes are one plan, in which they all read the same shuffle of the blocks.
+    """
 
     def program(block: Block):
         state = Pass(network, block)
@@ -144,9 +147,9 @@ def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
         reported = block.owned().to_numpy() & block.real.ravel()
         return nodes.filter(np.concatenate([np.ones(len(block.ids), bool), reported]))
 
-    with block_graph(linked, network) as graph:
-        finished = graph.exchange(program, forward_merges(network.architecture, last_entities=True), shared_only=True)
-        return materialize(finished.run(program, "node_type string, node_key string, vector array<double>"))
+    merges = forward_merges(network.architecture, last_entities=True)
+    finished = lay_out(linked, network).exchange(program, merges, shared_only=True)
+    return finished.run(program, "node_type string, node_key string, vector array<double>")
 
 
 def entity_memory(linked: DataFrame, network: Network) -> HashedLookup | None:
