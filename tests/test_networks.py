@@ -473,3 +473,10 @@ def test_a_layer_shuffles_its_blocks_once_and_stores_no_vectors(linked, scratch_
     nodes.explain()
     final_plan, _ = capsys.readouterr().out.split("== Initial Plan ==")
     assert final_plan.count("MapInArrow") == 1 and scratch_entries() == before
+
+
+def test_continued_epochs_are_validated_in_the_pass_for_the_next_gradient(spark, linked, tmp_path, monkeypatch):
+    results, passes = training.Objective._results, []
+    monkeypatch.setattr(training.Objective, "_results", lambda *a, **named: passes.append(a) or results(*a, **named))
+    history = continue_training(linked, toy_network("SAGE", 2), RunStore(spark, str(tmp_path)), "run", epochs=2)
+    assert (history.count(), len(passes)) == (2, 3)
