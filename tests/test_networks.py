@@ -466,7 +466,7 @@ def test_drawing_an_epochs_batches_exchanges_only_shared_entities(linked, only_s
     assert only_shared_entities_travel()
 
 
-@pytest.mark.parametrize("conv_type", ["TYPED_GAT", "RGCN"])
+@pytest.mark.parametrize("conv_type", ["TYPED_GAT", "RGCN", "SAGE"])
 def test_a_layer_shuffles_its_blocks_once_and_stores_no_vectors(linked, scratch_entries, capsys, conv_type):
     before, nodes = scratch_entries(), scoring.node_vectors(linked, toy_network(conv_type, 1))
     assert sum(row.node_type == "transaction" for row in nodes.collect()) == SIZE
