@@ -14,6 +14,7 @@ from txnrisk.functions.keys import ENTITY_TYPES
 from txnrisk.models.gnn import blocks, scoring, temporal, training
 from txnrisk.models.gnn.batches import BatchSampler, cluster_batch_size
 from txnrisk.models.gnn.dropout import Dropout
+from txnrisk.models.gnn.layers import SageLayer
 from txnrisk.models.gnn.network import Architecture, Network, tensor_table
 from txnrisk.models.gnn.passes import Pass
 from txnrisk.models.gnn.scoring import block_graph, entity_memory, score_graph, score_listeners
@@ -500,3 +501,15 @@ def test_no_gradient_is_worked_out_for_the_frozen_vectors(one_block, monkeypatch
     np.testing.assert_allclose(1 / (1 + np.exp(state.logits() @ [1, -1])), dense_scores(network))
     assert not list(state.backward(np.ones((SIZE, 2))))
     assert [gradients.transactions is None for gradients in found] == [False, True]
+
+
+def test_a_share_is_summed_as_doubles_without_a_double_copy_of_the_vectors(one_block):
+    block = blocks.Block(one_block.nodes.take(np.arange(6000) % SIZE))
+    vectors = np.random.default_rng(4).normal(size=(6000, 128)).astype(np.float32)
+    counted = np.column_stack([np.ones(6000), vectors])
+    tracemalloc.start()
+    share = SageLayer({}, block, vectors, vectors[: len(block.entities)], Dropout()).share()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(share, np.concatenate([link.scatter_heard(counted) for link in block.links]))
+    assert peak < vectors.nbytes
