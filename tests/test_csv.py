@@ -4,7 +4,8 @@ import csv
 import gzip
 import io
 import math
-from itertools import chain, pairwise, permutations
+import re
+from itertools import chain, pairwise, permutations, product
 
 import pytest
 from hypothesis import given, settings
@@ -314,3 +315,13 @@ def test_compressed_splits_read_back_under_their_names(spark, tmp_path):
     splits = ["train"] * 13 + ["val"] * 3 + ["test"] * 4
     expected = [(str(no), f"{no}.0", split) for no, split in enumerate(splits)]
     assert sorted(read_fields(spark, str(tmp_path / "identity"), ["split"]).collect()) == sorted(expected)
+
+
+def test_the_shortcuts_for_plain_numbers_accept_exactly_what_the_full_patterns_do():
+    texts = ["".join(letters) for size in range(7) for letters in product('1.,-e"', repeat=size)]
+    assert csv_reader._NUMBER_FIELD in csv_reader._SHORTCUTS
+    for field in csv_reader._SHORTCUTS:
+        quick = re.compile(csv_reader._line_pattern([field] * 2).removesuffix(r"\z"), re.ASCII)
+        full = re.compile(f"(?:(?:{field}),){{2}}")
+        for text in [*texts, "9" * 19 + ".0,"]:
+            assert bool(quick.fullmatch(f"{text},")) == bool(full.fullmatch(f"{text},")), text
