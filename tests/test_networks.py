@@ -513,3 +513,15 @@ def test_a_share_is_summed_as_doubles_without_a_double_copy_of_the_vectors(one_b
     tracemalloc.stop()
     np.testing.assert_array_equal(share, np.concatenate([link.scatter_heard(counted) for link in block.links]))
     assert peak < vectors.nbytes
+
+
+def test_a_narrow_layer_exchanges_a_hub_between_fewer_blocks_with_the_same_result(linked, monkeypatch):
+    network, merge, senders = toy_network("RGCN", 1), blocks._merge_across, []
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(blocks, "_merge_across", lambda *arguments: senders.append(arguments[2]) or merge(*arguments))
+    usual = sorted(scoring.node_vectors(linked, network).collect())
+    monkeypatch.setattr(scoring, "FEATURES_PER_COMPONENT", 0)
+    narrow = sorted(scoring.node_vectors(linked, network).collect())
+    assert senders == [12, 4] and [row[:2] for row in narrow] == [row[:2] for row in usual]
+    np.testing.assert_allclose([row.vector for row in narrow], [row.vector for row in usual], atol=1e-12)
