@@ -12,7 +12,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.arrays import pack, to_lists, unpack
@@ -41,15 +41,19 @@ def encode_nodes(linked: DataFrame, network: Network, carried: Sequence[str] = (
 
 
 def lay_out(
-    linked: DataFrame, network: Network | None, carried: Sequence[str] = (), long_lived: bool = False, scale: int = 1
+    linked: DataFrame,
+    network: Network | None,
+    carried: Sequence[str] = (),
+    long_lived: bool = False,
+    plan: tuple[Column, int] | None = None,
 ) -> BlockGraph:
-    """The transactions in compressed parcels, laid out in blocks of `scale` times the usual size.
+    """The transactions in compressed parcels, laid out by the usual or the given `plan` of `plan_blocks`.
 
     They are encoded first if that makes them smaller. Otherwise, or without a `network`, blocks keep their inputs and
     encode them in each pass; such a graph serves any network. `long_lived` always encodes them and also checkpoints
     them, so that a lost block is read back rather than derived from the sources again.
     """
-    block, blocks = plan_blocks(linked, scale)
+    block, blocks = plan or plan_blocks(linked)
     rows = with_edges(linked.select(ID, block.alias("block"), *carried, *ENTITY_TYPES, "numbers", "codes"))
     if network is not None and (long_lived or _is_narrow(network)):
         vectors_of = network.transaction_encoder()
@@ -152,7 +156,7 @@ def node_vectors(linked: DataFrame, network: Network) -> DataFrame:
 
     merges = forward_merges(network.architecture, last_entities=True)
     scale = max(USUAL_WIDTH // network.architecture.share_width, 1) if _is_narrow(network) else 1
-    finished = lay_out(linked, network, scale=scale).exchange(program, merges, shared_only=True)
+    finished = lay_out(linked, network, plan=plan_blocks(linked, scale)).exchange(program, merges, shared_only=True)
     return finished.run(program, "node_type string, node_key string, vector array<double>")
 
 
