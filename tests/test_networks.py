@@ -525,3 +525,33 @@ def test_a_narrow_layer_exchanges_a_hub_between_fewer_blocks_with_the_same_resul
     narrow = sorted(scoring.node_vectors(linked, network).collect())
     assert senders == [12, 4] and [row[:2] for row in narrow] == [row[:2] for row in usual]
     np.testing.assert_allclose([row.vector for row in narrow], [row.vector for row in usual], atol=1e-12)
+
+
+def test_an_epoch_of_a_mean_network_does_not_set_its_blocks_up_again(linked, monkeypatch, only_shared_entities_travel):
+    def refuse(parcels):
+        raise AssertionError("a block was built from its rows again")
+
+    network = toy_network("SAGE", 3)
+    with objective_on(linked, network) as objective:
+        monkeypatch.setattr(blocks, "open_parcels", refuse)
+        (loss, _), measured = objective.gradient_and_validation(network, Dropout())
+    assert (loss, measured.loss) == pytest.approx((dense_loss(network, "train"), dense_loss(network, "val")))
+    assert only_shared_entities_travel()
+
+
+@pytest.mark.parametrize(
+    ("layers", "rate", "isolated"), [(2, 0.5, False), (3, 0.5, True), (4, 0.3, False), (4, 0.0, False)]
+)
+def test_settled_blocks_give_what_plain_passes_give(linked, monkeypatch, layers, rate, isolated):
+    for name, value in {"settled.ROWS_PER_SUM": 2, "settled.PIECE_BYTES": 999, "layers.ROWS_AT_ONCE": 5}.items():
+        monkeypatch.setattr(f"txnrisk.models.gnn.{name}", value)
+    if isolated:
+        # No entity is shared, and some blocks lack train or val transactions.
+        own_keys = dict.fromkeys(ENTITY_TYPES, F.col("transaction_id").cast("string"))
+        kept = [int(LABELS.argmin()), int(LABELS.argmax()), 40, *range(50, 60)]
+        linked = linked.where(F.col("transaction_id").isin(kept)).withColumns(own_keys)
+    network, dropout = toy_network("SAGE", layers), Dropout(rate, (9,))
+    with objective_on(linked, network) as objective:
+        found, measured = objective.gradient_and_validation(network, dropout)
+        expected = np.r_[*objective.gradient(network, dropout), objective.validate(network)]
+    np.testing.assert_allclose(np.r_[*found, measured], expected, rtol=1e-9, atol=1e-12)
